@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame
 
 from platewear.features import history
 from platewear.features.context import elements_with_tanks, with_row_features
-from platewear.features.parsing import parse_clean_measurements
-from platewear.functions.sql import aggregates, named
+from platewear.features.parsing import (
+    parse_clean_measurements,
+    parse_elements,
+    parse_thickness_limits,
+)
+from platewear.functions.sql import aggregates, evaluated_once, named
 from platewear.functions.values import elapsed_days
 from platewear.operators.distribution import describe, outlier_side, value_counts
 from platewear.operators.frames import empty_text_as_null
@@ -19,6 +23,10 @@ from platewear.workspace import materialize
 # Elements that agree in these are expected to wear alike.
 PEER_ATTRIBUTES = ("tankType", "tankFluid", "r_part")
 
+DAYS_PER_YEAR = 365.25
+
+_READING = "struct(created_at, id, delta)"
+
 
 def history_disagreements(measurements: DataFrame) -> DataFrame:
     """The measurements on which the full and the compact wear history differ, and how."""
@@ -139,10 +147,7 @@ def peer_forecast(raw: RawTables) -> DataFrame:
         labelled = "IF(delta IS NULL, NULL, struct(created_at, delta))"
         return timeline.with_previous(rows, "known", labelled)
 
-    ends = {
-        "oldest": "min(struct(created_at, id, delta))",
-        "newest": "max(struct(created_at, id, delta))",
-    }
+    ends = {"oldest": f"min({_READING})", "newest": f"max({_READING})"}
     wear = {
         "change": "newest.delta - oldest.delta",
         "span": elapsed_days("oldest.created_at", "newest.created_at"),
@@ -173,3 +178,44 @@ def peer_forecast(raw: RawTables) -> DataFrame:
     return salted_join(targets, rates, "peers", hot_keys(targets, "peers"), "id", "left").selectExpr(
         *unlabelled.columns, "peer_rate", "last_delta + peer_rate * days_ahead AS forecast"
     )
+
+
+def years_to_limit(raw: RawTables) -> DataFrame:
+    """How long each wall and bottom plate has until it is as thin as its tank allows.
+
+    The plate wears from its latest plausible reading along the least-squares trend of all of them.
+    ``years_left`` is 0 at or below the limit, and null for a plate that is not seen to thin.
+    """
+    once = raw.distinct()
+    day = "datediff(created_at, DATE '2000-01-01')"
+    varied = f"min({day}) < max({day}) AND min(delta) < max(delta)"
+    figures = {
+        "reading_count": "count(*)",
+        "latest": f"max({_READING})",
+        "yearly_change": f"IF({varied}, round(regr_slope(delta, {day}) * {DAYS_PER_YEAR}D, 12), 0)",
+    }
+    trends = (
+        parse_clean_measurements(once.measurements)
+        .where(f"element_id IS NOT NULL AND delta < {history.PLAUSIBLE_THICKNESS[1]}")
+        .groupBy("element_id")
+        .agg(*aggregates(figures))
+    )
+    ring = r"try_cast(regexp_extract(r_subpart, r'\Abelt_([0-9]+)\z') AS INT)"
+    limit = f"""CASE r_part WHEN 'wall' THEN get(wall_limits, {ring} - 1)
+        WHEN 'bottom' THEN bottom_limit END"""
+    limits = (
+        parse_elements(once.elements)
+        .join(parse_thickness_limits(once.tanks), "tank_id")
+        .selectExpr("element_id", "tank_id", "r_part", evaluated_once({"least_allowed": limit}))
+        .where("least_allowed IS NOT NULL")
+    )
+    years_left = """CASE WHEN latest.delta <= least_allowed THEN 0
+        WHEN yearly_change < 0 THEN (least_allowed - latest.delta) / yearly_change END"""
+    return limits.join(trends, "element_id").selectExpr(
+        *limits.columns,
+        "reading_count",
+        "latest.created_at",
+        "latest.delta",
+        "yearly_change",
+        f"{years_left} AS years_left",
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from platewear.features.parsing import parse_clean_measurements, parse_measurements
 from platewear.functions.sql import aggregates, named
 from platewear.functions.values import calendar_days, elapsed_days
-from platewear.operators.frames import with_expressions
+from platewear.operators.frames import union_all, with_expressions
 from platewear.operators.skew import hot_keys
 from platewear.operators.timelines import Timeline, along_timelines, summary
 
@@ -136,3 +136,25 @@ def latest_per_element(readings: DataFrame, *carried: str) -> DataFrame:
         .agg(*aggregates({"latest": f"max(struct({', '.join(fields)}))"}))
         .select("element_id", *(f"latest.{name}" for name in ["id", "created_at", *carried]))
     )
+
+
+def cleaning_outcomes(measurements: DataFrame) -> DataFrame:
+    """For the full and the compact history, how many raw rows each rule drops and how many stay.
+
+    A row counts under the first rule that drops it.
+    """
+    low, high = PLAUSIBLE_THICKNESS
+    rules = {
+        "full": """WHEN created_at IS NULL THEN 'bad_time' WHEN delta <= 0 THEN 'not_positive'
+            WHEN delta IS NULL THEN 'kept_unlabelled'""",
+        "compact": f"""WHEN delta IS NULL THEN 'unlabelled' WHEN delta <= {low} THEN 'not_positive'
+            WHEN delta >= {high} THEN 'too_thick' WHEN created_at IS NULL THEN 'kept_untimed'""",
+    }
+    outcomes = union_all(
+        parse_measurements(measurements, "doc", compact=name == "compact").selectExpr(
+            f"'{name}' AS history",
+            f"CASE WHEN doc IS NULL THEN 'unusable_document' {cases} ELSE 'kept' END AS outcome",
+        )
+        for name, cases in rules.items()
+    )
+    return outcomes.groupBy("history", "outcome").agg(*aggregates({"row_count": "count(*)"}))

@@ -112,6 +112,13 @@ def parse_soil_layers(tanks: DataFrame) -> DataFrame:
     )
 
 
+def parse_thickness_limits(tanks: DataFrame) -> DataFrame:
+    """Each tank's least allowed thickness: ``wall_limits`` by ring, and ``bottom_limit``."""
+    walls = array(number(f"doc.diagnosticData.{name}") for name in WALL_LIMITS)
+    limits = {"wall_limits": walls, "bottom_limit": number("doc.diagnosticData.minDeltaBottom")}
+    return _with_document(tanks, "obj", _TANK_FIELDS).selectExpr("tank_id", *named(limits))
+
+
 def parse_elements(elements: DataFrame) -> DataFrame:
     """The place on the tank, test method and weld attributes of each element."""
     fields = {name: name for name in columns.ELEMENT_TEXTS}

@@ -34,16 +34,20 @@ def full_table(raw: RawTables, wanted: Sequence[str] = columns.FULL) -> DataFram
     return rows.selectExpr(*wanted)
 
 
-def prior_table(raw: RawTables, wanted: Sequence[str] = columns.PRIOR) -> DataFrame:
+def prior_table(
+    raw: RawTables, wanted: Sequence[str] = columns.PRIOR, hindsight: bool = False
+) -> DataFrame:
     """One row per clean measurement, with history from its element's earlier readings only.
 
-    Copies in any raw table count once, and empty text is null.
+    Copies in any raw table count once, and empty text is null. With ``hindsight`` the history is
+    that of the full table instead, which gives a row's own thickness away.
     """
     once = raw.distinct()
     rows = with_context(parsing.parse_clean_measurements(once.measurements), once, wanted)
     rows = _narrowed(with_row_features(rows, wanted), wanted)
     if _HISTORY_COLUMNS.intersection(wanted):
-        rows = history.with_prior_history(rows, history.hot_elements(raw.measurements))
+        with_history = history.with_full_history if hindsight else history.with_prior_history
+        rows = with_history(rows, history.hot_elements(raw.measurements))
     return empty_text_as_null(rows.selectExpr(*wanted))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from platewear.features.tables import prior_table
 from platewear.functions.sql import aggregates
+from platewear.operators.skew import rows_with_keys
 from platewear.sources.keyed_table import KeyedTable
 from platewear.sources.schemas import MEASUREMENT_UPDATES, MEASUREMENTS
 from platewear.sources.tables import RawTables
@@ -56,9 +57,7 @@ def refresh_features(table: KeyedTable, raw: RawTables, updates: DataFrame) -> N
         table.read().select("id", "element_id").join(versions, "id", "left_semi")
     )
     touched = versions.select("element_id").union(replaced.select("element_id"))
-    unchanged = raw.measurements.join(touched, "element_id", "left_semi").join(
-        versions, "id", "left_anti"
-    )
+    unchanged = rows_with_keys(raw.measurements, touched).join(versions, "id", "left_anti")
     affected = materialize(versions.unionByName(unchanged))
     rows = materialize(prior_table(raw.with_measurements(affected)))
     table.upsert(rows, removed_keys=replaced.join(rows, "id", "left_anti"))

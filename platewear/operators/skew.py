@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewear.workspace import materialize
+
 HOT_KEY_ROWS_SETTING = "spark.platewear.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 25_000
 
@@ -50,3 +52,12 @@ def salted_join(
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts_of_key))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts_of_key - 1)))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is listed in ``keys``, a table of the key columns that may repeat them.
+
+    The distinct keys are stored first, because Spark splits the partitions of a skewed join only
+    when neither side is still being aggregated.
+    """
+    return rows.join(materialize(keys.distinct()), keys.columns, "left_semi")

@@ -8,6 +8,7 @@ from platewear.features.columns import LABEL
 from platewear.features.tables import prior_table
 from platewear.operators import augmentation
 from platewear.operators.sampling import bootstrap
+from platewear.operators.skew import rows_with_keys
 from platewear.plans.selection import DEFAULT_FEATURES, columns_behind, final_table
 from platewear.sources.csv_files import write_csv
 from platewear.sources.tables import RawTables
@@ -42,10 +43,7 @@ def augment_flat_tanks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synthetic rows of each tank whose own readings are flat."""
     rows = final_table(RawTables.read(spark, data_dir), DEFAULT_FEATURES, "tank_id")
     rows = materialize(rows.where(f"tank_id IS NOT NULL AND {LABEL} IS NOT NULL"))
-    # Stored first, because Spark splits a skewed join only if neither side is still aggregating.
-    flat_tanks = materialize(
-        augmentation.gate(rows, LABEL, ["tank_id"]).where("synthetic_count > 0").select("tank_id")
-    )
-    flat = materialize(rows.join(flat_tanks, "tank_id", "left_semi"))
+    flat_tanks = augmentation.gate(rows, LABEL, ["tank_id"]).where("synthetic_count > 0")
+    flat = materialize(rows_with_keys(rows, flat_tanks.select("tank_id")))
     features = columns_behind(DEFAULT_FEATURES)
     return augmentation.synthetic_rows(flat, "id", LABEL, features, group="tank_id")

@@ -25,6 +25,11 @@ def _labelled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.where(f"{LABEL} IS NOT NULL")
 
 
+def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of the processed table: its rows, and its columns by type."""
+    return profiling.overview(_processed(spark, data_dir, *columns.FULL))
+
+
 def target_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thickness distribution: counts, centre, spread, quartiles, mode and shape."""
     return Distribution(_processed(spark, data_dir, LABEL), LABEL).summary()

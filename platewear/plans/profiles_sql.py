@@ -28,6 +28,12 @@ _NUMERIC_CELLS = cells(
 )
 _THICKNESS = f"SELECT delta FROM ({PROCESSED_TABLE}) WHERE delta IS NOT NULL"
 
+TABLE_OVERVIEW = f"""
+SELECT (SELECT count(*) FROM ({PROCESSED_TABLE})) AS row_count, count(*)::INTEGER AS column_count,
+    (count(*) FILTER (column_type IN ('INTEGER', 'BIGINT', 'DOUBLE')))::INTEGER AS numeric_columns,
+    (count(*) FILTER (column_type = 'VARCHAR'))::INTEGER AS text_columns
+FROM (DESCRIBE {PROCESSED_TABLE})"""
+
 TARGET_SUMMARY = f"""
 SELECT count(*) AS row_count, count(*) - count(delta) AS null_count, avg(delta) AS delta_mean,
     stddev_samp(delta) AS delta_std, var_samp(delta) AS delta_variance, min(delta) AS delta_min,

@@ -1,6 +1,14 @@
 """The results of :mod:`platewear.plans.wear`, stated in DuckDB's SQL."""
 
-from platewear.plans.attributes_sql import CLEAN_MEASUREMENTS, ELEMENT_ATTRIBUTES, TANK_ATTRIBUTES
+from platewear.plans.attributes_sql import (
+    ACTIVITY_FIELDS,
+    CLEAN_MEASUREMENTS,
+    ELEMENT_ATTRIBUTES,
+    MEASUREMENT_DETAILS,
+    TANK_ATTRIBUTES,
+    documents,
+    number_at,
+)
 from platewear.plans.feature_tables_sql import (
     COMPACT_WEAR,
     MEASUREMENT_CONTEXT,
@@ -101,3 +109,70 @@ SELECT DISTINCT id, tank_id, element_id, delta, fence_low, fence_high,
     CASE WHEN delta < fence_low THEN 'low' ELSE 'high' END AS side
 FROM readings JOIN fences USING (tank_id)
 WHERE fence_low - delta > 1e-9 OR delta - fence_high > 1e-9"""
+
+_LIMIT_OF_RING = " ".join(
+    f"WHEN {ring} THEN {number_at(f'diagnosticData.minDeltaWall{ring}')}" for ring in range(1, 13)
+)
+
+REMAINING_LIFE = without_copies(
+    f"""
+    WITH trends AS (
+        SELECT element_id, count(*) AS reading_count, max(created_at) AS last_time,
+            last(delta ORDER BY created_at, id) AS last_delta,
+            CASE WHEN count(DISTINCT created_at::DATE) = 1 THEN 0
+                ELSE round(365.25 * regr_slope(delta, created_at::DATE - DATE '2000-01-01'), 12)
+            END AS yearly_change
+        FROM ({CLEAN_MEASUREMENTS}) WHERE delta < 100 GROUP BY element_id
+    )
+    SELECT element_id, tank_id, r_part,
+        CASE r_part WHEN 'bottom' THEN {number_at("diagnosticData.minDeltaBottom")}
+            WHEN 'wall' THEN CASE TRY_CAST(regexp_extract(r_subpart, '^belt_([0-9]+)$', 1) AS INT)
+                {_LIMIT_OF_RING} END
+        END AS least_allowed,
+        reading_count, last_time AS created_at, last_delta AS delta, yearly_change,
+        CASE WHEN last_delta <= least_allowed THEN 0
+            WHEN yearly_change < 0 THEN (last_delta - least_allowed) / -yearly_change
+        END AS years_left
+    FROM trends JOIN ({ELEMENT_ATTRIBUTES}) USING (element_id)
+    JOIN {documents("tanks")} USING (tank_id)
+    WHERE least_allowed IS NOT NULL""",
+    "tanks",
+    "tank_elements",
+    "element_data",
+)
+
+INSPECTION_FINDINGS = without_copies(
+    f"""
+    SELECT a.id AS activity_id, a.tank_id, activityType, count(m.id) AS reading_count,
+        count(DISTINCT m.element_id) AS element_count, min(delta) AS delta_min,
+        count(defect_H) AS defect_count, count(*) FILTER (repair) AS repair_count,
+        count(*) FILTER (e.tank_id <> a.tank_id) AS other_tank_count
+    FROM ({ACTIVITY_FIELDS}) a
+    LEFT JOIN ({CLEAN_MEASUREMENTS}) m ON m.activity_id = a.id
+    LEFT JOIN tank_elements e ON e.element_id = m.element_id
+    GROUP BY a.id, a.tank_id, activityType""",
+    "activities",
+    "tank_elements",
+    "element_data",
+)
+
+CLEANING_FUNNEL = f"""
+WITH judged AS (
+    SELECT *, id NOT IN (
+        SELECT id FROM element_data
+        WHERE CASE WHEN json_valid(obj) THEN json_type(obj) = 'OBJECT' END) AS unusable
+    FROM ({MEASUREMENT_DETAILS})
+)
+SELECT history, outcome, count(*) AS row_count
+FROM (
+    SELECT 'full' AS history, CASE WHEN unusable THEN 'unusable_document'
+        WHEN created_at IS NULL THEN 'bad_time' WHEN delta IS NULL THEN 'kept_unlabelled'
+        WHEN delta > 0 THEN 'kept' ELSE 'not_positive' END AS outcome
+    FROM judged
+    UNION ALL
+    SELECT 'compact', CASE WHEN unusable THEN 'unusable_document'
+        WHEN delta IS NULL THEN 'unlabelled' WHEN delta <= 0 THEN 'not_positive'
+        WHEN delta >= 100 THEN 'too_thick' WHEN strict_time IS NULL THEN 'kept_untimed'
+        ELSE 'kept' END
+    FROM judged
+) GROUP BY history, outcome"""

@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 from platewear.functions.sql import aggregates, quote
 from platewear.sources import files
 
+# Reads slow down with every upsert, so this many are folded into a new snapshot.
+UPSERTS_PER_SNAPSHOT = 100
+
 
 class AppendTable:
     """A table that grows by whole batches, each stored once however often it is delivered."""
@@ -94,11 +97,12 @@ class KeyedTable:
             removals = removed_keys.selectExpr(*map(quote, self.key), "true AS _removed")
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._changes.append(changes, self._next_version() if version is None else version)
+        if len(self._current_versions()[1]) >= UPSERTS_PER_SNAPSHOT:
+            self.compact()
 
     def read(self) -> DataFrame:
         """The current rows. Only the changes are grouped; the snapshot is merely filtered."""
-        snapshot = self._snapshots.versions()[-1:]
-        pending = [v for v in self._changes.versions() if v >= max(snapshot, default=0)]
+        snapshot, pending = self._current_versions()
         if not pending:
             return self._snapshots.read_versions(snapshot).drop("version")
         changes = self._changes.read_versions(pending)
@@ -120,6 +124,11 @@ class KeyedTable:
         """Fold the changes into a new snapshot, after which older folders are no longer read."""
         self._snapshots.append(self.read(), self._next_version())
 
+    def _current_versions(self) -> tuple[list[int], list[int]]:
+        """The latest snapshot, if there is one, and the changes that it does not yet hold."""
+        snapshot = self._snapshots.versions()[-1:]
+        return snapshot, [v for v in self._changes.versions() if v >= max(snapshot, default=0)]
+
     def _next_version(self) -> int:
         following = [version + 1 for version in self._changes.versions()]
         return max([0, *following, *self._snapshots.versions()])

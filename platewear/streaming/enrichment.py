@@ -16,6 +16,7 @@ from platewear.features.parsing import IS_CLEAN, parse_clean_measurements, parse
 from platewear.features.tables import prior_table
 from platewear.functions.sql import aggregates
 from platewear.learning import models
+from platewear.operators.skew import rows_with_keys
 from platewear.sources.keyed_table import AppendTable, KeyedTable
 from platewear.sources.schemas import MEASUREMENTS
 from platewear.sources.tables import RawTables
@@ -114,7 +115,7 @@ def predict_arrivals(
     wanted = [*_READING, *models.features_of(model)]
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        known = raw.measurements.join(batch.select("element_id"), "element_id", "left_semi")
+        known = rows_with_keys(raw.measurements, batch.select("element_id"))
         rows = prior_table(raw.with_measurements(materialize(known.unionByName(batch))), wanted)
         arrived = rows.where("delta IS NULL").join(batch, "id", "left_semi")
         table.append(models.score(model, arrived).select(*schema.names), number)
