@@ -82,8 +82,8 @@ _MAIN_TANK = (
 )
 MAIN = tuple(name for name in FULL if name not in TANK or name in _MAIN_TANK)
 
-# A measurement with its wear since the previous one.
-HISTORY = ("id", "element_id", "created_at", LABEL, *WEAR)
+# All that history needs to know of a measurement.
+TIMED_THICKNESS = ("id", "element_id", "created_at", LABEL)
 
 # All text columns, and those whose number of distinct values grows with the data.
 TEXT = (*DEFECT_TEXTS, "tag", *ELEMENT_TEXTS, *TANK_TEXTS, *ACTIVITY_TEXTS)

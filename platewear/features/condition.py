@@ -4,13 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from platewear.features import history
-from platewear.features.context import elements_with_tanks, with_row_features
-from platewear.features.parsing import (
-    parse_clean_measurements,
-    parse_elements,
-    parse_thickness_limits,
-)
+from platewear.features import columns, history
+from platewear.features.context import ROW_FEATURES, elements_with_tanks, with_row_features
+from platewear.features.parsing import parse_clean_measurements, parse_thickness_limits
 from platewear.functions.sql import aggregates, evaluated_once, named
 from platewear.functions.values import elapsed_days
 from platewear.operators.distribution import describe, outlier_side, value_counts
@@ -28,9 +24,9 @@ DAYS_PER_YEAR = 365.25
 _READING = "struct(created_at, id, delta)"
 
 
-def history_disagreements(measurements: DataFrame) -> DataFrame:
+def history_disagreements(raw: RawTables) -> DataFrame:
     """The measurements on which the full and the compact wear history differ, and how."""
-    hot, once = history.hot_elements(measurements), measurements.distinct()
+    once = raw.distinct()
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         wear = "days_since_prev_measurement AS days, prev_delta, corrosion_rate AS rate"
@@ -43,8 +39,8 @@ def history_disagreements(measurements: DataFrame) -> DataFrame:
         WHEN NOT whole.prev_delta <=> compact.prev_delta THEN 'previous'
     END"""
     return (
-        side(history.wear_history(once, hot), "whole")
-        .join(side(history.compact_wear_history(once, hot), "compact"), "id", "full")
+        side(history.wear_history(once), "whole")
+        .join(side(history.compact_wear_history(once), "compact"), "id", "full")
         .selectExpr(
             "id",
             "coalesce(whole.element_id, compact.element_id) AS element_id",
@@ -61,7 +57,7 @@ def history_disagreements(measurements: DataFrame) -> DataFrame:
 def fastest_thinning(raw: RawTables, per_tank: int = 3) -> DataFrame:
     """For each tank, the elements whose latest wear rate is most negative."""
     once = raw.distinct()
-    rates = history.wear_history(once.measurements, history.hot_elements(raw.measurements))
+    rates = history.wear_history(once)
     thinning = history.latest_per_element(
         rates.where("corrosion_rate IS NOT NULL"), "delta", "corrosion_rate"
     ).where("corrosion_rate < 0")
@@ -129,13 +125,10 @@ def peer_forecast(raw: RawTables) -> DataFrame:
     The peers' rate is their total change between first and last reading over their total days.
     """
     once = raw.distinct()
-    readings = materialize(
-        parse_clean_measurements(once.measurements.where("element_id IS NOT NULL")).select(
-            "id", "element_id", "created_at", "delta"
-        )
-    )
-    attributes = empty_text_as_null(
-        elements_with_tanks(once).select("element_id", *PEER_ATTRIBUTES)
+    placed = parse_clean_measurements(once.measurements.where("element_id IS NOT NULL"))
+    readings = materialize(placed.select(*columns.TIMED_THICKNESS))
+    attributes = materialize(
+        empty_text_as_null(elements_with_tanks(once).select("element_id", *PEER_ATTRIBUTES))
     )
 
     def with_peers(rows: DataFrame) -> DataFrame:
@@ -165,7 +158,7 @@ def peer_forecast(raw: RawTables) -> DataFrame:
         .agg(*aggregates({"peer_rate": "sum(change) / sum(span)"}))
     )
     unlabelled = (
-        history.along_elements(readings, history.hot_elements(readings), add_last_labelled)
+        history.along_elements(readings, once.hot_elements, add_last_labelled)
         .where("delta IS NULL")
         .selectExpr(
             "id",
@@ -187,7 +180,7 @@ def years_to_limit(raw: RawTables) -> DataFrame:
     ``years_left`` is 0 at or below the limit, and null for a plate that is not seen to thin.
     """
     once = raw.distinct()
-    day = "datediff(created_at, DATE '2000-01-01')"
+    day = ROW_FEATURES["days_since_epoch"]
     varied = f"min({day}) < max({day}) AND min(delta) < max(delta)"
     figures = {
         "reading_count": "count(*)",
@@ -204,8 +197,7 @@ def years_to_limit(raw: RawTables) -> DataFrame:
     limit = f"""CASE r_part WHEN 'wall' THEN get(wall_limits, {ring} - 1)
         WHEN 'bottom' THEN bottom_limit END"""
     limits = (
-        parse_elements(once.elements)
-        .join(parse_thickness_limits(once.tanks), "tank_id")
+        elements_with_tanks(once, parse_thickness_limits(once.tanks))
         .selectExpr("element_id", "tank_id", "r_part", evaluated_once({"least_allowed": limit}))
         .where("least_allowed IS NOT NULL")
     )

@@ -1,4 +1,8 @@
-"""What is known about a measurement without its history: its element, tank and inspection."""
+"""What is known about a measurement without its history: its element, tank and inspection.
+
+All joins are left joins: orphans stay, and repeated rows multiply their matches. Spark picks each
+join method by the size of its inputs.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,7 @@ from pyspark.sql import DataFrame
 from platewear.features import columns
 from platewear.features.parsing import parse_activities, parse_elements, parse_tanks
 from platewear.functions.sql import named
+from platewear.operators.skew import salted_join
 from platewear.sources.tables import RawTables
 
 # Days are counted from this date, and a tank without a start year is taken to be this old.
@@ -26,34 +31,19 @@ ROW_FEATURES = {
 }
 
 
-def elements_with_tanks(raw: RawTables) -> DataFrame:
-    """Every element with the attributes of its tank, null where there is no such tank."""
-    return parse_elements(raw.elements).join(
-        parse_tanks(raw.tanks).drop("org_id"), "tank_id", "left"
-    )
+def elements_with_tanks(raw: RawTables, tanks: DataFrame | None = None) -> DataFrame:
+    """Every element with its tank's attributes, or with the given columns about ``tanks``."""
+    tanks = parse_tanks(raw.tanks).drop("org_id") if tanks is None else tanks
+    elements = parse_elements(raw.elements)
+    return salted_join(elements, tanks, "tank_id", raw.hot_tanks, "element_id", "left")
 
 
-def with_context(
-    readings: DataFrame, raw: RawTables, wanted: Collection[str] = columns.FULL
-) -> DataFrame:
-    """Left-join inspection, element and tank. Orphans stay; repeated rows multiply their matches.
-
-    A table that supplies none of the ``wanted`` columns is left out. Tanks meet the elements
-    before the measurements do, and that join comes last: the large table is shuffled at most
-    twice, never with the tank columns on board, and ends up partitioned for the history windows.
-    Spark picks each join method by size and splits skewed partitions as it runs.
-    """
-    wanted = set(wanted)
-    if wanted.intersection(columns.ACTIVITY):
-        activities = parse_activities(raw.activities).withColumnsRenamed(
-            {"id": "activity_id", "tank_id": "tank_id_activity"}
-        )
-        readings = readings.join(activities, "activity_id", "left")
-    if wanted.intersection([*columns.TANK, "tank_age"]):
-        return readings.join(elements_with_tanks(raw), "element_id", "left")
-    if wanted.intersection(columns.ELEMENT):
-        return readings.join(parse_elements(raw.elements), "element_id", "left")
-    return readings
+def with_activities(readings: DataFrame, raw: RawTables) -> DataFrame:
+    """Add the inspection of each reading. Its own tank becomes ``tank_id_activity``."""
+    activities = parse_activities(raw.activities).withColumnsRenamed(
+        {"id": "activity_id", "tank_id": "tank_id_activity"}
+    )
+    return salted_join(readings, activities, "activity_id", raw.hot_activities, "id", "left")
 
 
 def with_row_features(rows: DataFrame, wanted: Collection[str] = columns.FULL) -> DataFrame:

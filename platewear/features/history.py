@@ -5,15 +5,20 @@ Readings are ordered by time, then id. A wear rate is in mm per day, and thinnin
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from platewear.features.parsing import parse_clean_measurements, parse_measurements
+from platewear.features import columns
+from platewear.features.parsing import (
+    parse_clean_measurements,
+    parse_labelled_measurements,
+    parse_measurements,
+)
 from platewear.functions.sql import aggregates, named
 from platewear.functions.values import calendar_days, elapsed_days
-from platewear.operators.frames import union_all, with_expressions
-from platewear.operators.skew import hot_keys
+from platewear.operators.frames import union_all
+from platewear.operators.skew import HotKeys
 from platewear.operators.timelines import Timeline, along_timelines, summary
 
 # The compact table trusts thicknesses strictly between these, in mm.
@@ -33,88 +38,82 @@ _STATISTICS = {
 }
 
 
-def hot_elements(rows: DataFrame) -> list:
-    """The elements with too many rows for one task, such as those with a fixed gauge."""
-    return hot_keys(rows, "element_id")
-
-
 def along_elements(
-    readings: DataFrame, hot: Sequence, derive: Callable[[DataFrame, Timeline], DataFrame]
+    readings: DataFrame,
+    hot: HotKeys,
+    derive: Callable[[DataFrame, Timeline], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Apply ``derive`` along the readings of each element."""
-    return along_timelines(readings, "element_id", ["created_at", "id"], hot, derive)
-
+    """Apply ``derive``, such as one of the functions below, along the readings of each element."""
+    return along_timelines(readings, "element_id", ["created_at", "id"], hot, derive, prepare)
 
-def _wear(count_days: Callable[[str, str], str]) -> dict[str, str]:
-    days = count_days("previous.created_at", "created_at")
-    return {
-        "prev_delta": "previous.delta",
-        "days_since_prev_measurement": days,
-        "corrosion_rate": f"CASE WHEN {days} > 0 THEN (delta - previous.delta) / {days} END",
-    }
 
-
-def _where_element_known(figures: dict[str, str]) -> dict[str, str]:
-    return {name: f"IF(element_id IS NULL, NULL, {value})" for name, value in figures.items()}
-
-
-def _add_previous(readings: DataFrame, timeline: Timeline) -> DataFrame:
-    return timeline.with_previous(readings, "previous", "struct(created_at, delta)")
-
-
-def with_wear(readings: DataFrame, hot: Sequence) -> DataFrame:
+def add_wear(readings: DataFrame, timeline: Timeline) -> DataFrame:
     """Add the previous thickness, the whole days since it and the wear rate.
 
     An unlabelled reading holds its place, so the one after it has no rate. Readings without an
     element have no history.
     """
-    rows = along_elements(readings, hot, _add_previous)
-    return rows.selectExpr("*", *named(_where_element_known(_wear(elapsed_days)))).drop("previous")
+    return _with_figures(_with_previous(readings, timeline), _wear(elapsed_days))
 
 
-def with_full_history(readings: DataFrame, hot: Sequence) -> DataFrame:
+def add_full_history(readings: DataFrame, timeline: Timeline) -> DataFrame:
     """Add wear, and the statistics of all the element's readings, later ones included."""
+    rows = timeline.with_summary(_with_previous(readings, timeline), "stats", "delta", "created_at")
+    return _with_figures(rows, {**_wear(elapsed_days), **_STATISTICS})
 
-    def derive(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        return timeline.with_summary(_add_previous(rows, timeline), "stats", "delta", "created_at")
-
-    figures = _where_element_known({**_wear(elapsed_days), **_STATISTICS})
-    rows = along_elements(readings, hot, derive)
-    return rows.selectExpr("*", *named(figures)).drop("previous", "stats")
 
-
-def with_prior_history(readings: DataFrame, hot: Sequence) -> DataFrame:
+def add_prior_history(readings: DataFrame, timeline: Timeline) -> DataFrame:
     """Add history that was known before each reading, so that none sees its own thickness.
 
     The rate is that of the previous reading, and the statistics cover earlier readings only.
     """
     wear = _wear(elapsed_days)
+    rows = _with_previous(readings, timeline)
+    rows = timeline.with_earlier_summary(rows, "stats", "delta", "created_at")
+    rows = timeline.with_previous(rows, "known", f"struct({wear['corrosion_rate']} AS rate)")
+    return _with_figures(rows, {**wear, "corrosion_rate": "known.rate", **_STATISTICS})
+
 
-    def derive(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        rows = _add_previous(rows, timeline)
-        rows = timeline.with_earlier_summary(rows, "stats", "delta", "created_at")
-        return timeline.with_previous(rows, "known", f"struct({wear['corrosion_rate']} AS rate)")
+def add_compact_wear(labelled: DataFrame, timeline: Timeline) -> DataFrame:
+    """Add wear by calendar days, then keep the plausible thicknesses.
 
-    figures = _where_element_known({**wear, "corrosion_rate": "known.rate", **_STATISTICS})
-    rows = along_elements(readings, hot, derive)
-    return rows.selectExpr("*", *named(figures)).drop("previous", "stats", "known")
+    Readings without a time come last, and those without an element form one series. Implausible
+    ones are dropped after the look back, so they still feed their successors.
+    """
+    low, high = PLAUSIBLE_THICKNESS
+    rows = _with_previous(labelled, timeline).selectExpr("*", *named(_wear(calendar_days)))
+    return rows.drop("previous").where(f"delta > {low} AND delta < {high}")
 
 
-def wear_history(measurements: DataFrame, hot: Sequence) -> DataFrame:
-    """The clean rows of raw measurements, with their wear."""
-    return with_wear(parse_clean_measurements(measurements), hot)
+def _with_previous(readings: DataFrame, timeline: Timeline) -> DataFrame:
+    return timeline.with_previous(readings, "previous", "struct(created_at, delta)")
 
 
-def compact_wear_history(measurements: DataFrame, hot: Sequence) -> DataFrame:
-    """Wear between labelled readings only, by calendar days.
+def _wear(count_days: Callable[[str, str], str]) -> dict[str, str]:
+    days = count_days("previous.created_at", "created_at")
+    return {
+        "prev_delta": "previous.delta",
+        "days_since_prev_measurement": days,
+        "corrosion_rate": f"CASE WHEN {days} > 0 THEN (delta - previous.delta) / {days} END",
+    }
 
-    Readings without a strict time come last, and those without an element form one series.
-    Implausible thicknesses are dropped after the look back, so they still feed their successors.
-    """
-    labelled = parse_measurements(measurements, compact=True).where("delta IS NOT NULL")
-    rows = with_expressions(along_elements(labelled, hot, _add_previous), _wear(calendar_days))
-    low, high = PLAUSIBLE_THICKNESS
-    return rows.drop("previous").where(f"delta > {low} AND delta < {high}")
+
+def _with_figures(rows: DataFrame, figures: dict[str, str]) -> DataFrame:
+    masked = {name: f"IF(element_id IS NULL, NULL, {value})" for name, value in figures.items()}
+    return rows.selectExpr("*", *named(masked)).drop("previous", "stats", "known")
+
+
+def wear_history(raw: RawTables) -> DataFrame:
+    """Each clean measurement's keys, time and thickness, with its wear."""
+    readings = parse_clean_measurements(raw.measurements).select(*columns.TIMED_THICKNESS)
+    return along_elements(readings, raw.hot_elements, add_wear)
+
+
+def compact_wear_history(raw: RawTables) -> DataFrame:
+    """The same for the compact history, which has labelled readings and strict times only."""
+    labelled = parse_labelled_measurements(raw.measurements).select(*columns.TIMED_THICKNESS)
+    return along_elements(labelled, raw.hot_elements, add_compact_wear)
 
 
 def element_statistics(readings: DataFrame) -> DataFrame:

@@ -161,3 +161,8 @@ def parse_measurements(
 def parse_clean_measurements(measurements: DataFrame) -> DataFrame:
     """The measurements fit for analysis, typed."""
     return parse_measurements(measurements).where(IS_CLEAN)
+
+
+def parse_labelled_measurements(measurements: DataFrame) -> DataFrame:
+    """The measurements with any thickness at all, in the compact reading."""
+    return parse_measurements(measurements, compact=True).where("delta IS NOT NULL")

@@ -9,17 +9,17 @@ Ask for just the columns you need: joins and windows that feed none of them are
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from platewear.features import columns, history, parsing
-from platewear.features.context import with_context, with_row_features
+from platewear.features.context import elements_with_tanks, with_activities, with_row_features
 from platewear.operators.frames import empty_text_as_null
+from platewear.operators.skew import salted_join
+from platewear.operators.timelines import Timeline
 from platewear.sources.tables import RawTables
 
-_HISTORY_COLUMNS = frozenset([*columns.WEAR, *columns.ELEMENT_STATISTICS])
-
 
 def full_table(raw: RawTables, wanted: Sequence[str] = columns.FULL) -> DataFrame:
     """Every clean measurement with its context, wear and element statistics.
@@ -27,11 +27,12 @@ def full_table(raw: RawTables, wanted: Sequence[str] = columns.FULL) -> DataFram
     Nothing is deduplicated: repeated elements, tanks and inspections multiply their measurements
     before history is computed. ``id``, ``activity_id`` and ``created_at`` can be asked for too.
     """
-    rows = with_context(parsing.parse_clean_measurements(raw.measurements), raw)
-    rows = _narrowed(with_row_features(rows, wanted), wanted)
-    if _HISTORY_COLUMNS.intersection(wanted):
-        rows = history.with_full_history(rows, history.hot_elements(raw.measurements))
-    return rows.selectExpr(*wanted)
+    details = elements_with_tanks(raw)
+
+    def derive(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return history.add_full_history(timeline.with_details(rows, details), timeline)
+
+    return _assembled(raw, wanted, details, derive, join_activities=True)
 
 
 def prior_table(
@@ -42,19 +43,51 @@ def prior_table(
     Copies in any raw table count once, and empty text is null. With ``hindsight`` the history is
     that of the full table instead, which gives a row's own thickness away.
     """
-    once = raw.distinct()
-    rows = with_context(parsing.parse_clean_measurements(once.measurements), once, wanted)
-    rows = _narrowed(with_row_features(rows, wanted), wanted)
-    if _HISTORY_COLUMNS.intersection(wanted):
-        with_history = history.with_full_history if hindsight else history.with_prior_history
-        rows = with_history(rows, history.hot_elements(raw.measurements))
-    return empty_text_as_null(rows.selectExpr(*wanted))
+    raw, details = raw.distinct(), None
+    if _any_of(wanted, *columns.TANK, "tank_age"):
+        details = elements_with_tanks(raw)
+    elif _any_of(wanted, *columns.ELEMENT):
+        details = parsing.parse_elements(raw.elements)
+    add_history = history.add_full_history if hindsight else history.add_prior_history
+
+    def derive(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        rows = add_history(rows, timeline)
+        return rows if details is None else timeline.with_details(rows, details)
+
+    rows = _assembled(raw, wanted, details, derive, _any_of(wanted, *columns.ACTIVITY))
+    return empty_text_as_null(rows)
+
+
+def _any_of(wanted: Sequence[str], *names: str) -> bool:
+    return not set(wanted).isdisjoint(names)
+
+
+def _assembled(
+    raw: RawTables,
+    wanted: Sequence[str],
+    details: DataFrame | None,
+    derive: Callable[[DataFrame, Timeline], DataFrame],
+    join_activities: bool,
+) -> DataFrame:
+    """Clean measurements with their inspection, their element's ``details`` and their history.
+
+    The element comes last, so that its join and the history share one shuffle, and the many tank
+    columns never travel with the large table.
+    """
+    needed = {*columns.TIMED_THICKNESS, *columns.DEFECT_SIZES, *wanted}
 
+    def prepare(readings: DataFrame) -> DataFrame:
+        readings = with_activities(readings, raw) if join_activities else readings
+        return readings.drop(*(name for name in readings.columns if name not in needed))
 
-def _narrowed(rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
-    """Drop what is neither wanted nor needed for history, which checkpoints hot elements."""
-    needed = {"id", "element_id", "created_at", columns.LABEL, *wanted}
-    return rows.drop(*(name for name in rows.columns if name not in needed))
+    rows = parsing.parse_clean_measurements(raw.measurements)
+    if _any_of(wanted, *columns.WEAR, *columns.ELEMENT_STATISTICS):
+        rows = history.along_elements(rows, raw.hot_elements, derive, prepare)
+    elif details is None:
+        rows = prepare(rows)
+    else:
+        rows = salted_join(prepare(rows), details, "element_id", raw.hot_elements, "id", "left")
+    return with_row_features(rows, wanted).selectExpr(*wanted)
 
 
 def compact_table(raw: RawTables) -> DataFrame:
@@ -63,8 +96,14 @@ def compact_table(raw: RawTables) -> DataFrame:
     History comes before the joins, so repeated elements, tanks and inspections repeat finished
     rows. A tank without a start year has no age.
     """
-    hot = history.hot_elements(raw.measurements)
-    return with_context(history.compact_wear_history(raw.measurements, hot), raw).selectExpr(
+    details = elements_with_tanks(raw)
+
+    def derive(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.with_details(history.add_compact_wear(rows, timeline), details)
+
+    labelled = parsing.parse_labelled_measurements(raw.measurements)
+    worn = history.along_elements(labelled, raw.hot_elements, derive)
+    return with_activities(worn, raw).selectExpr(
         "delta",
         "year(created_at) AS measurement_year",
         "try_subtract(year(created_at), yearStart) AS tank_age",

@@ -57,7 +57,7 @@ def refresh_features(table: KeyedTable, raw: RawTables, updates: DataFrame) -> N
         table.read().select("id", "element_id").join(versions, "id", "left_semi")
     )
     touched = versions.select("element_id").union(replaced.select("element_id"))
-    unchanged = rows_with_keys(raw.measurements, touched).join(versions, "id", "left_anti")
-    affected = materialize(versions.unionByName(unchanged))
+    related = rows_with_keys(raw.measurements, touched, "element_id", spread_by="id")
+    affected = materialize(versions.unionByName(related.distinct().join(versions, "id", "left_anti")))
     rows = materialize(prior_table(raw.with_measurements(affected)))
     table.upsert(rows, removed_keys=replaced.join(rows, "id", "left_anti"))

@@ -1,14 +1,41 @@
-"""Summaries of array columns that hold no nulls. An empty or missing array gives null."""
+"""Building and summarising array columns."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
+from platewear.functions.sql import array, text
+
 
 def array_mean(values: str) -> str:
-    """Mean of an array of doubles."""
+    """Mean of an array of non-null doubles; null if it is empty or missing."""
     return f"try_divide(aggregate({values}, 0D, (total, item) -> total + item), size({values}))"
 
 
 def array_total(values: str) -> str:
-    """Sum of an array of integers, null on overflow."""
+    """Sum of an array of non-null integers; null if it is empty or missing, or on overflow."""
     total = f"aggregate({values}, 0L, (total, item) -> try_add(total, item))"
     return f"CASE WHEN size({values}) > 0 THEN {total} END"
+
+
+def doubles(values: Iterable[str]) -> str:
+    """An array of the given expressions as doubles, typed even if there are none."""
+    return f"CAST({array(f'double({value})' for value in values)} AS ARRAY<DOUBLE>)"
+
+
+def place_among(value: str, levels: Sequence[str | None]) -> str:
+    """The place of a text among ``levels``, which may include null: from 1, or 0 if it is absent."""
+    of_null = levels.index(None) + 1 if None in levels else 0
+    listed = f"CAST({array(map(text, levels))} AS ARRAY<STRING>)"
+    return f"coalesce(int(array_position({listed}, {value})), {of_null})"
+
+
+def one_hot(value: str, levels: Sequence[str | None]) -> str:
+    """An array with a 0 or 1 per level; all 0 for another value.
+
+    It is cut from a constant run of zeros around a single 1, so the generated code stays short
+    enough to be compiled however many levels there are.
+    """
+    zeros = f"array_repeat(0D, {len(levels)})"
+    start = f"{len(levels) + 2} - {place_among(value, levels)}"
+    return f"slice(concat({zeros}, array(1D), {zeros}), {start}, {len(levels)})"

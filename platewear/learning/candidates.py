@@ -9,6 +9,7 @@ from functools import cached_property
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
+from platewear.functions.arrays import doubles, one_hot
 from platewear.functions.sql import double, named, quote, text
 from platewear.learning.training import MOST_INPUTS, TrainingSet
 from platewear.operators import frames
@@ -135,9 +136,16 @@ class Candidates:
 
     @cached_property
     def training(self) -> TrainingSet:
-        """The :attr:`varying` candidates, filled and standardized, as model inputs."""
-        inputs = [standardized(candidate) for candidate in self.varying]
-        return TrainingSet(self.rows, quote(self.key), quote(self.label), inputs)
+        """The :attr:`varying` candidates as model inputs: filled, but left unscaled.
+
+        Trees and correlations are blind to scale, and the lasso standardizes the moments instead.
+        """
+        parts = [doubles(_filled(found) for found in self.varying if not found.is_indicator)]
+        for column in self._texts:
+            levels = [found.level for found in self.varying if found.source_column == column]
+            parts.append(one_hot(quote(column), levels))
+        inputs = f"concat({', '.join(parts)})"
+        return TrainingSet(self.rows, quote(self.key), quote(self.label), inputs, len(self.varying))
 
     @cached_property
     def closeness(self) -> list[float | None]:
@@ -165,13 +173,13 @@ class Candidates:
         )
 
 
+def _filled(candidate: Row) -> str:
+    return f"coalesce(double({quote(candidate.source_column)}), {double(candidate.fill_value)})"
+
+
 def standardized(candidate: Row) -> str:
-    """The candidate filled and scaled to unit variance: 0 if constant, null if it has no values."""
+    """A numeric candidate filled and scaled to unit variance: 0 if constant, null without values."""
     if not candidate.std_value:
         return double(candidate.std_value)
-    column = quote(candidate.source_column)
-    if candidate.is_indicator:
-        value = f"double({column} <=> {text(candidate.level)})"
-    else:
-        value = f"coalesce(double({column}), {double(candidate.fill_value)})"
-    return f"({value} - {double(candidate.mean_value)}) / {double(candidate.std_value)}"
+    centred = f"{_filled(candidate)} - {double(candidate.mean_value)}"
+    return f"({centred}) / {double(candidate.std_value)}"

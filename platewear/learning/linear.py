@@ -13,7 +13,8 @@ import numpy as np
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from platewear.functions.sql import array, double
+from platewear.functions.arrays import doubles
+from platewear.functions.sql import double
 from platewear.learning.moments import Moments
 from platewear.learning.stored_model import StoredModel
 from platewear.learning.training import TrainingSet
@@ -32,7 +33,7 @@ class LinearModel(StoredModel):
     """An ``intercept`` plus ``weights`` times the inputs, evaluated in the JVM."""
 
     def prediction(self, spark: SparkSession, inputs: Column) -> Column:
-        weights = F.expr(f"CAST({array(map(double, self.arrays['weights']))} AS ARRAY<DOUBLE>)")
+        weights = F.expr(doubles(map(double, self.arrays["weights"])))
         terms = F.zip_with(inputs, weights, lambda value, weight: value * weight)
         return F.aggregate(terms, F.lit(float(self.arrays["intercept"])), lambda a, b: a + b)
 
@@ -62,13 +63,11 @@ def _model(family: str, moments: Moments, weights: np.ndarray) -> LinearModel:
 
 def least_squares_weights(moments: Moments) -> np.ndarray:
     """The minimum-norm solution. Rank is judged on correlations, so rare indicators are kept."""
-    spread = np.sqrt(np.diag(moments.scatter)[:-1])
-    spread = np.where(spread > 0, spread, 1.0)
     strengths, directions = np.linalg.eigh(moments.correlations()[:-1, :-1])
-    directions = directions / spread[:, None]
+    directions = directions / moments.spreads()[:-1, None]
     solid = strengths > _RANK_TOLERANCE * strengths.max(initial=0)
     basis, slack = directions[:, solid], np.linalg.qr(directions[:, ~solid]).Q
-    weights = basis @ (basis.T @ moments.scatter[:-1, -1] / strengths[solid])
+    weights = basis @ (basis.T @ moments.scatter[:-1, -1] / moments.rows / strengths[solid])
     return weights - slack @ (slack.T @ weights)
 
 
@@ -90,8 +89,7 @@ def lasso_weights(moments: Moments, alphas: Sequence[float]) -> np.ndarray:
     Uses accelerated proximal gradient steps (Beck and Teboulle, 2009) on inputs scaled to unit
     variance, restarting the momentum whenever it points uphill (O'Donoghue and Candès, 2015).
     """
-    *spread, label_spread = np.sqrt(np.diag(moments.scatter) / moments.rows)
-    spread = np.where(np.array(spread) > 0, spread, 1.0)[:, None]
+    spread, label_spread = moments.spreads()[:-1, None], moments.spreads()[-1]
     curvature = moments.correlations()[:-1, :-1]
     pull = moments.scatter[:-1, -1:] / moments.rows / spread
     step = 1 / np.linalg.eigvalsh(curvature).max(initial=1.0)

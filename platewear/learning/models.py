@@ -72,8 +72,8 @@ class Experiment:
     @cached_property
     def training(self) -> TrainingSet:
         """The encoded train rows."""
-        inputs = self.preprocessor.inputs()
-        return TrainingSet(self.split("train"), quote(self.key), quote(self.label), inputs)
+        inputs, width = self.preprocessor.inputs(), self.preprocessor.width
+        return TrainingSet(self.split("train"), quote(self.key), quote(self.label), inputs, width)
 
     def fit(self, family: str, **settings) -> PipelineModel:
         """Fit one of the ``FAMILIES``. The result scores rows of raw features."""

@@ -43,8 +43,15 @@ class Moments(NamedTuple):
         kept = [*inputs, len(self.mean) - 1]
         return Moments(self.rows, self.mean[kept], self.scatter[np.ix_(kept, kept)])
 
+    def spreads(self) -> np.ndarray:
+        """The population standard deviation of each column; 1 for a constant one."""
+        variances = np.diag(self.scatter) / self.rows
+        return np.sqrt(np.where(variances > 0, variances, 1.0))
+
+    def divided_by(self, divisors: np.ndarray) -> Moments:
+        """The moments of the rows with each column divided by a number."""
+        return Moments(self.rows, self.mean / divisors, self.scatter / np.outer(divisors, divisors))
+
     def correlations(self) -> np.ndarray:
         """Pearson's r between all columns; 0 for a constant one."""
-        spread = np.sqrt(np.diag(self.scatter))
-        spread = np.where(spread > 0, spread, 1.0)
-        return np.clip(self.scatter / np.outer(spread, spread), -1.0, 1.0)
+        return np.clip(self.divided_by(self.spreads()).scatter / self.rows, -1.0, 1.0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
@@ -11,7 +11,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewear.functions.sql import array, double, quote, text
+from platewear.functions.arrays import doubles, one_hot, place_among
+from platewear.functions.sql import double, named, quote, text
 from platewear.learning.stored_model import FEATURES
 from platewear.learning.training import MOST_INPUTS
 from platewear.operators import frames
@@ -57,7 +58,7 @@ class Preprocessor(Model, DefaultParamsReadable, DefaultParamsWritable):
     @classmethod
     def learn(cls, train: DataFrame, fills: Fills) -> Preprocessor:
         """Learn population means and deviations, and text levels, from the filled ``train`` rows."""
-        rows = train.selectExpr(*(f"{sql} AS {quote(name)}" for name, sql in filled(fills).items()))
+        rows = train.selectExpr(*named(filled(fills)))
         return cls()._set(fills=dict(fills), scales=_scales(rows), levels=_levels(rows))
 
     @property
@@ -69,20 +70,22 @@ class Preprocessor(Model, DefaultParamsReadable, DefaultParamsWritable):
         """The features in readable form. Text gives ``<name>_index``, null for an unseen value."""
         values = filled(self.getOrDefault(self.fills))
         indexes = {
-            f"{name}_index": f"int(nullif(array_position({_texts(levels)}, {values[name]}), 0) - 1)"
+            f"{name}_index": f"nullif({place_among(values[name], levels)}, 0) - 1"
             for name, levels in self.getOrDefault(self.levels).items()
         }
         return {**self._numbers(), **indexes}
 
-    def inputs(self) -> list[str]:
-        """The expression of each model input. An unseen text value sets no indicator."""
+    def inputs(self) -> str:
+        """The array of model inputs. An unseen text value sets no indicator."""
         values = filled(self.getOrDefault(self.fills))
-        indicators = [
-            f"{values[name]} = {text(level)}"
-            for name, levels in self.getOrDefault(self.levels).items()
-            for level in levels
-        ]
-        return [f"double({value})" for value in [*self._numbers().values(), *indicators]]
+        levels = self.getOrDefault(self.levels)
+        indicators = [one_hot(values[name], levels[name]) for name in levels]
+        return f"concat({', '.join([doubles(self._numbers().values()), *indicators])})"
+
+    @property
+    def width(self) -> int:
+        """The number of model inputs."""
+        return len(self._numbers()) + sum(map(len, self.getOrDefault(self.levels).values()))
 
     def _numbers(self) -> dict[str, str]:
         fills = self.getOrDefault(self.fills)
@@ -95,12 +98,7 @@ class Preprocessor(Model, DefaultParamsReadable, DefaultParamsWritable):
         return {**scaled, **flags}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        inputs = F.expr(f"CAST({array(self.inputs())} AS ARRAY<DOUBLE>)")
-        return dataset.withColumn(FEATURES, array_to_vector(inputs))
-
-
-def _texts(values: Sequence[str]) -> str:
-    return f"CAST({array(map(text, values))} AS ARRAY<STRING>)"
+        return dataset.withColumn(FEATURES, array_to_vector(F.expr(self.inputs())))
 
 
 def _scales(rows: DataFrame) -> dict[str, list[float]]:

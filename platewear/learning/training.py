@@ -9,7 +9,7 @@ from threading import Lock
 import numpy as np
 from pyspark.sql import DataFrame
 
-from platewear.functions.sql import aggregates, named
+from platewear.functions.sql import aggregates
 from platewear.learning.bins import Bins
 from platewear.learning.moments import Moments
 from platewear.learning.partials import Batches, Partial, matrix_of, reduce_by_key, to_partials
@@ -31,12 +31,12 @@ class TrainingSet:
     cluster. Statistics that several models need are computed once.
     """
 
-    def __init__(self, rows: DataFrame, key: str, label: str, inputs: list[str]):
-        """``key`` (a unique integer), ``label`` and ``inputs`` are SQL expressions over ``rows``."""
-        if len(inputs) > MOST_INPUTS:
-            raise ValueError(f"{len(inputs)} model inputs are more than the {MOST_INPUTS} allowed")
+    def __init__(self, rows: DataFrame, key: str, label: str, inputs: str, width: int):
+        """The unique integer ``key``, the ``label`` and the array of ``inputs`` are SQL expressions."""
+        if width > MOST_INPUTS:
+            raise ValueError(f"{width} model inputs are more than the {MOST_INPUTS} allowed")
         self.spark = rows.sparkSession
-        self.width = len(inputs)
+        self.width = width
         figures = {
             "rows": "count(*)",
             "mean": f"avg({label})",
@@ -51,16 +51,11 @@ class TrainingSet:
             math.ceil(math.sqrt(max(self.size, 1) / _ROWS_WORTH_A_MERGE)),
             math.ceil(self.size / _MOST_ROWS_PER_PARTITION),
         )
-        columns = {
-            "key": f"bigint({key})",
-            "label": f"double({label})",
-            "fold": "fold",
-            "inputs": f"CAST(array({', '.join(inputs)}) AS ARRAY<DOUBLE>)",
-        }
         self.rows = materialize(
-            rows.selectExpr(*named(columns))
-            .repartition(self.partitions, "key")
-            .sortWithinPartitions("key")
+            rows.selectExpr("*", f"bigint({key}) AS _key")
+            .repartition(self.partitions, "_key")
+            .sortWithinPartitions("_key")
+            .selectExpr("_key AS key", f"double({label}) AS label", "fold", f"{inputs} AS inputs")
         )
         self._moments, self._moments_lock = None, Lock()
         self._bins, self._bins_lock = None, Lock()

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from platewear.functions.documents import document_values, is_malformed, json_type
-from platewear.functions.sql import aggregates, evaluated_once, quote, text
+from platewear.functions.sql import aggregates, array, evaluated_once, quote, text
 from platewear.operators.frames import collect_at_most
 
 # Documents with more distinct paths than this are keyed by data; list them with `document_leaves`.
@@ -88,16 +88,13 @@ def flattened(rows: DataFrame, document: str, without: str | None = None) -> Dat
     paths = sorted(row.path for row in collect_at_most(found, MOST_FLAT_COLUMNS, "leaf paths"))
 
     filled = f"filter({leaves}, leaf -> NOT is_variant_null(leaf.value))"
-    cells = [f"get(_texts, int(array_position(_paths, {text(path)})) - 1)" for path in paths]
+    cells = f"""transform(CAST({array(map(text, paths))} AS ARRAY<STRING>),
+        path -> string(get(_leaves, int(array_position(_paths, path)) - 1).value))"""
     return (
         rows.selectExpr(*map(quote, plain), evaluated_once({"_leaves": filled}))
-        .selectExpr(
-            *map(quote, plain),
-            evaluated_once(
-                {"_paths": "_leaves.path", "_texts": "CAST(_leaves.value AS ARRAY<STRING>)"}
-            ),
-        )
-        .selectExpr(*map(quote, plain), *cells)
+        .selectExpr("*", evaluated_once({"_paths": "_leaves.path"}))
+        .selectExpr(*map(quote, plain), evaluated_once({"_cells": cells}))
+        .selectExpr(*map(quote, plain), *(f"get(_cells, {place})" for place in range(len(paths))))
         .toDF(*plain, *paths)
     )
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,25 +13,37 @@ from platewear.workspace import materialize
 HOT_KEY_ROWS_SETTING = "spark.platewear.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 25_000
 
+# Each hot key, null included, with its estimated share of the rows.
+HotKeys = Mapping[object, float]
+
 # Any key beyond this many of the largest holds under a thousandth of the table.
-_MOST_HOT_KEYS = 1000
+MOST_HOT_KEYS = 1000
+
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+_FEWEST_SALTS = 32
+_SALTS_PER_PARTITION = 4
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The largest keys, null included, with more rows than ``spark.platewear.hotKeyRows``.
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """The largest keys with more rows than ``spark.platewear.hotKeyRows``.
 
     Sizes are estimated from a sample of the key column. The answer only decides how a key's rows
     are spread over tasks: results are the same whichever keys it names.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    sizes = rows.select(key).sample(share, seed=0).groupBy(key).count()
-    largest = sizes.where(f"count > {limit * share}").orderBy(F.desc("count"))
-    return [row[0] for row in largest.limit(_MOST_HOT_KEYS).collect()]
-
-
-def is_one_of(key: str, keys: Sequence) -> Column:
+    sizes = (
+        rows.selectExpr(key)
+        .sample(share, seed=0)
+        .rollup(key)
+        .agg(F.expr("count(*) AS size"), F.expr("grouping_id() = 1 AS is_total"))
+        .where(f"size > {limit * share}")
+    )
+    largest = sizes.orderBy(F.desc("size"), F.desc("is_total")).limit(1 + MOST_HOT_KEYS).collect()
+    return {found[0]: found.size / largest[0].size for found in largest[1:]}
+
+
+def is_one_of(key: str, keys: Collection) -> Column:
     """Whether ``key`` is among ``keys``, which may include null. Never null itself."""
     column = F.col(key)
     listed = column.isin([value for value in keys if value is not None])
@@ -38,26 +51,29 @@ def is_one_of(key: str, keys: Sequence) -> Column:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, key: str, hot: HotKeys, spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Inner or left join on ``key`` in which the rows of each ``hot`` key go to many tasks.
 
-    They are dealt out by a hash of ``spread_by``, and their rows in ``lookup`` are repeated once
-    per task.
+    A key gets salts in proportion to its size, and its rows in ``lookup`` are repeated for each.
+    A row's salt comes from ``spread_by`` and its partition, so that copies are spread as well.
     """
     if not hot:
         return rows.join(lookup, key, how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts_of_key = F.when(is_one_of(key, hot), salts).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts_of_key))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts_of_key - 1)))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys_by_salts: dict[int, list] = {}
+    for value, share in hot.items():
+        needed = max(_FEWEST_SALTS, share * partitions * _SALTS_PER_PARTITION)
+        keys_by_salts.setdefault(2 ** math.ceil(math.log2(needed)), []).append(value)
+    salts = F.coalesce(
+        *(F.when(is_one_of(key, keys), count) for count, keys in keys_by_salts.items()), F.lit(1)
+    )
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by, F.spark_partition_id()), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key is listed in ``keys``, a table of the key columns that may repeat them.
-
-    The distinct keys are stored first, because Spark splits the partitions of a skewed join only
-    when neither side is still being aggregated.
-    """
-    return rows.join(materialize(keys.distinct()), keys.columns, "left_semi")
+def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``keys``, however often it does on either side."""
+    hot = hot_keys(rows, key)
+    return salted_join(rows, keys.select(key).distinct(), key, hot, spread_by).select(*rows.columns)

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from platewear.functions.sql import aggregates, named, quote
 from platewear.operators.frames import with_expressions
 from platewear.operators.ordering import SEQUENCE, SLICE, sliced
-from platewear.operators.skew import is_one_of
+from platewear.operators.skew import HotKeys, is_one_of, salted_join
+from platewear.workspace import materialize
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
+_MOST_BROADCAST_BYTES = 8 << 20
+
 
 def summary(value: str, time: str, window: str | None = None) -> str:
     """Summarise ``value`` over a group or, if given, a window.
@@ -47,12 +50,17 @@ def _struct(fields: dict[str, str]) -> str:
 class Timeline:
     """Look-back operators for entities whose rows fit one task."""
 
-    def __init__(self, partition: Sequence[str], order: Sequence[str]):
+    def __init__(self, entity: str, order: Sequence[str], within: Sequence[str] = ()):
+        self._entity = entity
         self._window = (
-            f"PARTITION BY {', '.join(map(quote, partition))}"
+            f"PARTITION BY {', '.join(map(quote, [entity, *within]))}"
             f" ORDER BY {', '.join(f'{quote(name)} NULLS LAST' for name in order)}"
         )
 
+    def with_details(self, rows: DataFrame, details: DataFrame) -> DataFrame:
+        """Left-join a table about the entities. The join shares its shuffle with the windows."""
+        return rows.join(details, self._entity, "left")
+
     def with_previous(self, rows: DataFrame, name: str, value: str) -> DataFrame:
         """Add the latest non-null ``value`` of earlier rows. Wrap it in a struct to keep nulls."""
         return rows.selectExpr(
@@ -72,11 +80,18 @@ class Timeline:
 class SlicedTimeline(Timeline):
     """The same operators for hot entities, over rows from :func:`ordering.sliced`."""
 
-    def __init__(self, entity: str):
-        super().__init__([entity, SLICE], [SEQUENCE])
-        self._entity = entity
+    def __init__(self, entity: str, hot: HotKeys):
+        super().__init__(entity, [SEQUENCE], within=[SLICE])
+        self._hot = hot
         self._slices = f"PARTITION BY {quote(entity)} ORDER BY {SLICE}"
 
+    def with_details(self, rows: DataFrame, details: DataFrame) -> DataFrame:
+        relevant = materialize(details.where(is_one_of(self._entity, self._hot)))
+        size = relevant.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+        if size <= _MOST_BROADCAST_BYTES:
+            return rows.join(F.broadcast(relevant), self._entity, "left")
+        return salted_join(rows, relevant, self._entity, self._hot, SEQUENCE, "left")
+
     def with_previous(self, rows: DataFrame, name: str, value: str) -> DataFrame:
         latest = f"max_by({value}, {SEQUENCE}) FILTER (WHERE {value} IS NOT NULL)"
         carries = self._per_slice(rows, latest).selectExpr(
@@ -153,18 +168,19 @@ def along_timelines(
     rows: DataFrame,
     entity: str,
     order: Sequence[str],
-    hot_entities: Sequence,
+    hot: HotKeys,
     derive: Callable[[DataFrame, Timeline], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Let ``derive`` add look-back columns to ``rows``, ordered per entity with nulls last.
 
-    Rows with a null entity form one timeline. ``hot_entities`` comes from :func:`skew.hot_keys`.
+    Rows with a null entity form one timeline. Hot and other rows are parted right at the scan, and
+    ``prepare`` is applied to each part before it is ordered.
     """
-    whole = Timeline([entity], order)
-    if not hot_entities:
-        return derive(rows, whole)
-    is_hot = is_one_of(entity, hot_entities)
-    slices = sliced(rows.where(is_hot), [entity, *order])
-    return derive(rows.where(~is_hot), whole).unionByName(
-        derive(slices, SlicedTimeline(entity)).drop(SLICE, SEQUENCE)
+    if not hot:
+        return derive(prepare(rows), Timeline(entity, order))
+    is_hot = is_one_of(entity, hot)
+    slices = sliced(prepare(rows.where(is_hot)), [entity, *order])
+    return derive(prepare(rows.where(~is_hot)), Timeline(entity, order)).unionByName(
+        derive(slices, SlicedTimeline(entity, hot)).drop(SLICE, SEQUENCE)
     )

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platewear.features import columns, parsing
-from platewear.sources.schemas import ACTIVITIES, ELEMENTS, MEASUREMENTS, TANKS
-from platewear.sources.tables import read_table
+from platewear.sources.tables import RawTables
 
 
 def _tanks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsing.parse_tanks(read_table(spark, data_dir, TANKS))
+    return parsing.parse_tanks(RawTables.read(spark, data_dir).tanks)
 
 
 def tank_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,19 +34,19 @@ def diagnostic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def element_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place, test method and weld attributes of each element."""
-    return parsing.parse_elements(read_table(spark, data_dir, ELEMENTS))
+    return parsing.parse_elements(RawTables.read(spark, data_dir).elements)
 
 
 def activity_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The description, type and subtype of each inspection."""
-    return parsing.parse_activities(read_table(spark, data_dir, ACTIVITIES))
+    return parsing.parse_activities(RawTables.read(spark, data_dir).activities)
 
 
 def measurement_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measurement in typed columns, including those whose document is blank or broken."""
-    return parsing.parse_measurements(read_table(spark, data_dir, MEASUREMENTS))
+    return parsing.parse_measurements(RawTables.read(spark, data_dir).measurements)
 
 
 def clean_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements with a valid time and a thickness that is positive or still unknown."""
-    return parsing.parse_clean_measurements(read_table(spark, data_dir, MEASUREMENTS))
+    return parsing.parse_clean_measurements(RawTables.read(spark, data_dir).measurements)

@@ -44,6 +44,6 @@ def augment_flat_tanks(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = final_table(RawTables.read(spark, data_dir), DEFAULT_FEATURES, "tank_id")
     rows = materialize(rows.where(f"tank_id IS NOT NULL AND {LABEL} IS NOT NULL"))
     flat_tanks = augmentation.gate(rows, LABEL, ["tank_id"]).where("synthetic_count > 0")
-    flat = materialize(rows_with_keys(rows, flat_tanks.select("tank_id")))
+    flat = materialize(rows_with_keys(rows, flat_tanks, "tank_id", spread_by="id"))
     features = columns_behind(DEFAULT_FEATURES)
     return augmentation.synthetic_rows(flat, "id", LABEL, features, group="tank_id")

@@ -17,7 +17,7 @@ from platewear.operators.links import audit_link
 from platewear.session import session_settings, side_by_side
 from platewear.sources.csv_files import read_csv, write_csv
 from platewear.sources.schemas import ACTIVITIES, ELEMENTS, MEASUREMENTS, RAW_TABLES, TANKS
-from platewear.sources.tables import RawTables, read_table
+from platewear.sources.tables import RawTables
 from platewear.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -70,12 +70,13 @@ def json_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tank document as dotted leaf paths and their values."""
-    return flattening.document_leaves(read_table(spark, data_dir, TANKS), TANKS.key, TANKS.document)
+    tanks = RawTables.read(spark, data_dir).tanks
+    return flattening.document_leaves(tanks, TANKS.key, TANKS.document)
 
 
 def json_child_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per soil layer, with its tank's key, name and diameter."""
-    return parse_soil_layers(read_table(spark, data_dir, TANKS))
+    return parse_soil_layers(RawTables.read(spark, data_dir).tanks)
 
 
 def normalize_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from platewear.plans.feature_tables import write_processed_table
 from platewear.sources import exports
 from platewear.sources.csv_files import read_csv, write_csv
 from platewear.sources.schemas import ACTIVITIES
-from platewear.sources.tables import RawTables, read_table
+from platewear.sources.tables import RawTables
 from platewear.workspace import materialize, new_folder
 
 
@@ -53,7 +53,7 @@ def csv_exports_to_features(
 def csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the inspections, with their JSON and free text, as CSV and read them back."""
     output = output or new_folder(spark, "activities")
-    activities = parse_activities(read_table(spark, data_dir, ACTIVITIES), ACTIVITIES.document)
+    activities = parse_activities(RawTables.read(spark, data_dir).activities, ACTIVITIES.document)
     exported = activities.select(*ACTIVITIES.columns, "activity_description")
     write_csv(exported, output)
     return read_csv(spark, output, exported.schema)

@@ -9,8 +9,7 @@ from platewear.features.parsing import IS_CLEAN, parse_clean_measurements
 from platewear.features.tables import full_table, register_parsed_views
 from platewear.operators.ordering import numbered
 from platewear.sources.csv_files import write_csv
-from platewear.sources.schemas import MEASUREMENTS
-from platewear.sources.tables import RawTables, read_table
+from platewear.sources.tables import RawTables
 from platewear.workspace import materialize, new_folder
 
 _INSPECTION_FINDINGS = f"""
@@ -40,33 +39,29 @@ GROUP BY a.id, a.tank_id, a.activityType
 
 def corrosion_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean measurement with its element's previous thickness, the days since and the rate."""
-    measurements = read_table(spark, data_dir, MEASUREMENTS)
-    hot = history.hot_elements(measurements)
-    return history.wear_history(measurements, hot).select(*columns.HISTORY)
+    return history.wear_history(RawTables.read(spark, data_dir))
 
 
 def corrosion_history_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wear between labelled measurements only, with strict times and calendar days."""
-    measurements = read_table(spark, data_dir, MEASUREMENTS)
-    hot = history.hot_elements(measurements)
-    return history.compact_wear_history(measurements, hot).select(*columns.HISTORY)
+    return history.compact_wear_history(RawTables.read(spark, data_dir))
 
 
 def history_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements on which the two ways of computing wear disagree."""
-    return condition.history_disagreements(read_table(spark, data_dir, MEASUREMENTS))
+    return condition.history_disagreements(RawTables.read(spark, data_dir))
 
 
 def element_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thickness statistics and observed lifetime of each element."""
-    readings = parse_clean_measurements(read_table(spark, data_dir, MEASUREMENTS))
+    readings = parse_clean_measurements(RawTables.read(spark, data_dir).measurements)
     return history.element_statistics(readings)
 
 
 def sort_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Number the clean measurements by element and time, and export them in that order."""
-    readings = parse_clean_measurements(read_table(spark, data_dir, MEASUREMENTS))
-    parsed = materialize(readings.select("id", "element_id", "created_at", "delta"))
+    readings = parse_clean_measurements(RawTables.read(spark, data_dir).measurements)
+    parsed = materialize(readings.select(*columns.TIMED_THICKNESS))
     ordered, _ = numbered(parsed, ["element_id", "created_at", "id"], "row_no")
     write_csv(ordered, output or new_folder(spark, "history"))
     return ordered
@@ -116,4 +111,4 @@ def inspection_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the raw measurements go: the rows that each cleaning rule drops, and those kept."""
-    return history.cleaning_outcomes(read_table(spark, data_dir, MEASUREMENTS))
+    return history.cleaning_outcomes(RawTables.read(spark, data_dir).measurements)

@@ -15,7 +15,7 @@ from platewear.functions.sql import aggregates, array, evaluated_once, named
 from platewear.functions.values import PLAIN_INTEGER, matches, number, whole_number
 from platewear.sources import files
 from platewear.sources.schemas import EXPORT_LINES, RAW_TABLES, DocumentTable
-from platewear.sources.tables import read_table, table_path, typed_cells
+from platewear.sources.tables import read_table, spread, table_path, typed_cells
 
 FILE = ["export_id", "file_name"]
 
@@ -30,7 +30,7 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     or their lines archived in the table ``export_lines``.
     """
     if files.exists(spark, table_path(folder, EXPORT_LINES)):
-        return read_table(spark, folder, EXPORT_LINES)
+        return spread(read_table(spark, folder, EXPORT_LINES))
     lines = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv").selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS block",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 FINISHED_MARK = "_FINISHED"
@@ -18,10 +20,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def size_in_bytes(spark: SparkSession, uri: str) -> int:
+    """The size of a file, given as one of ``DataFrame.inputFiles``."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platewear.functions.sql import named, quote
 from platewear.functions.values import whole_number
+from platewear.operators.skew import HotKeys, hot_keys
 from platewear.sources import files
 from platewear.sources.csv_files import read_csv
 from platewear.sources.schemas import (
@@ -23,6 +24,7 @@ from platewear.sources.schemas import (
 # Spark scans at least 4 MB per task. Parsing 128 KB of compressed JSON is already worth a task.
 _BYTES_PER_SCAN_TASK = 4 << 20
 _BYTES_PER_PARSE_TASK = 128 << 10
+_MOST_FILES_TO_SPREAD = 16
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -39,11 +41,11 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     if isinstance(table, DocumentTable) and not files.exists(spark, path):
         csv_path = f"{data_dir}/{table.file_name}"
         if files.exists(spark, csv_path):
-            return _spread(_read_csv_table(spark, csv_path, table), csv_path)
+            return _read_csv_table(spark, csv_path, table)
     stored = spark.read.parquet(path)
     _require_columns(stored, table.columns, path)
     casts = {name: f"CAST({name} AS {sql_type})" for name, sql_type in table.columns.items()}
-    return _spread(stored.selectExpr(*named(casts)), path)
+    return stored.selectExpr(*named(casts))
 
 
 def typed_cells(table: DocumentTable, cells: Iterable[str]) -> dict[str, str]:
@@ -67,12 +69,14 @@ def _require_columns(rows: DataFrame, required: Iterable[str], path: str) -> Non
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
 
 
-def _spread(rows: DataFrame, path: str) -> DataFrame:
-    """Let all cores parse a table that is too small to be scanned by all. Others stay as is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = files.size_in_bytes(rows.sparkSession, path)
+def spread(rows: DataFrame) -> DataFrame:
+    """Let all cores parse a table that is too small to be scanned by all. Others stay as they are."""
+    cores, paths = rows.sparkSession.sparkContext.defaultParallelism, rows.inputFiles()
+    if len(paths) > _MOST_FILES_TO_SPREAD:
+        return rows
+    size = sum(files.size_in_bytes(rows.sparkSession, path) for path in paths)
     tasks = min(cores, size // _BYTES_PER_PARSE_TASK)
-    if tasks <= 2 * (1 + size // _BYTES_PER_SCAN_TASK):
+    if tasks <= 2 * (len(paths) + size // _BYTES_PER_SCAN_TASK):
         return rows
     return rows.repartition(tasks, *rows.columns)
 
@@ -80,8 +84,9 @@ def _spread(rows: DataFrame, path: str) -> DataFrame:
 class RawTables:
     """The four raw tables. Each is opened on first use, so a job touches only those it needs."""
 
-    def __init__(self, load: Callable[[DocumentTable], DataFrame]):
+    def __init__(self, load: Callable[[DocumentTable], DataFrame], keep_copies: bool = True):
         self._load = cache(load)
+        self._keep_copies = keep_copies
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> RawTables:
@@ -89,7 +94,8 @@ class RawTables:
         return cls(lambda table: read_table(spark, data_dir, table))
 
     def __getitem__(self, table: DocumentTable) -> DataFrame:
-        return self._load(table)
+        rows = spread(self._load(table))
+        return rows if self._keep_copies else rows.distinct()
 
     @property
     def tanks(self) -> DataFrame:
@@ -111,10 +117,29 @@ class RawTables:
         """One row per exported thickness measurement."""
         return self[MEASUREMENTS]
 
+    @cached_property
+    def hot_elements(self) -> HotKeys:
+        """The elements with too many measurements for one task, such as those with a fixed gauge."""
+        return hot_keys(self._load(MEASUREMENTS), "element_id")
+
+    @cached_property
+    def hot_activities(self) -> HotKeys:
+        """The inspections with too many measurements for one task."""
+        return hot_keys(self._load(MEASUREMENTS), "activity_id")
+
+    @cached_property
+    def hot_tanks(self) -> HotKeys:
+        """The tanks with too many elements for one task."""
+        return hot_keys(self._load(ELEMENTS), "tank_id")
+
     def distinct(self) -> RawTables:
         """The same tables with the copies left by overlapping exports counted once."""
-        return RawTables(lambda table: self[table].distinct())
+        return RawTables(self._load, keep_copies=False)
 
     def with_measurements(self, measurements: DataFrame) -> RawTables:
         """The same tanks, elements and inspections around other measurements."""
-        return RawTables(lambda table: measurements if table is MEASUREMENTS else self[table])
+
+        def load(table: DocumentTable) -> DataFrame:
+            return measurements if table is MEASUREMENTS else self._load(table)
+
+        return RawTables(load, self._keep_copies)

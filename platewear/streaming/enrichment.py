@@ -10,35 +10,22 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from platewear.features import columns, history
-from platewear.features.context import with_context, with_row_features
+from platewear.features import history
+from platewear.features.columns import TIMED_THICKNESS, WEAR
 from platewear.features.parsing import IS_CLEAN, parse_clean_measurements, parse_measurements
-from platewear.features.tables import prior_table
+from platewear.features.tables import full_table, prior_table
 from platewear.functions.sql import aggregates
 from platewear.learning import models
-from platewear.operators.skew import rows_with_keys
+from platewear.operators.skew import hot_keys, rows_with_keys, salted_join
 from platewear.sources.keyed_table import AppendTable, KeyedTable
 from platewear.sources.schemas import MEASUREMENTS
 from platewear.sources.tables import RawTables
 from platewear.streaming.arrivals import StreamingJob
 from platewear.workspace import materialize
 
-ENRICHED_COLUMNS = (
-    "id",
-    "element_id",
-    "created_at",
-    "delta",
-    "tank_id",
-    "r_part",
-    "diameter",
-    "tankType",
-    "activityType",
-    "measurement_year",
-    "tank_age",
-    "has_defect",
-    "defect_volume",
-)
-_READING = ("id", "element_id", "created_at", "delta")
+_ENRICHED_TABLE = """id BIGINT, element_id BIGINT, created_at TIMESTAMP_NTZ, delta DOUBLE,
+    tank_id BIGINT, r_part STRING, diameter DOUBLE, tankType STRING, activityType STRING,
+    measurement_year INT, tank_age INT, has_defect INT, defect_volume DOUBLE"""
 _WEAR_TABLE = """id BIGINT, element_id BIGINT, created_at TIMESTAMP_NTZ, delta DOUBLE,
     prev_delta DOUBLE, days_since_prev_measurement BIGINT, corrosion_rate DOUBLE"""
 _PREDICTION_TABLE = "id BIGINT, element_id BIGINT, created_at TIMESTAMP_NTZ, prediction DOUBLE"
@@ -46,22 +33,18 @@ _PREDICTION_TABLE = "id BIGINT, element_id BIGINT, created_at TIMESTAMP_NTZ, pre
 
 def enrich_measurements(measurements: DataFrame, raw: RawTables, folder: str) -> StreamingJob:
     """Append each clean measurement with its element, tank, inspection and row features."""
-
-    def enriched(rows: DataFrame) -> DataFrame:
-        readings = with_context(parse_clean_measurements(rows), raw)
-        return with_row_features(readings, ENRICHED_COLUMNS).select(*ENRICHED_COLUMNS)
-
-    table = AppendTable(measurements.sparkSession, f"{folder}/table", enriched(measurements).schema)
+    schema = StructType.fromDDL(_ENRICHED_TABLE)
+    table = AppendTable(measurements.sparkSession, f"{folder}/table", schema)
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        table.append(enriched(batch), number)
+        table.append(full_table(raw.with_measurements(batch), schema.names), number)
 
     return StreamingJob(measurements, folder, write_batch, table.read)
 
 
 def track_wear(measurements: DataFrame, folder: str) -> StreamingJob:
     """Keep each reading's wear current. A late reading also revises the one after it."""
-    readings = parse_clean_measurements(measurements).select(*_READING)
+    readings = parse_clean_measurements(measurements).select(*TIMED_THICKNESS)
     table = KeyedTable(
         readings.sparkSession, f"{folder}/table", ["id"], StructType.fromDDL(_WEAR_TABLE)
     )
@@ -78,21 +61,21 @@ def _revised_wear(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     An element's history is recomputed from its earliest arrival on, with the one stored reading
     before that as a lead-in. Readings that arrive in order thus cost next to nothing.
     """
-    place, wear = "struct(created_at, id)", f"struct({', '.join(columns.WEAR)})"
+    place, wear = "struct(created_at, id)", f"struct({', '.join(WEAR)})"
     starts = materialize(arrived.groupBy("element_id").agg(*aggregates({"start": f"min({place})"})))
-    related = stored.join(starts, "element_id")
+    related = salted_join(stored, starts, "element_id", hot_keys(stored, "element_id"), "id")
     lead_ins = history.latest_per_element(related.where(f"{place} < start"), "delta")
-    later = related.where(f"{place} >= start").selectExpr(*_READING, f"{wear} AS stored_wear")
+    later = related.where(f"{place} >= start").selectExpr(*TIMED_THICKNESS, f"{wear} AS stored_wear")
     series = materialize(
         later.unionByName(arrived, allowMissingColumns=True)
-        .groupBy(*_READING)
+        .groupBy(*TIMED_THICKNESS)
         .agg(*aggregates({"stored_wear": "first(stored_wear, true)", "lead_in": "false"}))
         .unionByName(lead_ins.selectExpr("*", "true AS lead_in"), allowMissingColumns=True)
     )
     return (
-        history.with_wear(series, history.hot_elements(series))
+        history.along_elements(series, hot_keys(series, "element_id"), history.add_wear)
         .where(f"NOT lead_in AND NOT stored_wear <=> {wear}")
-        .select(*columns.HISTORY)
+        .select(*TIMED_THICKNESS, *WEAR)
     )
 
 
@@ -112,10 +95,10 @@ def predict_arrivals(
     )
     schema = StructType.fromDDL(_PREDICTION_TABLE)
     table = AppendTable(measurements.sparkSession, f"{folder}/table", schema)
-    wanted = [*_READING, *models.features_of(model)]
+    wanted = [*TIMED_THICKNESS, *models.features_of(model)]
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        known = rows_with_keys(raw.measurements, batch.select("element_id"))
+        known = rows_with_keys(raw.measurements, batch, "element_id", spread_by="id")
         rows = prior_table(raw.with_measurements(materialize(known.unionByName(batch))), wanted)
         arrived = rows.where("delta IS NULL").join(batch, "id", "left_semi")
         table.append(models.score(model, arrived).select(*schema.names), number)
