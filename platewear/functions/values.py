@@ -27,11 +27,11 @@ def number(text: str) -> str:
 def whole_number(text: str, sql_type: str = "BIGINT") -> str:
     """Read a number that is exactly whole and fits ``sql_type``: ``7.0`` and ``0.7e1`` give 7.
 
-    A 64-bit integer has at most 19 significant digits, and any such number of size 1 or more is
-    exact as ``DECIMAL(38, 18)``, so nothing is ever rounded.
+    A 64-bit integer has at most 19 significant digits, and any such number from 0.1 upwards is
+    exact as ``DECIMAL(38, 19)``, so nothing is ever rounded.
     """
     digits = f"trim(BOTH '0' FROM regexp_replace({text}, r'[eE].*|[^0-9]', ''))"
-    exact = f"try_cast({text} AS DECIMAL(38, 18))"
+    exact = f"try_cast({text} AS DECIMAL(38, 19))"
     return f"""CASE
         WHEN {matches(text, PLAIN_INTEGER)} THEN try_cast({text} AS {sql_type})
         WHEN {text} IS NULL OR NOT {matches(text, DECIMAL_NUMBER)} THEN NULL

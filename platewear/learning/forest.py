@@ -35,7 +35,7 @@ SUBTREE_ROWS = (8_192, 1_000_000)
 _MOST_CROWN_NODES = 4_000_000
 _MOST_HELD_CELLS = 4_000_000
 _TREES_PER_HISTOGRAM = 16
-_ROWS_GROWN_TOGETHER = 16_384
+_ROWS_GROWN_TOGETHER = 32_768
 
 _GROWING_NODE = np.dtype(
     [
@@ -49,7 +49,6 @@ _GROWING_NODE = np.dtype(
     align=True,
 )
 
-# How often a row is drawn into a bootstrap sample, by 16-bit lot: the Poisson law with mean 1.
 _POISSON_SHARES = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(10)])
 
 
@@ -90,6 +89,15 @@ class Forest:
         return np.concatenate([nodes, children])
 
 
+def bootstrap_draws(keys: np.ndarray, tree_numbers: np.ndarray, seed: int) -> np.ndarray:
+    """How often each row is drawn into each tree's sample: Poisson with mean 1, by row key."""
+    lots = splits.lottery(keys, tree_numbers, seed)
+    draws = np.zeros(lots.shape, dtype=np.uint8)
+    for share in _POISSON_SHARES:
+        draws += lots > int(share * 2**16)
+    return draws
+
+
 def _leaves(tree_numbers: np.ndarray, first: int = 0) -> np.ndarray:
     nodes = np.zeros(len(tree_numbers), dtype=_GROWING_NODE)
     nodes["left"] = first + np.arange(len(nodes))
@@ -107,10 +115,7 @@ class _Crown(NamedTuple):
 
     def samples(self, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each tree, the leaf of every row and how often the row is in its sample."""
-        lots = splits.lottery(block.keys, self.nodes["tree"][: self.roots], self.forest.seed)
-        draws = np.zeros(lots.shape, dtype=np.uint8)
-        for share in _POISSON_SHARES:
-            draws += lots > int(share * 2**16)
+        draws = bootstrap_draws(block.keys, self.nodes["tree"][: self.roots], self.forest.seed)
         draws *= block.folds != self.forest.held_out
         for root in range(self.roots):
             yield trees.leaves_of_tree(self.nodes, root, block.binned), draws[root]

@@ -7,12 +7,15 @@ from collections.abc import Iterator
 from threading import Lock
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from platewear.functions.sql import aggregates
 from platewear.learning.bins import Bins
 from platewear.learning.moments import Moments
 from platewear.learning.partials import Batches, Partial, matrix_of, reduce_by_key, to_partials
+from platewear.learning.stored_model import FEATURES
 from platewear.operators.frames import union_all
 from platewear.workspace import materialize
 
@@ -46,11 +49,7 @@ class TrainingSet:
         per_fold = rows.groupBy("fold").agg(*aggregates(figures)).collect()
         self.folds = {fold.fold: fold for fold in sorted(per_fold)}
         self.size = sum(fold.rows for fold in per_fold)
-        # More partitions shorten each task but lengthen the merge; the square root balances the two.
-        self.partitions = max(
-            math.ceil(math.sqrt(max(self.size, 1) / _ROWS_WORTH_A_MERGE)),
-            math.ceil(self.size / _MOST_ROWS_PER_PARTITION),
-        )
+        self.partitions = _partitions_for(self.size)
         self.rows = materialize(
             rows.selectExpr("*", f"bigint({key}) AS _key")
             .repartition(self.partitions, "_key")
@@ -97,6 +96,11 @@ class TrainingSet:
                 self._bins = Bins.fit(self.rows, "inputs", self.width)
             return self._bins
 
+    def for_mllib(self) -> DataFrame:
+        """The rows with their inputs as the vector ``features``, for any MLlib regressor."""
+        self.require_rows()
+        return self.rows.withColumn(FEATURES, array_to_vector(F.col("inputs"))).drop("inputs")
+
     def in_lanes(self, models: int) -> tuple[DataFrame, int]:
         """The rows once per ``lane``, and the number of lanes.
 
@@ -108,6 +112,12 @@ class TrainingSet:
         return union_all(self.rows.selectExpr("*", f"{n} AS lane") for n in range(lanes)), lanes
 
 
+def _partitions_for(rows: int) -> int:
+    """More partitions shorten each task but lengthen the merge; the square root balances the two."""
+    balanced = 2 ** round(math.log2(max(rows / _ROWS_WORTH_A_MERGE, 1)) / 2)
+    return max(balanced, math.ceil(rows / _MOST_ROWS_PER_PARTITION))
+
+
 def _moments_by_fold(batches: Batches) -> Iterator[Partial]:
     totals: dict[int, Moments] = {}
     for batch in batches:

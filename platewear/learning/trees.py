@@ -11,16 +11,14 @@ from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
 from platewear.functions.randomness import DEFAULT_SEED
 from platewear.learning.bins import MOST_BINS, Bins
 from platewear.learning.partials import Batches, matrix_of
 from platewear.learning.splits import LabelScale
-from platewear.learning.stored_model import FEATURES, StoredModel
+from platewear.learning.stored_model import StoredModel
 from platewear.learning.training import TrainingSet
 
 # A row moves to ``left``, or to the node after it if its bin of ``input`` is at least ``bin``.
@@ -128,6 +126,5 @@ def fit_tree(
     training: TrainingSet, max_depth: int = 10, seed: int = DEFAULT_SEED
 ) -> DecisionTreeRegressionModel:
     """Fit a single regression tree with MLlib."""
-    training.require_rows()
-    rows = training.rows.select("label", array_to_vector(F.col("inputs")).alias(FEATURES))
-    return DecisionTreeRegressor(maxDepth=max_depth, maxBins=MOST_BINS, seed=seed).fit(rows)
+    regressor = DecisionTreeRegressor(maxDepth=max_depth, maxBins=MOST_BINS, seed=seed)
+    return regressor.fit(training.for_mllib())

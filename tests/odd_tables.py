@@ -106,6 +106,7 @@ def _elements() -> list[tuple]:
         (3, 2, "", document(rPart="roof", controlType="eddy")),
         (4, None, "nan", document(rPart="wall")),
         (5, 99, "lost tank", document(rPart="wall")),
+        (7, 98, "flat", document(rPart="roof")),
         (6, 3, "twin", document(rPart="wall", rSubpart="belt_13")),
     ]
     rows += [(10 + n, 1 + n % 3, text, document(rPart=text)) for n, text in enumerate(ODD_TEXTS)]
@@ -146,6 +147,7 @@ def _measurements() -> list[tuple]:
         )
         rows.append((number, element, draw.choice([None, 0, 1, 2, 5, 12, 13, 30, 88]), fields))
     rows += [reading(300 + n, 5, f"200{n}-03-04", 5.0) for n in range(7)]
+    rows += [reading(320 + n, 7, f"{2000 + n}-03-04", 6.0) for n in range(11)]
     rows += [reading(-1, 2, "2020-03-08T02:30:00", 9.0), reading(-2, 2, "2020-03-09T02:00:00", 8.0)]
     rows += [(400 + n, 1, 1, text) for n, text in enumerate(UNUSABLE_DOCUMENTS)]
     return rows + rows[:6] + [reading(500, 1, "2000-06-01T00:00:00Z", 11.0)] * 40
