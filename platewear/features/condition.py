@@ -13,6 +13,7 @@ from platewear.operators.distribution import describe, outlier_side, value_count
 from platewear.operators.frames import empty_text_as_null
 from platewear.operators.skew import hot_keys, salted_join
 from platewear.operators.timelines import Timeline
+from platewear.sources.schemas import ELEMENTS
 from platewear.sources.tables import RawTables
 from platewear.workspace import materialize
 
@@ -158,7 +159,7 @@ def peer_forecast(raw: RawTables) -> DataFrame:
         .agg(*aggregates({"peer_rate": "sum(change) / sum(span)"}))
     )
     unlabelled = (
-        history.along_elements(readings, once.hot_elements, add_last_labelled)
+        history.along_elements(readings, once.hot(ELEMENTS), add_last_labelled)
         .where("delta IS NULL")
         .selectExpr(
             "id",

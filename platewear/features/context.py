@@ -14,6 +14,7 @@ from platewear.features import columns
 from platewear.features.parsing import parse_activities, parse_elements, parse_tanks
 from platewear.functions.sql import named
 from platewear.operators.skew import salted_join
+from platewear.sources.schemas import ACTIVITIES, TANKS
 from platewear.sources.tables import RawTables
 
 # Days are counted from this date, and a tank without a start year is taken to be this old.
@@ -35,7 +36,7 @@ def elements_with_tanks(raw: RawTables, tanks: DataFrame | None = None) -> DataF
     """Every element with its tank's attributes, or with the given columns about ``tanks``."""
     tanks = parse_tanks(raw.tanks).drop("org_id") if tanks is None else tanks
     elements = parse_elements(raw.elements)
-    return salted_join(elements, tanks, "tank_id", raw.hot_tanks, "element_id", "left")
+    return salted_join(elements, tanks, "tank_id", raw.hot(TANKS), "element_id", "left")
 
 
 def with_activities(readings: DataFrame, raw: RawTables) -> DataFrame:
@@ -43,7 +44,7 @@ def with_activities(readings: DataFrame, raw: RawTables) -> DataFrame:
     activities = parse_activities(raw.activities).withColumnsRenamed(
         {"id": "activity_id", "tank_id": "tank_id_activity"}
     )
-    return salted_join(readings, activities, "activity_id", raw.hot_activities, "id", "left")
+    return salted_join(readings, activities, "activity_id", raw.hot(ACTIVITIES), "id", "left")
 
 
 def with_row_features(rows: DataFrame, wanted: Collection[str] = columns.FULL) -> DataFrame:

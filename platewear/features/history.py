@@ -20,6 +20,8 @@ from platewear.functions.values import calendar_days, elapsed_days
 from platewear.operators.frames import union_all
 from platewear.operators.skew import HotKeys
 from platewear.operators.timelines import Timeline, along_timelines, summary
+from platewear.sources.schemas import ELEMENTS
+from platewear.sources.tables import RawTables
 
 # The compact table trusts thicknesses strictly between these, in mm.
 PLAUSIBLE_THICKNESS = (0, 100)
@@ -107,13 +109,13 @@ def _with_figures(rows: DataFrame, figures: dict[str, str]) -> DataFrame:
 def wear_history(raw: RawTables) -> DataFrame:
     """Each clean measurement's keys, time and thickness, with its wear."""
     readings = parse_clean_measurements(raw.measurements).select(*columns.TIMED_THICKNESS)
-    return along_elements(readings, raw.hot_elements, add_wear)
+    return along_elements(readings, raw.hot(ELEMENTS), add_wear)
 
 
 def compact_wear_history(raw: RawTables) -> DataFrame:
     """The same for the compact history, which has labelled readings and strict times only."""
     labelled = parse_labelled_measurements(raw.measurements).select(*columns.TIMED_THICKNESS)
-    return along_elements(labelled, raw.hot_elements, add_compact_wear)
+    return along_elements(labelled, raw.hot(ELEMENTS), add_compact_wear)
 
 
 def element_statistics(readings: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from platewear.features.context import elements_with_tanks, with_activities, wit
 from platewear.operators.frames import empty_text_as_null
 from platewear.operators.skew import salted_join
 from platewear.operators.timelines import Timeline
+from platewear.sources.schemas import ACTIVITIES, ELEMENTS, TANKS
 from platewear.sources.tables import RawTables
 
 
@@ -27,6 +28,7 @@ def full_table(raw: RawTables, wanted: Sequence[str] = columns.FULL) -> DataFram
     Nothing is deduplicated: repeated elements, tanks and inspections multiply their measurements
     before history is computed. ``id``, ``activity_id`` and ``created_at`` can be asked for too.
     """
+    raw.prefetch(ELEMENTS, TANKS, ACTIVITIES)
     details = elements_with_tanks(raw)
 
     def derive(rows: DataFrame, timeline: Timeline) -> DataFrame:
@@ -44,7 +46,9 @@ def prior_table(
     that of the full table instead, which gives a row's own thickness away.
     """
     raw, details = raw.distinct(), None
+    join_activities = _any_of(wanted, *columns.ACTIVITY)
     if _any_of(wanted, *columns.TANK, "tank_age"):
+        raw.prefetch(ELEMENTS, TANKS, *([ACTIVITIES] if join_activities else []))
         details = elements_with_tanks(raw)
     elif _any_of(wanted, *columns.ELEMENT):
         details = parsing.parse_elements(raw.elements)
@@ -54,8 +58,7 @@ def prior_table(
         rows = add_history(rows, timeline)
         return rows if details is None else timeline.with_details(rows, details)
 
-    rows = _assembled(raw, wanted, details, derive, _any_of(wanted, *columns.ACTIVITY))
-    return empty_text_as_null(rows)
+    return empty_text_as_null(_assembled(raw, wanted, details, derive, join_activities))
 
 
 def _any_of(wanted: Sequence[str], *names: str) -> bool:
@@ -82,11 +85,11 @@ def _assembled(
 
     rows = parsing.parse_clean_measurements(raw.measurements)
     if _any_of(wanted, *columns.WEAR, *columns.ELEMENT_STATISTICS):
-        rows = history.along_elements(rows, raw.hot_elements, derive, prepare)
+        rows = history.along_elements(rows, raw.hot(ELEMENTS), derive, prepare)
     elif details is None:
         rows = prepare(rows)
     else:
-        rows = salted_join(prepare(rows), details, "element_id", raw.hot_elements, "id", "left")
+        rows = salted_join(prepare(rows), details, "element_id", raw.hot(ELEMENTS), "id", "left")
     return with_row_features(rows, wanted).selectExpr(*wanted)
 
 
@@ -96,13 +99,14 @@ def compact_table(raw: RawTables) -> DataFrame:
     History comes before the joins, so repeated elements, tanks and inspections repeat finished
     rows. A tank without a start year has no age.
     """
+    raw.prefetch(ELEMENTS, TANKS, ACTIVITIES)
     details = elements_with_tanks(raw)
 
     def derive(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return timeline.with_details(history.add_compact_wear(rows, timeline), details)
 
     labelled = parsing.parse_labelled_measurements(raw.measurements)
-    worn = history.along_elements(labelled, raw.hot_elements, derive)
+    worn = history.along_elements(labelled, raw.hot(ELEMENTS), derive)
     return with_activities(worn, raw).selectExpr(
         "delta",
         "year(created_at) AS measurement_year",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property, partial
 
@@ -19,6 +20,8 @@ from platewear.learning.training import TrainingSet
 from platewear.operators.frames import small_table
 from platewear.sources import files
 
+log = logging.getLogger(__name__)
+
 # The model families, in the order that settles ties. Each function's defaults are untuned.
 FAMILIES: Mapping[str, Callable[..., Transformer]] = {
     "linear": linear.fit_least_squares,
@@ -30,6 +33,7 @@ FAMILIES: Mapping[str, Callable[..., Transformer]] = {
     "attention_mlp": network.fit_network,
 }
 
+_PIPELINE = "pipeline_model"
 _LEADERBOARD = f"""model STRING, {", ".join(f"{name} DOUBLE" for name in METRICS)},
     baseline_mae DOUBLE, place INT, best BOOLEAN, status STRING, error STRING"""
 
@@ -125,20 +129,21 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).drop(FEATURES)
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Save preprocessing and regressor as one unit, replacing any earlier model at ``path``."""
-    model.write().overwrite().save(path)
-    files.mark_finished(SparkSession.active(), path)
+def save_model(model: PipelineModel, model_dir: str) -> None:
+    """Save preprocessing and regressor as one unit, in place of any earlier model in that folder."""
+    model.write().overwrite().save(f"{model_dir}/{_PIPELINE}")
+    files.mark_finished(SparkSession.active(), f"{model_dir}/{_PIPELINE}")
+    log.info("Saved the %s model in %s", family_of(model), model_dir)
 
 
-def is_saved(spark: SparkSession, path: str) -> bool:
-    """Whether a model was saved at ``path`` to its end."""
-    return files.is_finished(spark, path)
+def is_saved(spark: SparkSession, model_dir: str) -> bool:
+    """Whether a model was saved in that folder to its end."""
+    return files.is_finished(spark, f"{model_dir}/{_PIPELINE}")
 
 
-def load_model(path: str) -> PipelineModel:
+def load_model(model_dir: str) -> PipelineModel:
     """Load a saved model. It needs none of the data it was fitted on."""
-    return PipelineModel.load(path)
+    return PipelineModel.load(f"{model_dir}/{_PIPELINE}")
 
 
 def family_of(model: PipelineModel) -> str:

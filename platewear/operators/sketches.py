@@ -27,7 +27,7 @@ _ESTIMATES = [f"estimates[{place}] AS {name}" for place, name in enumerate(QUART
 
 def _quartile_sketch(value: str, rank_error: float) -> str:
     shares = array(map(double, QUARTILES.values()))
-    return f"percentile_approx({value}, {shares}, {math.ceil(4 / rank_error)})"
+    return f"percentile_approx({value}, {shares}, {math.ceil(2 / rank_error)})"
 
 
 def column_quartiles(rows: DataFrame, rank_error: float = 0.001) -> DataFrame:

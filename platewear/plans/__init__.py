@@ -1,6 +1,6 @@
 """The jobs. Each takes a session and a data folder and returns its result as a DataFrame.
 
-A job that writes also takes the place to write to. Without one it uses a fresh folder under
-``spark.checkpoint.dir``. The ``*_sql`` modules state the results again in DuckDB's SQL, as an
-independent definition that the tests compare the jobs with.
+A job that writes also takes an ``output`` folder, and writes under its own name inside it. Without
+one it uses a fresh folder under ``spark.checkpoint.dir``. The ``*_sql`` modules state the results
+again in DuckDB's SQL, as an independent definition that the tests compare the jobs with.
 """

@@ -12,7 +12,7 @@ from platewear.operators.skew import rows_with_keys
 from platewear.plans.selection import DEFAULT_FEATURES, columns_behind, final_table
 from platewear.sources.csv_files import write_csv
 from platewear.sources.tables import RawTables
-from platewear.workspace import materialize, new_folder
+from platewear.workspace import materialize, output_path
 
 
 def augment_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def augment_table(spark: SparkSession, data_dir: str, output: str | None = None)
     """Write and return the final table with synthetic rows appended, whatever the gate says."""
     rows = materialize(final_table(RawTables.read(spark, data_dir)))
     augmented = augmentation.augmented(rows, "id", LABEL, columns_behind(DEFAULT_FEATURES))
-    write_csv(augmented, output or new_folder(spark, "augmented"))
+    write_csv(augmented, output_path(spark, output, "augmented_csv"))
     return augmented
 
 

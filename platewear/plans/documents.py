@@ -16,19 +16,14 @@ from platewear.operators.frames import column_name, union_all
 from platewear.operators.links import audit_link
 from platewear.session import session_settings, side_by_side
 from platewear.sources.csv_files import read_csv, write_csv
-from platewear.sources.schemas import ACTIVITIES, ELEMENTS, MEASUREMENTS, RAW_TABLES, TANKS
+from platewear.sources.schemas import ACTIVITIES, JOINS, RAW_TABLES, TANKS
 from platewear.sources.tables import RawTables
-from platewear.workspace import new_folder
+from platewear.workspace import output_path
 
 log = logging.getLogger(__name__)
 
 # Each foreign key of the raw tables: its table, its column and the table it points to.
-LINKS = (
-    (MEASUREMENTS, "element_id", ELEMENTS),
-    (MEASUREMENTS, "activity_id", ACTIVITIES),
-    (ELEMENTS, "tank_id", TANKS),
-    (ACTIVITIES, "tank_id", TANKS),
-)
+LINKS = (*((*pointing, target) for target, pointing in JOINS.items()), (ACTIVITIES, "tank_id", TANKS))
 SOIL_LAYERS = "soilLayers"
 
 
@@ -36,7 +31,7 @@ def source_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each link between the raw tables for null keys, orphans and multiplying repeats."""
     raw = RawTables.read(spark, data_dir)
     return union_all(
-        audit_link(raw[table], table.key, column, raw[target], target.key).selectExpr(
+        audit_link(raw.stored(table), table.key, column, raw.stored(target), target.key).selectExpr(
             f"'{table.name}.{column}' AS link", "*"
         )
         for table, column, target in LINKS
@@ -85,7 +80,7 @@ def normalize_tables(spark: SparkSession, data_dir: str, output: str | None = No
     ``output`` receives one CSV folder per table, and ``malformed_documents``. Returns the rows and
     filled cells of every column, as read back from those files.
     """
-    output = output or new_folder(spark, "normalized")
+    output = output_path(spark, output, "normalized")
     raw = RawTables.read(spark, data_dir)
     sources = {
         f"{table.export_name}_flat": (raw[table], table.document, None) for table in RAW_TABLES

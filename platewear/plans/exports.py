@@ -10,7 +10,7 @@ from platewear.sources import exports
 from platewear.sources.csv_files import read_csv, write_csv
 from platewear.sources.schemas import ACTIVITIES
 from platewear.sources.tables import RawTables
-from platewear.workspace import materialize, new_folder
+from platewear.workspace import materialize, output_path
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def csv_scan_tolerant(spark: SparkSession, data_dir: str, output: str | None = N
     """The well-formed records of the exports, as text. Malformed lines are written to ``output``."""
     judged = exports.judge_lines(exports.read_export_lines(spark, data_dir))
     exports.rejected_lines(judged).write.parquet(
-        output or new_folder(spark, "rejected-lines"), mode="overwrite"
+        output_path(spark, output, "rejected_lines"), mode="overwrite"
     )
     return judged.where("well_formed").selectExpr(
         *exports.FILE,
@@ -47,12 +47,12 @@ def csv_exports_to_features(
     """
     judged = exports.judge_lines(exports.read_export_lines(spark, data_dir))
     raw = RawTables(lambda table: materialize(exports.typed_records(judged, table)))
-    return write_processed_table(raw, output or new_folder(spark, "processed"))
+    return write_processed_table(raw, output_path(spark, output, "processed_csv"))
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the inspections, with their JSON and free text, as CSV and read them back."""
-    output = output or new_folder(spark, "activities")
+    output = output_path(spark, output, "activities_csv")
     activities = parse_activities(RawTables.read(spark, data_dir).activities, ACTIVITIES.document)
     exported = activities.select(*ACTIVITIES.columns, "activity_description")
     write_csv(exported, output)

@@ -14,7 +14,7 @@ from platewear.sources.csv_files import write_csv
 from platewear.sources.schemas import RAW_TABLES
 from platewear.sources.stages import Stages
 from platewear.sources.tables import RawTables
-from platewear.workspace import materialize, new_folder
+from platewear.workspace import materialize, output_path
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +48,7 @@ def measurement_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table_full(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the 67-column processed table, write it as CSV and return its main columns."""
     raw = RawTables.read(spark, data_dir)
-    return write_processed_table(raw, output or new_folder(spark, "processed"))
+    return write_processed_table(raw, output_path(spark, output, "processed_csv"))
 
 
 def write_processed_table(raw: RawTables, output: str) -> DataFrame:
@@ -60,7 +60,8 @@ def write_processed_table(raw: RawTables, output: str) -> DataFrame:
     write_csv(ordered.drop("created_at", "id", "origin"), output)
 
     inputs = union_all(
-        raw[table].selectExpr(f"'{table.name}' AS name", "count(*) AS rows") for table in RAW_TABLES
+        raw.stored(table).selectExpr(f"'{table.name}' AS name", "count(*) AS rows")
+        for table in RAW_TABLES
     )
     log.info("Rows read: %s", dict(inputs.collect()))
     count, *thickness = rows.selectExpr("count(*)", "min(delta)", "max(delta)", "avg(delta)").first()
@@ -87,13 +88,13 @@ def feature_table_compact(
     raw = RawTables.read(spark, data_dir)
     tables.register_parsed_views(raw)
     rows = materialize(tables.compact_table(raw))
-    write_csv(rows, output or new_folder(spark, "compact"))
+    write_csv(rows, output_path(spark, output, "compact_csv"))
     return rows
 
 
 def stage_reload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the processed stage from ``output``, building it first unless it is finished."""
-    stages = Stages(spark, output or new_folder(spark, "stages"))
+    stages = Stages(spark, output_path(spark, output, "stages"))
     processed = stages.load_or_build(
         "processed", lambda: tables.full_table(RawTables.read(spark, data_dir))
     )

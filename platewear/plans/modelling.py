@@ -17,10 +17,11 @@ from platewear.operators.sampling import with_fold, with_split
 from platewear.plans.selection import DEFAULT_FEATURES, KEYS, columns_behind, final_table
 from platewear.sources.csv_files import write_csv
 from platewear.sources.tables import RawTables
-from platewear.workspace import materialize, new_folder
+from platewear.workspace import materialize, output_path
 
 log = logging.getLogger(__name__)
 
+DEFAULT_FAMILY = "ridge"
 LINEAR_FAMILIES = ("linear", "ridge", "lasso")
 
 
@@ -113,33 +114,31 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where("train_rows > 0")
 
 
-def validation_error_by_year(spark: SparkSession, data_dir: str, family: str = "ridge") -> DataFrame:
+def validation_error_by_year(
+    spark: SparkSession, data_dir: str, family: str = DEFAULT_FAMILY
+) -> DataFrame:
     """Where a model errs: its validation error per measurement year and place on the tank."""
     scored = _scored(default_experiment(spark, data_dir, "measurement_year"), family)
     validation = scored.where("split = 'validation'").fillna(MISSING_TEXT, ["r_part"])
     return evaluation.errors_by(validation, LABEL, ["measurement_year", "r_part"])
 
 
-def model_leaderboard(
-    spark: SparkSession, data_dir: str, model_path: str | None = None
-) -> DataFrame:
-    """Rank the seven untuned models by validation error, and save the winner."""
+def model_leaderboard(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Rank the seven untuned models by validation error, and save the winner in ``model_dir``."""
     leaderboard, winner = default_experiment(spark, data_dir).compare()
-    model_path = model_path or new_folder(spark, "model")
-    models.save_model(winner, model_path)
-    log.info("Saved the winning %s model to %s", models.family_of(winner), model_path)
+    models.save_model(winner, model_dir or output_path(spark, None, "model"))
     return leaderboard
 
 
 def model_save_load(
-    spark: SparkSession, data_dir: str, model_path: str | None = None, family: str = "tree"
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, family: str = "tree"
 ) -> DataFrame:
     """Fit and save a model, load it again, and score all rows with both for comparison."""
     experiment = default_experiment(spark, data_dir)
-    model_path = model_path or new_folder(spark, "model")
+    model_dir = model_dir or output_path(spark, None, "model")
     fitted = experiment.fit(family)
-    models.save_model(fitted, model_path)
-    loaded = models.load_model(model_path)
+    models.save_model(fitted, model_dir)
+    loaded = models.load_model(model_dir)
     before = models.score(fitted, experiment.rows).withColumnRenamed("prediction", "before")
     return models.score(loaded, before).selectExpr(
         "id",
@@ -151,33 +150,27 @@ def model_save_load(
 
 
 def predict_missing(
-    spark: SparkSession, data_dir: str, output: str | None = None, model_path: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Fill every missing thickness with the model saved at ``model_path``.
+    """Fill every missing thickness with the model saved in ``model_dir``.
 
     Without one, a ridge model is fitted and saved first. The filled rows are written to ``output``.
     """
-    if model_path is None:
-        experiment = default_experiment(spark, data_dir)
-        model, rows = models.load_model(save_default_model(experiment)), experiment.rows
+    if model_dir is None:
+        model_dir, experiment = output_path(spark, None, "model"), default_experiment(spark, data_dir)
+        models.save_model(experiment.fit(DEFAULT_FAMILY), model_dir)
+        model, rows = models.load_model(model_dir), experiment.rows
     else:
-        model = models.load_model(model_path)
+        model = models.load_model(model_dir)
         rows = final_table(RawTables.read(spark, data_dir), models.features_of(model))
     scored = materialize(models.score(model, rows.where(f"{LABEL} IS NULL")))
     summary = write_predictions(
-        scored, models.features_of(model), output or new_folder(spark, "predictions")
+        scored, models.features_of(model), output_path(spark, output, "predictions_csv")
     )
     figures = named({name: double(value) for name, value in summary.items()})
     return scored.selectExpr(*KEYS, "prediction", *figures)
 
 
-def save_default_model(experiment: Experiment) -> str:
-    """Fit a ridge model, save it to a fresh folder and return that."""
-    model_path = new_folder(experiment.rows.sparkSession, "model")
-    models.save_model(experiment.fit("ridge"), model_path)
-    return model_path
-
-
 def write_predictions(scored: DataFrame, features: list[str], output: str) -> dict:
     """Write keys and raw features with the prediction as thickness. Logs and returns its range."""
     write_csv(scored.selectExpr(*KEYS, f"prediction AS {LABEL}", *features), output)

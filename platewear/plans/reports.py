@@ -18,7 +18,7 @@ from platewear.session import side_by_side
 from platewear.sources.csv_files import write_csv
 from platewear.sources.stages import Stages
 from platewear.sources.tables import RawTables
-from platewear.workspace import materialize, new_folder
+from platewear.workspace import materialize, output_path
 
 log = logging.getLogger(__name__)
 
@@ -34,20 +34,20 @@ Figure = tuple[str, str, float | None]
 
 
 def profile_stages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """:func:`profile_saved_stages` of ``output``, after saving any stage that it lacks."""
+    """:func:`profile_saved_stages` of ``<output>/stages``, after saving any stage it lacks."""
     stages = _saved_stages(spark, data_dir, output, augment=False)
     return profile_saved_stages(spark, stages.folder)
 
 
 def stage_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """:func:`report_saved_stages` of ``output``, after saving any stage that it lacks."""
+    """:func:`report_saved_stages` of ``<output>/stages``, after saving any stage it lacks."""
     stages = _saved_stages(spark, data_dir, output, augment=True)
     return report_saved_stages(spark, stages.folder)
 
 
-def _saved_stages(spark: SparkSession, data_dir: str, folder: str | None, augment: bool) -> Stages:
+def _saved_stages(spark: SparkSession, data_dir: str, output: str | None, augment: bool) -> Stages:
     """Make sure of the processed stage, and of a final one with the default features."""
-    stages = Stages(spark, folder or new_folder(spark, "stages"))
+    stages = Stages(spark, output_path(spark, output, "stages"))
     raw = RawTables.read(spark, data_dir)
 
     def final() -> DataFrame:
@@ -131,7 +131,7 @@ def _correlation_figures(rows: DataFrame) -> list[Figure]:
 
 
 def report_saved_stages(
-    spark: SparkSession, stages_dir: str, output: str | None = None, model_path: str | None = None
+    spark: SparkSession, stages_dir: str, output: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """The shape and thickness figures of each saved stage. Logs the saved model's type, if any.
 
@@ -153,9 +153,9 @@ def report_saved_stages(
         return name, *shape, figures.mean, figures.q50, deviation, figures.min, figures.max
 
     records = side_by_side(spark, {name: partial(describe, name) for name in names}).values()
-    model_path = model_path or stages.path("model")
-    if models.is_saved(spark, model_path):
-        log.info("The saved model is of type %s", models.family_of(models.load_model(model_path)))
+    model_dir = model_dir or stages.path("model")
+    if models.is_saved(spark, model_dir):
+        log.info("The saved model is of type %s", models.family_of(models.load_model(model_dir)))
     ddl = """stage STRING, row_count BIGINT, column_count INT, feature_count INT, delta_mean DOUBLE,
         delta_median DOUBLE, delta_std DOUBLE, delta_min DOUBLE, delta_max DOUBLE"""
     return small_table(spark, records, ddl)

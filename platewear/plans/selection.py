@@ -17,7 +17,7 @@ from platewear.operators.indicators import encode_indicators, indicator_dictiona
 from platewear.operators.sampling import with_fold
 from platewear.sources.csv_files import write_csv
 from platewear.sources.tables import RawTables
-from platewear.workspace import materialize, new_folder
+from platewear.workspace import materialize, output_path
 
 CANDIDATE_COLUMNS = feature_columns(columns.PRIOR, excluded=[LABEL, *columns.FREE_TEXT])
 NUMERIC_CANDIDATE_COLUMNS = [name for name in CANDIDATE_COLUMNS if name not in columns.TEXT]
@@ -73,7 +73,7 @@ def dummy_encode(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     rows = _stored(spark, data_dir, columns.TEXT).where(f"{LABEL} IS NOT NULL").drop(LABEL)
     dictionary = indicator_dictionary(rows, columns.TEXT)
-    dictionary.write.parquet(output or new_folder(spark, "indicators"), mode="overwrite")
+    dictionary.write.parquet(output_path(spark, output, "indicators"), mode="overwrite")
     return encode_indicators(rows, dictionary)
 
 
@@ -153,7 +153,7 @@ def select_features(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     rows = _stored(spark, data_dir, CANDIDATE_COLUMNS)
     ballot = selection.select_by_vote(candidates_of(rows))
-    write_csv(rows.select(LABEL, *selected_columns(ballot)), output or new_folder(spark, "final"))
+    write_csv(rows.select(LABEL, *selected_columns(ballot)), output_path(spark, output, "final_csv"))
     return ballot
 
 
@@ -171,5 +171,5 @@ def project_selected(
 ) -> DataFrame:
     """Write and return the final table for a given list of encoded features."""
     rows = materialize(final_table(RawTables.read(spark, data_dir), features))
-    write_csv(rows, output or new_folder(spark, "final"))
+    write_csv(rows, output_path(spark, output, "final_csv"))
     return rows

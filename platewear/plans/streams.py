@@ -8,18 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewear.learning.models import load_model
-from platewear.plans.modelling import default_experiment, save_default_model
+from platewear.learning.models import is_saved, load_model, save_model
+from platewear.plans.modelling import DEFAULT_FAMILY, default_experiment
 from platewear.sources.schemas import ELEMENTS, EXPORT_LINES, MEASUREMENTS
 from platewear.sources.tables import RawTables, read_table
 from platewear.streaming import enrichment, ingestion, summaries
 from platewear.streaming.arrivals import backfill
-from platewear.workspace import new_folder
+from platewear.workspace import output_path
 
 
 def stream_csv_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load export lines into four typed tables, and return the load log."""
-    output = output or new_folder(spark, "loaded-exports")
+    output = output_path(spark, output, "loaded_exports")
     lines = backfill(spark, data_dir, EXPORT_LINES, output)
     return ingestion.load_exports(lines, output).catch_up()
 
@@ -28,7 +28,7 @@ def stream_ingest_measurements(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store each clean measurement once and quarantine the rest."""
-    output = output or new_folder(spark, "ingested")
+    output = output_path(spark, output, "ingested")
     measurements = backfill(spark, data_dir, MEASUREMENTS, output)
     return ingestion.ingest_measurements(measurements, output).catch_up()
 
@@ -37,7 +37,7 @@ def stream_enrich_measurements(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Attach element, tank and inspection attributes and row features to each measurement."""
-    output = output or new_folder(spark, "enriched")
+    output = output_path(spark, output, "enriched")
     measurements = backfill(spark, data_dir, MEASUREMENTS, output)
     raw = RawTables.read(spark, data_dir)
     return enrichment.enrich_measurements(measurements, raw, output).catch_up()
@@ -47,7 +47,7 @@ def stream_element_stats(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep each element's thickness statistics current."""
-    output = output or new_folder(spark, "element-statistics")
+    output = output_path(spark, output, "element_statistics")
     measurements = backfill(spark, data_dir, MEASUREMENTS, output)
     return summaries.track_element_statistics(measurements, output).catch_up()
 
@@ -56,7 +56,7 @@ def stream_corrosion_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep wear rates current, revising them when a late reading lands between earlier ones."""
-    output = output or new_folder(spark, "wear")
+    output = output_path(spark, output, "wear")
     measurements = backfill(spark, data_dir, MEASUREMENTS, output)
     return enrichment.track_wear(measurements, output).catch_up()
 
@@ -65,7 +65,7 @@ def stream_latest_thickness(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep the latest known thickness of every element."""
-    output = output or new_folder(spark, "latest-thickness")
+    output = output_path(spark, output, "latest_thickness")
     measurements = backfill(spark, data_dir, MEASUREMENTS, output)
     return summaries.track_latest_thickness(measurements, output).catch_up()
 
@@ -74,18 +74,25 @@ def stream_monthly_thickness(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep a thickness and defect profile per tank and month."""
-    output = output or new_folder(spark, "monthly-thickness")
+    output = output_path(spark, output, "monthly_thickness")
     measurements = backfill(spark, data_dir, MEASUREMENTS, output)
     elements = read_table(spark, data_dir, ELEMENTS)
     return summaries.track_monthly_thickness(measurements, elements, output).catch_up()
 
 
 def stream_predict_missing(
-    spark: SparkSession, data_dir: str, output: str | None = None, model_path: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Score measurements without a thickness with a saved model, by default a fresh ridge fit."""
-    output = output or new_folder(spark, "predictions")
-    model = load_model(model_path or save_default_model(default_experiment(spark, data_dir)))
+    """Score measurements that arrive without a thickness with the model saved in ``model_dir``.
+
+    Without one, a ridge model is fitted before the first batch and kept for as long as the stream.
+    """
+    output = output_path(spark, output, "streamed_predictions")
+    if model_dir is None:
+        model_dir = f"{output}/model"
+        if not is_saved(spark, model_dir):
+            save_model(default_experiment(spark, data_dir).fit(DEFAULT_FAMILY), model_dir)
+    model = load_model(model_dir)
     measurements = backfill(spark, data_dir, MEASUREMENTS, output)
     raw = RawTables.read(spark, data_dir)
     return enrichment.predict_arrivals(measurements, raw, model, output).catch_up()

@@ -9,14 +9,14 @@ from platewear.features.tables import prior_table
 from platewear.sources.keyed_table import KeyedTable
 from platewear.sources.schemas import MEASUREMENT_UPDATES, MEASUREMENTS
 from platewear.sources.tables import RawTables, read_table
-from platewear.workspace import new_folder
+from platewear.workspace import output_path
 
 
 def merge_measurement_updates(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Upsert new and corrected measurements into the measurement table stored at ``output``."""
-    table = KeyedTable(spark, output or new_folder(spark, "measurements"), ["id"])
+    table = KeyedTable(spark, output_path(spark, output, "measurements"), ["id"])
     if not table.exists():
         table.create(updates.initial_measurements(read_table(spark, data_dir, MEASUREMENTS)))
     updates.merge_updates(table, read_table(spark, data_dir, MEASUREMENT_UPDATES))
@@ -28,7 +28,7 @@ def refresh_feature_table(
 ) -> DataFrame:
     """Revise the prior feature table stored at ``output`` for the elements that updates touch."""
     raw = RawTables.read(spark, data_dir)
-    table = KeyedTable(spark, output or new_folder(spark, "features"), ["id"])
+    table = KeyedTable(spark, output_path(spark, output, "features"), ["id"])
     if not table.exists():
         table.create(prior_table(raw))
     updates.refresh_features(table, raw, read_table(spark, data_dir, MEASUREMENT_UPDATES))

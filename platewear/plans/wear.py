@@ -10,7 +10,7 @@ from platewear.features.tables import full_table, register_parsed_views
 from platewear.operators.ordering import numbered
 from platewear.sources.csv_files import write_csv
 from platewear.sources.tables import RawTables
-from platewear.workspace import materialize, new_folder
+from platewear.workspace import materialize, output_path
 
 _INSPECTION_FINDINGS = f"""
 WITH per_element AS (
@@ -63,7 +63,7 @@ def sort_history(spark: SparkSession, data_dir: str, output: str | None = None)
     readings = parse_clean_measurements(RawTables.read(spark, data_dir).measurements)
     parsed = materialize(readings.select(*columns.TIMED_THICKNESS))
     ordered, _ = numbered(parsed, ["element_id", "created_at", "id"], "row_no")
-    write_csv(ordered, output or new_folder(spark, "history"))
+    write_csv(ordered, output_path(spark, output, "history_csv"))
     return ordered
 
 

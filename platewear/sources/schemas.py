@@ -78,6 +78,13 @@ MEASUREMENTS = DocumentTable(
 )
 RAW_TABLES = (TANKS, ELEMENTS, ACTIVITIES, MEASUREMENTS)
 
+# For each table that the feature tables join, the table and column that point to it.
+JOINS = {
+    ELEMENTS: (MEASUREMENTS, "element_id"),
+    ACTIVITIES: (MEASUREMENTS, "activity_id"),
+    TANKS: (ELEMENTS, "tank_id"),
+}
+
 MEASUREMENT_UPDATES = Table(
     "element_data_updates", {**MEASUREMENTS.columns, "exported_at": "TIMESTAMP_NTZ"}
 )

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import cache, cached_property
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platewear.functions.sql import named, quote
 from platewear.functions.values import whole_number
 from platewear.operators.skew import HotKeys, hot_keys
+from platewear.session import side_by_side
 from platewear.sources import files
 from platewear.sources.csv_files import read_csv
 from platewear.sources.schemas import (
     ACTIVITIES,
     ELEMENTS,
+    JOINS,
     MEASUREMENTS,
     TANKS,
     DocumentTable,
@@ -82,11 +84,15 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 class RawTables:
-    """The four raw tables. Each is opened on first use, so a job touches only those it needs."""
+    """The four raw tables. Each is opened on first use, so a job touches only those it needs.
+
+    ``stored(table)`` is the plain scan; indexing and the properties give it ready for parsing.
+    """
 
     def __init__(self, load: Callable[[DocumentTable], DataFrame], keep_copies: bool = True):
-        self._load = cache(load)
+        self.stored = cache(load)
         self._keep_copies = keep_copies
+        self._hot: dict[DocumentTable, HotKeys] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> RawTables:
@@ -94,7 +100,7 @@ class RawTables:
         return cls(lambda table: read_table(spark, data_dir, table))
 
     def __getitem__(self, table: DocumentTable) -> DataFrame:
-        rows = spread(self._load(table))
+        rows = spread(self.stored(table))
         return rows if self._keep_copies else rows.distinct()
 
     @property
@@ -117,29 +123,26 @@ class RawTables:
         """One row per exported thickness measurement."""
         return self[MEASUREMENTS]
 
-    @cached_property
-    def hot_elements(self) -> HotKeys:
-        """The elements with too many measurements for one task, such as those with a fixed gauge."""
-        return hot_keys(self._load(MEASUREMENTS), "element_id")
-
-    @cached_property
-    def hot_activities(self) -> HotKeys:
-        """The inspections with too many measurements for one task."""
-        return hot_keys(self._load(MEASUREMENTS), "activity_id")
+    def hot(self, table: DocumentTable) -> HotKeys:
+        """The tanks, elements or inspections that too many rows point to for one task."""
+        if table not in self._hot:
+            pointing, column = JOINS[table]
+            self._hot[table] = hot_keys(self.stored(pointing), column)
+        return self._hot[table]
 
-    @cached_property
-    def hot_tanks(self) -> HotKeys:
-        """The tanks with too many elements for one task."""
-        return hot_keys(self._load(ELEMENTS), "tank_id")
+    def prefetch(self, *tables: DocumentTable) -> None:
+        """Open tables that are about to be joined, and find their hot keys, all at once."""
+        steps = [partial(step, table) for table in tables for step in (self.stored, self.hot)]
+        side_by_side(SparkSession.active(), dict(enumerate(steps)))
 
     def distinct(self) -> RawTables:
         """The same tables with the copies left by overlapping exports counted once."""
-        return RawTables(self._load, keep_copies=False)
+        return RawTables(self.stored, keep_copies=False)
 
     def with_measurements(self, measurements: DataFrame) -> RawTables:
         """The same tanks, elements and inspections around other measurements."""
 
         def load(table: DocumentTable) -> DataFrame:
-            return measurements if table is MEASUREMENTS else self._load(table)
+            return measurements if table is MEASUREMENTS else self.stored(table)
 
         return RawTables(load, self._keep_copies)

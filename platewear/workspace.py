@@ -26,9 +26,12 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """Name a fresh location in the shared folder, for output that was given no other place."""
-    return f"{shared_folder(spark)}/platewear/{label}-{uuid.uuid4().hex[:12]}"
+def output_path(spark: SparkSession, output: str | None, name: str) -> str:
+    """Where a job puts what it calls ``name``: inside ``output``, or in a fresh shared folder.
+
+    Writing replaces only that entry, never ``output`` itself or anything else in it.
+    """
+    return f"{output or f'{shared_folder(spark)}/platewear/{uuid.uuid4().hex}'}/{name}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -106,8 +106,10 @@ def test_linear_models_halve_the_error_of_the_mean_on_generated_tables(spark, da
 def test_a_stopped_run_resumes_and_its_stages_can_be_reported(
     spark, data_dir, tmp_path, short_training, monkeypatch, caplog
 ):
-    output = str(tmp_path)
-    run = partial(training_run.train_and_predict, spark, output=output, search_space=SMALL_SEARCH)
+    output = f"{tmp_path}/run"
+    run = partial(
+        training_run.train_and_predict, spark, output=str(tmp_path), search_space=SMALL_SEARCH
+    )
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
         patched.setattr(models.Experiment, "compare", lambda *_: 1 / 0)
         run(data_dir)
@@ -147,7 +149,7 @@ def test_a_small_flat_table_gets_synthetic_train_rows_and_no_tuning(
 ):
     result = training_run.train_and_predict(spark, flat_dir, str(tmp_path))
     assert [row.prediction for row in result.collect()] == pytest.approx([6] * 5, abs=1)
-    stages = Stages(spark, str(tmp_path))
+    stages = Stages(spark, f"{tmp_path}/run")
     added = stages.load("augmented").where("draw_no > 0").groupBy("split").count()
     assert records(added) == [("train", 8)]
     assert not stages.is_finished("tuning")
@@ -160,7 +162,7 @@ def test_the_stage_report_charts_the_augmented_stage_if_there_is_one(spark, flat
         ("final", 65, 11, 6),
         ("processed", 55, 67, 6),
     ]
-    bins = read_csv(spark, f"{tmp_path}/report/histogram", infer_types=True).toPandas()
+    bins = read_csv(spark, f"{tmp_path}/stages/report/histogram", infer_types=True).toPandas()
     assert (len(bins), bins.value_count.sum()) == (30, 60)
 
 

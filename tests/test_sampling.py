@@ -117,4 +117,4 @@ def test_the_augmented_table_holds_the_bootstrap_sample_and_is_written(spark, od
     assert_same_rows(
         augmented.where("draw_no > 0").select(kept), jobs.bootstrap_sample(spark, odd_dir).select(kept)
     )
-    assert_same_rows(read_csv(spark, str(tmp_path), augmented.schema), augmented)
+    assert_same_rows(read_csv(spark, f"{tmp_path}/augmented_csv", augmented.schema), augmented)

@@ -70,7 +70,7 @@ def test_the_vote_finds_planted_features_even_if_a_method_fails(spark, monkeypat
 
 def test_the_final_table_holds_the_raw_columns_of_the_selected_features(spark, odd_dir, tmp_path):
     ballot = jobs.select_features(spark, odd_dir, str(tmp_path))
-    final = read_csv(spark, str(tmp_path))
+    final = read_csv(spark, f"{tmp_path}/final_csv")
     assert ballot.where("selected").count() >= 10
     assert final.columns == ["delta", *jobs.selected_columns(ballot)]
     assert final.count() == jobs.project_selected(spark, odd_dir).count()

@@ -93,7 +93,7 @@ def test_export_folders_give_the_same_features_as_their_archived_lines(spark, od
 
 def test_every_line_is_either_accepted_or_set_aside(spark, odd_dir, tmp_path):
     accepted = exports.csv_scan_tolerant(spark, odd_dir, str(tmp_path)).count()
-    rejected = spark.read.parquet(str(tmp_path))
+    rejected = spark.read.parquet(f"{tmp_path}/rejected_lines")
     known = {source.file_name for source in RAW_TABLES}
     lines = [row for row in odd_tables.all_tables()["export_lines"] if row[2] in known and row[3] > 1]
     assert accepted + rejected.count() == len(lines)
@@ -105,7 +105,7 @@ def test_the_processed_table_is_written_whole_and_in_order(
 ):
     with caplog.at_level(logging.INFO, "platewear"):
         count = feature_tables.feature_table_full(spark, odd_dir, str(tmp_path)).count()
-    written = csv_records(tmp_path)
+    written = csv_records(tmp_path / "processed_csv")
     order = [(float(row["element_id"] or "inf"), int(row["days_since_epoch"])) for row in written]
     assert (len(written), tuple(written[0])) == (count, columns.FULL)
     assert order == sorted(order)
@@ -115,8 +115,15 @@ def test_the_processed_table_is_written_whole_and_in_order(
 
 def test_the_sorted_history_reads_in_file_name_order(spark, odd_dir, tmp_path, many_slices):
     count = wear.sort_history(spark, odd_dir, str(tmp_path)).count()
-    assert len(list(tmp_path.glob("*.csv"))) > 1
-    assert [int(row["row_no"]) for row in csv_records(tmp_path)] == list(range(1, count + 1))
+    folder = tmp_path / "history_csv"
+    assert len(list(folder.glob("*.csv"))) > 1
+    assert [int(row["row_no"]) for row in csv_records(folder)] == list(range(1, count + 1))
+
+
+def test_a_job_leaves_the_rest_of_its_output_folder_alone(spark, odd_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    exports.csv_round_trip(spark, odd_dir, str(tmp_path))
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["activities_csv", "notes.txt"]
 
 
 def test_flat_tables_keep_each_value_with_its_row(spark, odd_dir, tmp_path):
@@ -145,4 +152,4 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
-    assert workspace.new_folder(named, "out").startswith("hdfs:///shared/platewear/out-")
+    assert workspace.output_path(named, None, "out").startswith("hdfs:///shared/platewear/")

@@ -56,12 +56,12 @@ def test_a_stopped_refresh_leaves_the_old_table_and_a_rerun_completes_it(
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(files, "mark_finished", stop_before_the_changes_count)
         jobs.refresh_feature_table(spark, odd_dir, str(tmp_path))
-    before = KeyedTable(spark, str(tmp_path), ["id"]).read()
+    before = KeyedTable(spark, f"{tmp_path}/features", ["id"]).read()
     assert len(before.columns) == 68
     assert records(before.where("id IN (301, 900)").select("id")) == [(301,)]
 
     expected = run_sql(updates_sql.REFRESHED_FEATURE_TABLE, odd_dir)
     for _ in range(2):
         assert_same_rows(jobs.refresh_feature_table(spark, odd_dir, str(tmp_path)), expected)
-    rewritten = spark.read.parquet(f"{tmp_path}/changes").select("element_id").distinct()
+    rewritten = spark.read.parquet(f"{tmp_path}/features/changes").select("element_id").distinct()
     assert records(rewritten) == [(1,), (2,), (3,), (5,), (6,), (None,)]

@@ -61,13 +61,13 @@ def test_a_late_reading_revises_only_its_successor(spark, tmp_path):
     wear = streams.stream_corrosion_history(spark, str(data), output)
     rates = {10: None, 12: -1.0, 99: -0.5, 20: -1.5, 22: -1.0}
     assert records(wear.select("id", "corrosion_rate")) == sorted(rates.items())
-    revised = spark.read.parquet(f"{output}/table/changes/version=1")
+    revised = spark.read.parquet(f"{output}/wear/table/changes/version=1")
     assert records(revised.select("id")) == [(20,), (99,)]
 
 
 def test_each_id_ends_in_exactly_one_of_the_two_tables(spark, odd_dir, tmp_path):
     accepted = streams.stream_ingest_measurements(spark, odd_dir, str(tmp_path))
-    quarantine = AppendTable(spark, f"{tmp_path}/quarantine").read()
+    quarantine = AppendTable(spark, f"{tmp_path}/ingested/quarantine").read()
     ids = sorted({row[:1] for row in odd_tables.all_tables()["element_data"]})
     assert records(accepted.select("id").union(quarantine.select("id"))) == ids
     assert records(quarantine.select("reason").distinct()) == [("bad_time",), ("not_positive",)]
@@ -76,15 +76,16 @@ def test_each_id_ends_in_exactly_one_of_the_two_tables(spark, odd_dir, tmp_path)
 def test_the_load_log_matches_the_loaded_tables(spark, odd_dir, tmp_path):
     log = streams.stream_csv_exports(spark, odd_dir, str(tmp_path)).toPandas()
     for source in RAW_TABLES:
-        loaded = AppendTable(spark, f"{tmp_path}/{source.name}").read()
+        loaded = AppendTable(spark, f"{tmp_path}/loaded_exports/{source.name}").read()
         assert loaded.dtypes == [(name, kind.lower()) for name, kind in source.columns.items()]
         assert loaded.count() == log.accepted_count[log.file_name == source.file_name].sum()
-    assert AppendTable(spark, f"{tmp_path}/rejected_lines").read().count() == log.rejected_count.sum()
+    rejected = AppendTable(spark, f"{tmp_path}/loaded_exports/rejected_lines").read()
+    assert rejected.count() == log.rejected_count.sum()
 
 
-def test_streamed_predictions_equal_those_of_the_batch_job(spark, odd_dir):
-    model_path = modelling.save_default_model(modelling.default_experiment(spark, odd_dir))
-    streamed = streams.stream_predict_missing(spark, odd_dir, model_path=model_path)
-    batch = modelling.predict_missing(spark, odd_dir, model_path=model_path)
+def test_streamed_predictions_equal_those_of_the_batch_job(spark, odd_dir, tmp_path):
+    model_dir = f"{tmp_path}/streamed_predictions/model"
+    streamed = streams.stream_predict_missing(spark, odd_dir, str(tmp_path))
+    batch = modelling.predict_missing(spark, odd_dir, model_dir=model_dir)
     assert streamed.where("prediction IS NOT NULL").count() > 20
     assert_same_rows(streamed.drop("created_at"), batch.select("id", "element_id", "prediction"))
