@@ -91,6 +91,8 @@ class TrainingSet:
 
     def bins(self) -> Bins:
         """The thresholds at which trees may split each input."""
+        if not self.width:
+            raise ValueError("There are no inputs to split on")
         with self._bins_lock:
             if self._bins is None:
                 self._bins = Bins.fit(self.rows, "inputs", self.width)

@@ -70,10 +70,7 @@ def step_down(nodes: np.ndarray, at: np.ndarray, binned: np.ndarray, rows: np.nd
 
 def find_leaves(nodes: np.ndarray, at: np.ndarray, binned: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The leaf that each of ``rows`` reaches from its node ``at``."""
-    while binned.shape[1]:
-        below = step_down(nodes, at, binned, rows)
-        if np.array_equal(below, at):
-            break
+    while not np.array_equal(below := step_down(nodes, at, binned, rows), at):
         at = below
     return at
 
