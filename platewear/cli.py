@@ -19,14 +19,13 @@ _OPTIONS = {
     "str": {},
     "str | None": {},
     "int": {"type": int},
-    "float": {"type": float},
     "bool": {"action": "store_true"},
     "Sequence[str]": {"nargs": "+"},
 }
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of :mod:`platewear.plans` that turn a session and a folder into a table."""
+    """The public functions of :mod:`platewear.plans` that take a session and return a table."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         module = importlib.import_module(found.name)

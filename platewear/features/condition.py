@@ -169,7 +169,8 @@ def peer_forecast(raw: RawTables) -> DataFrame:
         )
     )
     targets = materialize(with_peers(unlabelled))
-    return salted_join(targets, rates, "peers", hot_keys(targets, "peers"), "id", "left").selectExpr(
+    rated = salted_join(targets, rates, "peers", hot_keys(targets, "peers"), "id", "left")
+    return rated.selectExpr(
         *unlabelled.columns, "peer_rate", "last_delta + peer_rate * days_ahead AS forecast"
     )
 

@@ -61,8 +61,8 @@ def add_wear(readings: DataFrame, timeline: Timeline) -> DataFrame:
 
 def add_full_history(readings: DataFrame, timeline: Timeline) -> DataFrame:
     """Add wear, and the statistics of all the element's readings, later ones included."""
-    rows = timeline.with_summary(_with_previous(readings, timeline), "stats", "delta", "created_at")
-    return _with_figures(rows, {**_wear(elapsed_days), **_STATISTICS})
+    rows = timeline.with_summary(readings, "stats", "delta", "created_at")
+    return _with_figures(_with_previous(rows, timeline), {**_wear(elapsed_days), **_STATISTICS})
 
 
 def add_prior_history(readings: DataFrame, timeline: Timeline) -> DataFrame:
@@ -108,13 +108,13 @@ def _with_figures(rows: DataFrame, figures: dict[str, str]) -> DataFrame:
 
 def wear_history(raw: RawTables) -> DataFrame:
     """Each clean measurement's keys, time and thickness, with its wear."""
-    readings = parse_clean_measurements(raw.measurements).select(*columns.TIMED_THICKNESS)
+    readings = parse_clean_measurements(raw.even_measurements()).select(*columns.TIMED_THICKNESS)
     return along_elements(readings, raw.hot(ELEMENTS), add_wear)
 
 
 def compact_wear_history(raw: RawTables) -> DataFrame:
     """The same for the compact history, which has labelled readings and strict times only."""
-    labelled = parse_labelled_measurements(raw.measurements).select(*columns.TIMED_THICKNESS)
+    labelled = parse_labelled_measurements(raw.even_measurements()).select(*columns.TIMED_THICKNESS)
     return along_elements(labelled, raw.hot(ELEMENTS), add_compact_wear)
 
 

@@ -21,6 +21,13 @@ from platewear.operators.timelines import Timeline
 from platewear.sources.schemas import ACTIVITIES, ELEMENTS, TANKS
 from platewear.sources.tables import RawTables
 
+# The columns that cannot be had without joining each table.
+_SUPPLIED = {
+    ELEMENTS: (*columns.ELEMENT, *columns.TANK, "tank_age"),
+    TANKS: (*columns.TANK, "tank_age"),
+    ACTIVITIES: columns.ACTIVITY,
+}
+
 
 def full_table(raw: RawTables, wanted: Sequence[str] = columns.FULL) -> DataFrame:
     """Every clean measurement with its context, wear and element statistics.
@@ -31,10 +38,13 @@ def full_table(raw: RawTables, wanted: Sequence[str] = columns.FULL) -> DataFram
     raw.prefetch(ELEMENTS, TANKS, ACTIVITIES)
     details = elements_with_tanks(raw)
 
+    def prepare(readings: DataFrame) -> DataFrame:
+        return _narrowed(with_activities(readings, raw), wanted)
+
     def derive(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return history.add_full_history(timeline.with_details(rows, details), timeline)
 
-    return _assembled(raw, wanted, details, derive, join_activities=True)
+    return _assembled(raw, wanted, details, prepare, derive)
 
 
 def prior_table(
@@ -45,46 +55,49 @@ def prior_table(
     Copies in any raw table count once, and empty text is null. With ``hindsight`` the history is
     that of the full table instead, which gives a row's own thickness away.
     """
+    joined = [table for table, supplied in _SUPPLIED.items() if _any_of(wanted, supplied)]
     raw, details = raw.distinct(), None
-    join_activities = _any_of(wanted, *columns.ACTIVITY)
-    if _any_of(wanted, *columns.TANK, "tank_age"):
-        raw.prefetch(ELEMENTS, TANKS, *([ACTIVITIES] if join_activities else []))
-        details = elements_with_tanks(raw)
-    elif _any_of(wanted, *columns.ELEMENT):
-        details = parsing.parse_elements(raw.elements)
+    raw.prefetch(*joined)
+    if ELEMENTS in joined:
+        elements = parsing.parse_elements(raw.elements)
+        details = empty_text_as_null(elements_with_tanks(raw) if TANKS in joined else elements)
     add_history = history.add_full_history if hindsight else history.add_prior_history
 
+    def prepare(readings: DataFrame) -> DataFrame:
+        readings = with_activities(readings, raw) if ACTIVITIES in joined else readings
+        return empty_text_as_null(_narrowed(readings, wanted))
+
     def derive(rows: DataFrame, timeline: Timeline) -> DataFrame:
         rows = add_history(rows, timeline)
         return rows if details is None else timeline.with_details(rows, details)
 
-    return empty_text_as_null(_assembled(raw, wanted, details, derive, join_activities))
+    return _assembled(raw, wanted, details, prepare, derive)
 
 
-def _any_of(wanted: Sequence[str], *names: str) -> bool:
+def _any_of(wanted: Sequence[str], names: Sequence[str]) -> bool:
     return not set(wanted).isdisjoint(names)
 
 
+def _narrowed(readings: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """Drop unneeded columns by hand, as Spark cannot prune through the checkpoint of hot rows."""
+    needed = {*columns.TIMED_THICKNESS, *columns.DEFECT_SIZES, *wanted}
+    return readings.drop(*(name for name in readings.columns if name not in needed))
+
+
 def _assembled(
     raw: RawTables,
     wanted: Sequence[str],
     details: DataFrame | None,
+    prepare: Callable[[DataFrame], DataFrame],
     derive: Callable[[DataFrame, Timeline], DataFrame],
-    join_activities: bool,
 ) -> DataFrame:
-    """Clean measurements with their inspection, their element's ``details`` and their history.
+    """Prepare the clean measurements, then add element ``details`` and, if wanted, history.
 
     The element comes last, so that its join and the history share one shuffle, and the many tank
     columns never travel with the large table.
     """
-    needed = {*columns.TIMED_THICKNESS, *columns.DEFECT_SIZES, *wanted}
-
-    def prepare(readings: DataFrame) -> DataFrame:
-        readings = with_activities(readings, raw) if join_activities else readings
-        return readings.drop(*(name for name in readings.columns if name not in needed))
-
-    rows = parsing.parse_clean_measurements(raw.measurements)
-    if _any_of(wanted, *columns.WEAR, *columns.ELEMENT_STATISTICS):
+    rows = parsing.parse_clean_measurements(raw.even_measurements())
+    if _any_of(wanted, (*columns.WEAR, *columns.ELEMENT_STATISTICS)):
         rows = history.along_elements(rows, raw.hot(ELEMENTS), derive, prepare)
     elif details is None:
         rows = prepare(rows)
@@ -105,7 +118,7 @@ def compact_table(raw: RawTables) -> DataFrame:
     def derive(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return timeline.with_details(history.add_compact_wear(rows, timeline), details)
 
-    labelled = parsing.parse_labelled_measurements(raw.measurements)
+    labelled = parsing.parse_labelled_measurements(raw.even_measurements())
     worn = history.along_elements(labelled, raw.hot(ELEMENTS), derive)
     return with_activities(worn, raw).selectExpr(
         "delta",

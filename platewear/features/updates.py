@@ -58,6 +58,7 @@ def refresh_features(table: KeyedTable, raw: RawTables, updates: DataFrame) -> N
     )
     touched = versions.select("element_id").union(replaced.select("element_id"))
     related = rows_with_keys(raw.measurements, touched, "element_id", spread_by="id")
-    affected = materialize(versions.unionByName(related.distinct().join(versions, "id", "left_anti")))
+    unchanged = related.distinct().join(versions, "id", "left_anti")
+    affected = materialize(versions.unionByName(unchanged))
     rows = materialize(prior_table(raw.with_measurements(affected)))
     table.upsert(rows, removed_keys=replaced.join(rows, "id", "left_anti"))

@@ -24,7 +24,7 @@ def doubles(values: Iterable[str]) -> str:
 
 
 def place_among(value: str, levels: Sequence[str | None]) -> str:
-    """The place of a text among ``levels``, which may include null: from 1, or 0 if it is absent."""
+    """The place of a text among ``levels``, which may include null: from 1, or 0 if absent."""
     of_null = levels.index(None) + 1 if None in levels else 0
     listed = f"CAST({array(map(text, levels))} AS ARRAY<STRING>)"
     return f"coalesce(int(array_position({listed}, {value})), {of_null})"

@@ -42,7 +42,8 @@ def document_values(text: str, enter_arrays: bool) -> str:
                   member -> named_struct('path', member.key, 'value', member.value)),
         {_NO_VALUES})"""
     members = f"""transform(map_entries(try_cast(node.value AS {_MEMBERS})),
-        member -> named_struct('path', concat(node.path, '.', member.key), 'value', member.value))"""
+        member -> named_struct(
+            'path', concat(node.path, '.', member.key), 'value', member.value))"""
     items = f"""transform(try_cast(node.value AS {_ITEMS}),
         item -> named_struct('path', concat(node.path, '[]'), 'value', item))"""
     children = f"coalesce({members}, {items if enter_arrays else 'NULL'}, {_NO_VALUES})"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from platewear.functions.sql import double
+from platewear.functions.sql import array, double
 
 # Numerator and denominator coefficients, lowest power first, of the three rational approximations
 # in Wichura (1988), "Algorithm AS 241: The percentage points of the normal distribution".
@@ -47,8 +47,8 @@ _FAR_TAIL = (
 
 
 def _polynomial(coefficients: Sequence[float], x: str) -> str:
-    constant, *higher = coefficients
-    return f"({double(constant)} + {x} * {_polynomial(higher, x)})" if higher else double(constant)
+    highest_first = array(map(double, reversed(coefficients)))
+    return f"aggregate({highest_first}, 0D, (total, coefficient) -> total * {x} + coefficient)"
 
 
 def _rational(coefficients: Sequence[Sequence[float]], x: str) -> str:

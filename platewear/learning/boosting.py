@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from platewear.learning.bins import Bins
 from platewear.learning.partials import Batches, Partial
 from platewear.learning.training import TrainingSet
 from platewear.learning.trees import TreeEnsembleModel
-from platewear.workspace import materialize
+from platewear.workspace import cached, materialize
 
 # Residuals are checkpointed this often. In between, tasks apply the newer trees on the fly.
 _PASSES_PER_CHECKPOINT = 12
@@ -40,6 +41,11 @@ class Boosting:
     seed: int = DEFAULT_SEED
     held_out: int = -1
 
+    @property
+    def passes(self) -> int:
+        """How many passes over the rows the model takes."""
+        return self.trees + self.max_depth - 1 if self.overlap else self.trees * self.max_depth
+
     def levels(self, passes: int) -> np.ndarray:
         """How many levels each tree has after ``passes``; negative before its turn has come."""
         head_start = 1 if self.overlap else self.max_depth
@@ -80,7 +86,7 @@ class _Trees(NamedTuple):
         return _Trees(self.settings, *(table[start:stop] for table in self[1:]))
 
     def positions(self, binned: np.ndarray) -> np.ndarray:
-        """For each tree and row, the deepest node grown so far, as an index into the flat tables."""
+        """For each tree and row, the deepest node grown so far, counted through all the trees."""
         firsts = self.value.shape[1] * np.arange(len(self.levels))[:, None]
         at = np.repeat(firsts + 1, len(binned), axis=1)
         row_starts = binned.shape[1] * np.arange(len(binned))
@@ -120,16 +126,18 @@ def _boosted(training: TrainingSet, models: Sequence[Boosting]) -> tuple[list[fl
             yield 0, (block.keys, block.folds, block.binned, bins.cells(block.binned), residuals)
 
     state = materialize(partials.to_partials(rows, first_residuals))
-    grown, settled, passes = [_Trees.empty(model) for model in models], [0] * len(models), 0
-    while any(model.finished < model.settings.trees for model in grown):
-        recent = [model.between(first, model.started) for model, first in zip(grown, settled)]
-        passes += 1
-        for key, found in _next_splits(state, training.partitions, recent, bins).items():
-            grown[key].add_level(settled[key], found)
-            grown[key].levels[:] = models[key].levels(passes)
-        if passes % _PASSES_PER_CHECKPOINT == 0:
-            done = [model.between(first, model.finished) for model, first in zip(grown, settled)]
-            state, settled = _without_trees(state, done), [model.finished for model in grown]
+    grown, settled = [_Trees.empty(model) for model in models], [0] * len(models)
+    last_pass = max(model.passes for model in models)
+    for stretch in batched(range(1, last_pass + 1), _PASSES_PER_CHECKPOINT):
+        with cached(state):
+            for passes in stretch:
+                recent = [each.between(first, each.started) for each, first in zip(grown, settled)]
+                for key, found in _next_splits(state, training.partitions, recent, bins).items():
+                    grown[key].add_level(settled[key], found)
+                    grown[key].levels[:] = models[key].levels(passes)
+        if passes < last_pass:
+            done = [each.between(first, each.finished) for each, first in zip(grown, settled)]
+            state, settled = _without_trees(state, done), [each.finished for each in grown]
     return starts, grown
 
 

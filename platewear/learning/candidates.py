@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 
 from platewear.functions.arrays import doubles, one_hot
-from platewear.functions.sql import double, named, quote, text
+from platewear.functions.sql import double, named, quote
 from platewear.learning.training import MOST_INPUTS, TrainingSet
 from platewear.operators import frames
 from platewear.operators.distribution import describe_columns
@@ -32,7 +32,7 @@ _CANDIDATES = """position INT, feature STRING, source_column STRING, null_count
 
 
 def is_identifier(name: str) -> bool:
-    """Whether ``id`` is a whole word of a snake case or camel case name, unlike in ``tankFluid``."""
+    """Whether ``id`` is a whole word of a snake or camel case name, unlike in ``tankFluid``."""
     return "id" in (word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", name))
 
 
@@ -41,7 +41,9 @@ def feature_columns(names: Sequence[str], excluded: Collection[str]) -> list[str
     return [name for name in names if name not in excluded and not is_identifier(name)]
 
 
-def source_columns(features: Sequence[str], names: Sequence[str], texts: Sequence[str]) -> list[str]:
+def source_columns(
+    features: Sequence[str], names: Sequence[str], texts: Sequence[str]
+) -> list[str]:
     """The columns among ``names`` that encoded features come from, each once, in table order.
 
     An indicator ``<column>_<value>`` belongs to the longest of the ``texts`` columns that fits.
@@ -76,7 +78,7 @@ class Candidates:
 
     @cached_property
     def table(self) -> DataFrame:
-        """One row per candidate, with its median and the mean and deviation of its filled values."""
+        """One row per candidate: its median, and the mean and deviation of its filled values."""
         parts = {"numbers": self._numeric_candidates}
         if self._texts:
             parts["indicators"] = self._indicator_candidates
@@ -178,7 +180,7 @@ def _filled(candidate: Row) -> str:
 
 
 def standardized(candidate: Row) -> str:
-    """A numeric candidate filled and scaled to unit variance: 0 if constant, null without values."""
+    """A numeric candidate filled and scaled to unit variance: 0 if constant, null if empty."""
     if not candidate.std_value:
         return double(candidate.std_value)
     centred = f"{_filled(candidate)} - {double(candidate.mean_value)}"

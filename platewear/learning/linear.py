@@ -24,6 +24,10 @@ log = logging.getLogger(__name__)
 # From moments and a list of penalties to a matrix with one column of weights per penalty.
 Solver = Callable[[Moments, Sequence[float]], np.ndarray]
 
+# The untuned penalties.
+RIDGE_ALPHA = 1.0
+LASSO_ALPHA = 0.1
+
 _RANK_TOLERANCE = 1e-11
 _LASSO_TOLERANCE = 1e-10
 _MOST_LASSO_STEPS = 100_000
@@ -44,13 +48,13 @@ def fit_least_squares(training: TrainingSet) -> LinearModel:
     return _model("linear", moments, least_squares_weights(moments))
 
 
-def fit_ridge(training: TrainingSet, alpha: float = 1.0) -> LinearModel:
+def fit_ridge(training: TrainingSet, alpha: float = RIDGE_ALPHA) -> LinearModel:
     """Minimise the summed squared errors plus ``alpha`` times the squared weights."""
     moments = training.moments()
     return _model("ridge", moments, ridge_weights(moments, [alpha])[:, 0])
 
 
-def fit_lasso(training: TrainingSet, alpha: float = 0.1) -> LinearModel:
+def fit_lasso(training: TrainingSet, alpha: float = LASSO_ALPHA) -> LinearModel:
     """Minimise half the mean squared error plus ``alpha`` times the absolute weights."""
     moments = training.moments()
     return _model("lasso", moments, lasso_weights(moments, [alpha])[:, 0])
@@ -62,7 +66,7 @@ def _model(family: str, moments: Moments, weights: np.ndarray) -> LinearModel:
 
 
 def least_squares_weights(moments: Moments) -> np.ndarray:
-    """The minimum-norm solution. Rank is judged on correlations, so rare indicators are kept."""
+    """The minimum-norm solution. Rank is decided on correlations, so rare indicators are kept."""
     strengths, directions = np.linalg.eigh(moments.correlations()[:-1, :-1])
     directions = directions / moments.spreads()[:-1, None]
     solid = strengths > _RANK_TOLERANCE * strengths.max(initial=0)

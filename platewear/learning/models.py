@@ -130,7 +130,7 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def save_model(model: PipelineModel, model_dir: str) -> None:
-    """Save preprocessing and regressor as one unit, in place of any earlier model in that folder."""
+    """Save preprocessing and regressor as one unit, replacing an earlier model in that folder."""
     model.write().overwrite().save(f"{model_dir}/{_PIPELINE}")
     files.mark_finished(SparkSession.active(), f"{model_dir}/{_PIPELINE}")
     log.info("Saved the %s model in %s", family_of(model), model_dir)

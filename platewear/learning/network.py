@@ -18,6 +18,7 @@ from platewear.functions.randomness import DEFAULT_SEED
 from platewear.learning.partials import Batches, Partial, matrix_of, reduce_by_key, to_partials
 from platewear.learning.stored_model import StoredModel
 from platewear.learning.training import TrainingSet
+from platewear.workspace import cached
 
 # The widths of the layers: two dense ones, the gate, a third dense one and the output.
 LAYER_WIDTHS = (256, 128, 128, 64, 1)
@@ -128,14 +129,15 @@ def fit_network(
 
     parameters = initial_parameters(width, seed)
     state, steps = np.stack([parameters, 0 * parameters, 0 * parameters]), 0
-    for epoch in range(epochs):
-        rows, weighted_steps, weighted_state = reduce_by_key(
-            to_partials(training.rows, partial(run_epoch, epoch, steps, state)),
-            keys=1,
-            sources=training.partitions,
-            merge=lambda first, second: tuple(a + b for a, b in zip(first, second)),
-        )[0]
-        state, steps = (weighted_state / rows).astype(np.float32), weighted_steps // rows
+    with cached(training.rows):
+        for epoch in range(epochs):
+            rows, weighted_steps, weighted_state = reduce_by_key(
+                to_partials(training.rows, partial(run_epoch, epoch, steps, state)),
+                keys=1,
+                sources=training.partitions,
+                merge=lambda first, second: tuple(a + b for a, b in zip(first, second)),
+            )[0]
+            state, steps = (weighted_state / rows).astype(np.float32), weighted_steps // rows
     if not np.isfinite(state[0]).all():
         raise ArithmeticError("The network diverged")
     return NetworkModel(

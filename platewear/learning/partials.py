@@ -75,7 +75,7 @@ def reduce_by_key(
     merge: Callable[[Any, Any], Any],
     finish: Callable[[int, Any], Any] = lambda key, value: value,
 ) -> dict[int, Any]:
-    """Merge each key's partials from ``sources`` partitions, and collect what ``finish`` makes of it.
+    """Merge each key's partials from ``sources`` partitions, ``finish`` them and collect that.
 
     Merging runs as a tree, so no task receives a partial from every partition of a large table.
     """

@@ -57,7 +57,7 @@ class Preprocessor(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     @classmethod
     def learn(cls, train: DataFrame, fills: Fills) -> Preprocessor:
-        """Learn population means and deviations, and text levels, from the filled ``train`` rows."""
+        """Learn means, population deviations and text levels from the filled ``train`` rows."""
         rows = train.selectExpr(*named(filled(fills)))
         return cls()._set(fills=dict(fills), scales=_scales(rows), levels=_levels(rows))
 

@@ -130,9 +130,8 @@ def best_splits(found: Histogram, bins: Bins, rule: SplitRule) -> np.ndarray:
     slots = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
     wholes = sums[starts]
     size = np.where(wholes.real >= rule.min_split, wholes.real, 0)[slots]
-    allowed = np.flatnonzero(
-        (cells > PADDING_CELL) & (right.real >= rule.min_leaf) & (size - right.real >= rule.min_leaf)
-    )
+    smaller_side = np.minimum(right.real, size - right.real)
+    allowed = np.flatnonzero((cells > PADDING_CELL) & (smaller_side >= rule.min_leaf))
     slots, inputs, right = slots[allowed], inputs[allowed], right[allowed]
     left = wholes[slots] - right
     gap = right.imag / right.real - left.imag / left.real

@@ -24,7 +24,7 @@ _BYTES_PER_SAVED_ROW = 16 << 20
 
 
 class StoredModel(Model, MLWritable, MLReadable):
-    """Adds ``prediction`` from the vector ``features``, and saves as part of a ``PipelineModel``."""
+    """Adds ``prediction`` from the vector ``features``. Saves as part of a ``PipelineModel``."""
 
     def __init__(self, family: str, **arrays: np.ndarray):
         super().__init__()
@@ -72,7 +72,8 @@ class _Writer(MLWriter):
         np.savez(archive, family=self._model.family, **self._model.arrays)
         archive.seek(0)
         parts = enumerate(iter(lambda: archive.read(_BYTES_PER_SAVED_ROW), b""))
-        small_table(self.sparkSession, parts, "part INT, bytes BINARY").write.parquet(f"{path}/data")
+        rows = small_table(self.sparkSession, parts, "part INT, bytes BINARY")
+        rows.write.parquet(f"{path}/data")
 
 
 class _Reader(MLReader):

@@ -35,7 +35,7 @@ class TrainingSet:
     """
 
     def __init__(self, rows: DataFrame, key: str, label: str, inputs: str, width: int):
-        """The unique integer ``key``, the ``label`` and the array of ``inputs`` are SQL expressions."""
+        """The unique integer ``key``, ``label`` and array of ``inputs`` are SQL expressions."""
         if width > MOST_INPUTS:
             raise ValueError(f"{width} model inputs are more than the {MOST_INPUTS} allowed")
         self.spark = rows.sparkSession
@@ -98,6 +98,10 @@ class TrainingSet:
                 self._bins = Bins.fit(self.rows, "inputs", self.width)
             return self._bins
 
+    def without_fold(self, fold: int) -> TrainingSet:
+        """The rows of all other folds."""
+        return TrainingSet(self.rows.where(f"fold != {fold}"), "key", "label", "inputs", self.width)
+
     def for_mllib(self) -> DataFrame:
         """The rows with their inputs as the vector ``features``, for any MLlib regressor."""
         self.require_rows()
@@ -115,7 +119,7 @@ class TrainingSet:
 
 
 def _partitions_for(rows: int) -> int:
-    """More partitions shorten each task but lengthen the merge; the square root balances the two."""
+    """More partitions shorten each task but lengthen the merge; a square root balances the two."""
     balanced = 2 ** round(math.log2(max(rows / _ROWS_WORTH_A_MERGE, 1)) / 2)
     return max(balanced, math.ceil(rows / _MOST_ROWS_PER_PARTITION))
 

@@ -62,13 +62,17 @@ def label_scale(training: TrainingSet) -> LabelScale:
     return LabelScale.spanning(min(fold.low for fold in folds), max(fold.high for fold in folds))
 
 
-def step_down(nodes: np.ndarray, at: np.ndarray, binned: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def step_down(
+    nodes: np.ndarray, at: np.ndarray, binned: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
     """Move each of ``rows`` from its node ``at`` to the child it belongs in. Leaves keep theirs."""
     node_bins = binned.ravel()[rows * binned.shape[1] + nodes["input"][at]]
     return np.add(nodes["left"][at], node_bins >= nodes["bin"][at], dtype=np.int64)
 
 
-def find_leaves(nodes: np.ndarray, at: np.ndarray, binned: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def find_leaves(
+    nodes: np.ndarray, at: np.ndarray, binned: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
     """The leaf that each of ``rows`` reaches from its node ``at``."""
     while not np.array_equal(below := step_down(nodes, at, binned, rows), at):
         at = below

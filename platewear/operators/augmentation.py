@@ -75,10 +75,9 @@ def synthetic_rows(
 
     low, high = map(double, LABEL_BOUNDS)
     factor = f"least(greatest(1 + {double(LABEL_NOISE)} * {noise(label)}, {low}), {high})"
-    perturbed = {
-        label: f"_mean * {factor}",
-        **{name: f"{quote(name)} + {scale} * {noise(name)}" for name, scale in zip(jittered, scales)},
-    }
+    perturbed = {label: f"_mean * {factor}"}
+    for name, scale in zip(jittered, scales):
+        perturbed[name] = f"{quote(name)} + {scale} * {noise(name)}"
     return with_expressions(scaled, perturbed).selectExpr(*map(quote, drawn.columns))
 
 

@@ -45,7 +45,7 @@ def value_counts(rows: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def _ranked(counts: DataFrame, group: str) -> DataFrame:
-    """Add the group's ``n`` and ``mean``, and ``first_rank``: how many of its values are smaller."""
+    """Add the group's ``n`` and ``mean``, and ``first_rank``: how many values are smaller."""
     whole = f"PARTITION BY {quote(group)}"
     extents = {"size": "sum(IF(value IS NULL, 0, count))", "mass": "sum(count * value)"}
     slices = (

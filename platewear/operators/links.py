@@ -12,7 +12,7 @@ def audit_link(
 ) -> DataFrame:
     """One row: repeats, null keys, orphans, and what a left join to ``target`` would multiply.
 
-    Both sides are only counted per key, so the join that is being judged never runs.
+    Both sides are only counted per key, so the join that is being checked never runs.
     """
     uses = rows.selectExpr(f"{quote(foreign_key)} AS link", "1L AS uses", "0L AS matches")
     matches = target.where(f"{quote(target_key)} IS NOT NULL").selectExpr(

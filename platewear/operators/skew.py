@@ -8,7 +8,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewear.workspace import materialize
+from platewear.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.platewear.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 25_000
@@ -50,6 +50,15 @@ def is_one_of(key: str, keys: Collection) -> Column:
     return column.isNull() | listed if None in keys else column.isNotNull() & listed
 
 
+def dealt_out(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """Deal the rows of the ``hot`` keys out over all partitions. Other rows are not shuffled."""
+    if not hot:
+        return rows
+    is_hot = is_one_of(key, hot)
+    dealt = rows.where(is_hot).repartition(shuffle_partitions(rows.sparkSession))
+    return rows.where(~is_hot).unionByName(dealt)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, hot: HotKeys, spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -60,7 +69,7 @@ def salted_join(
     """
     if not hot:
         return rows.join(lookup, key, how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     keys_by_salts: dict[int, list] = {}
     for value, share in hot.items():
         needed = max(_FEWEST_SALTS, share * partitions * _SALTS_PER_PARTITION)

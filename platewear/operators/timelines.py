@@ -16,11 +16,13 @@ from platewear.functions.sql import aggregates, named, quote
 from platewear.operators.frames import with_expressions
 from platewear.operators.ordering import SEQUENCE, SLICE, sliced
 from platewear.operators.skew import HotKeys, is_one_of, salted_join
+from platewear.session import shuffle_partitions
 from platewear.workspace import materialize
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
+_SEATED = "_seated"
 _MOST_BROADCAST_BYTES = 8 << 20
 
 
@@ -97,7 +99,7 @@ class SlicedTimeline(Timeline):
         carries = self._per_slice(rows, latest).selectExpr(
             "*", f"last(own, true) OVER ({self._slices} {_EARLIER}) AS carry"
         )
-        local = super().with_previous(rows, name, value)
+        local = super().with_previous(self._seated(rows), name, value)
         return self._complete(local, carries, name, f"coalesce({name}, _carry)")
 
     def with_summary(self, rows: DataFrame, name: str, value: str, time: str) -> DataFrame:
@@ -106,9 +108,16 @@ class SlicedTimeline(Timeline):
 
     def with_earlier_summary(self, rows: DataFrame, name: str, value: str, time: str) -> DataFrame:
         carries = self._pooled(self._per_slice(rows, summary(value, time)), _EARLIER)
-        local = super().with_earlier_summary(rows, name, value, time)
+        local = super().with_earlier_summary(self._seated(rows), name, value, time)
         return self._complete(local, carries, name, _merged("_carry", name))
 
+    def _seated(self, rows: DataFrame) -> DataFrame:
+        """Give each slice a task of its own, once. Hashing would leave some tasks with several."""
+        if _SEATED in rows.columns:
+            return rows
+        seated = rows.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
+        return seated.selectExpr("*", f"true AS {_SEATED}")
+
     def _per_slice(self, rows: DataFrame, aggregate: str) -> DataFrame:
         return rows.groupBy(self._entity, SLICE).agg(*aggregates({"own": aggregate}))
 
@@ -182,5 +191,5 @@ def along_timelines(
     is_hot = is_one_of(entity, hot)
     slices = sliced(prepare(rows.where(is_hot)), [entity, *order])
     return derive(prepare(rows.where(~is_hot)), Timeline(entity, order)).unionByName(
-        derive(slices, SlicedTimeline(entity, hot)).drop(SLICE, SEQUENCE)
+        derive(slices, SlicedTimeline(entity, hot)).drop(SLICE, SEQUENCE, _SEATED)
     )

@@ -23,7 +23,10 @@ from platewear.workspace import output_path
 log = logging.getLogger(__name__)
 
 # Each foreign key of the raw tables: its table, its column and the table it points to.
-LINKS = (*((*pointing, target) for target, pointing in JOINS.items()), (ACTIVITIES, "tank_id", TANKS))
+LINKS = (
+    *((table, column, target) for target, (table, column) in JOINS.items()),
+    (ACTIVITIES, "tank_id", TANKS),
+)
 SOIL_LAYERS = "soilLayers"
 
 

@@ -19,12 +19,12 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan_tolerant(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The well-formed records of the exports, as text. Malformed lines are written to ``output``."""
-    judged = exports.judge_lines(exports.read_export_lines(spark, data_dir))
-    exports.rejected_lines(judged).write.parquet(
+    """The well-formed records of the exports, as text. Malformed lines are written aside."""
+    checked = exports.check_lines(exports.read_export_lines(spark, data_dir))
+    exports.rejected_lines(checked).write.parquet(
         output_path(spark, output, "rejected_lines"), mode="overwrite"
     )
-    return judged.where("well_formed").selectExpr(
+    return checked.where("well_formed").selectExpr(
         *exports.FILE,
         "fields[0] AS field_1",
         "fields[1] AS field_2",
@@ -35,7 +35,7 @@ def csv_scan_tolerant(spark: SparkSession, data_dir: str, output: str | None = N
 
 def coerce_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each spelling of a join key in the exports reads as an integer; null for junk."""
-    return exports.key_spellings(exports.judge_lines(exports.read_export_lines(spark, data_dir)))
+    return exports.key_spellings(exports.check_lines(exports.read_export_lines(spark, data_dir)))
 
 
 def csv_exports_to_features(
@@ -45,8 +45,8 @@ def csv_exports_to_features(
 
     Malformed lines are skipped and junk keys become null.
     """
-    judged = exports.judge_lines(exports.read_export_lines(spark, data_dir))
-    raw = RawTables(lambda table: materialize(exports.typed_records(judged, table)))
+    checked = exports.check_lines(exports.read_export_lines(spark, data_dir))
+    raw = RawTables(lambda table: materialize(exports.typed_records(checked, table)))
     return write_processed_table(raw, output_path(spark, output, "processed_csv"))
 
 

@@ -54,8 +54,7 @@ SELECT export_id, file_name, position, coalesce(h.cell, '') AS column_name,
     CASE WHEN count(r.cell) = 0 THEN 'string'
         WHEN count(r.cell) = count(TRY_CAST(r.cell AS BIGINT))
             FILTER (regexp_full_match(r.cell, ' *[+-]?[0-9]+ *')) THEN 'bigint'
-        WHEN count(r.cell) = count(*)
-            FILTER ({is_decimal("r.cell")} AND isfinite(TRY_CAST(r.cell AS DOUBLE))) THEN 'double'
+        WHEN count(r.cell) = count(*) FILTER ({is_decimal("r.cell")}) THEN 'double'
         ELSE 'string' END AS inferred_type,
     count(r.line_no) AS record_count, count(r.line_no) - count(r.cell) AS empty_count
 FROM (SELECT * FROM cells WHERE line_no = 1) h

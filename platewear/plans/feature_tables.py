@@ -52,7 +52,7 @@ def feature_table_full(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def write_processed_table(raw: RawTables, output: str) -> DataFrame:
-    """Write the full table ordered by element and time, log its size and return its main columns."""
+    """Write the full table in order of element and time, log its size, return its main columns."""
     rows = materialize(tables.full_table(raw, [*columns.FULL, "created_at", "id"]))
     ordered = rows.withColumn("origin", F.spark_partition_id()).orderBy(
         F.asc_nulls_last("element_id"), "created_at", "id", "origin"
@@ -64,7 +64,8 @@ def write_processed_table(raw: RawTables, output: str) -> DataFrame:
         for table in RAW_TABLES
     )
     log.info("Rows read: %s", dict(inputs.collect()))
-    count, *thickness = rows.selectExpr("count(*)", "min(delta)", "max(delta)", "avg(delta)").first()
+    figures = rows.selectExpr("count(*)", "min(delta)", "max(delta)", "avg(delta)")
+    count, *thickness = figures.first()
     log.info("Wrote %d rows and %d columns to %s", count, len(columns.FULL), output)
     log.info("Thickness: least %s, greatest %s, mean %s", *thickness)
     return rows.selectExpr(*columns.MAIN)

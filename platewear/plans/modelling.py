@@ -1,4 +1,4 @@
-"""Single thickness models on the default features: preparing, fitting, judging and using them."""
+"""Single thickness models on the default features: preparation, fits, errors and scoring."""
 
 from __future__ import annotations
 
@@ -49,7 +49,7 @@ def impute_from_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale and encode the features of all rows as learned from the train rows, if there are any."""
+    """Scale and encode the features of all rows as learned from the train rows, if any."""
     experiment = default_experiment(spark, data_dir)
     encoded = named(experiment.preprocessor.encoded())
     rows = experiment.rows.selectExpr("id", "split", LABEL, *encoded)
@@ -123,7 +123,9 @@ def validation_error_by_year(
     return evaluation.errors_by(validation, LABEL, ["measurement_year", "r_part"])
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def model_leaderboard(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Rank the seven untuned models by validation error, and save the winner in ``model_dir``."""
     leaderboard, winner = default_experiment(spark, data_dir).compare()
     models.save_model(winner, model_dir or output_path(spark, None, "model"))
@@ -157,7 +159,8 @@ def predict_missing(
     Without one, a ridge model is fitted and saved first. The filled rows are written to ``output``.
     """
     if model_dir is None:
-        model_dir, experiment = output_path(spark, None, "model"), default_experiment(spark, data_dir)
+        model_dir = output_path(spark, None, "model")
+        experiment = default_experiment(spark, data_dir)
         models.save_model(experiment.fit(DEFAULT_FAMILY), model_dir)
         model, rows = models.load_model(model_dir), experiment.rows
     else:

@@ -17,7 +17,8 @@ _TEXTS = ("r_part", "fluidCorr")
 HOLDOUT_SPLIT = f"""
 SELECT id, delta,
     CASE WHEN delta IS NULL THEN 'predict'
-        WHEN row_number() OVER (ORDER BY delta IS NULL, digest, id) <= ceil(count(delta) OVER () / 5)
+        WHEN row_number() OVER (ORDER BY delta IS NULL, digest, id)
+            <= ceil(count(delta) OVER () / 5)
         THEN 'validation' ELSE 'train' END AS split,
     CASE WHEN delta IS NOT NULL THEN (('0x' || digest[:8])::BIGINT % 5)::INTEGER END AS fold
 FROM (SELECT DISTINCT id, delta, md5('42:' || id) AS digest FROM ({CLEAN_MEASUREMENTS}))"""

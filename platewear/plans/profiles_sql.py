@@ -41,8 +41,10 @@ SELECT count(*) AS row_count, count(*) - count(delta) AS null_count, avg(delta)
     quantile_cont(delta, 0.25) AS q25, quantile_cont(delta, 0.5) AS q50,
     quantile_cont(delta, 0.75) AS q75,
     first(delta ORDER BY copies DESC, delta) AS delta_mode,
-    CASE WHEN count(delta) > 2 AND delta_range = 0 THEN 0 ELSE skewness(delta) END AS delta_skewness,
-    CASE WHEN count(delta) > 3 AND delta_range = 0 THEN 0 ELSE kurtosis(delta) END AS delta_kurtosis
+    CASE WHEN count(delta) > 2 AND delta_range = 0 THEN 0 ELSE skewness(delta) END
+        AS delta_skewness,
+    CASE WHEN count(delta) > 3 AND delta_range = 0 THEN 0 ELSE kurtosis(delta) END
+        AS delta_kurtosis
 FROM (SELECT delta, count(delta) OVER (PARTITION BY delta) AS copies FROM ({PROCESSED_TABLE}))"""
 
 TARGET_HISTOGRAM = f"""
@@ -61,7 +63,7 @@ SELECT bin::INTEGER AS bin, lo + (bin - 1) * (hi - lo) / 30 AS bin_low,
 FROM (SELECT unnest(range(1, 31)) AS bin, lo, hi FROM ends) LEFT JOIN binned USING (bin)"""
 
 BOX_STATS = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT delta, quantile_cont(delta, [0.25, 0.5, 0.75]) OVER () AS q,
         q[1] - 1.5 * (q[3] - q[1]) - delta > 1e-9 AS low,
         delta - (q[3] + 1.5 * (q[3] - q[1])) > 1e-9 AS high
@@ -72,7 +74,7 @@ SELECT min(q[1]) AS q25, min(q[2]) AS q50, min(q[3]) AS q75,
     greatest(max(delta) FILTER (NOT high), q75) AS whisker_high,
     count(*) FILTER (low) AS outliers_low, count(*) FILTER (high) AS outliers_high,
     outliers_low + outliers_high AS outlier_count
-FROM judged"""
+FROM checked"""
 
 MOST_MISSING_COLUMNS = f"""
 SELECT row_number() OVER (ORDER BY count(value), column_no)::INTEGER AS place, column_name,

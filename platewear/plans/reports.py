@@ -60,9 +60,8 @@ def _saved_stages(spark: SparkSession, data_dir: str, output: str | None, augmen
         return stages.save("augmented", rows) if gate.stage_runs else rows
 
     builders = {"processed": partial(full_table, raw), "final": final}
-    side_by_side(
-        spark, {name: partial(stages.load_or_build, name, build) for name, build in builders.items()}
-    )
+    steps = {name: partial(stages.load_or_build, name, build) for name, build in builders.items()}
+    side_by_side(spark, steps)
     return stages
 
 

@@ -44,7 +44,9 @@ def columns_behind(features: Sequence[str]) -> list[str]:
     return source_columns(features, columns.PRIOR, columns.TEXT)
 
 
-def final_table(raw: RawTables, features: Sequence[str] = DEFAULT_FEATURES, *extra: str) -> DataFrame:
+def final_table(
+    raw: RawTables, features: Sequence[str] = DEFAULT_FEATURES, *extra: str
+) -> DataFrame:
     """Keys, thickness, the raw columns behind ``features`` and any ``extra`` ones, for all rows."""
     wanted = [*KEYS, LABEL, *columns_behind(features), *extra]
     return prior_table(raw, list(dict.fromkeys(wanted)))
@@ -74,7 +76,7 @@ def dummy_encode(spark: SparkSession, data_dir: str, output: str | None = None)
     rows = _stored(spark, data_dir, columns.TEXT).where(f"{LABEL} IS NOT NULL").drop(LABEL)
     dictionary = indicator_dictionary(rows, columns.TEXT)
     dictionary.write.parquet(output_path(spark, output, "indicators"), mode="overwrite")
-    return encode_indicators(rows, dictionary)
+    return encode_indicators(rows, "id", dictionary)
 
 
 def selection_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +155,8 @@ def select_features(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     rows = _stored(spark, data_dir, CANDIDATE_COLUMNS)
     ballot = selection.select_by_vote(candidates_of(rows))
-    write_csv(rows.select(LABEL, *selected_columns(ballot)), output_path(spark, output, "final_csv"))
+    final = rows.select(LABEL, *selected_columns(ballot))
+    write_csv(final, output_path(spark, output, "final_csv"))
     return ballot
 
 

@@ -60,7 +60,7 @@ def element_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Number the clean measurements by element and time, and export them in that order."""
-    readings = parse_clean_measurements(RawTables.read(spark, data_dir).measurements)
+    readings = parse_clean_measurements(RawTables.read(spark, data_dir).even_measurements())
     parsed = materialize(readings.select(*columns.TIMED_THICKNESS))
     ordered, _ = numbered(parsed, ["element_id", "created_at", "id"], "row_no")
     write_csv(ordered, output_path(spark, output, "history_csv"))

@@ -157,7 +157,7 @@ INSPECTION_FINDINGS = without_copies(
 )
 
 CLEANING_FUNNEL = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT *, id NOT IN (
         SELECT id FROM element_data
         WHERE CASE WHEN json_valid(obj) THEN json_type(obj) = 'OBJECT' END) AS unusable
@@ -168,11 +168,11 @@ FROM (
     SELECT 'full' AS history, CASE WHEN unusable THEN 'unusable_document'
         WHEN created_at IS NULL THEN 'bad_time' WHEN delta IS NULL THEN 'kept_unlabelled'
         WHEN delta > 0 THEN 'kept' ELSE 'not_positive' END AS outcome
-    FROM judged
+    FROM checked
     UNION ALL
     SELECT 'compact', CASE WHEN unusable THEN 'unusable_document'
         WHEN delta IS NULL THEN 'unlabelled' WHEN delta <= 0 THEN 'not_positive'
         WHEN delta >= 100 THEN 'too_thick' WHEN strict_time IS NULL THEN 'kept_untimed'
         ELSE 'kept' END
-    FROM judged
+    FROM checked
 ) GROUP BY history, outcome"""

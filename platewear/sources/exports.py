@@ -1,6 +1,6 @@
 """CSV exports that may hold broken lines.
 
-An export is a folder of CSV files with one record per line. Lines are judged one by one, so a cut
+An export is a folder of CSV files with one record per line. Lines are checked one by one, so a cut
 or stray quote never swallows its neighbours, and files of any size are read in parallel. Spark's
 CSV reader is not used here because it repairs stray quotes silently and skips blank lines, whereas
 every line has to end up either accepted or set aside.
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewear.functions.sql import aggregates, array, evaluated_once, named
-from platewear.functions.values import PLAIN_INTEGER, matches, number, whole_number
+from platewear.functions.values import DECIMAL_NUMBER, PLAIN_INTEGER, matches, whole_number
 from platewear.sources import files
 from platewear.sources.schemas import EXPORT_LINES, RAW_TABLES, DocumentTable
 from platewear.sources.tables import read_table, spread, table_path, typed_cells
@@ -65,7 +65,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """The data lines of the four known files, with their ``fields`` and ``well_formed``."""
     widths = " ".join(f"WHEN '{t.file_name}' THEN {len(t.columns)}" for t in RAW_TABLES)
     known = F.col("file_name").isin([table.file_name for table in RAW_TABLES])
@@ -74,15 +74,15 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(checked: DataFrame) -> DataFrame:
     """The malformed lines, with the place they came from."""
-    return judged.where("NOT well_formed").select(*FILE, "line_no", "line_text")
+    return checked.where("NOT well_formed").select(*FILE, "line_no", "line_text")
 
 
-def typed_records(judged: DataFrame, table: DocumentTable, *carried: str) -> DataFrame:
+def typed_records(checked: DataFrame, table: DocumentTable, *carried: str) -> DataFrame:
     """The well-formed records of one kind of file under the schema of ``table``."""
     cells = [f"fields[{position}]" for position in range(len(table.columns))]
-    return judged.where(f"well_formed AND file_name = '{table.file_name}'").selectExpr(
+    return checked.where(f"well_formed AND file_name = '{table.file_name}'").selectExpr(
         *carried, evaluated_once(typed_cells(table, cells))
     )
 
@@ -101,10 +101,10 @@ def _key_cells() -> str:
     return f"CASE file_name {' '.join(cases)} END"
 
 
-def key_spellings(judged: DataFrame) -> DataFrame:
+def key_spellings(checked: DataFrame) -> DataFrame:
     """Every distinct text found in a join key column, with its integer value and frequency."""
     return (
-        judged.where("well_formed")
+        checked.where("well_formed")
         .selectExpr("file_name", f"inline({_key_cells()})")
         .groupBy("file_name", "column_name", "raw_text")
         .count()
@@ -117,7 +117,7 @@ def key_spellings(judged: DataFrame) -> DataFrame:
     )
 
 
-def load_counts(lines: DataFrame, judged: DataFrame) -> DataFrame:
+def load_counts(lines: DataFrame, checked: DataFrame) -> DataFrame:
     """Accepted, rejected and null-keyed lines per file. A lone header gives a row of zeros."""
     known = F.col("file_name").isin([table.file_name for table in RAW_TABLES])
     headers = lines.where(known).where("line_no <= 1").select(*FILE)
@@ -128,7 +128,7 @@ def load_counts(lines: DataFrame, judged: DataFrame) -> DataFrame:
         "null_key_count": f"count_if(well_formed AND {null_key})",
     }
     return (
-        judged.unionByName(headers, allowMissingColumns=True)
+        checked.unionByName(headers, allowMissingColumns=True)
         .groupBy(*FILE)
         .agg(*aggregates(counts))
     )
@@ -151,7 +151,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     breadth = f"""CASE
         WHEN cell IS NULL THEN NULL
         WHEN {matches("cell", PLAIN_INTEGER)} AND try_cast(cell AS BIGINT) IS NOT NULL THEN 1
-        WHEN {number("cell")} IS NOT NULL THEN 2
+        WHEN {matches("cell", DECIMAL_NUMBER)} THEN 2
         ELSE 3
     END"""
     figures = {"breadth": f"max({breadth})", "records": "count(*)", "filled": "count(cell)"}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewear.functions.sql import named, quote
 from platewear.functions.values import whole_number
-from platewear.operators.skew import HotKeys, hot_keys
+from platewear.operators.skew import HotKeys, dealt_out, hot_keys
 from platewear.session import side_by_side
 from platewear.sources import files
 from platewear.sources.csv_files import read_csv
@@ -71,8 +71,8 @@ def _require_columns(rows: DataFrame, required: Iterable[str], path: str) -> Non
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Let all cores parse a table that is too small to be scanned by all. Others stay as they are."""
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Let all cores parse a table too small to be scanned by all. Others stay as they are."""
     cores, paths = rows.sparkSession.sparkContext.defaultParallelism, rows.inputFiles()
     if len(paths) > _MOST_FILES_TO_SPREAD:
         return rows
@@ -80,7 +80,7 @@ def spread(rows: DataFrame) -> DataFrame:
     tasks = min(cores, size // _BYTES_PER_PARSE_TASK)
     if tasks <= 2 * (len(paths) + size // _BYTES_PER_SCAN_TASK):
         return rows
-    return rows.repartition(tasks, *rows.columns)
+    return rows.repartition(tasks, *keys)
 
 
 class RawTables:
@@ -100,8 +100,8 @@ class RawTables:
         return cls(lambda table: read_table(spark, data_dir, table))
 
     def __getitem__(self, table: DocumentTable) -> DataFrame:
-        rows = spread(self.stored(table))
-        return rows if self._keep_copies else rows.distinct()
+        rows = self.stored(table)
+        return spread(rows) if self._keep_copies else spread(rows, table.key).distinct()
 
     @property
     def tanks(self) -> DataFrame:
@@ -123,6 +123,16 @@ class RawTables:
         """One row per exported thickness measurement."""
         return self[MEASUREMENTS]
 
+    def even_measurements(self) -> DataFrame:
+        """The measurements, with any large group of copies dealt out over all partitions.
+
+        Copies compress to nothing, so one file split can hold any number of them. Only a hot
+        element can have such a group, so without one nothing more is read.
+        """
+        if not (self._keep_copies and self.hot(ELEMENTS)):
+            return self.measurements
+        return dealt_out(self.measurements, "id", hot_keys(self.stored(MEASUREMENTS), "id"))
+
     def hot(self, table: DocumentTable) -> HotKeys:
         """The tanks, elements or inspections that too many rows point to for one task."""
         if table not in self._hot:

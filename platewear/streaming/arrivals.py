@@ -25,8 +25,10 @@ _STATE_ON_DISK = {
 }
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
-    """Stream the Parquet files that arrive in ``folder``, under the declared schema of ``table``."""
+def read_arrivals(
+    spark: SparkSession, folder: str, table: Table, files_per_batch: int
+) -> DataFrame:
+    """Stream the Parquet files that arrive in ``folder``, under the schema of ``table``."""
     reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
@@ -44,8 +46,8 @@ def backfill(
     if not all(f"/{table.name}.parquet/" in name for name in stored_files):
         stages = Stages(spark, folder)
         parts = batches * math.ceil(spark.sparkContext.defaultParallelism / 2)
-        stored_files = stages.load_or_build("arrivals", lambda: stored.repartition(parts)).inputFiles()
-        path = stages.path("arrivals")
+        divided = stages.load_or_build("arrivals", lambda: stored.repartition(parts))
+        path, stored_files = stages.path("arrivals"), divided.inputFiles()
     return read_arrivals(spark, path, table, max(1, math.ceil(len(stored_files) / batches)))
 
 

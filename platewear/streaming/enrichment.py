@@ -65,7 +65,8 @@ def _revised_wear(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     starts = materialize(arrived.groupBy("element_id").agg(*aggregates({"start": f"min({place})"})))
     related = salted_join(stored, starts, "element_id", hot_keys(stored, "element_id"), "id")
     lead_ins = history.latest_per_element(related.where(f"{place} < start"), "delta")
-    later = related.where(f"{place} >= start").selectExpr(*TIMED_THICKNESS, f"{wear} AS stored_wear")
+    later = related.where(f"{place} >= start")
+    later = later.selectExpr(*TIMED_THICKNESS, f"{wear} AS stored_wear")
     series = materialize(
         later.unionByName(arrived, allowMissingColumns=True)
         .groupBy(*TIMED_THICKNESS)

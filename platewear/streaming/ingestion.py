@@ -22,19 +22,19 @@ def load_exports(lines: DataFrame, folder: str) -> StreamingJob:
     The result is the load log: accepted, rejected and null-keyed lines per file.
     """
     spark = lines.sparkSession
-    logged = exports.load_counts(lines, exports.judge_lines(lines))
+    logged = exports.load_counts(lines, exports.check_lines(lines))
     load_log = AppendTable(spark, f"{folder}/load_log", logged.schema)
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        judged = exports.judge_lines(batch)
-        outputs = {table.name: exports.typed_records(judged, table) for table in RAW_TABLES}
-        outputs["rejected_lines"] = exports.rejected_lines(judged)
+        checked = exports.check_lines(batch)
+        outputs = {table.name: exports.typed_records(checked, table) for table in RAW_TABLES}
+        outputs["rejected_lines"] = exports.rejected_lines(checked)
         appends = {
             name: partial(AppendTable(spark, f"{folder}/{name}").append, rows, number)
             for name, rows in outputs.items()
         }
         side_by_side(batch.sparkSession, appends)
-        load_log.append(exports.load_counts(batch, judged), number)
+        load_log.append(exports.load_counts(batch, checked), number)
 
     def read_log() -> DataFrame:
         totals = {name: f"sum({name})" for name in logged.columns if name not in exports.FILE}

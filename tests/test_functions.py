@@ -69,7 +69,8 @@ def test_unusable_documents_give_nothing_and_only_broken_ones_are_errors(spark):
 
 def test_documents_are_walked_to_any_depth(spark):
     nested = '{"a":' * 40 + "[[1]]" + "}" * 40
-    (paths,) = evaluate(spark, documents.document_values("x", enter_arrays=True) + ".path", [nested])
+    walk = documents.document_values("x", enter_arrays=True)
+    (paths,) = evaluate(spark, f"{walk}.path", [nested])
     assert len(paths) == 42
     assert paths[-1] == ".".join("a" * 40) + "[][]"
 

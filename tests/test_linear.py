@@ -66,10 +66,17 @@ def test_cross_validation_equals_refitting_on_the_rows(rows):
     for trial in tuning.search(rows, "ridge", tuning.combinations(tuning.RIDGE_GRID)):
         for fold, rmse in trial.fold_rmse.items():
             seen, held = folds != fold, folds == fold
-            guess = ridge_predictions(INPUTS[seen], LABELS[seen], trial.settings["alpha"], INPUTS[held])
+            alpha = trial.settings["alpha"]
+            guess = ridge_predictions(INPUTS[seen], LABELS[seen], alpha, INPUTS[held])
             assert rmse == pytest.approx(np.sqrt(np.mean((guess - LABELS[held]) ** 2)))
 
 
+def test_a_family_without_shared_passes_is_refitted_on_each_fold(rows):
+    (refitted,) = tuning.search(rows, "linear", [{}])
+    (shared,) = tuning.search(rows, "ridge", [{"alpha": 1e-7}])
+    assert refitted.fold_rmse == pytest.approx(shared.fold_rmse)
+
+
 def test_the_lasso_path_finds_the_planted_inputs(rows):
     choice = selection.choose_by_lasso(rows, [0, 1, 2, 4])
     scaled = (INPUTS - INPUTS.mean(axis=0))[:, [0, 1, 2, 4]] / INPUTS.std(axis=0)[[0, 1, 2, 4]]

@@ -36,7 +36,7 @@ def experiment(spark):
         "id",
         "IF(id >= 570, NULL, 5 + id % 13 + 4 * int(id % 3 = 1) + sin(id)) AS delta",
         "IF(id % 40 = 0, NULL, int(id % 13)) AS `size.mm`",
-        "CASE WHEN id >= 590 THEN 'unseen' WHEN id % 3 > 0 THEN concat('it''s ', id % 3) END AS kind",
+        "CASE WHEN id >= 590 THEN 'unseen' WHEN id % 3 > 0 THEN 'it''s ' || id % 3 END AS kind",
         "IF(id % 9 = 0, NULL, id % 2 = 0) AS flag",
         "double(NULL) AS blank",
     )
@@ -68,7 +68,8 @@ def test_a_tree_predicts_the_mean_of_the_train_rows_in_each_leaf(experiment):
 def test_the_comparison_skips_a_failing_model(experiment, short_training):
     leaderboard, winner = experiment.compare({"lasso": {"no_such_setting": 1}})
     *ranked, failed = leaderboard.orderBy(leaderboard.place.asc_nulls_last()).collect()
-    assert (failed.model, failed.status, failed.rmse_val, failed.best) == ("lasso", "failed", None, False)
+    assert (failed.model, failed.status) == ("lasso", "failed")
+    assert (failed.rmse_val, failed.place, failed.best) == (None, None, False)
     assert "no_such_setting" in failed.error
     assert [row.place for row in ranked] == [1, 2, 3, 4, 5, 6]
     assert [row.rmse_val for row in ranked] == sorted(row.rmse_val for row in ranked)
@@ -88,7 +89,8 @@ def test_metrics_of_exact_and_constant_splits(spark):
 
     exact = [("train", 2.0, 2 + 1e-12), ("train", 2.0, 2.0)]
     assert metrics(*exact, ("validation", 1.0, 4.0)) == (2, 1, 3, 3, 0, 0, 1, math.inf)
-    varied = [("train", 0.0, 1.0), ("train", 4.0, 3.0), ("validation", 0.0, 2.0), ("validation", 8.0, 6.0)]
+    varied = [("train", 0.0, 1.0), ("train", 4.0, 3.0)]
+    varied += [("validation", 0.0, 2.0), ("validation", 8.0, 6.0)]
     assert metrics(*varied) == (2, 2, 2, 2, 0.75, 1, 0.75, 2)
 
 
@@ -103,6 +105,14 @@ def test_linear_models_halve_the_error_of_the_mean_on_generated_tables(spark, da
     assert by_year.mae @ by_year.row_count == pytest.approx(mae * len(validation))
 
 
+def test_every_model_beats_the_mean_and_the_winner_is_saved(spark, data_dir, tmp_path):
+    leaderboard = modelling.model_leaderboard(spark, data_dir, str(tmp_path)).toPandas()
+    assert leaderboard.model.tolist() == list(models.FAMILIES)
+    assert (leaderboard.mae_val < 0.5 * leaderboard.baseline_mae).all()
+    winner = models.family_of(models.load_model(str(tmp_path)))
+    assert winner == leaderboard.model[leaderboard.rmse_val.idxmin()]
+
+
 def test_a_stopped_run_resumes_and_its_stages_can_be_reported(
     spark, data_dir, tmp_path, short_training, monkeypatch, caplog
 ):
@@ -139,7 +149,7 @@ def test_a_stopped_run_resumes_and_its_stages_can_be_reported(
 def flat_dir(tmp_path_factory) -> str:
     """Fifty readings of the same thickness, and five to predict."""
     readings = [
-        odd_tables.reading(n, n % 4, f"{1960 + n}-05-01", 6.0 if n < 50 else None) for n in range(55)
+        odd_tables.reading(n, n % 4, f"{1960 + n}-05-01", 6 if n < 50 else None) for n in range(55)
     ]
     return odd_tables.write_tables(tmp_path_factory.mktemp("flat"), element_data=readings)
 
@@ -175,19 +185,16 @@ def test_the_stage_profile_gathers_the_figures_of_the_single_profiles(spark, odd
     for first, second, r, _ in records(run_sql(profiles_sql.CORRELATION_MATRIX, odd_dir)):
         expected["correlation", f"{first},{second}"] = r
     assert {key: figures["processed", *key] for key in expected} == pytest.approx(expected)
-    shape = [figures["final", name, ""] for name in ("column_count", "numeric_columns", "text_columns")]
-    assert shape == [11, 8, 2]
+    counts = ("column_count", "numeric_columns", "text_columns")
+    assert [figures["final", name, ""] for name in counts] == [11, 8, 2]
     assert figures["final", "reduction_pct", ""] == pytest.approx(100 * (1 - 10 / 66))
 
 
 def test_the_command_line_runs_a_job_with_its_options(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "create_session", lambda master: spark)
-    cli.main(["cross_validate", odd_dir, "--alpha", "1e12", "--result", f"{tmp_path}/scores"])
-    scores = spark.read.parquet(f"{tmp_path}/scores").toPandas().sort_values("fold")
-    train = modelling.holdout_split(spark, odd_dir).where("split = 'train'").toPandas()
-    errors_of_the_mean = [
-        np.sqrt(((own.delta - train.delta[train.fold != fold].mean()) ** 2).mean())
-        for fold, own in train.groupby("fold")
-    ]
-    assert scores.rmse.tolist() == pytest.approx(errors_of_the_mean)
-    assert scores.cv_std.tolist() == pytest.approx([np.std(errors_of_the_mean)] * 5)
+    places = ["--model-dir", str(tmp_path), "--result", f"{tmp_path}/scores"]
+    cli.main(["model_save_load", odd_dir, "--family", "lasso", *places])
+    scores = spark.read.parquet(f"{tmp_path}/scores").toPandas()
+    assert models.is_saved(spark, str(tmp_path))
+    assert set(scores.model) == {"lasso"}
+    assert (scores.prediction_before == scores.prediction_after).all()

@@ -22,7 +22,8 @@ def events(spark):
 
 
 def largest_share(rows, part: str) -> float:
-    sizes = [size for _, size in rows.selectExpr(f"{part} AS part").groupBy("part").count().collect()]
+    parts = rows.selectExpr(f"{part} AS part").groupBy("part").count()
+    sizes = [size for _, size in parts.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -50,7 +51,8 @@ def test_numbering_within_groups_equals_a_window(many_slices, events):
         "*",
         "count(*) OVER (PARTITION BY entity) AS size",
     )
-    assert_same_rows(ordering.numbered_within(rows, ["entity"], ["number"], "place", "size"), window)
+    numbered = ordering.numbered_within(rows, ["entity"], ["number"], "place", "size")
+    assert_same_rows(numbered, window)
 
 
 def test_copies_of_one_row_are_cut_into_slices(spark, many_slices):
@@ -94,4 +96,4 @@ def test_rows_with_keys_ignores_repeated_and_null_keys(spark, many_slices, event
 
 def test_the_comparison_used_here_notices_a_difference(events):
     with pytest.raises(AssertionError):
-        assert_same_rows(events, events.selectExpr("entity", "time", "number", "value + 1e-5 value"))
+        assert_same_rows(events, events.withColumn("value", events.value + 1e-5))

@@ -143,7 +143,7 @@ def test_sketched_levels_keep_their_counting_error(large):
     for found in sketches.level_counts(large).collect():
         assert found.level_estimate == pytest.approx(frame[found.column_name].nunique(), rel=0.05)
     counts = Counter(frame.skewed)
-    frequent = {row.level_text: row.count_estimate for row in sketches.frequent_levels(large).collect()}
+    frequent = dict(sketches.frequent_levels(large).drop("column_name", "row_count").collect())
     assert {level for level, count in counts.items() if count >= 600} <= set(frequent)
     for level, estimate in frequent.items():
         assert counts[level] >= 300
@@ -168,6 +168,7 @@ def test_every_level_gets_its_own_indicator_however_many_there_are(spark, many_s
     rows = table(spark, "n INT, t STRING", enumerate([*levels, None, "7", "7"]))
     dictionary = indicators.indicator_dictionary(rows, ["t"])
     unseen = table(spark, "n INT, t STRING", [(999, "new")])
-    encoded = [code for _, code in records(indicators.encode_indicators(rows.union(unseen), dictionary))]
-    assert encoded == [*range(len(levels) + 1), levels.index("7"), levels.index("7"), None]
+    encoded = indicators.encode_indicators(rows.union(unseen), "n", dictionary)
+    codes = [code for _, code in records(encoded)]
+    assert codes == [*range(len(levels) + 1), levels.index("7"), levels.index("7"), None]
     assert dictionary.where("name = 't_nan'").count() == 2

@@ -8,6 +8,7 @@ from platewear.features.parsing import parse_clean_measurements
 from platewear.features.tables import full_table, prior_table
 from platewear.session import session_settings
 from platewear.sources.tables import RawTables
+from tests.odd_tables import reading, write_tables
 
 
 @pytest.fixture
@@ -15,7 +16,11 @@ def plan_of(spark, capsys):
     """The physical plan that a table gets when no input is small enough to broadcast."""
 
     def explain(rows) -> str:
-        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        settings = {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.maxMetadataStringLength": "2000",
+        }
+        with session_settings(spark, settings):
             rows.explain()
         return capsys.readouterr().out
 
@@ -41,5 +46,16 @@ def test_tables_that_supply_no_wanted_column_are_not_read(spark, data_dir, plan_
 
 def test_hot_elements_are_filtered_out_at_the_scan(spark, odd_dir, many_slices, plan_of):
     plan = plan_of(full_table(RawTables.read(spark, odd_dir)))
-    (scan,) = [line for line in plan.splitlines() if "FileScan" in line and "activity_id" in line]
-    assert re.search(r"PushedFilters: \[.*Not\(In\(element_id", scan)
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "activity_id" in line]
+    assert scans
+    assert all(re.search(r"PushedFilters: \[.*Not\(In\(element_id", scan) for scan in scans)
+
+
+def test_copies_that_lie_in_one_file_do_not_stay_in_one_task(spark, tmp_path, many_slices):
+    others = [reading(n, n, "2020-01-01", 5.0) for n in range(1, 1000)]
+    folder = write_tables(tmp_path, element_data=others + [reading(0, 1, "2021-01-01", 4.0)] * 3000)
+    rows = full_table(RawTables.read(spark, folder), ["id", "prev_delta"])
+    tasks = rows.selectExpr("spark_partition_id() AS task", "prev_delta").groupBy("task")
+    sizes = [size for _, size in tasks.agg({"prev_delta": "count"}).collect()]
+    assert sum(sizes) == 3000
+    assert max(sizes) <= 1600

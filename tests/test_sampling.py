@@ -114,7 +114,6 @@ def test_flat_tanks_get_the_number_of_rows_that_the_gate_asks_for(spark, odd_dir
 def test_the_augmented_table_holds_the_bootstrap_sample_and_is_written(spark, odd_dir, tmp_path):
     augmented = jobs.augment_table(spark, odd_dir, str(tmp_path))
     kept = ["draw_no", "id", "element_id", "repair", "r_part"]
-    assert_same_rows(
-        augmented.where("draw_no > 0").select(kept), jobs.bootstrap_sample(spark, odd_dir).select(kept)
-    )
+    drawn = jobs.bootstrap_sample(spark, odd_dir)
+    assert_same_rows(augmented.where("draw_no > 0").select(kept), drawn.select(kept))
     assert_same_rows(read_csv(spark, f"{tmp_path}/augmented_csv", augmented.schema), augmented)

@@ -26,7 +26,8 @@ def test_id_counts_only_as_a_whole_word():
 def test_encoded_features_lead_back_to_their_own_columns():
     names, texts = ["f1", "f10", "part", "part_kind", "part_count"], ["part", "part_kind"]
     assert source_columns(["part_kind_a", "f1"], names, texts) == ["f1", "part_kind"]
-    assert source_columns(["part_count", "part_x", "part_y"], names, texts) == ["part", "part_count"]
+    chosen = ["part_count", "part_x", "part_y"]
+    assert source_columns(chosen, names, texts) == ["part", "part_count"]
     with pytest.raises(ValueError, match="f2"):
         source_columns(["f2"], names, texts)
 
@@ -39,7 +40,8 @@ def test_closeness_to_a_dropped_candidate_also_drops(spark):
     assert [found.feature for found in candidates.varying] == ["a", "b", "c"]
     assert candidates.closeness == pytest.approx([None, expected[0, 1], expected[1, 2]], abs=1e-9)
     assert candidates.uncorrelated() == [0]
-    assert records(selection.select_by_vote(candidates)) == [(1, "a", "a", None, None, None, 0, True)]
+    ballot = selection.select_by_vote(candidates)
+    assert records(ballot) == [(1, "a", "a", None, None, None, 0, True)]
 
 
 def test_with_too_few_varied_candidates_the_most_varied_are_kept(spark):
@@ -65,7 +67,8 @@ def test_the_vote_finds_planted_features_even_if_a_method_fails(spark, monkeypat
 
     monkeypatch.setattr(selection, "choose_by_lasso", lambda *_: 1 / 0)
     ballot = selection.select_by_vote(candidates, count=2).where("selected")
-    assert records(ballot.select("feature", "by_lasso", "votes")) == [("f1", None, 2), ("f3", None, 2)]
+    votes = ballot.select("feature", "by_lasso", "votes")
+    assert records(votes) == [("f1", None, 2), ("f3", None, 2)]
 
 
 def test_the_final_table_holds_the_raw_columns_of_the_selected_features(spark, odd_dir, tmp_path):

@@ -32,7 +32,8 @@ def csv_records(folder: Path) -> list[dict]:
 
 
 def test_csv_keeps_every_text_and_a_second_write_replaces_the_first(spark, tmp_path):
-    texts = [*odd_tables.ODD_TEXTS, '"', '"""', '\\"', " a\n\n b ", "\t", "#", "null", "\\N", 'a\\",']
+    texts = ['"', '"""', '\\"', " a\n\n b ", "\t", "#", "null", "\\N", 'a\\",']
+    texts += odd_tables.ODD_TEXTS
     rows = table(spark, "t STRING, n INT, u STRING", [(t, n, t) for n, t in enumerate(texts)])
     write_csv(rows, str(tmp_path))
     write_csv(rows, str(tmp_path))
@@ -84,7 +85,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, odd_dir, export_f
         assert numbered_lines(export_folder) == numbered_lines(odd_dir)
 
 
-def test_export_folders_give_the_same_features_as_their_archived_lines(spark, odd_dir, export_folder):
+def test_export_folders_give_the_same_features_as_archived_lines(spark, odd_dir, export_folder):
     assert_same_rows(
         exports.csv_exports_to_features(spark, export_folder),
         exports.csv_exports_to_features(spark, odd_dir),
@@ -95,8 +96,9 @@ def test_every_line_is_either_accepted_or_set_aside(spark, odd_dir, tmp_path):
     accepted = exports.csv_scan_tolerant(spark, odd_dir, str(tmp_path)).count()
     rejected = spark.read.parquet(f"{tmp_path}/rejected_lines")
     known = {source.file_name for source in RAW_TABLES}
-    lines = [row for row in odd_tables.all_tables()["export_lines"] if row[2] in known and row[3] > 1]
-    assert accepted + rejected.count() == len(lines)
+    lines = odd_tables.all_tables()["export_lines"]
+    read = sum(file_name in known and number > 1 for _, _, file_name, number, _ in lines)
+    assert accepted + rejected.count() == read
     assert rejected.where("line_text = '' AND export_id = 1").count() == 4
 
 
@@ -128,14 +130,14 @@ def test_a_job_leaves_the_rest_of_its_output_folder_alone(spark, odd_dir, tmp_pa
 
 def test_flat_tables_keep_each_value_with_its_row(spark, odd_dir, tmp_path):
     documents.normalize_tables(spark, odd_dir, str(tmp_path))
-    tanks = {row["tank_id"]: row for row in csv_records(tmp_path / "tank_flat")}
+    tanks = {row["tank_id"]: row for row in csv_records(tmp_path / "normalized" / "tank_flat")}
     assert [tanks[key]["d"] for key in ("1", "2", "3", "10")] == [" 12.5 ", "7,5", "30", ""]
     assert tanks["1"]["tank_id_json"] == "old-7"
     assert (tanks["1"]["site.grid.x"], tanks["1"]["site.grid.X"]) == ("1", "upper")
     assert (tanks["3"]["loadBlocks"], "soilLayers" in tanks["1"]) == ("[]", False)
-    layer = csv_records(tmp_path / "tank_soilLayers")[0]
+    layer = csv_records(tmp_path / "normalized" / "tank_soilLayers")[0]
     assert (layer["d"], layer["d_json"], layer["lab.ph"]) == ("12.5", "1", "6.5")
-    assert len(csv_records(tmp_path / "malformed_documents")) == 12
+    assert len(csv_records(tmp_path / "normalized" / "malformed_documents")) == 12
 
 
 def test_only_a_finished_stage_is_reused(spark, tmp_path):

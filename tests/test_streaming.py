@@ -18,7 +18,8 @@ from tests.odd_tables import reading
 def deliver(data_dir: Path, name: str, rows: list[tuple]) -> None:
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(odd_tables.arrow_table(name, rows), folder / f"{len([*folder.iterdir()])}.parquet")
+    number = len(list(folder.iterdir()))
+    pq.write_table(odd_tables.arrow_table(name, rows), folder / f"{number}.parquet")
 
 
 @pytest.mark.parametrize(

@@ -64,7 +64,8 @@ def test_a_forest_is_the_same_wherever_its_crown_ends(rows, monkeypatch, subtree
     monkeypatch.setattr(forest, "SUBTREE_ROWS", (subtree_rows, subtree_rows))
     settings = {"trees": 3, "max_depth": 4, "min_split": 150, "min_leaf": 60}
     expected = naive_forest(forest.Forest(**settings))
-    assert predictions(forest.fit_forest(rows, **settings), rows) == pytest.approx(expected, abs=1e-5)
+    model = forest.fit_forest(rows, **settings)
+    assert predictions(model, rows) == pytest.approx(expected, abs=1e-5)
 
 
 def test_held_out_rows_are_scored_by_trees_that_never_saw_them(rows, monkeypatch):
@@ -141,7 +142,8 @@ def test_overlapping_trees_have_leaves_fitted_to_the_exact_remaining_error(rows)
         leaves = trees.leaves_of_tree(model["nodes"], root, binned)
         step = model["factor"] * model["nodes"]["value"][leaves]
         for leaf in set(leaves):
-            assert step[leaves == leaf] == pytest.approx(0.3 * remaining[leaves == leaf].mean(), abs=1e-5)
+            members = leaves == leaf
+            assert step[members] == pytest.approx(0.3 * remaining[members].mean(), abs=1e-5)
         remaining -= step
     assert remaining.std() < 0.4
 
@@ -159,7 +161,8 @@ def test_overlap_and_subsampling_cost_little_accuracy(rows):
 def test_a_shorter_boosted_model_is_scored_as_the_start_of_a_longer_one(rows):
     short, long = ({"trees": count, "max_depth": 2} for count in (2, 5))
     together = tuning.search(rows, "boosting", [short, long])
-    assert together[0].fold_rmse == pytest.approx(tuning.search(rows, "boosting", [short])[0].fold_rmse)
+    (alone,) = tuning.search(rows, "boosting", [short])
+    assert together[0].fold_rmse == pytest.approx(alone.fold_rmse)
     assert tuning.best_trial(together).settings == long
 
 
