@@ -1,308 +1,28 @@
-"""Random forests, many at a time, grown in two phases (after Panda et al., 2009, "PLANET").
+"""Random forests, many at a time: fitting, feature importances and held-out errors.
 
-The *crown* of each tree grows level by level from histograms that are summed over all partitions.
-Once the nodes still open are small, their rows are shuffled together, a bounded *pack* of nodes
-per group, and the subtrees below are finished there. A deep tree thus costs a few passes.
+Trees grow in two phases, as in Panda et al. (2009), "PLANET": :mod:`crowns` splits the large nodes
+level by level over all partitions, and :mod:`subtrees` finishes the small ones after one shuffle.
+A deep forest thus costs only a few passes.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from platewear.functions.randomness import DEFAULT_SEED
 from platewear.functions.sql import aggregates
-from platewear.learning import partials, splits, trees
-from platewear.learning.bins import Bins
+from platewear.learning import partials, trees
+from platewear.learning.crowns import Crown, CrownBatch, Forest, grow_crowns
 from platewear.learning.partials import Batches, Partial
-from platewear.learning.splits import NO_SPLIT, SplitRule
+from platewear.learning.subtrees import finished_subtrees, shuffled_packs
 from platewear.learning.training import TrainingSet
-from platewear.learning.trees import Block, TreeEnsembleModel
+from platewear.learning.trees import TreeEnsembleModel
 from platewear.operators.frames import union_all
 from platewear.workspace import materialize
 
-UNLIMITED_DEPTH = 30
-
-# A node leaves the crown at a 64th of the rows, but within these bounds. No pack is much larger.
-SUBTREE_ROWS = (8_192, 1_000_000)
-
-_MOST_CROWN_NODES = 4_000_000
-_MOST_HELD_CELLS = 4_000_000
-_TREES_PER_HISTOGRAM = 16
-_ROWS_GROWN_TOGETHER = 32_768
-
-_GROWING_NODE = np.dtype(
-    [
-        *((name, trees.NODE[name]) for name in trees.NODE.names),
-        ("depth", "u1"),
-        ("size", "f8"),
-        ("gain", "f8"),
-        ("tree", "i4"),
-        ("open", "?"),
-    ],
-    align=True,
-)
-
-_POISSON_SHARES = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(10)])
-
-
-@dataclass(frozen=True)
-class Forest:
-    """The settings of a forest, and the fold that it must not see, if any."""
-
-    trees: int = 200
-    max_depth: int | None = 15
-    min_split: int = 5
-    min_leaf: int = 1
-    max_features: str = "all"
-    seed: int = DEFAULT_SEED
-    held_out: int = -1
-
-    def rule(self, width: int) -> SplitRule:
-        """The rule for splits among ``width`` inputs."""
-        drawn = {"all": width, "sqrt": math.isqrt(width), "log2": width.bit_length() - 1}
-        return SplitRule(self.min_split, self.min_leaf, max(1, drawn[self.max_features]), self.seed)
-
-    def extend(self, nodes: np.ndarray, found: np.ndarray) -> np.ndarray:
-        """Close the nodes that ``found`` reports on, appending two children for each split."""
-        nodes["value"][found["node"]] = found["whole"].imag / found["whole"].real
-        nodes["open"][found["node"]] = False
-        found = found[found["bin"] != NO_SPLIT]
-        parents = found["node"]
-        for field in ("input", "bin", "gain"):
-            nodes[field][parents] = found[field]
-        nodes["left"][parents] = len(nodes) + 2 * np.arange(len(found))
-
-        sums = np.column_stack([found["whole"] - found["right"], found["right"]]).ravel()
-        children = _leaves(np.repeat(nodes["tree"][parents], 2), first=len(nodes))
-        children["size"], children["value"] = sums.real, sums.imag / sums.real
-        children["depth"] = np.repeat(nodes["depth"][parents], 2) + 1
-        children["open"] = (children["depth"] < (self.max_depth or UNLIMITED_DEPTH)) & (
-            sums.real >= max(self.min_split, 2 * self.min_leaf)
-        )
-        return np.concatenate([nodes, children])
-
-
-def bootstrap_draws(keys: np.ndarray, tree_numbers: np.ndarray, seed: int) -> np.ndarray:
-    """How often each row is drawn into each tree's sample: Poisson with mean 1, by row key."""
-    lots = splits.lottery(keys, tree_numbers, seed)
-    draws = np.zeros(lots.shape, dtype=np.uint8)
-    for share in _POISSON_SHARES:
-        draws += lots > int(share * 2**16)
-    return draws
-
-
-def _leaves(tree_numbers: np.ndarray, first: int = 0) -> np.ndarray:
-    nodes = np.zeros(len(tree_numbers), dtype=_GROWING_NODE)
-    nodes["left"] = first + np.arange(len(nodes))
-    nodes["bin"], nodes["tree"], nodes["open"], nodes["size"] = NO_SPLIT, tree_numbers, True, np.inf
-    return nodes
-
-
-class _Crown(NamedTuple):
-    """The upper nodes of a few trees of one forest. Their roots come first."""
-
-    number: int
-    forest: Forest
-    roots: int
-    nodes: np.ndarray
-
-    def samples(self, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each tree, the leaf of every row and how often the row is in its sample."""
-        draws = bootstrap_draws(block.keys, self.nodes["tree"][: self.roots], self.forest.seed)
-        draws *= block.folds != self.forest.held_out
-        for root in range(self.roots):
-            yield trees.leaves_of_tree(self.nodes, root, block.binned), draws[root]
-
-
-class _Subtrees(NamedTuple):
-    """Finished subtrees. The first nodes stand for the crown nodes ``anchors``."""
-
-    crown: int
-    anchors: np.ndarray
-    nodes: np.ndarray
-    held_out_keys: np.ndarray
-    held_out_shifts: np.ndarray
-
-
-class _Growth:
-    """A batch of crowns, and the passes over the training rows that grow them."""
-
-    def __init__(self, training: TrainingSet, bins: Bins, crowns: list[_Crown]):
-        self.training = training
-        self.bins = bins
-        self.scale = trees.label_scale(training)
-        self.crowns = crowns
-        self.rows, self.lanes = training.in_lanes(len(crowns))
-        limit = _subtree_rows(training)
-        while any(_large(crown.nodes, limit).any() for crown in self.crowns):
-            self._split_large_nodes(limit)
-
-    def _split_large_nodes(self, limit: int) -> None:
-        bins, scale, lanes = self.bins, self.scale, self.lanes
-        places = [i for i, crown in enumerate(self.crowns) if _large(crown.nodes, limit).any()]
-        active = [self.crowns[place] for place in places]
-
-        def histograms(batches: Batches) -> Iterator[Partial]:
-            held = {}
-            for block in trees.read_blocks(batches, bins, scale):
-                cells = bins.cells(block.binned)
-                for key in range(block.lane, len(active), lanes):
-                    parts = _crown_histograms(active[key], limit, block, cells, bins)
-                    held[key] = splits.merge_histograms(*parts, *filter(None, [held.get(key)]))
-                    if sum(len(keys) for keys, _ in held.values()) > _MOST_HELD_CELLS:
-                        yield from held.items()
-                        held = {}
-            yield from held.items()
-
-        def choose(key: int, found: splits.Histogram) -> np.ndarray:
-            return splits.best_splits(found, bins, active[key].forest.rule(len(bins.columns)))
-
-        chosen = partials.reduce_by_key(
-            partials.to_partials(self.rows, histograms),
-            keys=len(active),
-            sources=self.training.partitions,
-            merge=splits.merge_histograms,
-            finish=choose,
-        )
-        for key, (place, crown) in enumerate(zip(places, active)):
-            crown.nodes["open"][_large(crown.nodes, limit)] = False
-            self.crowns[place] = crown._replace(nodes=crown.forest.extend(crown.nodes, chosen[key]))
-
-    def packs(self) -> tuple[DataFrame, int]:
-        """The rows of all open nodes, shuffled into packs, and the number of partitions."""
-        bins, scale, lanes, crowns = self.bins, self.scale, self.lanes, self.crowns
-        cores = self.training.spark.sparkContext.defaultParallelism
-        total = sum(crown.nodes["size"][crown.nodes["open"]].sum() for crown in crowns)
-        pack_rows = np.clip(total / cores, *SUBTREE_ROWS)
-        pack_of_node, count = [], 0
-        for crown in crowns:
-            # Nodes with similar means share many rows, and a pack receives each row only once.
-            waiting = np.flatnonzero(crown.nodes["open"])
-            waiting = waiting[np.argsort(crown.nodes["value"][waiting], kind="stable")]
-            sizes = crown.nodes["size"][waiting]
-            packs = np.full(len(crown.nodes), -1)
-            packs[waiting] = count + (np.cumsum(sizes) - sizes) // pack_rows
-            pack_of_node.append(packs)
-            count = max(count, packs.max() + 1)
-
-        def deal(batches: Batches) -> Iterator[Partial]:
-            for block in trees.read_blocks(batches, bins, scale):
-                for place in range(block.lane, len(crowns), lanes):
-                    yield from _dealt_rows(place, crowns[place], pack_of_node[place], block)
-
-        tasks = int(max(1, min(count, max(2 * cores, count // 16))))
-        return partials.regrouped(partials.to_partials(self.rows, deal), tasks), tasks
-
-
-def _subtree_rows(training: TrainingSet) -> int:
-    return int(np.clip(training.size // 64, *SUBTREE_ROWS))
-
-
-def _large(nodes: np.ndarray, limit: int) -> np.ndarray:
-    return nodes["open"] & (nodes["size"] > limit)
-
-
-def _crown_histograms(
-    crown: _Crown, limit: int, block: Block, cells: np.ndarray, bins: Bins
-) -> Iterator[splits.Histogram]:
-    large = _large(crown.nodes, limit)
-    for leaves, draws in crown.samples(block):
-        rows = np.flatnonzero(large[leaves] & (draws > 0))
-        amounts = draws[rows] * (1 + 1j * block.labels[rows])
-        yield splits.histogram(leaves[rows], cells.take(rows, axis=0), amounts, bins)
-
-
-def _dealt_rows(place: int, crown: _Crown, packs: np.ndarray, block: Block) -> Iterator[Partial]:
-    """For each pack, the block's rows that it needs, and their node and draws per tree."""
-    held_out = block.folds == crown.forest.held_out
-    leaves, draws = (np.stack(values) for values in zip(*crown.samples(block)))
-    wanted = np.flatnonzero(crown.nodes["open"][leaves] & ((draws > 0) | held_out))
-    leaves, draws, rows = leaves.ravel()[wanted], draws.ravel()[wanted], wanted % len(held_out)
-    order = np.argsort(packs[leaves], kind="stable")
-    for members in np.split(order, np.flatnonzero(np.diff(packs[leaves[order]])) + 1):
-        if len(members):
-            needed = np.bincount(rows[members], minlength=len(held_out)) > 0
-            renumbered = (np.cumsum(needed) - 1).astype(np.uint16)[rows[members]]
-            table = (block.keys[needed], block.labels[needed], block.binned[needed])
-            uses = (renumbered, leaves[members].astype(np.int32), draws[members])
-            yield int(packs[leaves[members[0]]]), (place, *table, *uses)
-
-
-def _finished_subtrees(batches: Batches, crowns: list[_Crown], bins: Bins) -> Iterator[_Subtrees]:
-    """Grow the subtrees of every pack in a partition of :meth:`_Growth.packs`."""
-    for _, parcels in partials.read_groups(batches):
-        places, keys, labels, binned, rows, leaves, draws = zip(*parcels)
-        starts = np.cumsum([0, *map(len, keys)])
-        rows = np.concatenate([part + start for part, start in zip(rows, starts)])
-        keys, labels, binned, leaves, draws = map(
-            np.concatenate, (keys, labels, binned, leaves, draws)
-        )
-        crown, cells = crowns[places[0]], bins.cells(binned)
-        order = np.argsort(leaves)
-        firsts = np.flatnonzero(np.diff(leaves[order], prepend=-1))
-        cuts = firsts[np.diff(firsts // _ROWS_GROWN_TOGETHER, prepend=0) > 0]
-        for members in np.split(order, cuts):
-            is_first = np.diff(leaves[members], prepend=-1) > 0
-            anchors, at = leaves[members[is_first]], np.cumsum(is_first) - 1
-            nodes = crown.nodes[anchors]
-            nodes["left"] = np.arange(len(nodes))
-            drawn = draws[members] > 0
-            sample, others = rows[members[drawn]], rows[members[~drawn]]
-            amounts = draws[members[drawn]] * (1 + 1j * labels[sample])
-            nodes = _grown(crown.forest, nodes, at[drawn], sample, amounts, binned, cells, bins)
-            reached = trees.find_leaves(nodes, at[~drawn], binned, others)
-            shifts = nodes["value"][reached] - nodes["value"][at[~drawn]]
-            yield _Subtrees(places[0], anchors, nodes, keys[others], shifts)
-
-
-def _grown(
-    forest: Forest,
-    nodes: np.ndarray,
-    at: np.ndarray,
-    rows: np.ndarray,
-    amounts: np.ndarray,
-    binned: np.ndarray,
-    cells: np.ndarray,
-    bins: Bins,
-) -> np.ndarray:
-    rule = forest.rule(len(bins.columns))
-    while len(rows):
-        found = splits.histogram(at, cells.take(rows, axis=0), amounts, bins)
-        nodes = forest.extend(nodes, splits.best_splits(found, bins, rule))
-        at = trees.step_down(nodes, at, binned, rows)
-        going_on = np.flatnonzero(nodes["open"][at])
-        at, rows, amounts = at[going_on], rows[going_on], amounts[going_on]
-    return nodes
-
-
-def _growths(training: TrainingSet, bins: Bins, forests: Sequence[Forest]) -> Iterator[_Growth]:
-    """Grow the crowns of all trees, in as few batches as keep a batch's nodes within bounds."""
-    scale = trees.label_scale(training)
-    batch, batch_nodes = [], 0
-    for number, forest in enumerate(forests):
-        tree_nodes = min(
-            2 << (forest.max_depth or UNLIMITED_DEPTH), 4 * training.size // _subtree_rows(training)
-        )
-        together = int(np.clip(_MOST_CROWN_NODES // (tree_nodes + 1), 1, _TREES_PER_HISTOGRAM))
-        for tree_numbers in np.array_split(
-            np.arange(forest.trees), math.ceil(forest.trees / together)
-        ):
-            if batch and batch_nodes + len(tree_numbers) * tree_nodes > _MOST_CROWN_NODES:
-                yield _Growth(training, bins, batch)
-                batch, batch_nodes = [], 0
-            roots = _leaves(tree_numbers)
-            roots["value"] = scale.to_units(training.mean_label(without_fold=forest.held_out))
-            batch.append(_Crown(number, forest, len(roots), roots))
-            batch_nodes += len(roots) * tree_nodes
-    yield _Growth(training, bins, batch)
-
 
 def fit_forest(training: TrainingSet, **settings) -> TreeEnsembleModel:
     """Fit a random forest with the given :class:`Forest` settings."""
@@ -311,17 +31,17 @@ def fit_forest(training: TrainingSet, **settings) -> TreeEnsembleModel:
 
     def append(nodes: np.ndarray) -> np.ndarray:
         nonlocal count
-        tables.append(nodes[list(trees.NODE.names)].astype(trees.NODE))
+        tables.append(_for_scoring(nodes))
         tables[-1]["left"] += count
         count += len(nodes)
         return tables[-1]
 
-    for growth in _growths(training, bins, [forest]):
+    for batch in grow_crowns(training, bins, [forest]):
         upper = []
-        for crown in growth.crowns:
+        for crown in batch.crowns:
             roots.extend(range(count, count + crown.roots))
             upper.append(append(crown.nodes))
-        for place, (anchors, nodes) in _collected_subtrees(growth, trees.MOST_MODEL_NODES - count):
+        for place, (anchors, nodes) in _collected_subtrees(batch, trees.MOST_MODEL_NODES - count):
             upper[place][anchors] = append(nodes)[: len(anchors)]
     return TreeEnsembleModel.of(
         "forest",
@@ -333,15 +53,19 @@ def fit_forest(training: TrainingSet, **settings) -> TreeEnsembleModel:
     )
 
 
-def _collected_subtrees(growth: _Growth, most_nodes: int) -> list[Partial]:
-    crowns, bins = growth.crowns, growth.bins
+def _for_scoring(nodes: np.ndarray) -> np.ndarray:
+    return nodes[list(trees.NODE.names)].astype(trees.NODE)
+
+
+def _collected_subtrees(batch: CrownBatch, most_nodes: int) -> list[Partial]:
+    crowns, bins = batch.crowns, batch.bins
 
     def finish(batches: Batches) -> Iterator[Partial]:
-        for grown in _finished_subtrees(batches, crowns, bins):
-            nodes = grown.nodes[list(trees.NODE.names)].astype(trees.NODE)
-            yield grown.crown, (grown.anchors, nodes)
+        for grown in finished_subtrees(batches, crowns, bins):
+            yield grown.crown, (grown.anchors, _for_scoring(grown.nodes))
 
-    subtrees = materialize(partials.to_partials(growth.packs()[0], finish))
+    packs, _ = shuffled_packs(batch)
+    subtrees = materialize(partials.to_partials(packs, finish))
     size = subtrees.selectExpr("coalesce(sum(length(payload)), 0)").first()[0]
     if size > most_nodes * trees.NODE.itemsize:
         raise ValueError(
@@ -355,27 +79,27 @@ def forest_importances(training: TrainingSet, inputs: Sequence[int], forest: For
 
     Only sums of gains are collected, so the trees may be of any size.
     """
-    bins = training.bins().only(inputs)
-    gains = sum(_split_gains(growth, forest.trees) for growth in _growths(training, bins, [forest]))
+    batches = grow_crowns(training, training.bins().only(inputs), [forest])
+    gains = sum(_split_gains(batch, forest.trees) for batch in batches)
     splitting = gains[gains.sum(axis=1) > 0]
     if not len(splitting):
         return np.zeros(len(inputs))
     return (splitting / splitting.sum(axis=1, keepdims=True)).mean(axis=0)
 
 
-def _split_gains(growth: _Growth, tree_count: int) -> np.ndarray:
-    crowns, bins = growth.crowns, growth.bins
+def _split_gains(batch: CrownBatch, tree_count: int) -> np.ndarray:
+    crowns, bins = batch.crowns, batch.bins
 
-    def by_tree_and_input(tables: Iterator[np.ndarray]) -> np.ndarray:
+    def by_tree_and_input(tables: Iterable[np.ndarray]) -> np.ndarray:
         gains = np.zeros((tree_count, len(bins.columns)))
         for nodes in tables:
             np.add.at(gains, (nodes["tree"], nodes["input"]), nodes["gain"])
         return gains
 
     def finish(batches: Batches) -> Iterator[Partial]:
-        yield 0, by_tree_and_input(part.nodes for part in _finished_subtrees(batches, crowns, bins))
+        yield 0, by_tree_and_input(part.nodes for part in finished_subtrees(batches, crowns, bins))
 
-    packs, tasks = growth.packs()
+    packs, tasks = shuffled_packs(batch)
     below = partials.reduce_by_key(partials.to_partials(packs, finish), 1, tasks, np.add)
     return by_tree_and_input(crown.nodes for crown in crowns) + below.get(0, 0)
 
@@ -386,7 +110,7 @@ def held_out_errors(training: TrainingSet, forests: Sequence[Forest]) -> list[fl
     Held-out rows travel with the training rows and are scored where their subtree is grown, so
     the trees are never collected.
     """
-    parts = union_all(map(_error_parts, _growths(training, training.bins(), forests)))
+    parts = union_all(map(_error_parts, grow_crowns(training, training.bins(), forests)))
     errors = dict(
         parts.groupBy("forest", "key")
         .agg(*aggregates({"error": "sum(error)"}))
@@ -398,12 +122,12 @@ def held_out_errors(training: TrainingSet, forests: Sequence[Forest]) -> list[fl
     return [errors[number] * unit * unit for number in range(len(forests))]
 
 
-def _error_parts(growth: _Growth) -> DataFrame:
+def _error_parts(batch: CrownBatch) -> DataFrame:
     """Rows whose sum per ``forest`` and row ``key`` is that held-out row's prediction error."""
-    crowns, bins, scale, lanes = growth.crowns, growth.bins, growth.scale, growth.lanes
+    crowns, bins, scale, rows, lanes = batch
 
-    def as_batch(crown: _Crown, keys: np.ndarray, errors: np.ndarray) -> pa.RecordBatch:
-        numbers = np.full(len(keys), crown.number, dtype=np.int32)
+    def as_batch(crown: Crown, keys: np.ndarray, errors: np.ndarray) -> pa.RecordBatch:
+        numbers = np.full(len(keys), crown.number)
         return pa.record_batch(
             {"forest": numbers, "key": keys, "error": errors / crown.forest.trees}
         )
@@ -420,9 +144,9 @@ def _error_parts(growth: _Growth) -> DataFrame:
                 yield as_batch(crown, block.keys[held_out], errors)
 
     def of_subtrees(batches: Batches) -> Batches:
-        for grown in _finished_subtrees(batches, crowns, bins):
+        for grown in finished_subtrees(batches, crowns, bins):
             yield as_batch(crowns[grown.crown], grown.held_out_keys, grown.held_out_shifts)
 
-    schema = "forest INT, key BIGINT, error DOUBLE"
-    below = growth.packs()[0].mapInArrow(of_subtrees, schema)
-    return growth.rows.mapInArrow(of_crowns, schema).unionByName(below)
+    schema = "forest BIGINT, key BIGINT, error DOUBLE"
+    packs, _ = shuffled_packs(batch)
+    return rows.mapInArrow(of_crowns, schema).unionByName(packs.mapInArrow(of_subtrees, schema))

@@ -6,7 +6,17 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
-from platewear.learning import boosting, forest, selection, splits, training, trees, tuning
+from platewear.learning import (
+    boosting,
+    crowns,
+    forest,
+    selection,
+    splits,
+    subtrees,
+    training,
+    trees,
+    tuning,
+)
 from tests.building import predictions, training_set
 
 RANDOM = np.random.default_rng(2)
@@ -46,33 +56,34 @@ def naive_tree(targets, weights, depth, min_split=2, min_leaf=1):
     return result
 
 
-def naive_forest(settings: forest.Forest):
-    samples = forest.bootstrap_draws(np.arange(1500), np.arange(settings.trees), settings.seed)
+def naive_forest(settings: crowns.Forest):
+    samples = crowns.bootstrap_draws(np.arange(1500), np.arange(settings.trees), settings.seed)
     limits = (settings.max_depth, settings.min_split, settings.min_leaf)
     seen = (FOLDS != settings.held_out).astype(float)
     return np.mean([naive_tree(LABELS, draws * seen, *limits) for draws in samples], axis=0)
 
 
 def test_bootstrap_draws_follow_the_poisson_law_independently_per_tree():
-    draws = forest.bootstrap_draws(np.arange(50_000), np.arange(4), seed=42)
+    draws = crowns.bootstrap_draws(np.arange(50_000), np.arange(4), seed=42)
     assert draws.mean(axis=1) == pytest.approx([1] * 4, abs=0.02)
     assert np.cov(draws) == pytest.approx(np.eye(4), abs=0.03)
 
 
 @pytest.mark.parametrize("subtree_rows", [1, 300, 5000])
 def test_a_forest_is_the_same_wherever_its_crown_ends(rows, monkeypatch, subtree_rows):
-    monkeypatch.setattr(forest, "SUBTREE_ROWS", (subtree_rows, subtree_rows))
+    monkeypatch.setattr(crowns, "SUBTREE_ROWS", (subtree_rows, subtree_rows))
     settings = {"trees": 3, "max_depth": 4, "min_split": 150, "min_leaf": 60}
-    expected = naive_forest(forest.Forest(**settings))
+    expected = naive_forest(crowns.Forest(**settings))
     model = forest.fit_forest(rows, **settings)
     assert predictions(model, rows) == pytest.approx(expected, abs=1e-5)
 
 
 def test_held_out_rows_are_scored_by_trees_that_never_saw_them(rows, monkeypatch):
-    monkeypatch.setattr(forest, "SUBTREE_ROWS", (500, 500))
-    monkeypatch.setattr(forest, "_MOST_CROWN_NODES", 40)
-    monkeypatch.setattr(forest, "_MOST_HELD_CELLS", 10)
-    fits = [forest.Forest(3, 3, min_leaf=60, held_out=fold) for fold in (0, 3)]
+    monkeypatch.setattr(crowns, "SUBTREE_ROWS", (500, 500))
+    monkeypatch.setattr(crowns, "_MOST_NODES_PER_BATCH", 40)
+    monkeypatch.setattr(crowns, "_MOST_CELLS_PER_TASK", 10)
+    monkeypatch.setattr(subtrees, "_USES_GROWN_TOGETHER", 50)
+    fits = [crowns.Forest(3, 3, min_leaf=60, held_out=fold) for fold in (0, 3)]
     expected = [np.mean((naive_forest(fit) - LABELS)[FOLDS == fit.held_out] ** 2) for fit in fits]
     assert forest.held_out_errors(rows, fits) == pytest.approx(expected, abs=1e-5)
 
@@ -80,7 +91,7 @@ def test_held_out_rows_are_scored_by_trees_that_never_saw_them(rows, monkeypatch
 def test_deep_random_trees_do_not_depend_on_the_partitioning(spark, rows, monkeypatch):
     settings = {"trees": 5, "max_depth": None, "min_split": 2, "max_features": "sqrt"}
     at_once = predictions(forest.fit_forest(training_set(spark, INPUTS, LABELS), **settings), rows)
-    monkeypatch.setattr(forest, "SUBTREE_ROWS", (400, 400))
+    monkeypatch.setattr(crowns, "SUBTREE_ROWS", (400, 400))
     assert predictions(forest.fit_forest(rows, **settings), rows).tolist() == at_once.tolist()
     assert LABELS.min() <= at_once.min() <= at_once.max() <= LABELS.max()
     assert np.std(at_once - SIGNAL) < 0.4
