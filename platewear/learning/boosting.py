@@ -87,13 +87,13 @@ class _Trees(NamedTuple):
 
     def positions(self, binned: np.ndarray) -> np.ndarray:
         """For each tree and row, the deepest node grown so far, counted through all the trees."""
-        firsts = self.value.shape[1] * np.arange(len(self.levels))[:, None]
-        at = np.repeat(firsts + 1, len(binned), axis=1)
-        row_starts = binned.shape[1] * np.arange(len(binned))
-        for level in range(self.levels.max(initial=0)):
-            deep = at[: np.count_nonzero(self.levels > level)]
-            right = binned.ravel()[row_starts + self.input.ravel()[deep]] >= self.bin.ravel()[deep]
-            deep += deep - firsts[: len(deep)] + right
+        row_starts, flat = binned.shape[1] * np.arange(len(binned)), binned.ravel()
+        at = np.ones((len(self.levels), len(binned)), dtype=np.int64)
+        for tree, node in enumerate(at):
+            inputs, split_bins = self.input[tree].astype(np.int64), self.bin[tree]
+            for _ in range(self.levels[tree]):
+                node += node + (flat[row_starts + inputs[node]] >= split_bins[node])
+            node += tree * self.value.shape[1]
         return at
 
     def predictions(self, binned: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +25,9 @@ from platewear.learning.trees import Block
 
 UNLIMITED_DEPTH = 30
 
-# A node counts as small at a 64th of the training rows, but within these bounds.
-SUBTREE_ROWS = (8_192, 1_000_000)
+# A node counts as small at a 16th of the training rows, but within these bounds.
+SUBTREE_ROWS = (4_096, 500_000)
+_STRAGGLER_ALLOWANCE = 2
 
 # A node while its tree grows: ``open`` until it is split or known to be a leaf.
 GROWING_NODE = np.dtype(
@@ -95,12 +97,13 @@ class Crown(NamedTuple):
     roots: int
     nodes: np.ndarray
 
-    def samples(self, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each tree, the leaf of every row and how often the row is in its sample."""
-        draws = bootstrap_draws(block.keys, self.nodes["tree"][: self.roots], self.forest.seed)
-        draws *= block.folds != self.forest.held_out
-        for root in range(self.roots):
-            yield trees.leaves_of_tree(self.nodes, root, block.binned), draws[root]
+    def samples(self, block: Block, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each tree with any of the marked ``nodes``: every row's leaf, and its draws."""
+        numbers = np.unique(self.nodes["tree"][nodes])
+        samples = bootstrap_draws(block.keys, numbers, self.forest.seed)
+        samples *= block.folds != self.forest.held_out
+        for root, draws in zip(numbers - self.nodes["tree"][0], samples):
+            yield trees.leaves_of_tree(self.nodes, root, block.binned), draws
 
     def larger_than(self, rows: int) -> np.ndarray:
         """Which nodes are open and hold more than ``rows``."""
@@ -130,15 +133,20 @@ def grow_crowns(
     training: TrainingSet, bins: Bins, forests: Sequence[Forest]
 ) -> Iterator[CrownBatch]:
     """Split the trees of all ``forests`` until their open nodes are small."""
-    scale, small = trees.label_scale(training), int(np.clip(training.size // 64, *SUBTREE_ROWS))
+    scale, small = trees.label_scale(training), int(np.clip(training.size // 16, *SUBTREE_ROWS))
     for crowns in _batches_of_roots(training, forests, small):
         batch = CrownBatch(crowns, bins, scale, *training.in_lanes(len(crowns)))
-        while places := [i for i, crown in enumerate(crowns) if crown.larger_than(small).any()]:
-            found = _splits_of_large_nodes(batch, places, small, training.partitions)
+        for level in count():
+            # Lopsided splits leave a few nodes a little too large, which are not worth more passes.
+            limit = small if small << level < training.size else small * _STRAGGLER_ALLOWANCE
+            places = [i for i, crown in enumerate(crowns) if crown.larger_than(limit).any()]
+            if not places:
+                break
+            found = _splits_of_large_nodes(batch, places, limit, training.partitions)
             for place in places:
                 crown = crowns[place]
                 # A root whose sample is empty gets no report, and stays a leaf.
-                crown.nodes["open"][crown.larger_than(small)] = False
+                crown.nodes["open"][crown.larger_than(limit)] = False
                 crowns[place] = crown._replace(nodes=crown.forest.extend(crown.nodes, found[place]))
         yield batch
 
@@ -179,7 +187,7 @@ def _splits_of_large_nodes(
 
     def of_trees(crown: Crown, block: Block, cells: np.ndarray) -> Iterator[splits.Histogram]:
         large = crown.larger_than(small)
-        for leaves, draws in crown.samples(block):
+        for leaves, draws in crown.samples(block, large):
             rows = np.flatnonzero(large[leaves] & (draws > 0))
             amounts = draws[rows] * (1 + 1j * block.labels[rows])
             yield splits.histogram(leaves[rows], cells.take(rows, axis=0), amounts, bins)

@@ -76,9 +76,24 @@ def lottery(keys: np.ndarray, trees: np.ndarray, seed: int) -> np.ndarray:
 
 
 def histogram(nodes: np.ndarray, cells: np.ndarray, amounts: np.ndarray, bins: Bins) -> Histogram:
-    """Add each row's complex amount to all its ``cells`` in its node."""
-    keys = cells + (nodes.astype(np.int64) * bins.cell_count)[..., None]
-    return _sum_by_key(keys.ravel(), np.repeat(amounts.ravel(), cells.shape[-1]))
+    """Add each row's complex amount to all its ``cells`` in its node.
+
+    ``nodes`` and ``amounts`` may have a leading axis, for several trees over the same rows.
+    """
+    if not nodes.size:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=complex)
+    offsets = nodes.astype(np.int64) * bins.cell_count
+    first = offsets.min()
+    span = offsets.max() - first + bins.cell_count
+    if span > _MOST_EMPTY_CELLS_PER_ENTRY * nodes.size * cells.shape[1]:
+        keys = (offsets[..., None] + cells).ravel()
+        return _sum_by_key(keys, np.repeat(amounts.ravel(), cells.shape[1]))
+    offsets -= first
+    sums = np.zeros(span, dtype=complex)
+    for column in cells.T.astype(np.int64, order="C"):
+        np.add.at(sums, (offsets + column).ravel(), amounts.ravel())
+    filled = np.flatnonzero(sums.real > 0)
+    return filled + first, sums[filled]
 
 
 def merge_histograms(*parts: Histogram) -> Histogram:
@@ -90,14 +105,6 @@ def merge_histograms(*parts: Histogram) -> Histogram:
 def _sum_by_key(keys: np.ndarray, amounts: np.ndarray) -> Histogram:
     if not len(keys):
         return keys, amounts
-    first = keys.min()
-    keys = keys - first
-    span = keys.max() + 1
-    if span <= _MOST_EMPTY_CELLS_PER_ENTRY * len(keys):
-        sums = np.zeros(span, dtype=complex)
-        np.add.at(sums, keys, amounts)
-        filled = np.flatnonzero(sums.real > 0)
-        return filled + first, sums[filled]
     # Sorting keys with their positions in the low bits is several times faster than argsort.
     bits = len(keys).bit_length()
     ordered = np.sort(keys << bits | np.arange(len(keys)))
@@ -105,7 +112,7 @@ def _sum_by_key(keys: np.ndarray, amounts: np.ndarray) -> Histogram:
     ends = _run_ends(keys)
     sums = np.diff(np.cumsum(amounts[ordered & (1 << bits) - 1])[ends], prepend=0)
     filled = sums.real > 0
-    return keys[ends[filled]] + first, sums[filled]
+    return keys[ends[filled]], sums[filled]
 
 
 def _run_ends(values: np.ndarray) -> np.ndarray:

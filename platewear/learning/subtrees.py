@@ -115,7 +115,7 @@ def _assign_packs(grown: list[Crown], cores: int) -> tuple[list[np.ndarray], int
 def _parcels(block: Block, place: int, crown: Crown, pack_of_node: np.ndarray) -> pa.RecordBatch:
     """One parcel for each pack of ``crown`` that needs rows of ``block``."""
     size, held_out = len(block.keys), block.folds == crown.forest.held_out
-    leaves, draws = (np.stack(values) for values in zip(*crown.samples(block)))
+    leaves, draws = map(np.stack, zip(*crown.samples(block, crown.nodes["open"])))
     wanted = np.flatnonzero(crown.nodes["open"][leaves] & ((draws > 0) | held_out))
     addresses = pack_of_node[leaves.ravel()[wanted]] * size + wanted % size
     order = np.argsort(addresses)

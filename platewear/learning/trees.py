@@ -81,7 +81,7 @@ def find_leaves(
 
 def leaves_of_tree(nodes: np.ndarray, root: int, binned: np.ndarray) -> np.ndarray:
     """The leaf that each row of ``binned`` reaches in one tree."""
-    return find_leaves(nodes, np.full(len(binned), root), binned, np.arange(len(binned)))
+    return find_leaves(nodes, np.full(len(binned), int(root)), binned, np.arange(len(binned)))
 
 
 class TreeEnsembleModel(StoredModel):
