@@ -137,9 +137,7 @@ def parse_activities(activities: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def parse_measurements(
-    measurements: DataFrame, *carried: str, compact: bool = False
-) -> DataFrame:
+def parse_measurements(measurements: DataFrame, *carried: str, compact: bool = False) -> DataFrame:
     """The time, thickness and defect of each measurement, followed by the ``carried`` columns.
 
     The ``compact`` reading accepts only times with a ``T`` and a zone, and leaves ``repair`` as

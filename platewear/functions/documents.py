@@ -47,7 +47,8 @@ def document_values(text: str, enter_arrays: bool) -> str:
     items = f"""transform(try_cast(node.value AS {_ITEMS}),
         item -> named_struct('path', concat(node.path, '[]'), 'value', item))"""
     children = f"coalesce({members}, {items if enter_arrays else 'NULL'}, {_NO_VALUES})"
-    brackets = f"octet_length({text}) - octet_length(replace(replace({text}, '{{'), '['))"
+    unopened = f"replace(replace({text}, '{{'), '[')" if enter_arrays else f"replace({text}, '{{')"
+    brackets = f"octet_length({text}) - octet_length({unopened})"
     return f"""aggregate(
         array_repeat(0, coalesce({brackets} - 1, 0)),
         array({top_level}),

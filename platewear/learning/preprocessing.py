@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
@@ -17,6 +18,7 @@ from platewear.learning.stored_model import FEATURES
 from platewear.learning.training import MOST_INPUTS
 from platewear.operators import frames
 from platewear.operators.distribution import describe_columns
+from platewear.session import side_by_side
 
 MISSING_TEXT = "missing"
 
@@ -59,7 +61,8 @@ class Preprocessor(Model, DefaultParamsReadable, DefaultParamsWritable):
     def learn(cls, train: DataFrame, fills: Fills) -> Preprocessor:
         """Learn means, population deviations and text levels from the filled ``train`` rows."""
         rows = train.selectExpr(*named(filled(fills)))
-        return cls()._set(fills=dict(fills), scales=_scales(rows), levels=_levels(rows))
+        steps = {"scales": partial(_scales, rows), "levels": partial(_levels, rows)}
+        return cls()._set(fills=dict(fills), **side_by_side(train.sparkSession, steps))
 
     @property
     def features(self) -> list[str]:

@@ -30,8 +30,8 @@ _MOST_LANES = 64
 class TrainingSet:
     """Labelled rows as ``key``, ``label``, ``fold`` and an array of ``inputs``, checkpointed.
 
-    Partitioning and row order depend on the keys alone, so a fit gives the same model on any
-    cluster. Statistics that several models need are computed once.
+    Partitioning and row order depend on the keys alone, not on the cluster or the input files.
+    Statistics that several models need are computed once.
     """
 
     def __init__(self, rows: DataFrame, key: str, label: str, inputs: str, width: int):

@@ -44,9 +44,7 @@ def empty_text_as_null(rows: DataFrame) -> DataFrame:
     )
 
 
-def cells_of(
-    rows: DataFrame, columns: Sequence[str], sql_type: str, *carried: str
-) -> DataFrame:
+def cells_of(rows: DataFrame, columns: Sequence[str], sql_type: str, *carried: str) -> DataFrame:
     """One row per cell: ``column_no``, the place in ``columns`` from 0, and ``value``.
 
     Grouping by ``column_no`` then summarises any number of columns with one small aggregate.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from platewear.sources.schemas import (
     ELEMENTS,
     JOINS,
     MEASUREMENTS,
+    RAW_TABLES,
     TANKS,
     DocumentTable,
     Table,
@@ -84,13 +86,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 class RawTables:
-    """The four raw tables. Each is opened on first use, so a job touches only those it needs.
-
-    ``stored(table)`` is the plain scan; indexing and the properties give it ready for parsing.
-    """
+    """The four raw tables. Each is opened on first use, so a job touches only those it needs."""
 
     def __init__(self, load: Callable[[DocumentTable], DataFrame], keep_copies: bool = True):
-        self.stored = cache(load)
+        self._load = cache(load)
+        self._loading = {table: Lock() for table in RAW_TABLES}
         self._keep_copies = keep_copies
         self._hot: dict[DocumentTable, HotKeys] = {}
 
@@ -99,7 +99,13 @@ class RawTables:
         """The tables of a data folder."""
         return cls(lambda table: read_table(spark, data_dir, table))
 
+    def stored(self, table: DocumentTable) -> DataFrame:
+        """The plain scan of a table, for work that needs no documents."""
+        with self._loading[table]:
+            return self._load(table)
+
     def __getitem__(self, table: DocumentTable) -> DataFrame:
+        """A table, ready to have its documents parsed."""
         rows = self.stored(table)
         return spread(rows) if self._keep_copies else spread(rows, table.key).distinct()
 
