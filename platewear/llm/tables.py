@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,6 +29,16 @@ def column(name: str) -> Column:
     return F.col(quote(name))
 
 
+def unpacked(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
+    """The fields of the struct ``record``, then ``added``, which replace fields of their names.
+
+    Operators carry their input as one struct, so that its columns cannot clash with their own.
+    """
+    kept = [name for name in rows.schema["record"].dataType.names if name.lower() not in added]
+    columns = {name: F.col("record")[name] for name in kept} | dict(added)
+    return rows.select(*(value.alias(name) for name, value in columns.items()))
+
+
 class _ByValue:
     """Unpickles as its content, along with the classes of this package that the content uses."""
 
@@ -82,9 +92,9 @@ def total_before(
     )
 
 
-def lottery(key: str, purpose: str, seed: int) -> Column:
-    """A number between 0 and 1 that depends on a row's ``key`` but not on where the row lies."""
-    return F.expr(random_uniform([quote(key)], purpose, seed))
+def lottery(keys: Sequence[str], purpose: str, seed: int) -> Column:
+    """A number between 0 and 1 that depends on a row's ``keys`` but not on where the row lies."""
+    return F.expr(random_uniform(keys, purpose, seed))
 
 
 def bounded_sample(rows: DataFrame, ticket: Column, limit: int, count: int) -> DataFrame:

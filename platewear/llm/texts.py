@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from platewear.functions.sql import quote
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 2 << 20
 
+_PUNCTUATION = string.punctuation + "¡¿«»‹›„“”‚‘’…–—·•、。，！？：；「」（）"
 _ROWS_PER_TALLY = 1_500_000
 
 
@@ -61,12 +63,13 @@ def encode(values: pa.Array | np.ndarray) -> tuple[np.ndarray, pa.Array]:
 
 def bare(words: pa.Array) -> pa.Array:
     """Words in lower case, without the punctuation and symbols around them."""
-    return pc.replace_substring_regex(pc.utf8_lower(words), r"^[\pP\pS]+|[\pP\pS]+$", "")
+    return pc.utf8_trim(pc.utf8_lower(words), _PUNCTUATION)
 
 
 def hashed(values: pa.Array, buckets: int, seed: int = 0) -> np.ndarray:
     """A bucket for each string that is the same in every process."""
-    digests = (xxhash.xxh3_64_intdigest(value, seed) for value in values.to_numpy(False))
+    encoded = values.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    digests = map(xxhash.xxh3_64_intdigest, encoded, repeat(seed))
     return (np.fromiter(digests, np.uint64, len(values)) % np.uint64(buckets)).astype(np.int64)
 
 
@@ -94,9 +97,10 @@ def byte_histograms(texts: pa.Array) -> np.ndarray:
     return np.array([np.bincount(data[a:b], minlength=256) for a, b in pairwise(offsets)])
 
 
-def text_of(column: str) -> Column:
+def text_of(column: Column | str) -> Column:
     """A text column as tasks expect it: valid UTF-8, and empty instead of null."""
-    return F.coalesce(F.make_valid_utf8(F.col(quote(column)).cast("string")), F.lit(""))
+    text = F.col(quote(column)) if isinstance(column, str) else column
+    return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
