@@ -10,11 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewear.llm.capture_index import capture_histories
+from platewear.llm.chat import format_conversations, message_events
 from platewear.llm.language_model import LanguageModel
+from platewear.llm.mixing import Mixer, cyclic_weights
+from platewear.llm.neighbours import IndexBuilder
 from platewear.llm.packing import ID_TYPE, Packer
+from platewear.llm.quality_classifier import CoTraining
+from platewear.llm.quality_rules import QualityRules
 from platewear.llm.simhash import SimHash
 from platewear.llm.tables import read
+from platewear.llm.toxicity import ToxicityClassifier
 from platewear.llm.unigrams import UnigramModel
+from platewear.llm.warc import ArchiveWriter
+from platewear.workspace import output_path
 
 
 def _held_out(folds: int, fold: int) -> Column:
@@ -22,12 +31,70 @@ def _held_out(folds: int, fold: int) -> Column:
     return F.expr(f"crc32(CAST(string(doc_id) AS BINARY)) % {folds} <=> {fold}")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with the spans of its assistant turns."""
+    return format_conversations(message_events(read(spark, data_dir, "conversations")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, judged at one threshold for all and at that of its language.
+
+    The labels of the third of the documents that is marked ``held_out`` are not used.
+    """
+    documents, held_out = read(spark, data_dir, "documents"), _held_out(3, 1)
+    classifier = ToxicityClassifier()
+    model = classifier.fit(documents, read(spark, data_dir, "labels").where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= classifier.default_threshold).cast("int").alias("predicted"),
+        F.col("threshold").alias("language_threshold"),
+        "flagged",
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the pages as WARC files to ``output``/archives, and index what can be read back."""
+    pages = read(spark, data_dir, "pages")
+    manifest = ArchiveWriter().write(pages, output_path(spark, output, "archives"))
+    histories = capture_histories(manifest)
+    first = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return histories.select(*first, "position", "url_key", "timestamp", "capture_no", "changed")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of the sources, weighted 1, 2, 3 in turn, takes from each document."""
+    documents = read(spark, data_dir, "documents")
+    return Mixer().mix(documents, cyclic_weights(documents)).usage()
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the least id among its near duplicates."""
     groups = SimHash().groups(read(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings, for each whose id is divisible by 20."""
+    embeddings = read(spark, data_dir, "embeddings")
+    index = IndexBuilder().build(embeddings)
+    hits = index.search(embeddings.where("vec_id % 20 = 0"))
+    return hits.withColumns({"probes": F.lit(index.probes), "sampled_recall": F.lit(index.recall)})
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of good quality, by both views and by each.
+
+    The labels of the third of the documents that is marked ``held_out`` are not used.
+    """
+    documents, held_out = read(spark, data_dir, "documents"), _held_out(3, 1)
+    model = CoTraining().fit(documents, read(spark, data_dir, "labels").where(~held_out))
+    return model.score(documents).select(
+        "doc_id", "score", "kept", "content_score", "metadata_score", held_out.alias("held_out")
+    )
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
@@ -42,6 +109,12 @@ def packed_pieces(
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word counts, its distances from its language, and whether it is kept."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return QualityRules().assess(documents).drop("text", "lang")
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by context mixing, beside a unigram baseline.
 
