@@ -66,6 +66,7 @@ class WordwiseTokenizer:
             return np.fromiter(chain(*lists), np.uint32), np.cumsum([0, *map(len, lists)])
         data, text_offsets = to_bytes(texts)
         is_cut = self._word_starts(data)
+        is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
