@@ -8,7 +8,7 @@ over the text, each keeps its highest response, and a logistic layer weighs thes
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +24,10 @@ _PADDING = 0
 _FEWEST_TEXTS_PER_BUCKET = 2
 _EVIDENCE_SIGMAS = 3.0
 _TEXTS_PER_STEP = 32
-_FEWEST_STEPS = 300
-_LEARNING_RATE = 0.15
-_EMBEDDING_RATE = 0.05
-_EMBEDDING_INERTIA = 25.0
+_FEWEST_STEPS = 150
+_LEARNING_RATE = 0.3
+_EMBEDDING_RATE = 0.02
+_EMBEDDING_INERTIA = 1600.0
 
 
 @dataclass(frozen=True)
@@ -65,6 +65,15 @@ class Spellings:
         starts = np.cumsum(self.counts) - self.counts
         return self.codes[ranges(starts[texts], self.counts[texts])], self.counts[texts]
 
+    def texts_per_bucket(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted buckets that several texts use, and how many of each label (row) do."""
+        buckets, positions = np.unique(self.buckets, return_inverse=True)
+        positions, counts = positions.reshape(self.buckets.shape), np.zeros((2, len(buckets)))
+        for codes, label in zip(np.split(self.codes, np.cumsum(self.counts)), labels):
+            counts[label, positions[codes].ravel()] += 1
+        is_shared = counts.sum(axis=0) >= _FEWEST_TEXTS_PER_BUCKET
+        return buckets[is_shared], counts[:, is_shared]
+
 
 @dataclass(frozen=True)
 class ConvNet:
@@ -88,28 +97,44 @@ class ConvNet:
     ) -> ConvNet:
         """Minimise the log loss by AdaGrad on batches that hold both classes equally often.
 
-        Unless both classes are present, the network gives every text the smoothed share of label 1.
+        Max pooling passes the gradient to one window in hundreds. From a purely random start it
+        would memorise rare words long before it met the telling ones. So the first dimension of a
+        bucket's vector starts from how surely the bucket goes with label 1 (Li et al., 2017). Each
+        training text is shown that evidence without its own part in it, as a new text will be.
+
+        Unless both classes are present, every text gets the smoothed share of label 1.
         """
         random, spellings = np.random.default_rng(seed), Spellings.of(texts, architecture.buckets)
-        network = cls._initial(spellings, labels, architecture, random)
+        known, texts_with = spellings.texts_per_bucket(labels)
+        network = cls._random(architecture, known, random)
         classes = [np.flatnonzero(labels == label) for label in (0, 1)]
         if not all(map(len, classes)):
             network.output[:-1] = 0
             network.output[-1] = np.log((len(classes[1]) + 1) / (len(classes[0]) + 1))
             return network
+
+        # The embeddings as seen by texts of label 0, of label 1, and by new texts.
+        tables = np.stack([network.embeddings] * 3)
+        for table, own in zip(tables, ([[1], [0]], [[0], [1]], 0)):
+            table[1:, 0] = _evidence(np.maximum(texts_with - own, 0), texts_with.sum(axis=1))
+        *views, network = (replace(network, embeddings=table) for table in tables)
+
         rows = network._rows(spellings.buckets)
         dense = [network.kernels, network.biases, network.output]
         seen = [np.full_like(parameter, 1e-6) for parameter in dense]
         seen_by_row = np.full(len(network.embeddings), _EMBEDDING_INERTIA)
         for _ in range(max(_FEWEST_STEPS, epochs * len(labels) // _TEXTS_PER_STEP)):
-            batch = np.concatenate([random.choice(own, _TEXTS_PER_STEP // 2) for own in classes])
-            codes, counts = spellings.select(batch)
-            *gradients, used, by_row = network.gradients(rows[codes], counts, labels[batch])
-            for parameter, gradient, squares in zip(dense, gradients, seen):
+            by_class = []
+            for view, members in zip(views, classes):
+                batch = random.choice(members, _TEXTS_PER_STEP // 2)
+                codes, counts = spellings.select(batch)
+                *gradients, used, by_row = view.gradients(rows[codes], counts, labels[batch])
+                by_class.append(gradients)
+                seen_by_row[used] += (by_row**2).sum(axis=1)
+                tables[:, used] -= _EMBEDDING_RATE * by_row / np.sqrt(seen_by_row[used, None])
+            for parameter, gradient, squares in zip(dense, map(np.add, *by_class), seen):
                 squares += gradient**2
                 parameter -= _LEARNING_RATE * gradient / np.sqrt(squares)
-            seen_by_row[used] += (by_row**2).sum(axis=1)
-            network.embeddings[used] -= _EMBEDDING_RATE * by_row / np.sqrt(seen_by_row[used, None])
         return network
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
@@ -176,35 +201,18 @@ class ConvNet:
         return peaks, places
 
     @classmethod
-    def _initial(
-        cls,
-        spellings: Spellings,
-        labels: np.ndarray,
-        architecture: Architecture,
-        random: np.random.Generator,
+    def _random(
+        cls, architecture: Architecture, known: np.ndarray, random: np.random.Generator
     ) -> ConvNet:
-        """Start the first dimension from how surely a bucket goes with label 1.
-
-        Max pooling passes the gradient to one window in hundreds. From a purely random start it
-        would memorise rare words long before it met the telling ones (Li et al., 2017).
-        """
-        buckets, positions = np.unique(spellings.buckets, return_inverse=True)
-        positions, texts_with = positions.reshape(spellings.buckets.shape), np.zeros((2, len(buckets)))
-        for codes, label in zip(np.split(spellings.codes, np.cumsum(spellings.counts)), labels):
-            texts_with[label, positions[codes].ravel()] += 1
-        is_known = texts_with.sum(axis=0) >= _FEWEST_TEXTS_PER_BUCKET
-        usual_share = texts_with[1].sum() / (texts_with.sum() + 1)
-        excess = _surely_at_least(*texts_with[:, is_known]) - usual_share
-
-        embeddings = random.normal(0, 0.01, (1 + is_known.sum(), architecture.dimensions))
-        embeddings[1:, 0] = np.maximum(excess, 0) / (1 - usual_share)
+        """An untrained network whose output rises with the first dimension of the embeddings."""
+        embeddings = random.normal(0, 0.01, (1 + len(known), architecture.dimensions))
         embeddings[_PADDING] = 0
         mask = _kernel_mask(architecture)
         kernels = random.normal(0, 0.1, mask.shape)
         kernels[:, :: architecture.dimensions] += random.uniform(0, 1, (len(mask), 1))
         return cls(
             architecture,
-            buckets[is_known],
+            known,
             embeddings.astype(np.float32),
             (kernels * mask).astype(np.float32),
             np.zeros(len(mask)),
@@ -217,8 +225,13 @@ def _kernel_mask(architecture: Architecture) -> np.ndarray:
     return np.arange(reach.max()) < reach[:, None]
 
 
-def _surely_at_least(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """The lower end of the Wilson interval for the share of ones."""
-    total, square = zeros + ones, _EVIDENCE_SIGMAS**2
-    spread = _EVIDENCE_SIGMAS * np.sqrt(ones * zeros / total + square / 4)
-    return (ones + square / 2 - spread) / (total + square)
+def _evidence(texts_with: np.ndarray, overall: np.ndarray) -> np.ndarray:
+    """By how much, from 0 to 1, a bucket's share of label 1 surely exceeds the usual one.
+
+    The share is taken at the lower end of its Wilson interval.
+    """
+    (zeros, ones), square = texts_with, _EVIDENCE_SIGMAS**2
+    spread = _EVIDENCE_SIGMAS * np.sqrt(ones * zeros / np.maximum(ones + zeros, 1) + square / 4)
+    at_least = (ones + square / 2 - spread) / (ones + zeros + square)
+    usual = overall[1] / (overall.sum() + 1)
+    return np.maximum(at_least - usual, 0) / (1 - usual)
