@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 from platewear.functions.sql import array, text
 
+_MOST_LEVELS_SCANNED = 128
+
 
 def array_mean(values: str) -> str:
     """Mean of an array of non-null doubles; null if it is empty or missing."""
@@ -24,18 +27,27 @@ def doubles(values: Iterable[str]) -> str:
 
 
 def place_among(value: str, levels: Sequence[str | None]) -> str:
-    """The place of a text among ``levels``, which may include null: from 1, or 0 if absent."""
+    """The place of a text among ``levels``, which may include null: from 1, or 0 if absent.
+
+    A long list in code point order, with null last, is searched by bisection.
+    """
     of_null = levels.index(None) + 1 if None in levels else 0
-    listed = f"CAST({array(map(text, levels))} AS ARRAY<STRING>)"
-    return f"coalesce(int(array_position({listed}, {value})), {of_null})"
+    known = sorted(level for level in levels if level is not None)
+    if len(known) <= _MOST_LEVELS_SCANNED or known != list(levels[: len(known)]):
+        listed = f"CAST({array(map(text, levels))} AS ARRAY<STRING>)"
+        return f"coalesce(int(array_position({listed}, {value})), {of_null})"
+    listed = f"from_json({text(json.dumps(known))}, 'ARRAY<STRING>')"
+    steps = array(str(1 << power) for power in reversed(range(len(known).bit_length())))
+    return f"""aggregate({steps}, 0,
+        (_place, _step) -> IF(get({listed}, _place + _step - 1) <= {value}, _place + _step, _place),
+        _place -> IF(get({listed}, _place - 1) = {value}, _place, nvl2({value}, 0, {of_null})))"""
 
 
-def one_hot(value: str, levels: Sequence[str | None]) -> str:
-    """An array with a 0 or 1 per level; all 0 for another value.
+def one_hot(place: str, count: int) -> str:
+    """An array of ``count`` zeros with a 1 at ``place``, from 1; all zeros for the place 0.
 
     It is cut from a constant run of zeros around a single 1, so the generated code stays short
     enough to be compiled however many levels there are.
     """
-    zeros = f"array_repeat(0D, {len(levels)})"
-    start = f"{len(levels) + 2} - {place_among(value, levels)}"
-    return f"slice(concat({zeros}, array(1D), {zeros}), {start}, {len(levels)})"
+    zeros = f"array_repeat(0D, {count})"
+    return f"slice(concat({zeros}, array(1D), {zeros}), {count + 2} - {place}, {count})"

@@ -1,12 +1,13 @@
-"""Model inputs reduced to bin numbers, which is all that a tree needs to know of them."""
+"""Model inputs reduced to the bins they fall in, which is all that a tree needs to know of them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from platewear.learning.layout import Layout
 from platewear.operators.distribution import cut_points, value_counts
 
 MOST_BINS = 64
@@ -14,46 +15,82 @@ MOST_BINS = 64
 # Histogram cells that stand for no bin: one that every row falls in, and one for padding.
 WHOLE_CELL, PADDING_CELL = 0, 1
 
+# A split is named by the first cell that it sends right. This one sends no row there.
+NO_SPLIT = WHOLE_CELL
+
 
 class Bins:
-    """The thresholds of some input columns, and a numbering of all their bins as histogram cells.
+    """The thresholds of some ``inputs``, and a numbering of all their bins as histogram cells.
 
     The lowest bin of an input has no cell, because it is whatever the other bins leave. An
-    indicator that is 0 therefore costs nothing.
+    indicator that is 0 therefore costs nothing, and a binned row has one cell per stored column.
     """
 
-    def __init__(self, columns: Sequence[int], thresholds: Sequence[np.ndarray]):
-        self.columns = list(columns)
+    def __init__(self, layout: Layout, inputs: Sequence[int], thresholds: Sequence[np.ndarray]):
+        self.layout = layout
+        self.inputs = np.array(inputs, dtype=np.int64)
         self.thresholds = list(thresholds)
         counts = np.array([len(values) for values in thresholds], dtype=np.int64)
-        self.first_cell = PADDING_CELL + 1 + np.cumsum(counts) - counts
+        self._first_cell = PADDING_CELL + 1 + np.cumsum(counts) - counts
         self.cell_count = PADDING_CELL + 1 + int(counts.sum())
+        self.cell_type = np.min_scalar_type(self.cell_count)
         self.input_of_cell = np.concatenate([[-1, -2], np.repeat(np.arange(len(counts)), counts)])
+        sources = layout.columns_of_inputs()[self.inputs]
+        self.columns, self._column_of_input = np.unique(sources, return_inverse=True)
+        self._column_of_cell = np.append([0, 0], np.repeat(self._column_of_input, counts))
+        self._last_of_cell = np.append([0, 0], np.repeat(self._first_cell + counts - 1, counts))
 
     @classmethod
-    def fit(cls, rows: DataFrame, column: str, width: int) -> Bins:
-        """Cut each of the ``width`` inputs in the array ``column`` at its exact quantiles."""
-        values = rows.selectExpr(f"posexplode({column}) AS (input, value)")
+    def fit(cls, rows: DataFrame, column: str, layout: Layout) -> Bins:
+        """Cut each number in the array ``column`` at its exact quantiles, and indicators at 0."""
+        values = rows.selectExpr(f"posexplode(slice({column}, 1, {layout.numbers})) AS (input, value)")
         cuts = cut_points(value_counts(values, "input", "value"), "input", MOST_BINS)
-        thresholds = [[] for _ in range(width)]
+        thresholds = [[] if place < layout.numbers else [0] for place in range(layout.width)]
         for position, value in sorted(cuts.collect()):
             thresholds[position].append(value)
-        return cls(range(width), [np.array(values, dtype=float) for values in thresholds])
+        return cls(layout, range(layout.width), [np.array(own, dtype=float) for own in thresholds])
+
+    @classmethod
+    def from_arrays(cls, arrays: Mapping[str, np.ndarray]) -> Bins:
+        """The reverse of :meth:`to_arrays`."""
+        thresholds = np.split(arrays["thresholds"], np.cumsum(arrays["threshold_counts"])[:-1])
+        return cls(Layout.from_array(arrays["layout"]), arrays["inputs"], thresholds)
 
-    def only(self, inputs: Sequence[int]) -> Bins:
+    def to_arrays(self) -> dict[str, np.ndarray]:
+        """The form in which a model saves its bins."""
+        return {
+            "layout": self.layout.to_array(),
+            "inputs": self.inputs,
+            "thresholds": np.concatenate(self.thresholds),
+            "threshold_counts": np.array([len(values) for values in self.thresholds]),
+        }
+
+    def only(self, places: Sequence[int]) -> Bins:
         """The bins of some of the inputs."""
-        return Bins([self.columns[i] for i in inputs], [self.thresholds[i] for i in inputs])
+        return Bins(self.layout, self.inputs[list(places)], [self.thresholds[i] for i in places])
 
-    def encode(self, matrix: np.ndarray) -> np.ndarray:
-        """Each row's bin per input: the number of thresholds below its value."""
-        binned = np.empty((len(matrix), len(self.columns)), dtype=np.uint8)
-        for position, (column, thresholds) in enumerate(zip(self.columns, self.thresholds)):
-            binned[:, position] = np.searchsorted(thresholds, matrix[:, column])
+    def encode(self, stored: np.ndarray) -> np.ndarray:
+        """Each row's cell in each of the ``columns``; the padding cell for a lowest bin."""
+        binned = np.empty((len(stored), len(self.columns)), dtype=self.cell_type)
+        coded = dict(self.layout.coded_columns())
+        for position, column in enumerate(self.columns):
+            own = np.flatnonzero(self._column_of_input == position)
+            if column in coded:
+                cell_of_code = np.full(coded[column].stop - coded[column].start + 1, PADDING_CELL)
+                cell_of_code[self.inputs[own] - coded[column].start + 1] = self._first_cell[own]
+                binned[:, position] = cell_of_code[stored[:, column].astype(int)]
+            else:
+                below = np.searchsorted(self.thresholds[own[0]], stored[:, column])
+                binned[:, position] = np.where(below, self._first_cell[own] + below - 1, PADDING_CELL)
         return binned
 
     def cells(self, binned: np.ndarray) -> np.ndarray:
         """The histogram cells that each row falls in, padded to the same length."""
-        cells = np.where(binned > 0, (self.first_cell - 1).astype(np.int32) + binned, PADDING_CELL)
-        length = np.count_nonzero(binned, axis=1).max(initial=0)
-        filled = np.sort(cells, axis=1)[:, cells.shape[1] - length :]
-        return np.hstack([np.full((len(cells), 1), WHOLE_CELL, dtype=filled.dtype), filled])
+        length = np.count_nonzero(binned != PADDING_CELL, axis=1).max(initial=0)
+        filled = np.sort(binned, axis=1)[:, binned.shape[1] - length :]
+        return np.hstack([np.full((len(binned), 1), WHOLE_CELL, dtype=filled.dtype), filled])
+
+    def go_right(self, splits: np.ndarray, binned: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Whether each of ``rows`` lies in its split's cell or in a later one of the same input."""
+        own = binned.ravel()[rows * binned.shape[1] + self._column_of_cell.take(splits)]
+        return (own >= splits) & (own <= self._last_of_cell.take(splits))

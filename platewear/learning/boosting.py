@@ -1,10 +1,8 @@
 """Gradient-boosted trees under squared loss, many models at a time.
 
-A pass over the rows sums the residuals per node and bin and adds one level to a tree. Growing the
-trees strictly in turn would take ``trees * max_depth`` passes, so by default they *overlap*: a tree
-starts one pass after its predecessor, on the error that the levels grown so far leave. Its last
-level and all its leaf values are still fitted to the exact error of all the finished trees before
-it, and the fit takes ``trees + max_depth - 1`` passes.
+Each tree is grown on the exact error that all trees before it leave. A pass over the rows sums the
+residuals per node and bin and adds one level to the current tree of every model. If the rows are so
+few that a root fits a task, the models are dealt out to tasks instead. Both ways give the same trees.
 """
 
 from __future__ import annotations
@@ -19,14 +17,15 @@ from pyspark.sql import DataFrame
 
 from platewear.functions.randomness import DEFAULT_SEED
 from platewear.learning import partials, splits, trees
-from platewear.learning.bins import Bins
+from platewear.learning.bins import NO_SPLIT, Bins
 from platewear.learning.partials import Batches, Partial
+from platewear.learning.splits import LabelScale
 from platewear.learning.training import TrainingSet
-from platewear.learning.trees import TreeEnsembleModel
+from platewear.learning.trees import Block, TreeEnsembleModel
 from platewear.workspace import cached, materialize
 
 # Residuals are checkpointed this often. In between, tasks apply the newer trees on the fly.
-_PASSES_PER_CHECKPOINT = 12
+_PASSES_PER_CHECKPOINT = 35
 
 
 @dataclass(frozen=True)
@@ -37,180 +36,199 @@ class Boosting:
     learning_rate: float = 0.1
     max_depth: int = 5
     subsample: float = 1.0
-    overlap: bool = True
     seed: int = DEFAULT_SEED
     held_out: int = -1
 
-    @property
-    def passes(self) -> int:
-        """How many passes over the rows the model takes."""
-        return self.trees + self.max_depth - 1 if self.overlap else self.trees * self.max_depth
+    def draws(self, keys: np.ndarray, tree: int) -> np.ndarray | int:
+        """Which rows the subsample of a tree holds."""
+        if self.subsample >= 1:
+            return 1
+        return splits.lottery(keys, np.array([tree]), self.seed)[0] < self.subsample * 2**16
 
-    def levels(self, passes: int) -> np.ndarray:
-        """How many levels each tree has after ``passes``; negative before its turn has come."""
-        head_start = 1 if self.overlap else self.max_depth
-        return np.minimum(passes - head_start * np.arange(self.trees), self.max_depth)
 
+class _Tree(NamedTuple):
+    """A tree whose root is node 1. The children of node n are 2n and 2n + 1."""
 
-class _Trees(NamedTuple):
-    """Consecutive trees of a model, a row each. The children of node n are 2n and 2n + 1."""
-
-    settings: Boosting
-    numbers: np.ndarray
-    levels: np.ndarray
-    input: np.ndarray
-    bin: np.ndarray
+    cell: np.ndarray
     value: np.ndarray
 
     @classmethod
-    def empty(cls, settings: Boosting) -> _Trees:
-        shape = (settings.trees, 2 << settings.max_depth)
-        return cls(
-            settings,
-            np.arange(settings.trees),
-            settings.levels(0),
-            np.zeros(shape, dtype=np.int16),
-            np.full(shape, splits.NO_SPLIT, dtype=np.uint8),
-            np.zeros(shape),
-        )
-
-    @property
-    def finished(self) -> int:
-        return int(np.count_nonzero(self.levels == self.settings.max_depth))
-
-    @property
-    def started(self) -> int:
-        return int(np.count_nonzero(self.levels >= 0))
-
-    def between(self, start: int, stop: int) -> _Trees:
-        return _Trees(self.settings, *(table[start:stop] for table in self[1:]))
-
-    def positions(self, binned: np.ndarray) -> np.ndarray:
-        """For each tree and row, the deepest node grown so far, counted through all the trees."""
-        row_starts, flat = binned.shape[1] * np.arange(len(binned)), binned.ravel()
-        at = np.ones((len(self.levels), len(binned)), dtype=np.int64)
-        for tree, node in enumerate(at):
-            inputs, split_bins = self.input[tree].astype(np.int64), self.bin[tree]
-            for _ in range(self.levels[tree]):
-                node += node + (flat[row_starts + inputs[node]] >= split_bins[node])
-            node += tree * self.value.shape[1]
+    def empty(cls, depth: int) -> _Tree:
+        return cls(np.full(2 << depth, NO_SPLIT, dtype=np.int32), np.zeros(2 << depth))
+
+    def add_level(self, found: np.ndarray, learning_rate: float) -> None:
+        self.cell[found["node"]] = found["cell"]
+        self.value.reshape(-1, 2)[found["node"]] = np.rint(learning_rate * found["means"])
+
+    def descend(self, at: np.ndarray, levels: int, bins: Bins, binned: np.ndarray) -> np.ndarray:
+        rows = np.arange(len(binned))
+        for _ in range(levels):
+            at = 2 * at + bins.go_right(self.cell[at], binned, rows)
         return at
 
-    def predictions(self, binned: np.ndarray) -> np.ndarray:
-        return self.value.ravel()[self.positions(binned)]
+    def predictions(self, bins: Bins, binned: np.ndarray) -> np.ndarray:
+        depth = len(self.cell).bit_length() - 2
+        return self.value[self.descend(np.ones(len(binned), int), depth, bins, binned)]
 
-    def add_level(self, first_tree: int, found: np.ndarray) -> None:
-        """Record the splits of nodes that are numbered from the tree ``first_tree`` on."""
-        tree, node = np.divmod(found["node"], self.value.shape[1])
-        tree += first_tree
-        self.input[tree, node], self.bin[tree, node] = found["input"], found["bin"]
-        for side, sums in enumerate([found["whole"] - found["right"], found["right"]]):
-            mean = sums.imag / np.maximum(sums.real, 1)
-            self.value[tree, 2 * node + side] = np.rint(self.settings.learning_rate * mean)
 
+class _Fit(NamedTuple):
+    """A model's settings, its starting prediction and its trees, in label units."""
 
-def _boosted(training: TrainingSet, models: Sequence[Boosting]) -> tuple[list[float], list[_Trees]]:
-    """The starting prediction and the trees of each model, in label units."""
-    if sum(model.trees * (2 << model.max_depth) for model in models) > trees.MOST_MODEL_NODES:
-        raise ValueError(f"The boosted trees have over {trees.MOST_MODEL_NODES} nodes")
-    scale, bins = trees.label_scale(training), training.bins()
-    starts = [scale.to_units(training.mean_label(model.held_out)) for model in models]
-    rows, lanes = training.in_lanes(len(models))
+    settings: Boosting
+    start: float
+    trees: list[_Tree]
+
+
+def _boosted(training: TrainingSet, models: Sequence[Boosting]) -> list[_Fit]:
+    scale = trees.label_scale(training)
+    fits = [_Fit(model, scale.to_units(training.mean_label(model.held_out)), []) for model in models]
+    grow = _grow_in_tasks if trees.has_small_root(training) else _grow_in_passes
+    grow(training, fits, training.bins(), scale)
+    return fits
+
+
+def _grow_in_tasks(training: TrainingSet, fits: list[_Fit], bins: Bins, scale: LabelScale) -> None:
+    rows, lanes = training.in_single_task_lanes(len(fits))
+
+    def trees_of(fit: _Fit, block: Block) -> Iterator[_Tree]:
+        model, seen = fit.settings, block.folds != fit.settings.held_out
+        keys, binned, residual = block.keys[seen], block.binned[seen], block.labels[seen] - fit.start
+        cells = np.asfortranarray(bins.cells(binned))
+        for number in range(model.trees):
+            tree, at = _Tree.empty(model.max_depth), np.ones(len(keys), int)
+            amounts = scale.amounts(residual, model.draws(keys, number))
+            for _ in range(model.max_depth):
+                found = splits.best_splits(splits.histogram(at, cells, amounts, bins), bins, scale)
+                tree.add_level(found, model.learning_rate)
+                at = tree.descend(at, 1, bins, binned)
+            residual -= tree.value[at]
+            yield tree
+
+    def grow(batches: Batches) -> Iterator[Partial]:
+        block = trees.read_lane(batches, bins, scale)
+        for key in range(block.lane, len(fits), lanes):
+            yield key, [tuple(tree) for tree in trees_of(fits[key], block)]
+
+    for key, grown in partials.collect_partials(partials.to_partials(rows, grow)):
+        fits[key].trees.extend(map(_Tree._make, grown))
+
+
+def _grow_in_passes(training: TrainingSet, fits: list[_Fit], bins: Bins, scale: LabelScale) -> None:
+    rows, lanes = training.in_lanes(len(fits))
 
     def first_residuals(batches: Batches) -> Iterator[Partial]:
         for block in trees.read_blocks(batches, bins, scale):
             residuals = {
-                key: block.labels[block.folds != models[key].held_out] - starts[key]
-                for key in range(block.lane, len(models), lanes)
+                key: block.labels[block.folds != fits[key].settings.held_out] - fits[key].start
+                for key in range(block.lane, len(fits), lanes)
             }
-            yield 0, (block.keys, block.folds, block.binned, bins.cells(block.binned), residuals)
-
-    state = materialize(partials.to_partials(rows, first_residuals))
-    grown, settled = [_Trees.empty(model) for model in models], [0] * len(models)
-    last_pass = max(model.passes for model in models)
-    for stretch in batched(range(1, last_pass + 1), _PASSES_PER_CHECKPOINT):
+            yield 0, (block.keys, block.folds, block.binned, residuals)
+
+    state, settled = materialize(partials.to_partials(rows, first_residuals)), [0] * len(fits)
+    passes = range(max(fit.settings.trees * fit.settings.max_depth for fit in fits))
+    for stretch in batched(passes, _PASSES_PER_CHECKPOINT):
+        if stretch[0]:
+            steps = _steps(fits, settled, stretch[0])
+            state = _with_new_residuals(state, steps, bins)
+            settled = [steps[key].number if key in steps else 0 for key in range(len(fits))]
         with cached(state):
-            for passes in stretch:
-                recent = [each.between(first, each.started) for each, first in zip(grown, settled)]
-                for key, found in _next_splits(state, training.partitions, recent, bins).items():
-                    grown[key].add_level(settled[key], found)
-                    grown[key].levels[:] = models[key].levels(passes)
-        if passes < last_pass:
-            done = [each.between(first, each.finished) for each, first in zip(grown, settled)]
-            state, settled = _without_trees(state, done), [each.finished for each in grown]
-    return starts, grown
+            for done in stretch:
+                steps = _steps(fits, settled, done)
+                for key, found in _next_splits(state, training, steps, bins, scale).items():
+                    steps[key].tree.add_level(found, fits[key].settings.learning_rate)
+
+
+class _Step(NamedTuple):
+    """A model's next level, and its finished trees that the stored residuals do not yet reflect."""
+
+    settings: Boosting
+    number: int
+    level: int
+    tree: _Tree
+    recent: list[_Tree]
+
+    def residual(self, stored: np.ndarray, bins: Bins, binned: np.ndarray) -> np.ndarray:
+        for tree in self.recent:
+            stored = stored - tree.predictions(bins, binned)
+        return stored
+
+
+def _steps(fits: list[_Fit], settled: list[int], passes_done: int) -> dict[int, _Step]:
+    """What each unfinished model does in the next pass. Begins a tree where one is due."""
+    steps = {}
+    for key, (model, _, grown) in enumerate(fits):
+        number, level = divmod(passes_done, model.max_depth)
+        if number < model.trees:
+            if number == len(grown):
+                grown.append(_Tree.empty(model.max_depth))
+            steps[key] = _Step(model, number, level, grown[number], grown[settled[key] : number])
+    return steps
 
 
 def _next_splits(
-    state: DataFrame, sources: int, recent: list[_Trees], bins: Bins
+    state: DataFrame, training: TrainingSet, steps: dict[int, _Step], bins: Bins, scale: LabelScale
 ) -> dict[int, np.ndarray]:
-    """One pass: the best split of every deepest node of every unfinished tree."""
+    """One pass: the best split of every deepest node of each model's current tree."""
 
     def histograms(batches: Batches) -> Iterator[Partial]:
         held = {}
-        for _, (keys, folds, binned, cells, residuals) in partials.read_partials(batches):
-            for key, residual in residuals.items():
-                model = recent[key]
-                if model.finished == model.started:
-                    continue
-                seen = np.flatnonzero(folds != model.settings.held_out)
-                at = model.positions(binned.take(seen, axis=0))
-                shares = model.value.ravel()[at]
-                growing = slice(model.finished, None)
-                errors = residual - shares[: model.finished].sum(axis=0)
-                errors = errors - (np.cumsum(shares[growing], axis=0) - shares[growing])
-                amounts = 1 + 1j * errors
-                if model.settings.subsample < 1:
-                    lots = splits.lottery(keys[seen], model.numbers[growing], model.settings.seed)
-                    amounts *= lots < model.settings.subsample * 2**16
-                found = splits.histogram(at[growing], cells.take(seen, axis=0), amounts, bins)
+        for _, (keys, folds, all_binned, residuals) in partials.read_partials(batches):
+            cells = bins.cells(all_binned)
+            for key in residuals.keys() & steps.keys():
+                step, seen = steps[key], folds != steps[key].settings.held_out
+                binned, draws = all_binned[seen], step.settings.draws(keys[seen], step.number)
+                at = step.tree.descend(np.ones(len(binned), int), step.level, bins, binned)
+                amounts = scale.amounts(step.residual(residuals[key], bins, binned), draws)
+                found = splits.histogram(at, cells[seen], amounts, bins)
                 held[key] = splits.merge_histograms(held[key], found) if key in held else found
         yield from held.items()
 
     return partials.reduce_by_key(
         partials.to_partials(state, histograms),
-        keys=len(recent),
-        sources=sources,
+        keys=len(steps),
+        sources=training.partitions,
         merge=splits.merge_histograms,
-        finish=lambda key, found: splits.best_splits(found, bins, splits.SplitRule()),
+        finish=lambda key, found: splits.best_splits(found, bins, scale),
     )
 
 
-def _without_trees(state: DataFrame, done: list[_Trees]) -> DataFrame:
-    """Take the predictions of finished trees out of the stored residuals."""
+def _with_new_residuals(state: DataFrame, steps: dict[int, _Step], bins: Bins) -> DataFrame:
+    """Take finished trees out of the stored residuals, and drop those of finished models."""
 
     def subtract(batches: Batches) -> Iterator[Partial]:
-        for _, (keys, folds, binned, cells, residuals) in partials.read_partials(batches):
-            for key, residual in residuals.items():
-                seen = binned[folds != done[key].settings.held_out]
-                residuals[key] = residual - done[key].predictions(seen).sum(axis=0)
-            yield 0, (keys, folds, binned, cells, residuals)
+        for _, (keys, folds, binned, residuals) in partials.read_partials(batches):
+            left = {
+                key: step.residual(residuals[key], bins, binned[folds != step.settings.held_out])
+                for key, step in steps.items()
+                if key in residuals
+            }
+            yield 0, (keys, folds, binned, left)
 
     return materialize(partials.to_partials(state, subtract))
 
 
 def fit_boosting(training: TrainingSet, **settings) -> TreeEnsembleModel:
     """Fit boosted trees with the given :class:`Boosting` settings, starting from the mean label."""
-    (start,), (grown,) = _boosted(training, [Boosting(**settings)])
-    nodes = np.zeros(grown.value.shape, dtype=trees.NODE)
-    nodes["input"], nodes["bin"], nodes["value"] = grown.input, grown.bin, grown.value
-    width = nodes.shape[1]
-    firsts, places = width * grown.numbers, np.arange(width)
+    (fit,) = _boosted(training, [Boosting(**settings)])
+    width = 2 << fit.settings.max_depth
+    nodes = np.zeros((len(fit.trees), width), dtype=trees.NODE)
+    nodes["cell"], nodes["value"] = zip(*fit.trees)
+    firsts, places = width * np.arange(len(nodes)), np.arange(width)
     nodes["left"] = firsts[:, None] + np.where(2 * places < width, 2 * places, places)
     scale = trees.label_scale(training)
     return TreeEnsembleModel.of(
         "boosting",
         training.bins(),
-        nodes.ravel(),
+        nodes=nodes.ravel(),
         roots=firsts + 1,
-        offset=scale.origin + scale.unit * start,
+        offset=scale.origin + scale.unit * fit.start,
         factor=scale.unit,
     )
 
 
 def held_out_errors(training: TrainingSet, models: Sequence[Boosting]) -> list[np.ndarray]:
     """Each model's mean squared error on its ``held_out`` fold after 1, 2, ... of its trees."""
-    starts, grown = _boosted(training, models)
+    fits = _boosted(training, models)
     scale, bins = trees.label_scale(training), training.bins()
     rows, lanes = training.in_lanes(len(models))
 
@@ -219,8 +237,9 @@ def held_out_errors(training: TrainingSet, models: Sequence[Boosting]) -> list[n
         for block in trees.read_blocks(batches, bins, scale):
             for key in range(block.lane, len(models), lanes):
                 held_out = block.folds == models[key].held_out
-                staged = starts[key] + grown[key].predictions(block.binned[held_out]).cumsum(axis=0)
-                totals[key] = totals.get(key, 0) + ((staged - block.labels[held_out]) ** 2).sum(1)
+                binned, labels = block.binned[held_out], block.labels[held_out]
+                staged = np.cumsum([tree.predictions(bins, binned) for tree in fits[key].trees], 0)
+                totals[key] = totals.get(key, 0) + ((fits[key].start + staged - labels) ** 2).sum(1)
         yield from totals.items()
 
     totals = partials.reduce_by_key(

@@ -6,12 +6,12 @@ import re
 from collections.abc import Collection, Sequence
 from functools import cached_property
 
-import numpy as np
 from pyspark.sql import DataFrame, Row
 
-from platewear.functions.arrays import doubles, one_hot
+from platewear.functions.arrays import doubles, place_among
 from platewear.functions.sql import double, named, quote
-from platewear.learning.training import MOST_INPUTS, TrainingSet
+from platewear.learning.layout import Layout
+from platewear.learning.training import TrainingSet
 from platewear.operators import frames
 from platewear.operators.distribution import describe_columns
 from platewear.operators.indicators import indicator_dictionary
@@ -129,7 +129,7 @@ class Candidates:
     @cached_property
     def listed(self) -> list[Row]:
         """The rows of :attr:`table`, in order."""
-        return sorted(frames.collect_at_most(self.table, MOST_INPUTS, "candidate features"))
+        return sorted(self.table.collect())
 
     @cached_property
     def varying(self) -> list[Row]:
@@ -142,20 +142,21 @@ class Candidates:
 
         Trees and correlations are blind to scale, and the lasso standardizes the moments instead.
         """
-        parts = [doubles(_filled(found) for found in self.varying if not found.is_indicator)]
-        for column in self._texts:
-            levels = [found.level for found in self.varying if found.source_column == column]
-            parts.append(one_hot(quote(column), levels))
-        inputs = f"concat({', '.join(parts)})"
-        return TrainingSet(self.rows, quote(self.key), quote(self.label), inputs, len(self.varying))
+        numbers = [_filled(found) for found in self.varying if not found.is_indicator]
+        levels = {
+            column: [found.level for found in self.varying if found.source_column == column]
+            for column in self._texts
+        }
+        inputs = doubles([*numbers, *(place_among(quote(name), levels[name]) for name in levels)])
+        layout = Layout(len(numbers), tuple(map(len, levels.values())))
+        return TrainingSet(self.rows, quote(self.key), quote(self.label), inputs, layout)
 
     @cached_property
     def closeness(self) -> list[float | None]:
         """Each varying candidate's greatest absolute correlation with any earlier one."""
         if not self.varying:
             return []
-        correlations = np.abs(self.training.moments().correlations()[:-1, :-1])
-        return [None, *np.tril(correlations, -1).max(axis=1)[1:].tolist()]
+        return [None, *self.training.moments().closeness()[1:].tolist()]
 
     def uncorrelated(self, threshold: float = GREATEST_CORRELATION) -> list[int]:
         """The places in :attr:`varying` of those close to no earlier one, dropped or not."""

@@ -17,31 +17,32 @@ from pyspark.sql import DataFrame
 
 from platewear.functions.randomness import DEFAULT_SEED
 from platewear.learning import partials, splits, trees
-from platewear.learning.bins import Bins
+from platewear.learning.bins import NO_SPLIT, Bins
 from platewear.learning.partials import Batches, Partial
-from platewear.learning.splits import NO_SPLIT, LabelScale, SplitRule
+from platewear.learning.splits import LabelScale, SplitRule
 from platewear.learning.training import TrainingSet
 from platewear.learning.trees import Block
 
 UNLIMITED_DEPTH = 30
 
-# A node counts as small at a 16th of the training rows, but within these bounds.
-SUBTREE_ROWS = (4_096, 500_000)
 _STRAGGLER_ALLOWANCE = 2
 
-# A node while its tree grows: ``open`` until it is split or known to be a leaf.
+# A node while its tree grows: ``open`` until it is split or known to be a leaf. Its ``seed``
+# follows from the number of the tree and the path to the node.
 GROWING_NODE = np.dtype(
     [
         *((name, trees.NODE[name]) for name in trees.NODE.names),
         ("depth", "u1"),
         ("size", "f8"),
         ("gain", "f8"),
+        ("seed", "u8"),
         ("tree", "i4"),
         ("open", "?"),
     ],
     align=True,
 )
 
+_SIDES = np.array([1, 2], dtype=np.uint64)
 _TREES_PER_CROWN = 16
 _MOST_NODES_PER_BATCH = 4_000_000
 _MOST_CELLS_PER_TASK = 4_000_000
@@ -68,23 +69,22 @@ class Forest:
     def rule(self, width: int) -> SplitRule:
         """The rule for splits among ``width`` inputs."""
         drawn = {"all": width, "sqrt": math.isqrt(width), "log2": width.bit_length() - 1}
-        return SplitRule(self.min_split, self.min_leaf, max(1, drawn[self.max_features]), self.seed)
+        return SplitRule(self.min_split, self.min_leaf, max(1, drawn[self.max_features]))
 
     def extend(self, nodes: np.ndarray, found: np.ndarray) -> np.ndarray:
         """Close the nodes that ``found`` reports on, appending two children for each split."""
-        nodes["value"][found["node"]] = found["whole"].imag / found["whole"].real
+        nodes["value"][found["node"]] = np.rint(found["mean"])
         nodes["open"][found["node"]] = False
-        found = found[found["bin"] != NO_SPLIT]
+        found = found[found["cell"] != NO_SPLIT]
         parents = found["node"]
-        for field in ("input", "bin", "gain"):
-            nodes[field][parents] = found[field]
+        nodes["cell"][parents], nodes["gain"][parents] = found["cell"], found["gain"]
         nodes["left"][parents] = len(nodes) + 2 * np.arange(len(found))
 
-        sums = np.column_stack([found["whole"] - found["right"], found["right"]]).ravel()
         children = _open_leaves(np.repeat(nodes["tree"][parents], 2), first=len(nodes))
-        children["size"], children["value"] = sums.real, sums.imag / sums.real
+        children["size"], children["value"] = found["sizes"].ravel(), np.rint(found["means"].ravel())
+        children["seed"] = splits.scrambled(nodes["seed"][parents, None] ^ _SIDES).ravel()
         children["depth"] = np.repeat(nodes["depth"][parents], 2) + 1
-        divisible = sums.real >= max(self.min_split, 2 * self.min_leaf)
+        divisible = children["size"] >= max(self.min_split, 2 * self.min_leaf)
         children["open"] = divisible & (children["depth"] < self.depth_limit)
         return np.concatenate([nodes, children])
 
@@ -97,27 +97,39 @@ class Crown(NamedTuple):
     roots: int
     nodes: np.ndarray
 
-    def samples(self, block: Block, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def samples(
+        self, block: Block, bins: Bins, nodes: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each tree with any of the marked ``nodes``: every row's leaf, and its draws."""
         numbers = np.unique(self.nodes["tree"][nodes])
         samples = bootstrap_draws(block.keys, numbers, self.forest.seed)
         samples *= block.folds != self.forest.held_out
         for root, draws in zip(numbers - self.nodes["tree"][0], samples):
-            yield trees.leaves_of_tree(self.nodes, root, block.binned), draws
+            yield trees.leaves_of_tree(self.nodes, root, bins, block.binned), draws
 
-    def larger_than(self, rows: int) -> np.ndarray:
-        """Which nodes are open and hold more than ``rows``."""
-        return self.nodes["open"] & (self.nodes["size"] > rows)
+    def large(self, rows: int, histogram_rows: float) -> np.ndarray:
+        """Which open nodes are split by another pass instead of being handed to a task.
+
+        These hold more than ``rows``, or have so few levels left that their histograms, of which
+        each weighs as much as ``histogram_rows`` rows, are less to shuffle than their rows.
+        """
+        splits_left = 2.0 ** (self.forest.depth_limit - self.nodes["depth"]) - 1
+        limit = np.minimum(rows, splits_left * histogram_rows)
+        return self.nodes["open"] & (self.nodes["size"] > limit)
 
 
 class CrownBatch(NamedTuple):
-    """Crowns that share their passes, and the training ``rows`` in ``lanes`` that those read."""
+    """Crowns that share their passes, and the training ``rows`` in ``lanes`` that those read.
+
+    If the crowns are ``bare`` roots, each lane is a single partition.
+    """
 
     crowns: list[Crown]
     bins: Bins
     scale: LabelScale
     rows: DataFrame
     lanes: int
+    bare: bool = False
 
 
 def bootstrap_draws(keys: np.ndarray, tree_numbers: np.ndarray, seed: int) -> np.ndarray:
@@ -133,20 +145,26 @@ def grow_crowns(
     training: TrainingSet, bins: Bins, forests: Sequence[Forest]
 ) -> Iterator[CrownBatch]:
     """Split the trees of all ``forests`` until their open nodes are small."""
-    scale, small = trees.label_scale(training), int(np.clip(training.size // 16, *SUBTREE_ROWS))
+    scale = trees.label_scale(training)
+    small = int(np.clip(training.size // 16, *trees.SUBTREE_ROWS))
+    histogram_rows = training.partitions * bins.cell_count
     for crowns in _batches_of_roots(training, forests, small):
+        if trees.has_small_root(training):
+            yield CrownBatch(crowns, bins, scale, *training.in_single_task_lanes(len(crowns)), True)
+            continue
         batch = CrownBatch(crowns, bins, scale, *training.in_lanes(len(crowns)))
         for level in count():
             # Lopsided splits leave a few nodes a little too large, which are not worth more passes.
             limit = small if small << level < training.size else small * _STRAGGLER_ALLOWANCE
-            places = [i for i, crown in enumerate(crowns) if crown.larger_than(limit).any()]
-            if not places:
+            marks = (crown.large(limit, histogram_rows) for crown in crowns)
+            large = {place: marked for place, marked in enumerate(marks) if marked.any()}
+            if not large:
                 break
-            found = _splits_of_large_nodes(batch, places, limit, training.partitions)
-            for place in places:
+            found = _splits_of_large_nodes(batch, large, training.partitions)
+            for place, marked in large.items():
                 crown = crowns[place]
                 # A root whose sample is empty gets no report, and stays a leaf.
-                crown.nodes["open"][crown.larger_than(limit)] = False
+                crown.nodes["open"][marked] = False
                 crowns[place] = crown._replace(nodes=crown.forest.extend(crown.nodes, found[place]))
         yield batch
 
@@ -154,7 +172,8 @@ def grow_crowns(
 def _open_leaves(tree_numbers: np.ndarray, first: int = 0) -> np.ndarray:
     nodes = np.zeros(len(tree_numbers), dtype=GROWING_NODE)
     nodes["left"] = first + np.arange(len(nodes))
-    nodes["bin"], nodes["tree"], nodes["open"], nodes["size"] = NO_SPLIT, tree_numbers, True, np.inf
+    nodes["cell"], nodes["tree"] = NO_SPLIT, tree_numbers
+    nodes["open"], nodes["size"] = True, np.inf
     return nodes
 
 
@@ -163,33 +182,37 @@ def _batches_of_roots(
 ) -> Iterator[list[Crown]]:
     """All trees as bare roots, in as few batches as keep the nodes sent to the tasks bounded."""
     batch, batch_nodes = [], 0
+    cores = training.spark.sparkContext.defaultParallelism
+    most_together = _TREES_PER_CROWN
+    if trees.has_small_root(training):
+        most_together = min(most_together, math.ceil(sum(each.trees for each in forests) / cores / 4))
     for number, forest in enumerate(forests):
         mean = trees.label_scale(training).to_units(training.mean_label(forest.held_out))
         tree_nodes = min(2 << forest.depth_limit, 1 + 4 * training.size // small)
-        together = int(np.clip(_MOST_NODES_PER_BATCH // tree_nodes, 1, _TREES_PER_CROWN))
+        together = int(np.clip(_MOST_NODES_PER_BATCH // tree_nodes, 1, most_together))
         for numbers in np.array_split(np.arange(forest.trees), math.ceil(forest.trees / together)):
             if batch and batch_nodes + len(numbers) * tree_nodes > _MOST_NODES_PER_BATCH:
                 yield batch
                 batch, batch_nodes = [], 0
             roots = _open_leaves(numbers)
             roots["value"] = mean
+            roots["seed"] = splits.scrambled(splits.scrambled(numbers) + np.uint64(forest.seed))
             batch.append(Crown(number, forest, len(roots), roots))
             batch_nodes += len(roots) * tree_nodes
     yield batch
 
 
 def _splits_of_large_nodes(
-    batch: CrownBatch, places: list[int], small: int, partitions: int
+    batch: CrownBatch, large: dict[int, np.ndarray], partitions: int
 ) -> dict[int, np.ndarray]:
-    """One pass over the rows, for the crowns at ``places``."""
+    """One pass over the rows, for the ``large`` nodes of the crowns at some places."""
     bins, scale, lanes = batch.bins, batch.scale, batch.lanes
-    active = [batch.crowns[place] for place in places]
+    active, marks = [batch.crowns[place] for place in large], list(large.values())
 
-    def of_trees(crown: Crown, block: Block, cells: np.ndarray) -> Iterator[splits.Histogram]:
-        large = crown.larger_than(small)
-        for leaves, draws in crown.samples(block, large):
-            rows = np.flatnonzero(large[leaves] & (draws > 0))
-            amounts = draws[rows] * (1 + 1j * block.labels[rows])
+    def of_trees(key: int, block: Block, cells: np.ndarray) -> Iterator[splits.Histogram]:
+        for leaves, draws in active[key].samples(block, bins, marks[key]):
+            rows = np.flatnonzero(marks[key][leaves] & (draws > 0))
+            amounts = scale.amounts(block.labels[rows], draws[rows])
             yield splits.histogram(leaves[rows], cells.take(rows, axis=0), amounts, bins)
 
     def of_partition(batches: Batches) -> Iterator[Partial]:
@@ -198,14 +221,15 @@ def _splits_of_large_nodes(
             cells = bins.cells(block.binned)
             for key in range(block.lane, len(active), lanes):
                 earlier = [held[key]] if key in held else []
-                held[key] = splits.merge_histograms(*earlier, *of_trees(active[key], block, cells))
+                held[key] = splits.merge_histograms(*earlier, *of_trees(key, block, cells))
                 if sum(len(keys) for keys, _ in held.values()) > _MOST_CELLS_PER_TASK:
                     yield from held.items()
                     held = {}
         yield from held.items()
 
     def choose(key: int, found: splits.Histogram) -> np.ndarray:
-        return splits.best_splits(found, bins, active[key].forest.rule(len(bins.columns)))
+        rule = active[key].forest.rule(len(bins.inputs))
+        return splits.best_splits(found, bins, scale, rule, active[key].nodes["seed"])
 
     chosen = partials.reduce_by_key(
         partials.to_partials(batch.rows, of_partition),
@@ -214,4 +238,4 @@ def _splits_of_large_nodes(
         merge=splits.merge_histograms,
         finish=choose,
     )
-    return {place: chosen[key] for key, place in enumerate(places)}
+    return {place: chosen[key] for key, place in enumerate(large)}

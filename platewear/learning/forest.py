@@ -16,62 +16,69 @@ from pyspark.sql import DataFrame
 from platewear.functions.sql import aggregates
 from platewear.learning import partials, trees
 from platewear.learning.crowns import Crown, CrownBatch, Forest, grow_crowns
+from platewear.learning.large_forest import NO_PART, LargeForestModel
 from platewear.learning.partials import Batches, Partial
-from platewear.learning.subtrees import finished_subtrees, shuffled_packs
+from platewear.learning.subtrees import growth_below
 from platewear.learning.training import TrainingSet
 from platewear.learning.trees import TreeEnsembleModel
 from platewear.operators.frames import union_all
 from platewear.workspace import materialize
 
+# The subtrees of a larger forest stay in a table. Its predictions are the same.
+MOST_BROADCAST_BYTES = 128 << 20
+
 
 def fit_forest(training: TrainingSet, **settings) -> TreeEnsembleModel:
-    """Fit a random forest with the given :class:`Forest` settings."""
+    """Fit a random forest, of any size, with the given :class:`Forest` settings."""
     forest, bins, scale = Forest(**settings), training.bins(), trees.label_scale(training)
-    tables, roots, count = [], [], 0
-
-    def append(nodes: np.ndarray) -> np.ndarray:
-        nonlocal count
-        tables.append(_for_scoring(nodes))
-        tables[-1]["left"] += count
-        count += len(nodes)
-        return tables[-1]
-
+    tables, roots, parts = [], [], []
     for batch in grow_crowns(training, bins, [forest]):
-        upper = []
+        firsts = []
         for crown in batch.crowns:
-            roots.extend(range(count, count + crown.roots))
-            upper.append(append(crown.nodes))
-        for place, (anchors, nodes) in _collected_subtrees(batch, trees.MOST_MODEL_NODES - count):
-            upper[place][anchors] = append(nodes)[: len(anchors)]
-    return TreeEnsembleModel.of(
-        "forest",
-        bins,
-        np.concatenate(tables),
-        np.array(roots),
-        offset=scale.origin,
-        factor=scale.unit / forest.trees,
-    )
+            firsts.append(sum(map(len, tables)))
+            roots.extend(range(firsts[-1], firsts[-1] + crown.roots))
+            tables.append(_for_scoring(crown.nodes, firsts[-1]))
+        parts.append(_subtree_table(batch, firsts))
+    upper, subtrees = np.concatenate(tables), materialize(union_all(parts))
+    shared = {"roots": roots, "offset": scale.origin, "factor": scale.unit / forest.trees}
+    if subtrees.selectExpr("nvl(sum(length(nodes)), 0)").first()[0] <= MOST_BROADCAST_BYTES:
+        return TreeEnsembleModel.of("forest", bins, nodes=_grafted(upper, subtrees), **shared)
 
+    part_of, starts = np.full(len(upper), NO_PART), np.zeros(len(upper), dtype=int)
+    for part, anchors in subtrees.select("part", "anchors").collect():
+        part_of[anchors], starts[anchors], upper["value"][anchors] = part, range(len(anchors)), 0
+    model = LargeForestModel.of("forest", bins, nodes=upper, parts=part_of, starts=starts, **shared)
+    model.tables["subtrees"] = subtrees.drop("anchors")
+    return model
 
-def _for_scoring(nodes: np.ndarray) -> np.ndarray:
-    return nodes[list(trees.NODE.names)].astype(trees.NODE)
 
+def _for_scoring(nodes: np.ndarray, first: int = 0) -> np.ndarray:
+    """The nodes as they are stored from position ``first`` on."""
+    stored = nodes[list(trees.NODE.names)].astype(trees.NODE)
+    stored["left"] += first
+    return stored
 
-def _collected_subtrees(batch: CrownBatch, most_nodes: int) -> list[Partial]:
-    crowns, bins = batch.crowns, batch.bins
 
-    def finish(batches: Batches) -> Iterator[Partial]:
-        for grown in finished_subtrees(batches, crowns, bins):
-            yield grown.crown, (grown.anchors, _for_scoring(grown.nodes))
-
-    packs, _ = shuffled_packs(batch)
-    subtrees = materialize(partials.to_partials(packs, finish))
-    size = subtrees.selectExpr("coalesce(sum(length(payload)), 0)").first()[0]
-    if size > most_nodes * trees.NODE.itemsize:
-        raise ValueError(
-            f"The forest has over {trees.MOST_MODEL_NODES} nodes; lower max_depth or raise min_leaf"
-        )
-    return partials.collect_partials(subtrees)
+def _subtree_table(batch: CrownBatch, firsts: list[int]) -> DataFrame:
+    """A few subtrees per row, with their anchors counted through crowns that begin at ``firsts``."""
+    source, _, grow = growth_below(batch)
+
+    def finish(batches: Batches) -> Batches:
+        for grown in grow(batches):
+            anchors = (grown.anchors + firsts[grown.crown]).tolist()
+            nodes = _for_scoring(grown.nodes).tobytes()
+            yield pa.record_batch({"part": anchors[:1], "anchors": [anchors], "nodes": [nodes]})
+
+    return source.mapInArrow(finish, "part BIGINT, anchors ARRAY<BIGINT>, nodes BINARY")
+
+
+def _grafted(upper: np.ndarray, subtrees: DataFrame) -> np.ndarray:
+    tables, count = [upper], len(upper)
+    for _, anchors, nodes in sorted(subtrees.collect()):
+        tables.append(_for_scoring(np.frombuffer(nodes, trees.NODE), count))
+        upper[anchors] = tables[-1][: len(anchors)]
+        count += len(tables[-1])
+    return np.concatenate(tables)
 
 
 def forest_importances(training: TrainingSet, inputs: Sequence[int], forest: Forest) -> np.ndarray:
@@ -89,18 +96,19 @@ def forest_importances(training: TrainingSet, inputs: Sequence[int], forest: For
 
 def _split_gains(batch: CrownBatch, tree_count: int) -> np.ndarray:
     crowns, bins = batch.crowns, batch.bins
+    source, tasks, grow = growth_below(batch)
 
     def by_tree_and_input(tables: Iterable[np.ndarray]) -> np.ndarray:
-        gains = np.zeros((tree_count, len(bins.columns)))
+        gains = np.zeros((tree_count, len(bins.inputs)))
         for nodes in tables:
-            np.add.at(gains, (nodes["tree"], nodes["input"]), nodes["gain"])
+            split = nodes[nodes["gain"] > 0]
+            np.add.at(gains, (split["tree"], bins.input_of_cell[split["cell"]]), split["gain"])
         return gains
 
     def finish(batches: Batches) -> Iterator[Partial]:
-        yield 0, by_tree_and_input(part.nodes for part in finished_subtrees(batches, crowns, bins))
+        yield 0, by_tree_and_input(part.nodes for part in grow(batches))
 
-    packs, tasks = shuffled_packs(batch)
-    below = partials.reduce_by_key(partials.to_partials(packs, finish), 1, tasks, np.add)
+    below = partials.reduce_by_key(partials.to_partials(source, finish), 1, tasks, np.add)
     return by_tree_and_input(crown.nodes for crown in crowns) + below.get(0, 0)
 
 
@@ -124,7 +132,8 @@ def held_out_errors(training: TrainingSet, forests: Sequence[Forest]) -> list[fl
 
 def _error_parts(batch: CrownBatch) -> DataFrame:
     """Rows whose sum per ``forest`` and row ``key`` is that held-out row's prediction error."""
-    crowns, bins, scale, rows, lanes = batch
+    crowns, bins, scale, rows, lanes, _ = batch
+    source, _, grow = growth_below(batch)
 
     def as_batch(crown: Crown, keys: np.ndarray, errors: np.ndarray) -> pa.RecordBatch:
         numbers = np.full(len(keys), crown.number)
@@ -137,16 +146,14 @@ def _error_parts(batch: CrownBatch) -> DataFrame:
             for crown in crowns[block.lane :: lanes]:
                 held_out = block.folds == crown.forest.held_out
                 binned, labels = block.binned[held_out], block.labels[held_out]
-                errors = sum(
-                    crown.nodes["value"][trees.leaves_of_tree(crown.nodes, root, binned)] - labels
-                    for root in range(crown.roots)
-                )
+                errors = -crown.roots * labels
+                for root in range(crown.roots):
+                    errors += crown.nodes["value"][trees.leaves_of_tree(crown.nodes, root, bins, binned)]
                 yield as_batch(crown, block.keys[held_out], errors)
 
     def of_subtrees(batches: Batches) -> Batches:
-        for grown in finished_subtrees(batches, crowns, bins):
+        for grown in grow(batches):
             yield as_batch(crowns[grown.crown], grown.held_out_keys, grown.held_out_shifts)
 
     schema = "forest BIGINT, key BIGINT, error DOUBLE"
-    packs, _ = shuffled_packs(batch)
-    return rows.mapInArrow(of_crowns, schema).unionByName(packs.mapInArrow(of_subtrees, schema))
+    return rows.mapInArrow(of_crowns, schema).unionByName(source.mapInArrow(of_subtrees, schema))

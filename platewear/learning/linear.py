@@ -6,21 +6,18 @@ errors, then follow from those small matrices without reading a row again.
 
 from __future__ import annotations
 
-import logging
+import json
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from platewear.functions.arrays import doubles
-from platewear.functions.sql import double
+from platewear.learning.layout import Layout
 from platewear.learning.moments import Moments
 from platewear.learning.stored_model import StoredModel
 from platewear.learning.training import TrainingSet
 
-log = logging.getLogger(__name__)
-
 # From moments and a list of penalties to a matrix with one column of weights per penalty.
 Solver = Callable[[Moments, Sequence[float]], np.ndarray]
 
@@ -30,44 +27,55 @@ LASSO_ALPHA = 0.1
 
 _RANK_TOLERANCE = 1e-11
 _LASSO_TOLERANCE = 1e-10
-_MOST_LASSO_STEPS = 100_000
+_GRADIENT_TOLERANCE = 1e-11
+_POWER_STEPS = 100
+_MOST_STEPS = 100_000
 
 
 class LinearModel(StoredModel):
     """An ``intercept`` plus ``weights`` times the inputs, evaluated in the JVM."""
 
     def prediction(self, spark: SparkSession, inputs: Column) -> Column:
-        weights = F.expr(doubles(map(double, self.arrays["weights"])))
-        terms = F.zip_with(inputs, weights, lambda value, weight: value * weight)
-        return F.aggregate(terms, F.lit(float(self.arrays["intercept"])), lambda a, b: a + b)
+        layout, weights = Layout.from_array(self.arrays["layout"]), self.arrays["weights"]
+        numbers = F.slice(inputs, 1, layout.numbers)
+        terms = F.zip_with(numbers, _constants(weights[: layout.numbers]), lambda x, w: x * w)
+        total = F.aggregate(terms, F.lit(float(self.arrays["intercept"])), lambda a, b: a + b)
+        for column, own in layout.coded_columns():
+            total += _constants(np.append(0.0, weights[own]))[inputs[column].cast("int")]
+        return total
+
+
+def _constants(values: np.ndarray) -> Column:
+    return F.from_json(F.lit(json.dumps(values.tolist())), "ARRAY<DOUBLE>")
 
 
 def fit_least_squares(training: TrainingSet) -> LinearModel:
     """Minimise the squared errors. Of equally good weights, the smallest are taken."""
-    moments = training.moments()
-    return _model("linear", moments, least_squares_weights(moments))
+    return _model("linear", training, least_squares_weights(training.moments()))
 
 
 def fit_ridge(training: TrainingSet, alpha: float = RIDGE_ALPHA) -> LinearModel:
     """Minimise the summed squared errors plus ``alpha`` times the squared weights."""
-    moments = training.moments()
-    return _model("ridge", moments, ridge_weights(moments, [alpha])[:, 0])
+    return _model("ridge", training, ridge_weights(training.moments(), [alpha])[:, 0])
 
 
 def fit_lasso(training: TrainingSet, alpha: float = LASSO_ALPHA) -> LinearModel:
     """Minimise half the mean squared error plus ``alpha`` times the absolute weights."""
-    moments = training.moments()
-    return _model("lasso", moments, lasso_weights(moments, [alpha])[:, 0])
+    return _model("lasso", training, lasso_weights(training.moments(), [alpha])[:, 0])
 
 
-def _model(family: str, moments: Moments, weights: np.ndarray) -> LinearModel:
-    intercept = moments.mean[-1] - moments.mean[:-1] @ weights
-    return LinearModel(family, weights=weights, intercept=np.array(intercept))
+def _model(family: str, training: TrainingSet, weights: np.ndarray) -> LinearModel:
+    mean = training.moments().mean
+    intercept = np.array(mean[-1] - mean[:-1] @ weights)
+    return LinearModel(family, layout=training.layout.to_array(), weights=weights, intercept=intercept)
 
 
 def least_squares_weights(moments: Moments) -> np.ndarray:
     """The minimum-norm solution. Rank is decided on correlations, so rare indicators are kept."""
-    strengths, directions = np.linalg.eigh(moments.correlations()[:-1, :-1])
+    if moments.is_sparse.any():
+        return _conjugate_gradients(moments, 0.0)
+    correlations = moments.divided_by(moments.spreads()).scatter[:-1, :-1] / moments.rows
+    strengths, directions = np.linalg.eigh(correlations)
     directions = directions / moments.spreads()[:-1, None]
     solid = strengths > _RANK_TOLERANCE * strengths.max(initial=0)
     basis, slack = directions[:, solid], np.linalg.qr(directions[:, ~solid]).Q
@@ -77,14 +85,32 @@ def least_squares_weights(moments: Moments) -> np.ndarray:
 
 def ridge_weights(moments: Moments, alphas: Sequence[float]) -> np.ndarray:
     """Ridge solutions for positive penalties."""
+    if moments.is_sparse.any():
+        return np.column_stack([_conjugate_gradients(moments, alpha) for alpha in alphas])
     strengths, directions = np.linalg.eigh(moments.scatter[:-1, :-1])
     pull = directions.T @ moments.scatter[:-1, -1]
     return directions @ (pull[:, None] / (strengths.clip(0)[:, None] + np.asarray(alphas)))
 
 
+def _conjugate_gradients(moments: Moments, alpha: float) -> np.ndarray:
+    """The ridge solution without a square matrix. Starting from 0, it has the minimum norm."""
+    direction = residual = moments.label_products()
+    weights, size = np.zeros_like(residual), residual @ residual
+    goal = _GRADIENT_TOLERANCE**2 * size
+    for _ in range(_MOST_STEPS):
+        if size <= goal:
+            return weights
+        bent = moments.times(direction[:, None])[:, 0] + alpha * direction
+        stride = size / (direction @ bent)
+        weights, residual = weights + stride * direction, residual - stride * bent
+        size, earlier = residual @ residual, size
+        direction = residual + size / earlier * direction
+    raise ArithmeticError(f"Least squares did not converge in {_MOST_STEPS} steps")
+
+
 def greatest_useful_alpha(moments: Moments) -> float:
     """The least lasso penalty at which all weights are 0."""
-    return float(np.abs(moments.scatter[:-1, -1] / moments.rows).max(initial=0))
+    return float(np.abs(moments.label_products() / moments.rows).max(initial=0))
 
 
 def lasso_weights(moments: Moments, alphas: Sequence[float]) -> np.ndarray:
@@ -94,25 +120,36 @@ def lasso_weights(moments: Moments, alphas: Sequence[float]) -> np.ndarray:
     variance, restarting the momentum whenever it points uphill (O'Donoghue and Candès, 2015).
     """
     spread, label_spread = moments.spreads()[:-1, None], moments.spreads()[-1]
-    curvature = moments.correlations()[:-1, :-1]
-    pull = moments.scatter[:-1, -1:] / moments.rows / spread
-    step = 1 / np.linalg.eigvalsh(curvature).max(initial=1.0)
+    correlations = moments.divided_by(moments.spreads() * moments.rows**0.5)
+    pull = moments.label_products()[:, None] / moments.rows / spread
+    step = 1 / _greatest_curvature(correlations)
     shrink = step * (np.asarray(alphas) / spread)
 
+    solved, unsolved = np.zeros_like(shrink), np.arange(len(alphas))
     weights = lookahead = np.zeros_like(shrink)
     run = np.zeros(len(alphas))
-    for _ in range(_MOST_LASSO_STEPS):
-        moved = lookahead - step * (curvature @ lookahead - pull)
+    for _ in range(_MOST_STEPS):
+        moved = lookahead - step * (correlations.times(lookahead) - pull)
         following = moved - np.clip(moved, -shrink, shrink)
         stride, progress = following - lookahead, following - weights
-        weights = following
-        if np.abs(stride).max(initial=0) <= _LASSO_TOLERANCE * step * label_spread:
-            break
         run = np.where((stride * progress).sum(axis=0) < 0, 0, run + 1)
-        lookahead = weights + progress * (run / (run + 3))
-    else:
-        log.warning("The lasso did not converge in %d steps", _MOST_LASSO_STEPS)
-    return weights / spread
+        weights, lookahead = following, following + progress * (run / (run + 3))
+        done = np.abs(stride).max(axis=0, initial=0) <= _LASSO_TOLERANCE * step * label_spread
+        if done.any():
+            solved[:, unsolved[done]] = weights[:, done]
+            state = (unsolved, weights, lookahead, shrink, run)
+            unsolved, weights, lookahead, shrink, run = (part[..., ~done] for part in state)
+        if not len(unsolved):
+            return solved / spread
+    raise ArithmeticError(f"The lasso did not converge in {_MOST_STEPS} steps")
+
+
+def _greatest_curvature(correlations: Moments) -> float:
+    """A little more than the largest eigenvalue, by power iteration, and at least 1."""
+    vector = np.random.default_rng(0).normal(size=(len(correlations.mean) - 1, 1))
+    for _ in range(_POWER_STEPS):
+        vector = correlations.times(vector / (np.linalg.norm(vector) or 1))
+    return max(1.05 * np.linalg.norm(vector), 1.0)
 
 
 def held_out_errors(
@@ -122,7 +159,9 @@ def held_out_errors(
     errors = {}
     for fold, held_out in folds.items():
         fitted = Moments.pooled(part for other, part in folds.items() if other != fold)
-        residual = np.vstack([solve(fitted, alphas), -np.ones(len(alphas))])
-        scatter = (residual * (held_out.scatter @ residual)).sum(axis=0).clip(0)
-        errors[fold] = scatter / held_out.rows + ((held_out.mean - fitted.mean) @ residual) ** 2
+        weights = solve(fitted, alphas)
+        explained = weights * (2 * held_out.label_products()[:, None] - held_out.times(weights))
+        scatter = (held_out.scatter[-1, -1] - explained.sum(axis=0)).clip(0)
+        shift = held_out.mean - fitted.mean
+        errors[fold] = scatter / held_out.rows + (shift[:-1] @ weights - shift[-1]) ** 2
     return errors

@@ -10,12 +10,13 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from platewear.functions.randomness import DEFAULT_SEED
 from platewear.functions.sql import double, quote
 from platewear.learning import boosting, forest, linear, network, trees
 from platewear.learning.attempts import attempt_all
 from platewear.learning.evaluation import METRICS, split_metrics
 from platewear.learning.preprocessing import Fills, Preprocessor, learn_fills
-from platewear.learning.stored_model import FEATURES
+from platewear.learning.stored_model import FEATURES, INPUTS
 from platewear.learning.training import TrainingSet
 from platewear.operators.frames import small_table
 from platewear.sources import files
@@ -32,6 +33,7 @@ FAMILIES: Mapping[str, Callable[..., Transformer]] = {
     "boosting": boosting.fit_boosting,
     "attention_mlp": network.fit_network,
 }
+SEEDED_FAMILIES = ("tree", "forest", "boosting", "attention_mlp")
 
 _PIPELINE = "pipeline_model"
 _LEADERBOARD = f"""model STRING, {", ".join(f"{name} DOUBLE" for name in METRICS)},
@@ -43,6 +45,7 @@ class Experiment:
 
     Scaling, text levels and models are learned from the train rows. Fill values are learned from
     the splits in ``fill_from``. The table is read several times, so it should be stored.
+    ``learners`` is the number of partitions on which the network trains side by side.
     """
 
     def __init__(
@@ -52,12 +55,16 @@ class Experiment:
         label: str,
         features: Sequence[str],
         fill_from: Sequence[str] = ("train",),
+        seed: int = DEFAULT_SEED,
+        learners: int | None = None,
     ):
         self.rows = rows
         self.key = key
         self.label = label
         self.features = list(features)
         self.fill_from = list(fill_from)
+        self.seed = seed
+        self.learners = learners
 
     def split(self, *names: str) -> DataFrame:
         """The rows of some splits."""
@@ -76,11 +83,12 @@ class Experiment:
     @cached_property
     def training(self) -> TrainingSet:
         """The encoded train rows."""
-        inputs, width = self.preprocessor.inputs(), self.preprocessor.width
-        return TrainingSet(self.split("train"), quote(self.key), quote(self.label), inputs, width)
+        stored = (quote(self.key), quote(self.label), self.preprocessor.inputs())
+        return TrainingSet(self.split("train"), *stored, self.preprocessor.layout, self.learners)
 
     def fit(self, family: str, **settings) -> PipelineModel:
         """Fit one of the ``FAMILIES``. The result scores rows of raw features."""
+        settings = with_seed(family, settings, self.seed)
         return PipelineModel([self.preprocessor, FAMILIES[family](self.training, **settings)])
 
     def score_labelled(self, model: PipelineModel) -> DataFrame:
@@ -124,9 +132,14 @@ class Experiment:
         return small_table(spark, records, _LEADERBOARD), attempts[ranking[0]].result[0]
 
 
+def with_seed(family: str, settings: Mapping, seed: int) -> Mapping:
+    """The settings, with ``seed`` if the family draws at random and they name none."""
+    return {"seed": seed, **settings} if family in SEEDED_FAMILIES else settings
+
+
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add the model's ``prediction`` to rows of raw features."""
-    return model.transform(rows).drop(FEATURES)
+    return model.transform(rows).drop(INPUTS, FEATURES)
 
 
 def save_model(model: PipelineModel, model_dir: str) -> None:

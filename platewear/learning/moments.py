@@ -1,4 +1,9 @@
-"""Means and cross products: all that linear models and correlations need to know of the rows."""
+"""Means and cross products: all that linear models and correlations need to know of the rows.
+
+The indicators of a text column with many levels are *sparse*: most pairs of them never meet in a
+row. Their products with each other are kept as counts of the pairs that do, so the moments grow
+with the number of levels and not with its square.
+"""
 
 from __future__ import annotations
 
@@ -8,21 +13,55 @@ from typing import NamedTuple
 
 import numpy as np
 
+from platewear.learning.layout import Layout
+
+# A text column with more levels is sparse. This changes how results are computed, not what they are.
+DENSE_LEVELS = 256
+
+_CELLS_AT_ONCE = 1 << 22
+
 
 class Moments(NamedTuple):
-    """The row count, column means and centred cross products. The label is the last column."""
+    """The row count, column means and cross products. The label is the last column.
+
+    ``scatter`` holds the centred products among the dense columns, and ``crossed`` those of each
+    sparse column with the dense ones. ``products`` are the uncentred products of the sorted
+    ``pairs`` of sparse columns.
+    """
 
     rows: int
     mean: np.ndarray
+    is_sparse: np.ndarray
     scatter: np.ndarray
+    crossed: np.ndarray
+    pairs: np.ndarray
+    products: np.ndarray
 
     @classmethod
-    def of(cls, matrix: np.ndarray) -> Moments:
-        """The moments of the rows of a matrix. A constant column has a scatter of exactly 0."""
-        shifted = matrix - matrix[0]
+    def of(cls, stored: np.ndarray, labels: np.ndarray, layout: Layout) -> Moments:
+        """The moments of some stored rows. A constant column has a scatter of exactly 0."""
+        dense = np.column_stack([layout.expanded(stored, DENSE_LEVELS), labels])
+        shifted = dense - dense[0]
         offset = shifted.mean(axis=0)
         centred = shifted - offset
-        return cls(len(matrix), matrix[0] + offset, centred.T @ centred)
+
+        is_sparse, ones = np.zeros(layout.width + 1, bool), np.zeros((0, len(dense)), int)
+        for column, inputs in layout.coded_columns():
+            if inputs.stop - inputs.start > DENSE_LEVELS:
+                codes = stored[:, column].astype(int)
+                ones = np.vstack([ones, np.where(codes > 0, is_sparse.sum() + codes - 1, -1)])
+                is_sparse[inputs] = True
+        crossed = np.zeros((is_sparse.sum(), dense.shape[1]))
+        for places in ones:
+            np.add.at(crossed, places[places >= 0], centred[places >= 0])
+        met = np.stack(np.broadcast_arrays(ones[:, None], ones[None])).reshape(2, -1)
+        met = met[:, (met >= 0).all(axis=0)]
+
+        mean = np.empty(len(is_sparse))
+        mean[~is_sparse] = dense[0] + offset
+        mean[is_sparse] = np.bincount(ones[ones >= 0], minlength=len(crossed)) / len(dense)
+        counted = _summed(met, np.ones(met.shape[1]))
+        return cls(len(dense), mean, is_sparse, centred.T @ centred, crossed, *counted)
 
     @classmethod
     def pooled(cls, parts: Iterable[Moments]) -> Moments:
@@ -33,25 +72,104 @@ class Moments(NamedTuple):
         """The moments of both sets of rows (Chan, Golub and LeVeque, 1979)."""
         rows = self.rows + other.rows
         gap = other.mean - self.mean
-        between = np.outer(gap, gap) * (self.rows * other.rows / rows)
+        between = np.outer(gap, gap[~self.is_sparse]) * (self.rows * other.rows / rows)
         return Moments(
-            rows, self.mean + gap * (other.rows / rows), self.scatter + other.scatter + between
+            rows,
+            self.mean + gap * (other.rows / rows),
+            self.is_sparse,
+            self.scatter + other.scatter + between[~self.is_sparse],
+            self.crossed + other.crossed + between[self.is_sparse],
+            *_summed(np.hstack([self.pairs, other.pairs]), np.append(self.products, other.products)),
         )
 
     def only(self, inputs: Sequence[int]) -> Moments:
         """The moments of some inputs and the label."""
         kept = [*inputs, len(self.mean) - 1]
-        return Moments(self.rows, self.mean[kept], self.scatter[np.ix_(kept, kept)])
+        is_sparse, places = self.is_sparse[kept], self._places()[kept]
+        dense, sparse = places[~is_sparse], places[is_sparse]
+        renumbered = np.full(len(self.crossed), -1)
+        renumbered[sparse] = np.arange(len(sparse))
+        stays = (renumbered[self.pairs] >= 0).all(axis=0)
+        return Moments(
+            self.rows,
+            self.mean[kept],
+            is_sparse,
+            self.scatter[np.ix_(dense, dense)],
+            self.crossed[np.ix_(sparse, dense)],
+            *_summed(renumbered[self.pairs[:, stays]], self.products[stays]),
+        )
 
     def spreads(self) -> np.ndarray:
         """The population standard deviation of each column; 1 for a constant one."""
-        variances = np.diag(self.scatter) / self.rows
+        variances, is_square = np.empty(len(self.mean)), self.pairs[0] == self.pairs[1]
+        squares = np.bincount(self.pairs[0, is_square], self.products[is_square], len(self.crossed))
+        variances[self.is_sparse] = squares / self.rows - self.mean[self.is_sparse] ** 2
+        variances[~self.is_sparse] = np.diag(self.scatter) / self.rows
         return np.sqrt(np.where(variances > 0, variances, 1.0))
 
     def divided_by(self, divisors: np.ndarray) -> Moments:
         """The moments of the rows with each column divided by a number."""
-        return Moments(self.rows, self.mean / divisors, self.scatter / np.outer(divisors, divisors))
+        dense, sparse = divisors[~self.is_sparse], divisors[self.is_sparse]
+        return self._replace(
+            mean=self.mean / divisors,
+            scatter=self.scatter / np.outer(dense, dense),
+            crossed=self.crossed / np.outer(sparse, dense),
+            products=self.products / sparse[self.pairs].prod(axis=0),
+        )
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The matrix of the centred products of all inputs, times columns of ``weights``."""
+        if not len(self.crossed):
+            return self.scatter[:-1, :-1] @ weights
+        is_sparse, crossed = self.is_sparse[:-1], self.crossed[:, :-1]
+        dense, sparse, mean = weights[~is_sparse], weights[is_sparse], self.mean[self.is_sparse]
+        of_sparse = crossed @ dense - np.outer(self.rows * mean, mean @ sparse)
+        firsts = np.flatnonzero(np.diff(self.pairs[0], prepend=-1))
+        step = max(1, _CELLS_AT_ONCE // max(len(self.products), 1))
+        for start in range(0, weights.shape[1], step):
+            terms = self.products * sparse.T[start : start + step].take(self.pairs[1], axis=1)
+            sums = np.add.reduceat(terms, firsts, axis=1)
+            of_sparse[self.pairs[0, firsts], start : start + step] += sums.T
+        result = np.empty_like(weights)
+        result[~is_sparse] = self.scatter[:-1, :-1] @ dense + crossed.T @ sparse
+        result[is_sparse] = of_sparse
+        return result
+
+    def label_products(self) -> np.ndarray:
+        """The centred product of each input with the label."""
+        return self._scatter_of(len(self.mean) - 1, len(self.mean))[0, :-1]
+
+    def closeness(self) -> np.ndarray:
+        """Each input's greatest absolute correlation with an earlier one; 0 for the first."""
+        unit, count = self.divided_by(self.spreads()), len(self.mean) - 1
+        step = max(1, _CELLS_AT_ONCE // len(self.mean))
+        greatest = [
+            np.abs(np.tril(unit._scatter_of(start, min(start + step, count)), start - 1)).max(axis=1)
+            for start in range(0, count, step)
+        ]
+        return np.minimum(np.concatenate(greatest) / self.rows, 1.0)
+
+    def _places(self) -> np.ndarray:
+        """Each column's place among the sparse columns, or among the dense ones."""
+        return np.where(self.is_sparse, self.is_sparse.cumsum(), (~self.is_sparse).cumsum()) - 1
+
+    def _scatter_of(self, start: int, stop: int) -> np.ndarray:
+        """The centred products of a few consecutive columns with all columns."""
+        is_sparse, places = self.is_sparse[start:stop], self._places()[start:stop]
+        dense, sparse, mean = places[~is_sparse], places[is_sparse], self.mean[self.is_sparse]
+        among_sparse = -self.rows * np.outer(mean[sparse], mean)
+        first = self.is_sparse[:start].sum()
+        met = slice(*self.pairs[0].searchsorted([first, first + len(sparse)]))
+        among_sparse[self.pairs[0, met] - first, self.pairs[1, met]] += self.products[met]
+        result = np.empty((stop - start, len(self.mean)))
+        result[np.ix_(~is_sparse, ~self.is_sparse)] = self.scatter[dense]
+        result[np.ix_(~is_sparse, self.is_sparse)] = self.crossed[:, dense].T
+        result[np.ix_(is_sparse, ~self.is_sparse)] = self.crossed[sparse]
+        result[np.ix_(is_sparse, self.is_sparse)] = among_sparse
+        return result
+
 
-    def correlations(self) -> np.ndarray:
-        """Pearson's r between all columns; 0 for a constant one."""
-        return np.clip(self.divided_by(self.spreads()).scatter / self.rows, -1.0, 1.0)
+def _summed(pairs: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs in order, and the sum of each one's products."""
+    keys, places = np.unique(pairs[0] << 32 | pairs[1], return_inverse=True)
+    return np.stack(np.divmod(keys, 1 << 32)), np.bincount(places, products)

@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, SparkSession
 
 from platewear.functions.randomness import DEFAULT_SEED
+from platewear.learning.layout import Layout
 from platewear.learning.partials import Batches, Partial, matrix_of, reduce_by_key, to_partials
 from platewear.learning.stored_model import StoredModel
 from platewear.learning.training import TrainingSet
@@ -26,6 +27,8 @@ LAYER_WIDTHS = (256, 128, 128, 64, 1)
 # The decay rates and the stabiliser of Adam (Kingma and Ba, 2015).
 _DECAY_OF_MEAN, _DECAY_OF_SQUARE, _EPSILON = 0.9, 0.999, 1e-8
 
+_INPUTS_AT_ONCE = 1 << 22
+
 Layers = list[tuple[np.ndarray, np.ndarray]]
 
 
@@ -86,9 +89,12 @@ class NetworkModel(StoredModel):
 
 
 def _predict(model: Mapping[str, np.ndarray], matrix: np.ndarray) -> np.ndarray:
-    layers = layers_of(model["parameters"].astype(float), matrix.shape[1])
+    layout = Layout.from_array(model["layout"])
+    layers = layers_of(model["parameters"].astype(float), layout.width)
+    parts = np.array_split(matrix, 1 + len(matrix) * layout.width // _INPUTS_AT_ONCE)
+    outputs = np.concatenate([forward(layers, layout.expanded(part))[0] for part in parts])
     # The last bits of a matrix product depend on a row's place in the batch; the cast drops them.
-    standardized = forward(layers, matrix)[0].astype(np.float32).astype(float)
+    standardized = outputs.astype(np.float32).astype(float)
     return model["mean"] + model["spread"] * standardized
 
 
@@ -103,7 +109,7 @@ def fit_network(
     """Train the network on the standardized label, minimising squared error."""
     moments = training.moments()
     mean, spread = float(moments.mean[-1]), float(moments.scatter[-1, -1] / moments.rows) ** 0.5
-    width = training.width
+    layout, width = training.layout, training.layout.width
 
     def run_epoch(epoch: int, steps: int, start: np.ndarray, batches: Batches) -> Iterator[Partial]:
         random = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
@@ -119,7 +125,7 @@ def fit_network(
                     / np.float32(1 - dropout)
                     for size in LAYER_WIDTHS[:2]
                 ]
-                backward(layers, slopes, rows[chosen], labels[chosen], kept)
+                backward(layers, slopes, layout.expanded(rows[chosen]), labels[chosen], kept)
                 steps += 1
                 _adam_step(state, gradient, learning_rate, steps)
             # The averages of idle units decay into subnormal numbers, which are very slow.
@@ -141,7 +147,11 @@ def fit_network(
     if not np.isfinite(state[0]).all():
         raise ArithmeticError("The network diverged")
     return NetworkModel(
-        "attention_mlp", parameters=state[0], mean=np.array(mean), spread=np.array(spread)
+        "attention_mlp",
+        layout=layout.to_array(),
+        parameters=state[0],
+        mean=np.array(mean),
+        spread=np.array(spread),
     )
 
 

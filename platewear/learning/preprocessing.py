@@ -6,16 +6,14 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from platewear.functions.arrays import doubles, one_hot, place_among
+from platewear.functions.arrays import doubles, place_among
 from platewear.functions.sql import double, named, quote, text
-from platewear.learning.stored_model import FEATURES
-from platewear.learning.training import MOST_INPUTS
+from platewear.learning.layout import Layout
+from platewear.learning.training import with_inputs
 from platewear.operators import frames
 from platewear.operators.distribution import describe_columns
 from platewear.session import side_by_side
@@ -51,7 +49,7 @@ def filled(fills: Fills) -> dict[str, str]:
 
 
 class Preprocessor(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds the vector ``features``: scaled numbers, then booleans as 0 or 1, then indicators."""
+    """Adds the model inputs: scaled numbers, then booleans as 0 or 1, then indicators."""
 
     fills = Param(Params._dummy(), "fills", "what stands in for a null, per feature")
     scales = Param(Params._dummy(), "scales", "the mean and divisor of each numeric feature")
@@ -79,16 +77,16 @@ class Preprocessor(Model, DefaultParamsReadable, DefaultParamsWritable):
         return {**self._numbers(), **indexes}
 
     def inputs(self) -> str:
-        """The array of model inputs. An unseen text value sets no indicator."""
+        """The stored array of model inputs. An unseen text value sets no indicator."""
         values = filled(self.getOrDefault(self.fills))
         levels = self.getOrDefault(self.levels)
-        indicators = [one_hot(values[name], levels[name]) for name in levels]
-        return f"concat({', '.join([doubles(self._numbers().values()), *indicators])})"
+        codes = [place_among(values[name], levels[name]) for name in levels]
+        return doubles([*self._numbers().values(), *codes])
 
     @property
-    def width(self) -> int:
-        """The number of model inputs."""
-        return len(self._numbers()) + sum(map(len, self.getOrDefault(self.levels).values()))
+    def layout(self) -> Layout:
+        """What the values of :meth:`inputs` stand for."""
+        return Layout(len(self._numbers()), tuple(map(len, self.getOrDefault(self.levels).values())))
 
     def _numbers(self) -> dict[str, str]:
         fills = self.getOrDefault(self.fills)
@@ -101,7 +99,7 @@ class Preprocessor(Model, DefaultParamsReadable, DefaultParamsWritable):
         return {**scaled, **flags}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(FEATURES, array_to_vector(F.expr(self.inputs())))
+        return with_inputs(dataset, self.inputs(), self.layout)
 
 
 def _scales(rows: DataFrame) -> dict[str, list[float]]:
@@ -117,6 +115,6 @@ def _levels(rows: DataFrame) -> dict[str, list[str]]:
     columns = frames.text_columns(rows)
     distinct = frames.cells_of(rows, columns, "STRING").distinct()
     levels = {name: [] for name in columns}
-    for column_no, value in sorted(frames.collect_at_most(distinct, MOST_INPUTS, "text levels")):
+    for column_no, value in sorted(distinct.collect()):
         levels[columns[column_no]].append(value)
     return levels

@@ -1,8 +1,8 @@
 """Histograms of labels per tree node and input bin, and the best split that they reveal.
 
-Labels are whole numbers of a fine unit here. Their sums are then exact, so the trees do not depend
-on the order in which tasks finish. A row count and its label sum travel as the real and imaginary
-part of one complex number, which lets NumPy add both in a single sweep.
+Labels are whole numbers of a fine unit here, and are added up as integers of as many 64-bit *limbs*
+as their range needs. All sums are therefore exact at any number of rows, and trees depend neither on
+the partitioning nor on the order in which tasks finish.
 """
 
 from __future__ import annotations
@@ -12,53 +12,81 @@ from typing import NamedTuple
 
 import numpy as np
 
-from platewear.learning.bins import PADDING_CELL, WHOLE_CELL, Bins
+from platewear.learning.bins import NO_SPLIT, PADDING_CELL, WHOLE_CELL, Bins
 
-# Sorted keys ``node * cell_count + cell``, and the complex sums of those cells.
+# Sorted keys ``node * cell_count + cell``, and a column of sums for each: its rows, then the limbs.
 Histogram = tuple[np.ndarray, np.ndarray]
 
-# A row goes right if its bin is at least the split's. No bin reaches this one.
-NO_SPLIT = 255
-
+# A node's mean label and best split, with the size and mean of its left and right side.
 SPLIT = np.dtype(
     [
         ("node", "i8"),
-        ("whole", "c16"),
-        ("right", "c16"),
+        ("mean", "f8"),
+        ("sizes", "f8", (2,)),
+        ("means", "f8", (2,)),
         ("gain", "f8"),
-        ("input", "i2"),
-        ("bin", "u1"),
+        ("cell", "i4"),
     ],
     align=True,
 )
 
-_LABEL_BITS = 26
+_PRECISION_BITS = 30
+# The bits of a limb's sum that are left after its sign, repeated draws and overshooting residuals.
+_SUM_BITS = 58
+# Squared gaps between labels of this many bits still fit a double.
+_WIDEST_LABEL_BITS = 440
 _MOST_EMPTY_CELLS_PER_ENTRY = 6
+_TURNS_AT_ONCE = 1 << 22
 
 
 class LabelScale(NamedTuple):
-    """Labels counted in ``unit`` from ``origin``."""
+    """Labels counted in ``unit`` from ``origin``, in ``limbs`` parts of ``limb_bits`` bits."""
 
     origin: float
     unit: float
+    limbs: int
+    limb_bits: int
 
     @classmethod
-    def spanning(cls, low: float, high: float) -> LabelScale:
-        """A scale that resolves the range of the labels into tens of millions of units."""
-        return cls(low, math.ldexp(1.0, math.frexp(high - low)[1] - _LABEL_BITS))
+    def of(cls, low: float, high: float, typical: float, rows: int) -> LabelScale:
+        """A scale that resolves a billionth of the ``typical`` label, or of the range if less.
+
+        An extreme label adds limbs, and takes no precision from the others.
+        """
+        range_bits = math.frexp(high - low)[1]
+        unit_bits = min(range_bits, math.frexp(typical)[1]) - _PRECISION_BITS
+        unit_bits = max(unit_bits, range_bits - _WIDEST_LABEL_BITS)
+        limb_bits = _SUM_BITS - rows.bit_length()
+        limbs = math.ceil((range_bits - unit_bits) / limb_bits)
+        return cls(min(max(low, 0.0), high), math.ldexp(1.0, unit_bits), limbs, limb_bits)
 
     def to_units(self, labels: np.ndarray) -> np.ndarray:
         """Labels as whole numbers."""
-        return np.floor((labels - self.origin) / self.unit)
+        return np.trunc((labels - self.origin) / self.unit)
+
+    def amounts(self, units: np.ndarray, draws: np.ndarray | int = 1) -> np.ndarray:
+        """What rows with these whole labels add to a histogram when each is drawn so often."""
+        amounts = np.ones((1 + self.limbs, len(units)), dtype=np.int64)
+        for limb in range(self.limbs - 1, 0, -1):
+            amounts[1 + limb] = np.ldexp(units, -limb * self.limb_bits)
+            units = units - np.ldexp(amounts[1 + limb], limb * self.limb_bits)
+        amounts[1] = units
+        return amounts * draws
+
+    def means(self, sums: np.ndarray) -> np.ndarray:
+        """The mean label, in units, of each column of histogram sums."""
+        total = sums[-1].astype(float)
+        for limb in sums[-2:0:-1]:
+            total = np.ldexp(total, self.limb_bits) + limb
+        return total / sums[0]
 
 
 class SplitRule(NamedTuple):
-    """What a split has to satisfy. With a ``seed``, inputs are drawn and ties broken at random."""
+    """What a split has to satisfy, and among how many randomly drawn inputs it is chosen."""
 
     min_split: int = 2
     min_leaf: int = 1
     inputs_per_split: int | None = None
-    seed: int | None = None
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
@@ -76,84 +104,95 @@ def lottery(keys: np.ndarray, trees: np.ndarray, seed: int) -> np.ndarray:
 
 
 def histogram(nodes: np.ndarray, cells: np.ndarray, amounts: np.ndarray, bins: Bins) -> Histogram:
-    """Add each row's complex amount to all its ``cells`` in its node.
-
-    ``nodes`` and ``amounts`` may have a leading axis, for several trees over the same rows.
-    """
-    if not nodes.size:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=complex)
+    """Add each row's :meth:`LabelScale.amounts` to all its ``cells`` in its node."""
+    if not len(nodes):
+        return np.zeros(0, dtype=np.int64), amounts
     offsets = nodes.astype(np.int64) * bins.cell_count
     first = offsets.min()
     span = offsets.max() - first + bins.cell_count
-    if span > _MOST_EMPTY_CELLS_PER_ENTRY * nodes.size * cells.shape[1]:
-        keys = (offsets[..., None] + cells).ravel()
-        return _sum_by_key(keys, np.repeat(amounts.ravel(), cells.shape[1]))
+    if span > _MOST_EMPTY_CELLS_PER_ENTRY * cells.size:
+        return _sum_by_key(offsets + cells.T, amounts)
     offsets -= first
-    sums = np.zeros(span, dtype=complex)
-    for column in cells.T.astype(np.int64, order="C"):
-        np.add.at(sums, (offsets + column).ravel(), amounts.ravel())
-    filled = np.flatnonzero(sums.real > 0)
-    return filled + first, sums[filled]
+    sums = np.zeros((len(amounts), span), dtype=np.int64)
+    for column in cells.T:
+        places = offsets + column
+        for totals, values in zip(sums, amounts):
+            np.add.at(totals, places, values)
+    filled = np.flatnonzero(sums[0] > 0)
+    return filled + first, sums.take(filled, axis=1)
 
 
 def merge_histograms(*parts: Histogram) -> Histogram:
     """The histogram of the rows of all ``parts``."""
     keys, sums = zip(*parts)
-    return _sum_by_key(np.concatenate(keys), np.concatenate(sums))
+    return _sum_by_key(np.concatenate(keys), np.hstack(sums))
 
 
 def _sum_by_key(keys: np.ndarray, amounts: np.ndarray) -> Histogram:
-    if not len(keys):
+    """``keys`` has a column, of one or several keys, for each column of ``amounts``."""
+    if not keys.size:
         return keys, amounts
     # Sorting keys with their positions in the low bits is several times faster than argsort.
-    bits = len(keys).bit_length()
-    ordered = np.sort(keys << bits | np.arange(len(keys)))
+    bits = amounts.shape[1].bit_length()
+    ordered = np.sort(keys << bits | np.arange(amounts.shape[1]), axis=None)
     keys = ordered >> bits
     ends = _run_ends(keys)
-    sums = np.diff(np.cumsum(amounts[ordered & (1 << bits) - 1])[ends], prepend=0)
-    filled = sums.real > 0
-    return keys[ends[filled]], sums[filled]
+    # A running total may wrap around; the difference of two is exact all the same.
+    running = np.cumsum(amounts.take(ordered & (1 << bits) - 1, axis=1), axis=1)
+    sums = np.diff(running.take(ends, axis=1), prepend=0)
+    filled = np.flatnonzero(sums[0] > 0)
+    return keys[ends[filled]], sums.take(filled, axis=1)
 
 
 def _run_ends(values: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(values[1:] != values[:-1]), len(values) - 1)
 
 
-def best_splits(found: Histogram, bins: Bins, rule: SplitRule) -> np.ndarray:
-    """One ``SPLIT`` per node: the one that most reduces squared error, or else ``NO_SPLIT``."""
+def best_splits(
+    found: Histogram,
+    bins: Bins,
+    scale: LabelScale,
+    rule: SplitRule = SplitRule(),
+    seeds: np.ndarray | None = None,
+) -> np.ndarray:
+    """One ``SPLIT`` per node: the one that most reduces squared error, or else ``NO_SPLIT``.
+
+    With ``seeds``, indexed by node, inputs are drawn and ties are broken at random.
+    """
     keys, sums = found
     nodes = keys // bins.cell_count
     cells = keys - nodes * bins.cell_count
     starts = np.flatnonzero(cells == WHOLE_CELL)
+    wholes = sums.take(starts, axis=1)
     splits = np.zeros(len(starts), dtype=SPLIT)
-    splits["node"], splits["whole"], splits["bin"] = nodes[starts], sums[starts], NO_SPLIT
+    splits["node"], splits["mean"], splits["cell"] = nodes[starts], scale.means(wholes), NO_SPLIT
+    splits["sizes"][:, 0], splits["means"][:, 0] = wholes[0], splits["mean"]
     if not len(keys):
         return splits
 
     # Splitting at a cell sends that cell and the later ones of the same node and input right.
     inputs = bins.input_of_cell[cells]
-    running, ends = np.cumsum(sums), _run_ends(inputs)
-    right = np.repeat(running[ends], np.diff(ends, prepend=-1)) - running + sums
+    running, ends = np.cumsum(sums, axis=1), _run_ends(inputs)
+    right = np.repeat(running.take(ends, axis=1), np.diff(ends, prepend=-1), axis=1) - running + sums
     slots = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
-    wholes = sums[starts]
-    size = np.where(wholes.real >= rule.min_split, wholes.real, 0)[slots]
-    smaller_side = np.minimum(right.real, size - right.real)
+    size = np.where(wholes[0] >= rule.min_split, wholes[0], 0)[slots]
+    smaller_side = np.minimum(right[0], size - right[0])
     allowed = np.flatnonzero((cells > PADDING_CELL) & (smaller_side >= rule.min_leaf))
-    slots, inputs, right = slots[allowed], inputs[allowed], right[allowed]
-    left = wholes[slots] - right
-    gap = right.imag / right.real - left.imag / left.real
-    gains = gap * gap * left.real * right.real / size[allowed]
+    slots, inputs, right = slots[allowed], inputs[allowed], right.take(allowed, axis=1)
+    left = wholes.take(slots, axis=1) - right
+    gains = (scale.means(right) - scale.means(left)) ** 2 * left[0] * right[0] / size[allowed]
 
-    scores = gains if rule.seed is None else _drawn(gains, slots, inputs, wholes, bins, rule)
+    scores = gains
+    if seeds is not None:
+        scores = _drawn(gains, slots, inputs, seeds[splits["node"]], bins, rule)
     best = np.zeros(len(starts))
     np.maximum.at(best, slots, scores)
     winners = np.flatnonzero((scores == best[slots]) & (scores > 0))
     winners = winners[np.diff(slots[winners], prepend=-1) > 0]
     won = slots[winners]
-    splits["input"][won] = inputs[winners]
-    splits["bin"][won] = cells[allowed[winners]] - bins.first_cell[inputs[winners]] + 1
-    splits["right"][won] = right[winners]
-    splits["gain"][won] = gains[winners]
+    splits["cell"][won], splits["gain"][won] = cells[allowed[winners]], gains[winners]
+    for side, side_sums in enumerate([left[:, winners], right[:, winners]]):
+        splits["sizes"][won, side], splits["means"][won, side] = side_sums[0], scale.means(side_sums)
     return splits
 
 
@@ -161,22 +200,24 @@ def _drawn(
     gains: np.ndarray,
     slots: np.ndarray,
     inputs: np.ndarray,
-    wholes: np.ndarray,
+    seeds: np.ndarray,
     bins: Bins,
     rule: SplitRule,
 ) -> np.ndarray:
     """Give each node its own random order of inputs, and score only the first few.
 
-    The order is seeded by the node's own sums. If none of the first few can split the node, the
-    next one that can is used. Equal gains are told apart by the same order.
+    If none of the first few can split the node, the next one that can is used. Equal gains are told
+    apart by the same order.
     """
-    seeds = scrambled(scrambled(wholes.real + rule.seed) ^ wholes.imag.astype(np.uint64))
-    multipliers = scrambled(np.array(bins.columns)) | np.uint64(1)
+    multipliers = scrambled(bins.inputs) | np.uint64(1)
     turns = (seeds[slots] * multipliers[inputs] >> 11).astype(float)
     scores = gains * (1 + turns * (1e-9 / 2**53))
     if rule.inputs_per_split is None or rule.inputs_per_split >= len(multipliers):
         return scores
-    last_turn = np.sort(seeds[:, None] * multipliers >> 11, axis=1)[:, rule.inputs_per_split - 1]
+    last_turns = [
+        np.sort(some[:, None] * multipliers >> 11, axis=1)[:, rule.inputs_per_split - 1].copy()
+        for some in np.array_split(seeds, 1 + len(seeds) * len(multipliers) // _TURNS_AT_ONCE)
+    ]
     first_usable = np.full(len(seeds), np.inf)
     np.minimum.at(first_usable, slots, turns)
-    return scores * (turns <= np.maximum(last_turn, first_usable)[slots])
+    return scores * (turns <= np.maximum(np.concatenate(last_turns), first_usable)[slots])

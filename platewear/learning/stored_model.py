@@ -9,14 +9,17 @@ from collections.abc import Callable, Mapping
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewear.learning.partials import matrix_of
 from platewear.operators.frames import small_table
+from platewear.sources import files
+from platewear.sources.stages import Stages
 
+# A row's inputs: as a stored array (see :class:`Layout`), and as a vector for MLlib's models.
+INPUTS = "model_inputs"
 FEATURES = "features"
 PREDICTION = "prediction"
 
@@ -24,20 +27,23 @@ _BYTES_PER_SAVED_ROW = 16 << 20
 
 
 class StoredModel(Model, MLWritable, MLReadable):
-    """Adds ``prediction`` from the vector ``features``. Saves as part of a ``PipelineModel``."""
+    """Adds ``prediction`` from ``INPUTS``. Saves as part of a ``PipelineModel``.
+
+    State that is too large for ``arrays`` goes into ``tables``, which are never collected.
+    """
 
     def __init__(self, family: str, **arrays: np.ndarray):
         super().__init__()
         self.family = str(family)
         self.arrays = arrays
+        self.tables: dict[str, DataFrame] = {}
 
     @abstractmethod
     def prediction(self, spark: SparkSession, inputs: Column) -> Column:
         """The prediction for an array column of inputs."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        inputs = vector_to_array(F.col(FEATURES))
-        return dataset.withColumn(PREDICTION, self.prediction(dataset.sparkSession, inputs))
+        return dataset.withColumn(PREDICTION, self.prediction(dataset.sparkSession, F.col(INPUTS)))
 
     def predicted_in_batches(
         self,
@@ -74,6 +80,8 @@ class _Writer(MLWriter):
         parts = enumerate(iter(lambda: archive.read(_BYTES_PER_SAVED_ROW), b""))
         rows = small_table(self.sparkSession, parts, "part INT, bytes BINARY")
         rows.write.parquet(f"{path}/data")
+        for name, table in self._model.tables.items():
+            Stages(self.sparkSession, f"{path}/tables").save(name, table)
 
 
 class _Reader(MLReader):
@@ -84,4 +92,7 @@ class _Reader(MLReader):
     def load(self, path: str) -> StoredModel:
         parts = sorted(self.sparkSession.read.parquet(f"{path}/data").collect())
         with np.load(io.BytesIO(b"".join(part.bytes for part in parts))) as archive:
-            return self._kind(**archive)
+            model = self._kind(**archive)
+        for name in files.finished_children(self.sparkSession, f"{path}/tables"):
+            model.tables[name] = Stages(self.sparkSession, f"{path}/tables").load(name)
+        return model

@@ -2,12 +2,14 @@
 
 The open nodes of the crowns are small. They are gathered into *packs* of a bounded number of rows,
 Spark brings each pack's rows together, and the task that receives them grows those subtrees to
-their full depth.
+their full depth. Where the roots themselves are small, each task receives the rows once and grows
+all its trees from them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -16,10 +18,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from platewear.learning import crowns, partials, splits, trees
+from platewear.learning import partials, splits, trees
 from platewear.learning.bins import Bins
 from platewear.learning.crowns import Crown, CrownBatch
 from platewear.learning.partials import Batches
+from platewear.learning.splits import LabelScale
 from platewear.learning.trees import Block
 
 # A parcel takes the ``rows`` of one block to the pack ``key``, once however many trees use them.
@@ -45,9 +48,19 @@ class Subtrees(NamedTuple):
     held_out_shifts: np.ndarray
 
 
-def shuffled_packs(batch: CrownBatch) -> tuple[DataFrame, int]:
-    """The rows of all open nodes, brought together by pack, and the number of partitions."""
-    grown, bins, scale, rows, lanes = batch
+class Growth(NamedTuple):
+    """A table of ``tasks`` partitions, and the function that grows the subtrees of one of them."""
+
+    source: DataFrame
+    tasks: int
+    grow: Callable[[Batches], Iterator[Subtrees]]
+
+
+def growth_below(batch: CrownBatch) -> Growth:
+    """How to grow everything below the open nodes of the crowns."""
+    grown, bins, scale, rows, lanes, bare = batch
+    if bare:
+        return Growth(rows, lanes, partial(_from_roots, grown, bins, scale, lanes))
     cores = rows.sparkSession.sparkContext.defaultParallelism
     pack_of_node, count = _assign_packs(grown, cores)
 
@@ -55,29 +68,49 @@ def shuffled_packs(batch: CrownBatch) -> tuple[DataFrame, int]:
         for block in trees.read_blocks(batches, bins, scale):
             for place in range(block.lane, len(grown), lanes):
                 if grown[place].nodes["open"].any():
-                    yield _parcels(block, place, grown[place], pack_of_node[place])
+                    yield _parcels(block, bins, place, grown[place], pack_of_node[place])
 
     tasks = max(1, min(count, 4 * cores), count // _PACKS_PER_TASK)
-    return partials.regrouped(rows.mapInArrow(deal, _PARCELS), tasks), tasks
+    parcels = (rows if count else rows.limit(0)).mapInArrow(deal, _PARCELS)
+    return Growth(partials.regrouped(parcels, tasks), tasks, partial(_from_packs, grown, bins, scale))
 
 
-def finished_subtrees(batches: Batches, grown: list[Crown], bins: Bins) -> Iterator[Subtrees]:
-    """Grow the subtrees of every pack in one partition of :func:`shuffled_packs`."""
+def _from_roots(
+    grown: list[Crown], bins: Bins, scale: LabelScale, lanes: int, batches: Batches
+) -> Iterator[Subtrees]:
+    block = trees.read_lane(batches, bins, scale)
+    pack = _Pack(block.keys, block.labels, block.binned, bins.cells(block.binned), bins, scale)
+    for place in range(block.lane, len(grown), lanes):
+        crown = grown[place]
+        draws = np.stack([own for _, own in crown.samples(block, bins, crown.nodes["open"])])
+        roots, rows = np.nonzero((draws > 0) | (block.folds == crown.forest.held_out))
+        yield from _in_parts(place, crown, pack, roots, rows, draws[roots, rows])
+
+
+def _from_packs(
+    grown: list[Crown], bins: Bins, scale: LabelScale, batches: Batches
+) -> Iterator[Subtrees]:
     parcels = chain.from_iterable(batch.to_pylist() for batch in batches)
-    for (_, place), pack in groupby(parcels, itemgetter("key", "crown")):
-        row_bytes, use_bytes = zip(*map(itemgetter("rows", "uses"), pack))
-        table = np.frombuffer(b"".join(row_bytes), _row_type(len(bins.columns)))
+    for (_, place), own in groupby(parcels, itemgetter("key", "crown")):
+        row_bytes, use_bytes = zip(*map(itemgetter("rows", "uses"), own))
+        table = np.frombuffer(b"".join(row_bytes), _row_type(bins))
         uses = np.frombuffer(b"".join(use_bytes), _USE)
         first_rows = np.cumsum([0, *map(len, row_bytes[:-1])]) // table.itemsize
         rows = uses["row"] + np.repeat(first_rows, [len(b) // _USE.itemsize for b in use_bytes])
-        binned = np.ascontiguousarray(table["binned"])
-        content = _Pack(table["key"], table["label"], binned, bins.cells(binned))
+        binned, order = np.ascontiguousarray(table["binned"]), np.argsort(uses["node"])
+        pack = _Pack(table["key"], table["label"], binned, bins.cells(binned), bins, scale)
+        by_node = (uses["node"][order], rows[order], uses["draws"][order])
+        yield from _in_parts(place, grown[place], pack, *by_node)
+
 
-        # A few whole subtrees at a time stay within the processor's cache.
-        order = np.argsort(uses["node"])
-        firsts = np.flatnonzero(_starts_run(uses["node"][order]))
-        for part in np.split(order, firsts[_starts_run(firsts // _USES_GROWN_TOGETHER)][1:]):
-            yield Subtrees(place, *_grow(grown[place], content, rows[part], uses[part], bins))
+def _in_parts(
+    place: int, crown: Crown, pack: _Pack, at: np.ndarray, rows: np.ndarray, draws: np.ndarray
+) -> Iterator[Subtrees]:
+    """Grow a few whole subtrees at a time, which stay within the processor's cache."""
+    firsts = np.flatnonzero(_starts_run(at))
+    cuts = [*firsts[_starts_run(firsts // _USES_GROWN_TOGETHER)], len(at)]
+    for part in map(slice, cuts, cuts[1:]):
+        yield Subtrees(place, *_grow(crown, pack, at[part], rows[part], draws[part]))
 
 
 class _Pack(NamedTuple):
@@ -85,10 +118,13 @@ class _Pack(NamedTuple):
     labels: np.ndarray
     binned: np.ndarray
     cells: np.ndarray
+    bins: Bins
+    scale: LabelScale
 
 
-def _row_type(width: int) -> np.dtype:
-    return np.dtype([("key", "i8"), ("label", "f8"), ("binned", "u1", (width,))], align=True)
+def _row_type(bins: Bins) -> np.dtype:
+    binned = ("binned", bins.cell_type, (len(bins.columns),))
+    return np.dtype([("key", "i8"), ("label", "f8"), binned], align=True)
 
 
 def _starts_run(ordered: np.ndarray) -> np.ndarray:
@@ -98,7 +134,7 @@ def _starts_run(ordered: np.ndarray) -> np.ndarray:
 def _assign_packs(grown: list[Crown], cores: int) -> tuple[list[np.ndarray], int]:
     """For each crown the pack of each open node, and the number of packs."""
     total = sum(crown.nodes["size"][crown.nodes["open"]].sum() for crown in grown)
-    pack_rows = np.clip(total / cores, *crowns.SUBTREE_ROWS)
+    pack_rows = np.clip(total / cores, *trees.SUBTREE_ROWS)
     pack_of_node, count = [], 0
     for crown in grown:
         # Nodes with similar means share many rows, which then travel only once.
@@ -112,10 +148,12 @@ def _assign_packs(grown: list[Crown], cores: int) -> tuple[list[np.ndarray], int
     return pack_of_node, count
 
 
-def _parcels(block: Block, place: int, crown: Crown, pack_of_node: np.ndarray) -> pa.RecordBatch:
+def _parcels(
+    block: Block, bins: Bins, place: int, crown: Crown, pack_of_node: np.ndarray
+) -> pa.RecordBatch:
     """One parcel for each pack of ``crown`` that needs rows of ``block``."""
     size, held_out = len(block.keys), block.folds == crown.forest.held_out
-    leaves, draws = map(np.stack, zip(*crown.samples(block, crown.nodes["open"])))
+    leaves, draws = map(np.stack, zip(*crown.samples(block, bins, crown.nodes["open"])))
     wanted = np.flatnonzero(crown.nodes["open"][leaves] & ((draws > 0) | held_out))
     addresses = pack_of_node[leaves.ravel()[wanted]] * size + wanted % size
     order = np.argsort(addresses)
@@ -123,7 +161,7 @@ def _parcels(block: Block, place: int, crown: Crown, pack_of_node: np.ndarray) -
     new_pack, new_row = _starts_run(addresses // size), _starts_run(addresses)
 
     sent = addresses[new_row] % size
-    table = np.zeros(len(sent), _row_type(block.binned.shape[1]))
+    table = np.zeros(len(sent), _row_type(bins))
     table["key"], table["label"] = block.keys[sent], block.labels[sent]
     table["binned"] = block.binned[sent]
     positions = np.cumsum(new_row) - 1
@@ -147,24 +185,25 @@ def _cut_into_binaries(records: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 
 def _grow(
-    crown: Crown, pack: _Pack, rows: np.ndarray, uses: np.ndarray, bins: Bins
+    crown: Crown, pack: _Pack, crown_nodes: np.ndarray, rows: np.ndarray, draws: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Grow the subtrees below some crown nodes from their ``uses``, which are sorted by node."""
-    is_first = _starts_run(uses["node"])
-    anchors, starts = uses["node"][is_first], np.cumsum(is_first) - 1
+    """Grow the subtrees below the sorted ``crown_nodes``, in which the pack's ``rows`` lie."""
+    bins, is_first = pack.bins, _starts_run(crown_nodes)
+    anchors, starts = crown_nodes[is_first], np.cumsum(is_first) - 1
     nodes = crown.nodes[anchors]
     nodes["left"] = np.arange(len(nodes))
 
-    rule, drawn = crown.forest.rule(len(bins.columns)), uses["draws"] > 0
+    rule, drawn = crown.forest.rule(len(bins.inputs)), draws > 0
     at, sample = starts[drawn], rows[drawn]
-    amounts = uses["draws"][drawn] * (1 + 1j * pack.labels[sample])
+    amounts = pack.scale.amounts(pack.labels[sample], draws[drawn])
     while len(sample):
         found = splits.histogram(at, pack.cells.take(sample, axis=0), amounts, bins)
-        nodes = crown.forest.extend(nodes, splits.best_splits(found, bins, rule))
-        at = trees.step_down(nodes, at, pack.binned, sample)
+        chosen = splits.best_splits(found, bins, pack.scale, rule, nodes["seed"])
+        nodes = crown.forest.extend(nodes, chosen)
+        at = trees.step_down(nodes, at, bins, pack.binned, sample)
         going_on = np.flatnonzero(nodes["open"][at])
-        at, sample, amounts = at[going_on], sample[going_on], amounts[going_on]
+        at, sample, amounts = at[going_on], sample[going_on], amounts.take(going_on, axis=1)
 
-    reached = trees.find_leaves(nodes, starts[~drawn], pack.binned, rows[~drawn])
-    shifts = nodes["value"][reached] - nodes["value"][starts[~drawn]]
+    reached = trees.find_leaves(nodes, starts[~drawn], bins, pack.binned, rows[~drawn])
+    shifts = nodes["value"][reached] - crown.nodes["value"][crown_nodes[~drawn]]
     return anchors, nodes, pack.keys[rows[~drawn]], shifts

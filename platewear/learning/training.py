@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from threading import Lock
 
 import numpy as np
@@ -13,15 +14,13 @@ from pyspark.sql import functions as F
 
 from platewear.functions.sql import aggregates
 from platewear.learning.bins import Bins
+from platewear.learning.layout import Layout
 from platewear.learning.moments import Moments
 from platewear.learning.partials import Batches, Partial, matrix_of, reduce_by_key, to_partials
-from platewear.learning.stored_model import FEATURES
+from platewear.learning.stored_model import FEATURES, INPUTS
 from platewear.operators.frames import union_all
 from platewear.workspace import materialize
 
-# Cross products grow with the square of the number of inputs: this many take 32 MB.
-MOST_INPUTS = 2048
-
 _MOST_ROWS_PER_PARTITION = 1_000_000
 _ROWS_WORTH_A_MERGE = 2_000
 _MOST_LANES = 64
@@ -34,22 +33,33 @@ class TrainingSet:
     Statistics that several models need are computed once.
     """
 
-    def __init__(self, rows: DataFrame, key: str, label: str, inputs: str, width: int):
-        """The unique integer ``key``, ``label`` and array of ``inputs`` are SQL expressions."""
-        if width > MOST_INPUTS:
-            raise ValueError(f"{width} model inputs are more than the {MOST_INPUTS} allowed")
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: str,
+        label: str,
+        inputs: str,
+        layout: Layout,
+        partitions: int | None = None,
+    ):
+        """The unique integer ``key``, ``label`` and array of ``inputs`` are SQL expressions.
+
+        ``partitions`` follows the number of rows unless it is given. The network trains one learner
+        on each; no other model depends on it.
+        """
         self.spark = rows.sparkSession
-        self.width = width
+        self.layout = layout
         figures = {
             "rows": "count(*)",
             "mean": f"avg({label})",
             "low": f"double(min({label}))",
             "high": f"double(max({label}))",
+            "magnitudes": f"nvl(sum(floor(log2(abs({label})))), 0)",
         }
         per_fold = rows.groupBy("fold").agg(*aggregates(figures)).collect()
         self.folds = {fold.fold: fold for fold in sorted(per_fold)}
         self.size = sum(fold.rows for fold in per_fold)
-        self.partitions = _partitions_for(self.size)
+        self.partitions = partitions or _partitions_for(self.size)
         self.rows = materialize(
             rows.selectExpr("*", f"bigint({key}) AS _key")
             .repartition(self.partitions, "_key")
@@ -76,7 +86,7 @@ class TrainingSet:
         with self._moments_lock:
             if self._moments is None:
                 merged = reduce_by_key(
-                    to_partials(self.rows, _moments_by_fold),
+                    to_partials(self.rows, partial(_moments_by_fold, self.layout)),
                     keys=len(self.folds),
                     sources=self.partitions,
                     merge=lambda a, b: tuple(Moments(*a).merge(Moments(*b))),
@@ -91,21 +101,22 @@ class TrainingSet:
 
     def bins(self) -> Bins:
         """The thresholds at which trees may split each input."""
-        if not self.width:
+        if not self.layout.width:
             raise ValueError("There are no inputs to split on")
         with self._bins_lock:
             if self._bins is None:
-                self._bins = Bins.fit(self.rows, "inputs", self.width)
+                self._bins = Bins.fit(self.rows, "inputs", self.layout)
             return self._bins
 
     def without_fold(self, fold: int) -> TrainingSet:
         """The rows of all other folds."""
-        return TrainingSet(self.rows.where(f"fold != {fold}"), "key", "label", "inputs", self.width)
+        others = self.rows.where(f"fold != {fold}")
+        return TrainingSet(others, "key", "label", "inputs", self.layout, self.partitions)
 
-    def for_mllib(self) -> DataFrame:
-        """The rows with their inputs as the vector ``features``, for any MLlib regressor."""
+    def for_models(self) -> DataFrame:
+        """The rows with their inputs in the columns that regressors read, MLlib's included."""
         self.require_rows()
-        return self.rows.withColumn(FEATURES, array_to_vector(F.col("inputs"))).drop("inputs")
+        return with_inputs(self.rows, "inputs", self.layout).drop("inputs")
 
     def in_lanes(self, models: int) -> tuple[DataFrame, int]:
         """The rows once per ``lane``, and the number of lanes.
@@ -117,6 +128,18 @@ class TrainingSet:
         lanes = max(1, min(models, cores // self.partitions, _MOST_LANES))
         return union_all(self.rows.selectExpr("*", f"{n} AS lane") for n in range(lanes)), lanes
 
+    def in_single_task_lanes(self, models: int) -> tuple[DataFrame, int]:
+        """Like :meth:`in_lanes`, but each lane is one partition. For rows known to fit a task."""
+        lanes = min(models, self.spark.sparkContext.defaultParallelism)
+        rows = self.rows.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+        return rows.repartitionById(lanes, "lane"), lanes
+
+
+def with_inputs(rows: DataFrame, inputs: str, layout: Layout) -> DataFrame:
+    """Add the stored array ``inputs`` in both forms. Spark computes only the one that is read."""
+    vector = array_to_vector(F.expr(layout.expanded_array(INPUTS)))
+    return rows.withColumn(INPUTS, F.expr(inputs)).withColumn(FEATURES, vector)
+
 
 def _partitions_for(rows: int) -> int:
     """More partitions shorten each task but lengthen the merge; a square root balances the two."""
@@ -124,12 +147,12 @@ def _partitions_for(rows: int) -> int:
     return max(balanced, math.ceil(rows / _MOST_ROWS_PER_PARTITION))
 
 
-def _moments_by_fold(batches: Batches) -> Iterator[Partial]:
+def _moments_by_fold(layout: Layout, batches: Batches) -> Iterator[Partial]:
     totals: dict[int, Moments] = {}
     for batch in batches:
-        matrix = np.column_stack([matrix_of(batch["inputs"]), batch["label"].to_numpy()])
+        stored, labels = matrix_of(batch["inputs"]), batch["label"].to_numpy()
         folds = batch["fold"].to_numpy()
         for fold in np.unique(folds).tolist():
-            moments = Moments.of(matrix[folds == fold])
+            moments = Moments.of(stored[folds == fold], labels[folds == fold], layout)
             totals[fold] = totals[fold].merge(moments) if fold in totals else moments
     return ((fold, tuple(moments)) for fold, moments in totals.items())

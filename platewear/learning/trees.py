@@ -21,18 +21,19 @@ from platewear.learning.splits import LabelScale
 from platewear.learning.stored_model import StoredModel
 from platewear.learning.training import TrainingSet
 
-# A row moves to ``left``, or to the node after it if its bin of ``input`` is at least ``bin``.
-# A leaf is its own ``left`` and has a bin that no row reaches.
-NODE = np.dtype([("value", "f8"), ("left", "i4"), ("input", "i2"), ("bin", "u1")], align=True)
+# A row moves to ``left``, or to the node after it if the split at ``cell`` sends it right.
+# A leaf is its own ``left`` and has no split.
+NODE = np.dtype([("value", "f8"), ("left", "i4"), ("cell", "i4")], align=True)
 
-# A model is broadcast for scoring. This many nodes take 800 MB.
-MOST_MODEL_NODES = 50_000_000
+# A task may be given a 16th of the training rows to grow nodes from, but within these bounds.
+# They decide where trees are grown, and never how they turn out.
+SUBTREE_ROWS = (4_096, 500_000)
 
 _BLOCK_ROWS = 16_384
 
 
 class Block(NamedTuple):
-    """A few thousand training rows inside a task, with binned inputs and labels in whole units."""
+    """Training rows inside a task, with binned inputs and labels in whole units."""
 
     lane: int
     keys: np.ndarray
@@ -42,7 +43,7 @@ class Block(NamedTuple):
 
 
 def read_blocks(batches: Batches, bins: Bins, scale: LabelScale) -> Iterator[Block]:
-    """The blocks of one partition of :meth:`TrainingSet.in_lanes`."""
+    """One partition of :meth:`TrainingSet.in_lanes`, a few thousand rows at a time."""
     for whole in batches:
         for start in range(0, whole.num_rows, _BLOCK_ROWS):
             batch = whole.slice(start, _BLOCK_ROWS)
@@ -55,71 +56,65 @@ def read_blocks(batches: Batches, bins: Bins, scale: LabelScale) -> Iterator[Blo
             )
 
 
+def has_small_root(training: TrainingSet) -> bool:
+    """Whether a root is already small enough for a task, so that no shared pass is needed."""
+    return training.size <= SUBTREE_ROWS[1]
+
+
+def read_lane(batches: Batches, bins: Bins, scale: LabelScale) -> Block:
+    """One partition of :meth:`TrainingSet.in_single_task_lanes`, as a single block."""
+    lanes, *columns = zip(*read_blocks(batches, bins, scale))
+    return Block(lanes[0], *map(np.concatenate, columns))
+
+
 def label_scale(training: TrainingSet) -> LabelScale:
     """The scale on which trees count the labels of ``training``."""
     training.require_rows()
     folds = training.folds.values()
-    return LabelScale.spanning(min(fold.low for fold in folds), max(fold.high for fold in folds))
+    typical = 2.0 ** (sum(fold.magnitudes for fold in folds) // training.size)
+    low, high = min(fold.low for fold in folds), max(fold.high for fold in folds)
+    return LabelScale.of(low, high, typical, training.size)
 
 
 def step_down(
-    nodes: np.ndarray, at: np.ndarray, binned: np.ndarray, rows: np.ndarray
+    nodes: np.ndarray, at: np.ndarray, bins: Bins, binned: np.ndarray, rows: np.ndarray
 ) -> np.ndarray:
     """Move each of ``rows`` from its node ``at`` to the child it belongs in. Leaves keep theirs."""
-    node_bins = binned.ravel()[rows * binned.shape[1] + nodes["input"][at]]
-    return np.add(nodes["left"][at], node_bins >= nodes["bin"][at], dtype=np.int64)
+    return np.add(nodes["left"][at], bins.go_right(nodes["cell"][at], binned, rows), dtype=np.int64)
 
 
 def find_leaves(
-    nodes: np.ndarray, at: np.ndarray, binned: np.ndarray, rows: np.ndarray
+    nodes: np.ndarray, at: np.ndarray, bins: Bins, binned: np.ndarray, rows: np.ndarray
 ) -> np.ndarray:
     """The leaf that each of ``rows`` reaches from its node ``at``."""
-    while not np.array_equal(below := step_down(nodes, at, binned, rows), at):
+    while not np.array_equal(below := step_down(nodes, at, bins, binned, rows), at):
         at = below
     return at
 
 
-def leaves_of_tree(nodes: np.ndarray, root: int, binned: np.ndarray) -> np.ndarray:
+def leaves_of_tree(nodes: np.ndarray, root: int, bins: Bins, binned: np.ndarray) -> np.ndarray:
     """The leaf that each row of ``binned`` reaches in one tree."""
-    return find_leaves(nodes, np.full(len(binned), int(root)), binned, np.arange(len(binned)))
+    return find_leaves(nodes, np.full(len(binned), int(root)), bins, binned, np.arange(len(binned)))
 
 
 class TreeEnsembleModel(StoredModel):
     """``offset`` plus ``factor`` times the summed leaf values of the trees at ``roots``."""
 
     @classmethod
-    def of(
-        cls,
-        family: str,
-        bins: Bins,
-        nodes: np.ndarray,
-        roots: np.ndarray,
-        offset: float,
-        factor: float,
-    ) -> TreeEnsembleModel:
-        """The model of trees that were grown on ``bins``."""
-        thresholds = np.full((len(bins.columns), MOST_BINS), np.inf)
-        for padded, values in zip(thresholds, bins.thresholds):
-            padded[: len(values)] = values
-        return cls(
-            family,
-            columns=np.array(bins.columns, dtype=int),
-            thresholds=thresholds,
-            nodes=nodes,
-            roots=roots,
-            offset=np.array(offset),
-            factor=np.array(factor),
-        )
+    def of(cls, family: str, bins: Bins, **parts: np.ndarray | float) -> TreeEnsembleModel:
+        """The model of trees, given by their ``nodes`` and ``roots``, that were grown on ``bins``."""
+        arrays = {name: np.asarray(part) for name, part in parts.items()}
+        return cls(family, **bins.to_arrays(), **arrays)
 
     def prediction(self, spark: SparkSession, inputs: Column) -> Column:
         return self.predicted_in_batches(spark, inputs, _predict)
 
 
 def _predict(model: Mapping[str, np.ndarray], matrix: np.ndarray) -> np.ndarray:
-    binned = Bins(model["columns"], model["thresholds"]).encode(matrix)
-    nodes, total = model["nodes"], np.zeros(len(matrix))
+    bins, nodes, total = Bins.from_arrays(model), model["nodes"], np.zeros(len(matrix))
+    binned = bins.encode(matrix)
     for root in model["roots"]:
-        total += nodes["value"][leaves_of_tree(nodes, root, binned)]
+        total += nodes["value"][leaves_of_tree(nodes, root, bins, binned)]
     return model["offset"] + model["factor"] * total
 
 
@@ -128,4 +123,4 @@ def fit_tree(
 ) -> DecisionTreeRegressionModel:
     """Fit a single regression tree with MLlib."""
     regressor = DecisionTreeRegressor(maxDepth=max_depth, maxBins=MOST_BINS, seed=seed)
-    return regressor.fit(training.for_mllib())
+    return regressor.fit(training.for_models())

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from platewear.learning.layout import Layout
 from platewear.learning.training import TrainingSet
 from platewear.operators.frames import small_table
 from platewear.sources.tables import RawTables
@@ -28,14 +29,16 @@ def raw_tables(spark: SparkSession, **rows: list[tuple]) -> RawTables:
     return RawTables(lambda source: table(spark, source.ddl, rows.get(source.name, [])))
 
 
-def training_set(spark: SparkSession, inputs: np.ndarray, labels: np.ndarray) -> TrainingSet:
+def training_set(
+    spark: SparkSession, inputs: np.ndarray, labels: np.ndarray, layout: Layout | None = None
+) -> TrainingSet:
     """Row ``n`` has the key ``n`` and lies in fold ``n % 5``."""
     records = [(n, n % 5, float(y), x) for n, (x, y) in enumerate(zip(inputs.tolist(), labels))]
     rows = table(spark, "n BIGINT, fold INT, y DOUBLE, x ARRAY<DOUBLE>", records)
-    return TrainingSet(rows, "n", "y", "x", inputs.shape[1])
+    return TrainingSet(rows, "n", "y", "x", layout or Layout(inputs.shape[1]))
 
 
 def predictions(model, training: TrainingSet) -> np.ndarray:
     """The model's predictions for the rows of a :func:`training_set`, in their original order."""
-    scored = model.transform(training.for_mllib()).select("key", "prediction")
+    scored = model.transform(training.for_models()).select("key", "prediction")
     return np.array([prediction for _, prediction in sorted(scored.collect())])

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import LinearRegression
 
-from platewear.learning import linear, partials, selection, training, tuning
+from platewear.learning import linear, moments, partials, selection, training, tuning
+from platewear.learning.layout import Layout
 from tests.building import predictions, training_set
 
 RANDOM = np.random.default_rng(1)
@@ -57,7 +58,7 @@ def test_lasso_agrees_with_mllib(rows):
     regressor = LinearRegression(
         regParam=0.1, elasticNetParam=1, standardization=False, tol=1e-12, maxIter=1000
     )
-    expected = predictions(regressor.fit(rows.for_mllib()), rows)
+    expected = predictions(regressor.fit(rows.for_models()), rows)
     assert predictions(linear.fit_lasso(rows), rows) == pytest.approx(expected, abs=1e-3)
 
 
@@ -85,6 +86,33 @@ def test_the_lasso_path_finds_the_planted_inputs(rows):
     assert choice.cv_mse == pytest.approx(1, abs=0.25)
 
 
+def test_a_lasso_that_does_not_converge_is_an_error(rows, monkeypatch):
+    monkeypatch.setattr(linear, "_MOST_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="converge"):
+        linear.fit_lasso(rows)
+
+
+def test_sparse_indicators_give_what_expanded_ones_give(spark, monkeypatch):
+    monkeypatch.setattr(moments, "DENSE_LEVELS", 4)
+    layout = Layout(2, (30, 3, 12))
+    codes = [RANDOM.integers(0, 31, 300), LEVELS.argmax(axis=1) + 1, RANDOM.integers(1, 13, 300)]
+    stored = np.column_stack([NUMBERS[:, :2], *codes])
+    sparse = training_set(spark, stored, LABELS, layout)
+    dense = training_set(spark, layout.expanded(stored), LABELS)
+    assert sparse.moments().scatter.shape == (6, 6)
+
+    correlations = np.abs(np.tril(np.corrcoef(layout.expanded(stored).T), -1))
+    assert sparse.moments().closeness() == pytest.approx(correlations.max(axis=1), abs=1e-12)
+    for fit in (linear.fit_least_squares, linear.fit_ridge, linear.fit_lasso):
+        model, expected = fit(sparse), fit(dense)
+        assert model.arrays["weights"] == pytest.approx(expected.arrays["weights"], abs=1e-7)
+        assert predictions(model, sparse) == pytest.approx(predictions(expected, dense), abs=1e-6)
+    some = [0, 1, 5, 6, 20, 33, 40, 46]
+    choice, expected = (selection.choose_by_lasso(rows, some) for rows in (sparse, dense))
+    assert choice.coefficients == pytest.approx(expected.coefficients, abs=1e-7)
+    assert choice.cv_mse == pytest.approx(expected.cv_mse)
+
+
 def test_one_fold_cannot_be_cross_validated(spark):
     single = training_set(spark, INPUTS[:1], LABELS[:1])
     assert tuning.search(single, "ridge", [{"alpha": 1.0}]) == []

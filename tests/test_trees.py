@@ -1,6 +1,7 @@
 """Forests and boosting against trees that are grown naively on the rows."""
 
 from dataclasses import replace
+from functools import partial, reduce
 
 import numpy as np
 import pytest
@@ -17,6 +18,9 @@ from platewear.learning import (
     trees,
     tuning,
 )
+from platewear.learning.bins import NO_SPLIT
+from platewear.learning.large_forest import LargeForestModel
+from platewear.learning.layout import Layout
 from tests.building import predictions, training_set
 
 RANDOM = np.random.default_rng(2)
@@ -71,15 +75,16 @@ def test_bootstrap_draws_follow_the_poisson_law_independently_per_tree():
 
 @pytest.mark.parametrize("subtree_rows", [1, 300, 5000])
 def test_a_forest_is_the_same_wherever_its_crown_ends(rows, monkeypatch, subtree_rows):
-    monkeypatch.setattr(crowns, "SUBTREE_ROWS", (subtree_rows, subtree_rows))
+    monkeypatch.setattr(trees, "SUBTREE_ROWS", (subtree_rows, subtree_rows))
     settings = {"trees": 3, "max_depth": 4, "min_split": 150, "min_leaf": 60}
     expected = naive_forest(crowns.Forest(**settings))
     model = forest.fit_forest(rows, **settings)
     assert predictions(model, rows) == pytest.approx(expected, abs=1e-5)
 
 
-def test_held_out_rows_are_scored_by_trees_that_never_saw_them(rows, monkeypatch):
-    monkeypatch.setattr(crowns, "SUBTREE_ROWS", (500, 500))
+@pytest.mark.parametrize("subtree_rows", [500, 5000])
+def test_held_out_rows_are_scored_by_trees_that_never_saw_them(rows, monkeypatch, subtree_rows):
+    monkeypatch.setattr(trees, "SUBTREE_ROWS", (subtree_rows, subtree_rows))
     monkeypatch.setattr(crowns, "_MOST_NODES_PER_BATCH", 40)
     monkeypatch.setattr(crowns, "_MOST_CELLS_PER_TASK", 10)
     monkeypatch.setattr(subtrees, "_USES_GROWN_TOGETHER", 50)
@@ -91,7 +96,7 @@ def test_held_out_rows_are_scored_by_trees_that_never_saw_them(rows, monkeypatch
 def test_deep_random_trees_do_not_depend_on_the_partitioning(spark, rows, monkeypatch):
     settings = {"trees": 5, "max_depth": None, "min_split": 2, "max_features": "sqrt"}
     at_once = predictions(forest.fit_forest(training_set(spark, INPUTS, LABELS), **settings), rows)
-    monkeypatch.setattr(crowns, "SUBTREE_ROWS", (400, 400))
+    monkeypatch.setattr(trees, "SUBTREE_ROWS", (400, 400))
     assert predictions(forest.fit_forest(rows, **settings), rows).tolist() == at_once.tolist()
     assert LABELS.min() <= at_once.min() <= at_once.max() <= LABELS.max()
     assert np.std(at_once - SIGNAL) < 0.4
@@ -100,7 +105,7 @@ def test_deep_random_trees_do_not_depend_on_the_partitioning(spark, rows, monkey
 def test_only_the_drawn_inputs_compete_for_a_split(rows):
     def inputs_at_the_roots(max_features):
         model = forest.fit_forest(rows, trees=40, max_depth=1, max_features=max_features).arrays
-        return set(model["nodes"]["input"][model["roots"]].tolist())
+        return set(rows.bins().input_of_cell[model["nodes"]["cell"][model["roots"]]].tolist())
 
     assert inputs_at_the_roots("all") <= {0, 1}
     assert {0, 1, 4} < inputs_at_the_roots("sqrt") <= {0, 1, 2, 3, 4}
@@ -108,7 +113,7 @@ def test_only_the_drawn_inputs_compete_for_a_split(rows):
 
 def test_a_forest_is_as_accurate_as_that_of_mllib(rows):
     regressor = RandomForestRegressor(numTrees=10, maxDepth=6, featureSubsetStrategy="all", seed=1)
-    theirs = predictions(regressor.fit(rows.for_mllib()), rows)
+    theirs = predictions(regressor.fit(rows.for_models()), rows)
     ours = predictions(forest.fit_forest(rows, trees=10, max_depth=6), rows)
     assert np.std(ours - SIGNAL) < 1.15 * np.std(theirs - SIGNAL)
 
@@ -127,30 +132,104 @@ def test_a_constant_label_gives_trees_without_splits(spark):
     flat = training_set(spark, INPUTS[:40], np.full(40, 7.3))
     assert selection.rank_by_forest(flat, range(6)) == ([0] * 6, [1, 2, 3, 4, 5, 6])
     for model in (forest.fit_forest(flat), boosting.fit_boosting(flat, trees=2, max_depth=2)):
-        assert (model.arrays["nodes"]["bin"] == splits.NO_SPLIT).all()
+        assert (model.arrays["nodes"]["cell"] == NO_SPLIT).all()
         assert set(predictions(model, flat)) == {7.3}
 
 
-def test_a_forest_too_large_to_broadcast_is_refused(rows, monkeypatch):
-    monkeypatch.setattr(trees, "MOST_MODEL_NODES", 100)
-    with pytest.raises(ValueError, match="nodes"):
-        forest.fit_forest(rows, trees=2)
-
-
-def test_boosting_without_overlap_is_textbook_boosting(rows, monkeypatch):
+@pytest.mark.parametrize("subtree_rows", [400, 5000])
+def test_a_forest_too_large_to_broadcast_is_saved_and_scored_as_a_table(
+    rows, monkeypatch, tmp_path, subtree_rows
+):
+    expected = predictions(forest.fit_forest(rows, trees=4), rows)
+    monkeypatch.setattr(trees, "SUBTREE_ROWS", (subtree_rows, subtree_rows))
+    monkeypatch.setattr(forest, "MOST_BROADCAST_BYTES", 100)
+    forest.fit_forest(rows, trees=4).save(f"{tmp_path}/forest")
+    loaded = LargeForestModel.load(f"{tmp_path}/forest")
+    assert len(loaded.arrays["nodes"]) < 100
+    assert predictions(loaded, rows) == pytest.approx(expected, abs=1e-12)
+
+
+def test_shallow_trees_over_many_rows_are_grown_without_moving_a_row(rows, monkeypatch):
+    monkeypatch.setattr(trees, "SUBTREE_ROWS", (1400, 1400))
+    (batch,) = crowns.grow_crowns(rows, rows.bins(), [crowns.Forest(trees=20, max_depth=2)])
+    assert subtrees.growth_below(batch).source.count() == 0
+
+
+def test_small_roots_get_their_rows_once_per_task_however_many_trees_there_are(rows):
+    def rows_moved(tree_count: int) -> int:
+        (batch,) = crowns.grow_crowns(rows, rows.bins(), [crowns.Forest(trees=tree_count)])
+        return subtrees.growth_below(batch).source.count()
+
+    assert rows_moved(500) == rows_moved(5000)
+
+
+def test_one_extreme_label_leaves_the_other_predictions_accurate(spark):
+    inputs, labels = INPUTS.copy(), SIGNAL + 4
+    inputs[0, 5], labels[0] = 2, 2e9
+    spoiled = training_set(spark, inputs, labels)
+    single_tree = boosting.fit_boosting(spoiled, trees=2, learning_rate=1, max_depth=8)
+    for model in (forest.fit_forest(spoiled, trees=10), single_tree):
+        assert np.median(np.abs(predictions(model, spoiled) - labels)[1:]) < 1e-6
+
+
+def test_histograms_of_billions_of_rows_give_the_same_splits_in_any_order(rows):
+    bins, scale = rows.bins(), splits.LabelScale.of(-2.0, 2e9, typical=4.0, rows=3 * 10**9)
+    cells, units = bins.cells(bins.encode(INPUTS)), scale.to_units(np.append(2e9, LABELS[1:]))
+    nodes, copies = np.arange(1500) % 16, RANDOM.integers(1, 4_000_000, 1500)
+    parts = [
+        splits.histogram(nodes[own], cells[own], scale.amounts(units[own], copies[own]), bins)
+        for own in np.array_split(np.arange(1500), 20)
+    ]
+    choose = partial(
+        splits.best_splits,
+        bins=bins,
+        scale=scale,
+        rule=splits.SplitRule(inputs_per_split=2),
+        seeds=splits.scrambled(np.arange(16)),
+    )
+    forwards, backwards = (choose(reduce(splits.merge_histograms, parts[::way])) for way in (1, -1))
+    assert (forwards == backwards).all()
+    own = [(int(unit), int(count)) for unit, count in zip(units[1::16], copies[1::16])]
+    exact_mean = sum(unit * count for unit, count in own) / sum(count for _, count in own)
+    assert forwards["mean"][1] == pytest.approx(exact_mean, rel=1e-15)
+
+
+def test_coded_text_gives_the_trees_of_its_expanded_indicators(spark):
+    layout, stored = Layout(2, (11, 300)), INPUTS[:, [2, 3, 0, 1]]
+    coded = training_set(spark, stored, LABELS, layout)
+    expanded = training_set(spark, layout.expanded(stored), LABELS)
+    for fit in (partial(forest.fit_forest, trees=3), partial(boosting.fit_boosting, trees=3)):
+        assert predictions(fit(coded), coded).tolist() == predictions(fit(expanded), expanded).tolist()
+
+
+@pytest.mark.parametrize("subtree_rows", [1, 5000])
+def test_boosting_is_textbook_boosting(rows, monkeypatch, subtree_rows):
+    monkeypatch.setattr(trees, "SUBTREE_ROWS", (subtree_rows, subtree_rows))
     monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 3)
     expected = np.full(1500, LABELS.mean())
     for _ in range(4):
         expected += 0.5 * naive_tree(LABELS - expected, np.ones(1500), depth=2)
-    model = boosting.fit_boosting(rows, trees=4, learning_rate=0.5, max_depth=2, overlap=False)
+    model = boosting.fit_boosting(rows, trees=4, learning_rate=0.5, max_depth=2)
     assert predictions(model, rows) == pytest.approx(expected, abs=1e-5)
 
 
-def test_overlapping_trees_have_leaves_fitted_to_the_exact_remaining_error(rows):
+def test_shared_passes_give_the_models_that_single_tasks_give(rows, monkeypatch):
+    models = [
+        boosting.Boosting(trees=4, max_depth=3, subsample=0.8, held_out=1),
+        boosting.Boosting(trees=3, max_depth=1, learning_rate=0.7, held_out=2),
+    ]
+    in_tasks = boosting.held_out_errors(rows, models)
+    monkeypatch.setattr(trees, "SUBTREE_ROWS", (1, 1))
+    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 5)
+    for in_passes, expected in zip(boosting.held_out_errors(rows, models), in_tasks):
+        assert in_passes == pytest.approx(expected, rel=1e-12)
+
+
+def test_leaves_are_fitted_to_the_exact_remaining_error(rows):
     model = boosting.fit_boosting(rows, trees=14, learning_rate=0.3, max_depth=3).arrays
     binned, remaining = rows.bins().encode(INPUTS), LABELS - model["offset"]
     for root in model["roots"]:
-        leaves = trees.leaves_of_tree(model["nodes"], root, binned)
+        leaves = trees.leaves_of_tree(model["nodes"], root, rows.bins(), binned)
         step = model["factor"] * model["nodes"]["value"][leaves]
         for leaf in set(leaves):
             members = leaves == leaf
@@ -159,14 +238,12 @@ def test_overlapping_trees_have_leaves_fitted_to_the_exact_remaining_error(rows)
     assert remaining.std() < 0.4
 
 
-def test_overlap_and_subsampling_cost_little_accuracy(rows):
-    strict = boosting.Boosting(trees=10, max_depth=3, overlap=False, held_out=1)
-    variants = [strict, replace(strict, overlap=True), replace(strict, subsample=0.8)]
-    in_turn, overlapped, subsampled = boosting.held_out_errors(rows, variants)
-    assert (np.diff(in_turn) < 0).all()
-    assert overlapped == pytest.approx(in_turn, rel=0.05)
-    assert subsampled == pytest.approx(in_turn, rel=0.05)
-    assert subsampled.tolist() != in_turn.tolist()
+def test_subsampling_costs_little_accuracy(rows):
+    whole = boosting.Boosting(trees=10, max_depth=3, held_out=1)
+    on_all, subsampled = boosting.held_out_errors(rows, [whole, replace(whole, subsample=0.8)])
+    assert (np.diff(on_all) < 0).all()
+    assert subsampled == pytest.approx(on_all, rel=0.05)
+    assert subsampled.tolist() != on_all.tolist()
 
 
 def test_a_shorter_boosted_model_is_scored_as_the_start_of_a_longer_one(rows):
