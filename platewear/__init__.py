@@ -1,3 +1,10 @@
 """Thickness analytics for storage tank inspections, on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task functions travel with the job, so executors need the dependencies but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

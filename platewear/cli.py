@@ -8,17 +8,22 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
 from platewear import plans
-from platewear.session import create_session
+from platewear.learning.settings import RunSettings
+from platewear.session import create_session, session_settings
+from platewear.sources.tables import REJECTS_SETTING
 
 # How a job's parameter is read from the command line, by its annotation.
 _OPTIONS = {
     "str": {},
     "str | None": {},
     "int": {"type": int},
+    "int | None": {"type": int},
+    "float": {"type": float},
     "bool": {"action": "store_true"},
     "Sequence[str]": {"nargs": "+"},
 }
@@ -50,21 +55,34 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(folder.name)
         for parameter in others:
             if parameter.annotation in _OPTIONS:
-                flag = f"--{parameter.name.replace('_', '-')}"
-                reading = _OPTIONS[parameter.annotation]
-                command.add_argument(flag, default=parameter.default, **reading)
+                _add_option(command, parameter.name, parameter.annotation, parameter.default)
+            elif isinstance(parameter.default, RunSettings):
+                group = command.add_argument_group("run settings", inspect.getdoc(RunSettings))
+                for field in fields(RunSettings):
+                    _add_option(group, field.name, field.type, getattr(parameter.default, field.name))
         command.add_argument("--master", help="Spark master URL, unless spark-submit gives it")
         command.add_argument("--result", help="save the returned table to this new Parquet folder")
     return parser
 
 
+def _add_option(command, name: str, annotation: str, default: object) -> None:
+    flag = f"--{name.replace('_', '-')}"
+    command.add_argument(flag, default=default, help="default: %(default)s", **_OPTIONS[annotation])
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
     job, master, result_path = options.pop("job"), options.pop("master"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("platewear").setLevel(logging.INFO)
-    result = job(create_session(master), **options)
+    if "settings" in inspect.signature(job).parameters:
+        chosen = {field.name: options.pop(field.name) for field in fields(RunSettings)}
+        options["settings"] = RunSettings(**chosen)
+    spark = create_session(master)
+    rejects = spark.conf.get(REJECTS_SETTING, None) or options.get("output") or ""
+    with session_settings(spark, {REJECTS_SETTING: rejects}):
+        result = job(spark, **options)
     if result_path:
         result.write.parquet(result_path)
     else:

@@ -6,22 +6,20 @@ from pyspark.sql import DataFrame
 
 from platewear.features import columns, history
 from platewear.features.context import ROW_FEATURES, elements_with_tanks, with_row_features
-from platewear.features.parsing import parse_clean_measurements, parse_thickness_limits
-from platewear.functions.sql import aggregates, evaluated_once, named
-from platewear.functions.values import elapsed_days
+from platewear.features.parsing import parse_thickness_limits
+from platewear.functions.sql import aggregates, double, evaluated_once
 from platewear.operators.distribution import describe, outlier_side, value_counts
-from platewear.operators.frames import empty_text_as_null
 from platewear.operators.skew import hot_keys, salted_join
 from platewear.operators.timelines import Timeline
-from platewear.sources.schemas import ELEMENTS
+from platewear.sources.schemas import ELEMENTS, TANKS
 from platewear.sources.tables import RawTables
 from platewear.workspace import materialize
 
-# Elements that agree in these are expected to wear alike.
-PEER_ATTRIBUTES = ("tankType", "tankFluid", "r_part")
-
 DAYS_PER_YEAR = 365.25
 
+# A plate that reads more than this much thicker than last time, in mm, has been replaced.
+REPLACEMENT_RISE = 1.0
+
 _READING = "struct(created_at, id, delta)"
 
 
@@ -120,86 +118,44 @@ def outliers_by_tank(readings: DataFrame) -> DataFrame:
     )
 
 
-def peer_forecast(raw: RawTables) -> DataFrame:
-    """Forecast each missing thickness: the element's last one, worn at the rate of its peers.
-
-    The peers' rate is their total change between first and last reading over their total days.
-    """
-    once = raw.distinct()
-    placed = parse_clean_measurements(once.measurements.where("element_id IS NOT NULL"))
-    readings = materialize(placed.select(*columns.TIMED_THICKNESS))
-    attributes = materialize(
-        empty_text_as_null(elements_with_tanks(once).select("element_id", *PEER_ATTRIBUTES))
-    )
-
-    def with_peers(rows: DataFrame) -> DataFrame:
-        return rows.join(attributes, "element_id", "left").selectExpr(
-            *rows.columns, f"to_json(array({', '.join(PEER_ATTRIBUTES)})) AS peers"
-        )
-
-    def add_last_labelled(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        labelled = "IF(delta IS NULL, NULL, struct(created_at, delta))"
-        return timeline.with_previous(rows, "known", labelled)
-
-    ends = {"oldest": f"min({_READING})", "newest": f"max({_READING})"}
-    wear = {
-        "change": "newest.delta - oldest.delta",
-        "span": elapsed_days("oldest.created_at", "newest.created_at"),
-    }
-    lifetimes = (
-        readings.where("delta IS NOT NULL")
-        .groupBy("element_id")
-        .agg(*aggregates(ends))
-        .selectExpr("element_id", *named(wear))
-        .where("span > 0")
-    )
-    rates = (
-        with_peers(lifetimes)
-        .groupBy("peers")
-        .agg(*aggregates({"peer_rate": "sum(change) / sum(span)"}))
-    )
-    unlabelled = (
-        history.along_elements(readings, once.hot(ELEMENTS), add_last_labelled)
-        .where("delta IS NULL")
-        .selectExpr(
-            "id",
-            "element_id",
-            "known.delta AS last_delta",
-            f"{elapsed_days('known.created_at', 'created_at')} AS days_ahead",
-        )
-    )
-    targets = materialize(with_peers(unlabelled))
-    rated = salted_join(targets, rates, "peers", hot_keys(targets, "peers"), "id", "left")
-    return rated.selectExpr(
-        *unlabelled.columns, "peer_rate", "last_delta + peer_rate * days_ahead AS forecast"
-    )
-
-
-def years_to_limit(raw: RawTables) -> DataFrame:
+def years_to_limit(raw: RawTables, replacement_rise: float = REPLACEMENT_RISE) -> DataFrame:
     """How long each wall and bottom plate has until it is as thin as its tank allows.
 
-    The plate wears from its latest plausible reading along the least-squares trend of all of them.
-    ``years_left`` is 0 at or below the limit, and null for a plate that is not seen to thin.
+    Only plausible readings count, and of those only the ones since the plate was last replaced. The
+    plate wears from the latest along their least-squares trend, which is null if they lie on one
+    day. ``years_left`` is 0 at or below the limit, and null for a plate that is not seen to thin.
     """
     once = raw.distinct()
     day = ROW_FEATURES["days_since_epoch"]
-    varied = f"min({day}) < max({day}) AND min(delta) < max(delta)"
     figures = {
         "reading_count": "count(*)",
         "latest": f"max({_READING})",
-        "yearly_change": f"IF({varied}, round(regr_slope(delta, {day}) * {DAYS_PER_YEAR}D, 12), 0)",
+        "yearly_change": f"""CASE WHEN min({day}) = max({day}) THEN NULL
+            WHEN min(delta) = max(delta) THEN 0
+            ELSE round(regr_slope(delta, {day}) * {DAYS_PER_YEAR}D, 12) END""",
     }
+
+    def add_plate(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        replaced = f"IF(round(delta - previous, 9) > {double(replacement_rise)}, struct(id), NULL)"
+        rows = timeline.with_previous(rows, "previous", "delta")
+        rows = timeline.with_previous(rows, "last_replaced", replaced)
+        return rows.selectExpr("*", f"coalesce({replaced}, last_replaced) AS plate")
+
+    plausible = f"element_id IS NOT NULL AND delta < {history.PLAUSIBLE_THICKNESS[1]}"
+    readings = history.clean_readings(once).where(plausible).select(*columns.TIMED_THICKNESS)
     trends = (
-        parse_clean_measurements(once.measurements)
-        .where(f"element_id IS NOT NULL AND delta < {history.PLAUSIBLE_THICKNESS[1]}")
-        .groupBy("element_id")
+        history.along_elements(readings, once.hot(ELEMENTS), add_plate)
+        .groupBy("element_id", "plate")
         .agg(*aggregates(figures))
+        .groupBy("element_id")
+        .agg(*aggregates({"current": f"max_by(struct({', '.join(figures)}), latest)"}))
+        .select("element_id", "current.*")
     )
     ring = r"try_cast(regexp_extract(r_subpart, r'\Abelt_([0-9]+)\z') AS INT)"
     limit = f"""CASE r_part WHEN 'wall' THEN get(wall_limits, {ring} - 1)
         WHEN 'bottom' THEN bottom_limit END"""
     limits = (
-        elements_with_tanks(once, parse_thickness_limits(once.tanks))
+        elements_with_tanks(once, once.parsed(TANKS, parse_thickness_limits))
         .selectExpr("element_id", "tank_id", "r_part", evaluated_once({"least_allowed": limit}))
         .where("least_allowed IS NOT NULL")
     )

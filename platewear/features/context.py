@@ -14,7 +14,7 @@ from platewear.features import columns
 from platewear.features.parsing import parse_activities, parse_elements, parse_tanks
 from platewear.functions.sql import named
 from platewear.operators.skew import salted_join
-from platewear.sources.schemas import ACTIVITIES, TANKS
+from platewear.sources.schemas import ACTIVITIES, ELEMENTS, TANKS
 from platewear.sources.tables import RawTables
 
 # Days are counted from this date, and a tank without a start year is taken to be this old.
@@ -34,14 +34,14 @@ ROW_FEATURES = {
 
 def elements_with_tanks(raw: RawTables, tanks: DataFrame | None = None) -> DataFrame:
     """Every element with its tank's attributes, or with the given columns about ``tanks``."""
-    tanks = parse_tanks(raw.tanks).drop("org_id") if tanks is None else tanks
-    elements = parse_elements(raw.elements)
+    tanks = raw.parsed(TANKS, parse_tanks).drop("org_id") if tanks is None else tanks
+    elements = raw.parsed(ELEMENTS, parse_elements)
     return salted_join(elements, tanks, "tank_id", raw.hot(TANKS), "element_id", "left")
 
 
 def with_activities(readings: DataFrame, raw: RawTables) -> DataFrame:
     """Add the inspection of each reading. Its own tank becomes ``tank_id_activity``."""
-    activities = parse_activities(raw.activities).withColumnsRenamed(
+    activities = raw.parsed(ACTIVITIES, parse_activities).withColumnsRenamed(
         {"id": "activity_id", "tank_id": "tank_id_activity"}
     )
     return salted_join(readings, activities, "activity_id", raw.hot(ACTIVITIES), "id", "left")

@@ -15,14 +15,15 @@ from platewear.features.parsing import (
     parse_labelled_measurements,
     parse_measurements,
 )
-from platewear.functions.sql import aggregates, named
-from platewear.functions.values import calendar_days, elapsed_days
-from platewear.operators.frames import union_all
+from platewear.functions.sql import aggregates, array, named
+from platewear.functions.values import calendar_days, elapsed_days, zoned_time
 from platewear.operators.skew import HotKeys
 from platewear.operators.timelines import Timeline, along_timelines, summary
-from platewear.sources.schemas import ELEMENTS
+from platewear.sources.schemas import ELEMENTS, MEASUREMENTS
 from platewear.sources.tables import RawTables
 
+ORDER = ("created_at", "id")
+
 # The compact table trusts thicknesses strictly between these, in mm.
 PLAUSIBLE_THICKNESS = (0, 100)
 
@@ -47,7 +48,7 @@ def along_elements(
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Apply ``derive``, such as one of the functions below, along the readings of each element."""
-    return along_timelines(readings, "element_id", ["created_at", "id"], hot, derive, prepare)
+    return along_timelines(readings, "element_id", ORDER, hot, derive, prepare)
 
 
 def add_wear(readings: DataFrame, timeline: Timeline) -> DataFrame:
@@ -106,16 +107,22 @@ def _with_figures(rows: DataFrame, figures: dict[str, str]) -> DataFrame:
     return rows.selectExpr("*", *named(masked)).drop("previous", "stats", "known")
 
 
+def clean_readings(raw: RawTables) -> DataFrame:
+    """The measurements fit for analysis, typed."""
+    return raw.parsed(MEASUREMENTS, parse_clean_measurements)
+
+
 def wear_history(raw: RawTables) -> DataFrame:
     """Each clean measurement's keys, time and thickness, with its wear."""
-    readings = parse_clean_measurements(raw.even_measurements()).select(*columns.TIMED_THICKNESS)
+    readings = clean_readings(raw).select(*columns.TIMED_THICKNESS)
     return along_elements(readings, raw.hot(ELEMENTS), add_wear)
 
 
 def compact_wear_history(raw: RawTables) -> DataFrame:
     """The same for the compact history, which has labelled readings and strict times only."""
-    labelled = parse_labelled_measurements(raw.even_measurements()).select(*columns.TIMED_THICKNESS)
-    return along_elements(labelled, raw.hot(ELEMENTS), add_compact_wear)
+    labelled = raw.parsed(MEASUREMENTS, parse_labelled_measurements)
+    readings = labelled.select(*columns.TIMED_THICKNESS)
+    return along_elements(readings, raw.hot(ELEMENTS), add_compact_wear)
 
 
 def element_statistics(readings: DataFrame) -> DataFrame:
@@ -149,13 +156,13 @@ def cleaning_outcomes(measurements: DataFrame) -> DataFrame:
         "full": """WHEN created_at IS NULL THEN 'bad_time' WHEN delta <= 0 THEN 'not_positive'
             WHEN delta IS NULL THEN 'kept_unlabelled'""",
         "compact": f"""WHEN delta IS NULL THEN 'unlabelled' WHEN delta <= {low} THEN 'not_positive'
-            WHEN delta >= {high} THEN 'too_thick' WHEN created_at IS NULL THEN 'kept_untimed'""",
+            WHEN delta >= {high} THEN 'too_thick'
+            WHEN {zoned_time("doc.createdAt")} IS NULL THEN 'kept_untimed'""",
     }
-    outcomes = union_all(
-        parse_measurements(measurements, "doc", compact=name == "compact").selectExpr(
-            f"'{name}' AS history",
-            f"CASE WHEN doc IS NULL THEN 'unusable_document' {cases} ELSE 'kept' END AS outcome",
-        )
+    both = array(
+        f"""struct('{name}' AS history,
+            CASE WHEN doc IS NULL THEN 'unusable_document' {cases} ELSE 'kept' END AS outcome)"""
         for name, cases in rules.items()
     )
+    outcomes = parse_measurements(measurements, "doc").selectExpr(f"inline({both})")
     return outcomes.groupBy("history", "outcome").agg(*aggregates({"row_count": "count(*)"}))

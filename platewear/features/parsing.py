@@ -2,6 +2,7 @@
 
 Every row is kept. A document that is null, blank, malformed or not an object counts as empty.
 Leaves are taken as text first, so a quoted number counts and a value of the wrong type is null.
+Any ``carried`` columns of the input follow the parsed ones.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from platewear.functions.values import number, utc_time, whole_number, zoned_tim
 # A measurement is fit for analysis with a valid time and a thickness that is positive or unknown.
 IS_CLEAN = "created_at IS NOT NULL AND (delta IS NULL OR delta > 0)"
 
+# The repair flag of a parsed document ``doc``, as the text that it was given in.
+REPAIR_TEXT = "coalesce(doc.repair, 'false')"
+
 # The least allowed thickness is recorded for each of the first twelve rings of wall plates.
 WALL_LIMITS = tuple(f"minDeltaWall{ring}" for ring in range(1, 13))
 _INSTALL_LIMITS = ("rejDintK", "rejFound", "rejWallDev")
@@ -47,7 +51,7 @@ _TANK_FIELDS = f"""
 """
 
 
-def parse_tanks(tanks: DataFrame) -> DataFrame:
+def parse_tanks(tanks: DataFrame, *carried: str) -> DataFrame:
     """Design attributes of each tank, with summaries of its loads, soil and thickness limits."""
 
     def readable(texts: str, reader=number) -> str:
@@ -86,7 +90,7 @@ def parse_tanks(tanks: DataFrame) -> DataFrame:
     return (
         _with_document(tanks, "obj", _TANK_FIELDS)
         .selectExpr("*", *named(lists))
-        .selectExpr("tank_id", "org_id", *named(attributes))
+        .selectExpr("tank_id", "org_id", *named(attributes), *carried)
     )
 
 
@@ -112,19 +116,20 @@ def parse_soil_layers(tanks: DataFrame) -> DataFrame:
     )
 
 
-def parse_thickness_limits(tanks: DataFrame) -> DataFrame:
+def parse_thickness_limits(tanks: DataFrame, *carried: str) -> DataFrame:
     """Each tank's least allowed thickness: ``wall_limits`` by ring, and ``bottom_limit``."""
     walls = array(number(f"doc.diagnosticData.{name}") for name in WALL_LIMITS)
     limits = {"wall_limits": walls, "bottom_limit": number("doc.diagnosticData.minDeltaBottom")}
-    return _with_document(tanks, "obj", _TANK_FIELDS).selectExpr("tank_id", *named(limits))
+    parsed = _with_document(tanks, "obj", _TANK_FIELDS)
+    return parsed.selectExpr("tank_id", *named(limits), *carried)
 
 
-def parse_elements(elements: DataFrame) -> DataFrame:
+def parse_elements(elements: DataFrame, *carried: str) -> DataFrame:
     """The place on the tank, test method and weld attributes of each element."""
     fields = {name: name for name in columns.ELEMENT_TEXTS}
     fields.update(r_part="rPart", r_subpart="rSubpart")
     return _with_document(elements, "obj", _leaves(fields.values())).selectExpr(
-        "element_id", "tank_id", "tag", *named(_texts(fields))
+        "element_id", "tank_id", "tag", *named(_texts(fields)), *carried
     )
 
 
@@ -148,7 +153,7 @@ def parse_measurements(measurements: DataFrame, *carried: str, compact: bool = F
     tested = {"created_at": read_time("doc.createdAt"), "delta": number("doc.delta")}
     details = {
         **{f"defect_{size}": number(f"doc.{size}") for size in "HLW"},
-        "repair": "coalesce(doc.repair, 'false')" if compact else "doc.repair <=> 'true'",
+        "repair": REPAIR_TEXT if compact else "doc.repair <=> 'true'",
         **_texts({name: name for name in columns.DEFECT_TEXTS}),
     }
     return _with_document(measurements, "obj", fields).selectExpr(
@@ -156,11 +161,11 @@ def parse_measurements(measurements: DataFrame, *carried: str, compact: bool = F
     )
 
 
-def parse_clean_measurements(measurements: DataFrame) -> DataFrame:
+def parse_clean_measurements(measurements: DataFrame, *carried: str) -> DataFrame:
     """The measurements fit for analysis, typed."""
-    return parse_measurements(measurements).where(IS_CLEAN)
+    return parse_measurements(measurements, *carried).where(IS_CLEAN)
 
 
-def parse_labelled_measurements(measurements: DataFrame) -> DataFrame:
+def parse_labelled_measurements(measurements: DataFrame, *carried: str) -> DataFrame:
     """The measurements with any thickness at all, in the compact reading."""
-    return parse_measurements(measurements, compact=True).where("delta IS NOT NULL")
+    return parse_measurements(measurements, *carried, compact=True).where("delta IS NOT NULL")

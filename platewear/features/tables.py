@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 
 from platewear.features import columns, history, parsing
 from platewear.features.context import elements_with_tanks, with_activities, with_row_features
-from platewear.operators.frames import empty_text_as_null
+from platewear.operators.frames import empty_text_as_null, with_expressions
 from platewear.operators.skew import salted_join
 from platewear.operators.timelines import Timeline
-from platewear.sources.schemas import ACTIVITIES, ELEMENTS, TANKS
+from platewear.sources.schemas import ACTIVITIES, ELEMENTS, MEASUREMENTS, TANKS, DocumentTable
 from platewear.sources.tables import RawTables
 
 # The columns that cannot be had without joining each table.
@@ -35,7 +35,7 @@ def full_table(raw: RawTables, wanted: Sequence[str] = columns.FULL) -> DataFram
     Nothing is deduplicated: repeated elements, tanks and inspections multiply their measurements
     before history is computed. ``id``, ``activity_id`` and ``created_at`` can be asked for too.
     """
-    raw.prefetch(ELEMENTS, TANKS, ACTIVITIES)
+    raw = raw.ready_to_multiply()
     details = elements_with_tanks(raw)
 
     def prepare(readings: DataFrame) -> DataFrame:
@@ -55,11 +55,10 @@ def prior_table(
     Copies in any raw table count once, and empty text is null. With ``hindsight`` the history is
     that of the full table instead, which gives a row's own thickness away.
     """
-    joined = [table for table, supplied in _SUPPLIED.items() if _any_of(wanted, supplied)]
-    raw, details = raw.distinct(), None
+    raw, details, joined = raw.distinct(), None, tables_behind(wanted)
     raw.prefetch(*joined)
     if ELEMENTS in joined:
-        elements = parsing.parse_elements(raw.elements)
+        elements = raw.parsed(ELEMENTS, parsing.parse_elements)
         details = empty_text_as_null(elements_with_tanks(raw) if TANKS in joined else elements)
     add_history = history.add_full_history if hindsight else history.add_prior_history
 
@@ -74,6 +73,11 @@ def prior_table(
     return _assembled(raw, wanted, details, prepare, derive)
 
 
+def tables_behind(wanted: Sequence[str]) -> list[DocumentTable]:
+    """The tables that have to be joined to the measurements for the ``wanted`` columns."""
+    return [table for table, supplied in _SUPPLIED.items() if _any_of(wanted, supplied)]
+
+
 def _any_of(wanted: Sequence[str], names: Sequence[str]) -> bool:
     return not set(wanted).isdisjoint(names)
 
@@ -96,7 +100,7 @@ def _assembled(
     The element comes last, so that its join and the history share one shuffle, and the many tank
     columns never travel with the large table.
     """
-    rows = parsing.parse_clean_measurements(raw.even_measurements())
+    rows = history.clean_readings(raw)
     if _any_of(wanted, (*columns.WEAR, *columns.ELEMENT_STATISTICS)):
         rows = history.along_elements(rows, raw.hot(ELEMENTS), derive, prepare)
     elif details is None:
@@ -112,13 +116,13 @@ def compact_table(raw: RawTables) -> DataFrame:
     History comes before the joins, so repeated elements, tanks and inspections repeat finished
     rows. A tank without a start year has no age.
     """
-    raw.prefetch(ELEMENTS, TANKS, ACTIVITIES)
+    raw = raw.ready_to_multiply()
     details = elements_with_tanks(raw)
 
     def derive(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return timeline.with_details(history.add_compact_wear(rows, timeline), details)
 
-    labelled = parsing.parse_labelled_measurements(raw.even_measurements())
+    labelled = raw.parsed(MEASUREMENTS, parsing.parse_labelled_measurements)
     worn = history.along_elements(labelled, raw.hot(ELEMENTS), derive)
     return with_activities(worn, raw).selectExpr(
         "delta",
@@ -139,14 +143,22 @@ def compact_table(raw: RawTables) -> DataFrame:
     )
 
 
-def register_parsed_views(raw: RawTables) -> dict[str, DataFrame]:
-    """Offer the four inputs to ``spark.sql`` as typed temporary views, and return them by name."""
-    views = {
-        "tanks_parsed": parsing.parse_tanks(raw.tanks),
-        "elements_parsed": parsing.parse_elements(raw.elements),
-        "activities_parsed": parsing.parse_activities(raw.activities),
-        "measurements_parsed": parsing.parse_measurements(raw.measurements),
+def parsed_views(raw: RawTables) -> dict[str, DataFrame]:
+    """The four inputs as typed tables, by name. ``repair`` is text, as in the compact table."""
+
+    def parse_measurements(rows: DataFrame, *carried: str) -> DataFrame:
+        parsed = parsing.parse_measurements(rows, "doc", *carried)
+        return with_expressions(parsed, {"repair": parsing.REPAIR_TEXT}).drop("doc")
+
+    return {
+        "tanks_parsed": raw.parsed(TANKS, parsing.parse_tanks),
+        "elements_parsed": raw.parsed(ELEMENTS, parsing.parse_elements),
+        "activities_parsed": raw.parsed(ACTIVITIES, parsing.parse_activities),
+        "measurements_parsed": raw.parsed(MEASUREMENTS, parse_measurements),
     }
-    for name, rows in views.items():
+
+
+def register_parsed_views(raw: RawTables) -> None:
+    """Offer the :func:`parsed_views` to ``spark.sql`` as temporary views."""
+    for name, rows in parsed_views(raw).items():
         rows.createOrReplaceTempView(name)
-    return views

@@ -25,7 +25,7 @@ def latest_versions(updates: DataFrame) -> DataFrame:
 
 def initial_measurements(measurements: DataFrame) -> DataFrame:
     """The stored measurement table before any update: one row per id, each ``'kept'``."""
-    return measurements.distinct().selectExpr(
+    return measurements.dropDuplicates(["id"]).selectExpr(
         "*", "CAST(NULL AS TIMESTAMP_NTZ) AS exported_at", "'kept' AS outcome"
     )
 
@@ -46,19 +46,23 @@ def merge_updates(table: KeyedTable, updates: DataFrame) -> None:
     )
 
 
-def refresh_features(table: KeyedTable, raw: RawTables, updates: DataFrame) -> None:
-    """Bring a stored prior table up to date, recomputing only the elements that ``updates`` touch.
+def refresh_features(features: KeyedTable, measurements: KeyedTable, raw: RawTables) -> None:
+    """Let a stored prior table catch up with the upserts to the stored ``measurements``.
 
-    ``raw`` holds the measurements that the table reflects so far. An update touches the element it
-    names and the element that the table has for its id.
+    Only the elements that those touch are recomputed: the one that a changed measurement has now,
+    and the one that ``features`` has for it. The result is written under the number of the last
+    upsert, so a refresh that was stopped is completed by the next, whatever that one brings.
     """
-    versions = materialize(latest_versions(updates).select(*MEASUREMENTS.columns))
-    replaced = materialize(
-        table.read().select("id", "element_id").join(versions, "id", "left_semi")
-    )
+    reflected = max(features.upserts(), default=-1)
+    pending = [version for version in measurements.upserts() if version > reflected]
+    if not pending:
+        return
+    changed = materialize(measurements.keys_changed_by(pending))
+    current = measurements.read().select(*MEASUREMENTS.columns)
+    versions = materialize(current.join(changed, "id", "left_semi"))
+    replaced = materialize(features.read().select("id", "element_id").join(changed, "id", "semi"))
     touched = versions.select("element_id").union(replaced.select("element_id"))
-    related = rows_with_keys(raw.measurements, touched, "element_id", spread_by="id")
-    unchanged = related.distinct().join(versions, "id", "left_anti")
-    affected = materialize(versions.unionByName(unchanged))
+    related = rows_with_keys(current, touched, "element_id", spread_by="id")
+    affected = materialize(related.unionByName(versions.where("element_id IS NULL")))
     rows = materialize(prior_table(raw.with_measurements(affected)))
-    table.upsert(rows, removed_keys=replaced.join(rows, "id", "left_anti"))
+    features.upsert(rows, replaced.join(rows, "id", "left_anti"), version=pending[-1])

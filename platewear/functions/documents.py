@@ -16,9 +16,12 @@ def parse_document(text: str, fields: str) -> str:
     return f"try_cast(try_parse_json({text}) AS STRUCT<{fields}>)"
 
 
-def is_malformed(text: str) -> str:
-    """Whether ``text`` holds something other than white space, yet is not valid JSON."""
-    return rf"(try_parse_json({text}) IS NULL AND {text} RLIKE r'(?U)\S')"
+def is_malformed(text: str, parsed: str | None = None) -> str:
+    """Whether ``text`` holds something other than white space, yet is not valid JSON.
+
+    Here and below, ``parsed`` is the text's variant, if that is at hand already.
+    """
+    return rf"({parsed or f'try_parse_json({text})'} IS NULL AND {text} RLIKE r'(?U)\S')"
 
 
 def json_type(value: str) -> str:
@@ -31,14 +34,15 @@ def json_type(value: str) -> str:
         'number')"""
 
 
-def document_values(text: str, enter_arrays: bool) -> str:
+def document_values(text: str, enter_arrays: bool, parsed: str | None = None) -> str:
     """List every value below the root of a JSON object as ``(path, value)``, at any depth.
 
     Field names are joined with dots, and array items add ``[]``. The walk opens one level per
     step; the number of opening brackets in the text bounds the number of steps.
     """
+    parsed = parsed or f"try_parse_json({text})"
     top_level = f"""coalesce(
-        transform(map_entries(try_cast(try_parse_json({text}) AS {_MEMBERS})),
+        transform(map_entries(try_cast({parsed} AS {_MEMBERS})),
                   member -> named_struct('path', member.key, 'value', member.value)),
         {_NO_VALUES})"""
     members = f"""transform(map_entries(try_cast(node.value AS {_MEMBERS})),

@@ -4,10 +4,3 @@ Training rows stay spread over the cluster. Tasks reduce their share to sums (cr
 histograms, network weights), and only the merged sums and the fitted models are collected. Fitted
 models are ``pyspark.ml`` stages and are saved as a ``PipelineModel``.
 """
-
-from pyspark import cloudpickle
-
-import platewear
-
-# Task functions travel with the job, so executors need NumPy and PyArrow but not this package.
-cloudpickle.register_pickle_by_value(platewear)

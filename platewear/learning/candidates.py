@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row
 from platewear.functions.arrays import doubles, place_among
 from platewear.functions.sql import double, named, quote
 from platewear.learning.layout import Layout
+from platewear.learning.settings import RunSettings
 from platewear.learning.training import TrainingSet
 from platewear.operators import frames
 from platewear.operators.distribution import describe_columns
@@ -19,14 +20,6 @@ from platewear.session import side_by_side
 
 CANDIDATE = ("position", "feature", "source_column")
 
-# A candidate passes with a greater variance. If too few do, the most varied ones are kept instead.
-LEAST_VARIANCE = 0.05
-FEWEST_PASSING = 5
-MOST_VARIED = 20
-
-# A candidate is dropped if it is more strongly correlated with an earlier one.
-GREATEST_CORRELATION = 0.75
-
 _CANDIDATES = """position INT, feature STRING, source_column STRING, null_count BIGINT,
     fill_value DOUBLE, mean_value DOUBLE, std_value DOUBLE, is_indicator BOOLEAN, level STRING"""
 
@@ -63,7 +56,15 @@ class Candidates:
     The rows are read several times, so they should be stored.
     """
 
-    def __init__(self, rows: DataFrame, key: str, label: str, features: Sequence[str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: str,
+        label: str,
+        features: Sequence[str],
+        settings: RunSettings = RunSettings(),
+    ):
+        self.settings = settings
         self.rows = rows
         self.key = key
         self.label = label
@@ -113,16 +114,17 @@ class Candidates:
         }
         return indicator_dictionary(self.rows, self._texts).selectExpr(*named(figures))
 
-    def variance_verdicts(self, threshold: float = LEAST_VARIANCE) -> DataFrame:
+    def variance_verdicts(self) -> DataFrame:
         """Each candidate's ``sample_variance``, filled but unscaled, and whether it is ``kept``."""
         correction = double(self.size / (self.size - 1) if self.size > 1 else None)
         variances = self.table.selectExpr(
             *CANDIDATE, f"std_value * std_value * {correction} AS sample_variance"
         )
-        kept = f"sample_variance > {double(threshold)}"
-        if variances.where(kept).count() < FEWEST_PASSING:
+        kept = f"sample_variance > {double(self.settings.variance_threshold)}"
+        if variances.where(kept).count() < self.settings.fewest_candidates:
             known = variances.where("sample_variance IS NOT NULL")
-            ranked = known.orderBy(known.sample_variance.desc(), "position").limit(MOST_VARIED)
+            ranked = known.orderBy(known.sample_variance.desc(), "position")
+            ranked = ranked.limit(self.settings.most_varied)
             kept = f"position IN ({', '.join(['0', *(str(row[0]) for row in ranked.collect())])})"
         return variances.selectExpr("*", f"coalesce({kept}, false) AS kept")
 
@@ -133,8 +135,14 @@ class Candidates:
 
     @cached_property
     def varying(self) -> list[Row]:
-        """The candidates that pass a variance test after scaling: neither empty nor constant."""
-        return [candidate for candidate in self.listed if candidate.std_value]
+        """The candidates that pass the variance test after scaling.
+
+        All that are neither empty nor constant then have the same variance, a little over 1.
+        """
+        varying = [candidate for candidate in self.listed if candidate.std_value]
+        if varying and self.settings.variance_threshold * (self.size - 1) >= self.size:
+            return varying[: self.settings.most_varied]
+        return varying
 
     @cached_property
     def training(self) -> TrainingSet:
@@ -158,8 +166,9 @@ class Candidates:
             return []
         return [None, *self.training.moments().closeness()[1:].tolist()]
 
-    def uncorrelated(self, threshold: float = GREATEST_CORRELATION) -> list[int]:
+    def uncorrelated(self) -> list[int]:
         """The places in :attr:`varying` of those close to no earlier one, dropped or not."""
+        threshold = self.settings.correlation_threshold
         return [place for place, r in enumerate(self.closeness) if r is None or r <= threshold]
 
     def report(self, inputs: Sequence[int], **columns: tuple[str, Sequence]) -> DataFrame:

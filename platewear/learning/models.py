@@ -19,7 +19,7 @@ from platewear.learning.preprocessing import Fills, Preprocessor, learn_fills
 from platewear.learning.stored_model import FEATURES, INPUTS
 from platewear.learning.training import TrainingSet
 from platewear.operators.frames import small_table
-from platewear.sources import files
+from platewear.sources.stages import Stages
 
 log = logging.getLogger(__name__)
 
@@ -142,16 +142,16 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).drop(INPUTS, FEATURES)
 
 
-def save_model(model: PipelineModel, model_dir: str) -> None:
+def save_model(model: PipelineModel, model_dir: str, origin: str | None = None) -> None:
     """Save preprocessing and regressor as one unit, replacing an earlier model in that folder."""
     model.write().overwrite().save(f"{model_dir}/{_PIPELINE}")
-    files.mark_finished(SparkSession.active(), f"{model_dir}/{_PIPELINE}")
+    Stages(SparkSession.active(), model_dir, origin).mark_finished(_PIPELINE)
     log.info("Saved the %s model in %s", family_of(model), model_dir)
 
 
-def is_saved(spark: SparkSession, model_dir: str) -> bool:
-    """Whether a model was saved in that folder to its end."""
-    return files.is_finished(spark, f"{model_dir}/{_PIPELINE}")
+def is_saved(spark: SparkSession, model_dir: str, origin: str | None = None) -> bool:
+    """Whether a model was saved in that folder to its end, and with that ``origin`` if given."""
+    return Stages(spark, model_dir, origin).is_finished(_PIPELINE)
 
 
 def load_model(model_dir: str) -> PipelineModel:

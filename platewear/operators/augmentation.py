@@ -27,7 +27,9 @@ NOISE_OF_MEAN = 0.02
 NOISE_OF_ZERO = 0.1
 
 
-def gate(rows: DataFrame, label: str, groups: Sequence[str] = ()) -> DataFrame:
+def gate(
+    rows: DataFrame, label: str, groups: Sequence[str] = (), small_table_rows: int = SMALL_TABLE_ROWS
+) -> DataFrame:
     """Decide for the table, or for each group, whether to augment it and by how many rows.
 
     ``stage_runs`` for small or flat data, but only flat data ``adds_rows``.
@@ -40,7 +42,7 @@ def gate(rows: DataFrame, label: str, groups: Sequence[str] = ()) -> DataFrame:
     }
     flat = f"coalesce({quote(f'{label}_std')} < {double(FLAT_LABEL_STD)}, false)"
     decisions = {
-        "stage_runs": f"{flat} OR row_count < {SMALL_TABLE_ROWS}",
+        "stage_runs": f"{flat} OR row_count < {small_table_rows}",
         "adds_rows": flat,
         "synthetic_count": f"IF({flat}, labelled_count div {FIFTH.denominator}, 0)",
     }

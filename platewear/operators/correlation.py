@@ -6,11 +6,14 @@ rows, and SQL's ``corr`` fails on a constant column.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from platewear.functions.sql import aggregates, array, double, quote
+from platewear.functions.sql import aggregates, double, quote
 from platewear.operators.frames import cells_of, column_name, numeric_columns, small_table
 from platewear.operators.ordering import leading
 
@@ -24,6 +27,9 @@ _PEARSON = {
     "pair_count": "regr_count(y, x)",
 }
 
+# What is known of a pair of columns: its rows, their means, centred products and extremes.
+_MOMENTS = ("n", "x", "y", "xx", "yy", "xy", "low_x", "low_y", "high_x", "high_y")
+
 
 def strongest_correlations(rows: DataFrame, label: str, count: int = 15) -> DataFrame:
     """The varying numeric columns most correlated with ``label``, itself included."""
@@ -46,14 +52,23 @@ def correlation_triangle(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     if len(columns) < 2:
         ddl = "column_a STRING, column_b STRING, r DOUBLE, pair_count BIGINT"
         return small_table(rows.sparkSession, [], ddl)
-    cells = array(f"double({quote(name)})" for name in columns)
-    triangle = array(f"struct({a}, {b})" for a in range(len(columns)) for b in range(a + 1))
+    cells = rows.selectExpr(*(f"double({quote(name)}) AS c{n}" for n, name in enumerate(columns)))
+    ddl = ", ".join(["a BIGINT, b BIGINT", *(f"{name} DOUBLE" for name in _MOMENTS)])
+
+    def off_centre(mean: str) -> str:
+        pair = "OVER (PARTITION BY a, b)"
+        return f"{mean} - try_divide(sum(n * {mean}) {pair}, sum(n) {pair}) AS d{mean}"
+
+    pooled = {
+        "r": """CASE WHEN min(low_x) < max(high_x) AND min(low_y) < max(high_y) THEN try_divide(
+            sum(xy + n * dx * dy), sqrt(sum(xx + n * dx * dx)) * sqrt(sum(yy + n * dy * dy))) END""",
+        "pair_count": "sum(bigint(n))",
+    }
     return (
-        rows.selectExpr(f"{cells} AS cells")
-        .selectExpr("cells", f"inline({triangle}) AS (a, b)")
-        .selectExpr("a", "b", "cells[a] AS x", "cells[b] AS y")
+        cells.mapInArrow(partial(_partition_moments, len(columns)), ddl)
+        .selectExpr("*", off_centre("x"), off_centre("y"))
         .groupBy("a", "b")
-        .agg(*aggregates(_PEARSON))
+        .agg(*aggregates(pooled))
         .selectExpr(
             f"{column_name(columns, 'a')} AS column_a",
             f"{column_name(columns, 'b')} AS column_b",
@@ -67,3 +82,34 @@ def leading_correlation_triangle(rows: DataFrame, label: str, count: int = 15) -
     """Correlations among the :func:`strongest_correlations`. Reads ``rows`` twice."""
     strongest = strongest_correlations(rows, label, count).select("place", "column_name").collect()
     return correlation_triangle(rows, [name for _, name in sorted(strongest)])
+
+
+def _partition_moments(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of ``_MOMENTS`` per pair of columns, however many rows the partition has."""
+    a, b = np.tril_indices(width)
+
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        present = np.array([column.is_valid() for column in batch.columns])
+        values = np.array([column.fill_null(0) for column in batch.columns])
+        both = (values[[*pair]].compress(present[[*pair]].all(axis=0), 1) for pair in zip(a, b))
+        return np.column_stack(list(map(_moments, both)))
+
+    nothing = np.column_stack([_moments(np.zeros((2, 0)))] * len(a))
+    totals = reduce(_merged, map(of_batch, batches), nothing)
+    yield pa.record_batch({"a": a, "b": b, **dict(zip(_MOMENTS, totals))})
+
+
+def _moments(pair: np.ndarray) -> np.ndarray:
+    means = pair.sum(axis=1) / max(pair.shape[1], 1)
+    x, y = pair - means[:, None]
+    extremes = [*pair.min(axis=1, initial=np.inf), *pair.max(axis=1, initial=-np.inf)]
+    return np.array([len(x), *means, x @ x, y @ y, x @ y, *extremes])
+
+
+def _merged(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The moments of both sets of rows (Chan, Golub and LeVeque, 1979), for all pairs."""
+    (rows, means, products, lows, highs), more = (np.split(m, [1, 3, 6, 8]) for m in (first, second))
+    gaps, share = more[1] - means, more[0] / np.maximum(rows + more[0], 1)
+    between = gaps[[0, 1, 0]] * gaps[[0, 1, 1]] * rows * share
+    extremes = [np.minimum(lows, more[3]), np.maximum(highs, more[4])]
+    return np.vstack([rows + more[0], means + gaps * share, products + more[2] + between, *extremes])

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from platewear.functions.arrays import place_among
 from platewear.functions.documents import document_values, is_malformed, json_type
-from platewear.functions.sql import aggregates, array, evaluated_once, quote, text
-from platewear.operators.frames import collect_at_most
+from platewear.functions.sql import aggregates, evaluated_once, named, quote, text
+from platewear.workspace import materialize
 
-# Documents with more distinct paths than this are keyed by data; list them with `document_leaves`.
-MOST_FLAT_COLUMNS = 10_000
+# The variant of a row's document, while a :class:`Flattened` table is being parsed.
+PARSED = "_parsed"
 
 
 def malformed_documents(rows: DataFrame, key: str, document: str) -> DataFrame:
     """``row_id``, ``document`` and ``copies`` of each non-blank document that is not valid JSON."""
+    return _with_copies(rows.where(is_malformed(quote(document))), key, document)
+
+
+def _with_copies(rows: DataFrame, key: str, document: str) -> DataFrame:
     return (
-        rows.where(is_malformed(quote(document)))
-        .selectExpr(f"{quote(key)} AS row_id", f"{quote(document)} AS document")
+        rows.selectExpr(f"{quote(key)} AS row_id", f"{quote(document)} AS document")
         .groupBy("row_id", "document")
         .agg(*aggregates({"copies": "count(*)"}))
     )
@@ -45,11 +50,11 @@ def document_paths(rows: DataFrame, document: str) -> DataFrame:
     )
 
 
-def _leaves(document: str, taken_names: Sequence[str]) -> str:
+def _leaves(document: str, taken_names: Sequence[str], parsed: str | None = None) -> str:
     """The non-object values reached through objects. A path already taken gets ``_json``."""
     taken = f"node.path IN ({', '.join([*map(text, taken_names), 'NULL'])})"
     return f"""transform(
-        filter({document_values(quote(document), enter_arrays=False)},
+        filter({document_values(quote(document), enter_arrays=False, parsed=parsed)},
                node -> try_cast(node.value AS STRUCT<>) IS NULL),
         node -> named_struct(
             'path', IF({taken}, concat(node.path, '_json'), node.path), 'value', node.value))"""
@@ -73,36 +78,74 @@ def document_leaves(rows: DataFrame, key: str, document: str) -> DataFrame:
     )
 
 
-def flattened(rows: DataFrame, document: str, without: str | None = None) -> DataFrame:
-    """Replace ``document`` by one text column per leaf path found in any row.
+class ChildArray(NamedTuple):
+    """A top-level array whose items get a table of their own.
 
-    Text keeps every value of a path with mixed types; arrays stay JSON. The top-level field
-    ``without`` is left out. Paths are case-sensitive, so two columns may differ in case only.
+    An item's row has the parent's ``key``, its ``index`` in the array, and the ``inherited``
+    expressions over the parent's ``PARSED`` document.
     """
-    plain = [name for name in rows.columns if name != document]
-    leaves = _leaves(document, plain)
-    if without is not None:
-        inside = f"startswith(concat(leaf.path, '.'), {text(without + '.')})"
-        leaves = f"filter({leaves}, leaf -> NOT {inside})"
-    found = rows.selectExpr(f"explode({leaves}.path) AS path").distinct()
-    paths = sorted(row.path for row in collect_at_most(found, MOST_FLAT_COLUMNS, "leaf paths"))
-
-    filled = f"filter({leaves}, leaf -> NOT is_variant_null(leaf.value))"
-    cells = f"""transform(CAST({array(map(text, paths))} AS ARRAY<STRING>),
-        path -> string(get(_leaves, int(array_position(_paths, path)) - 1).value))"""
+
+    field: str
+    key: str
+    index: str
+    inherited: Mapping[str, str]
+
+
+class Flattened:
+    """A table whose documents are parsed once, and stored as their leaves."""
+
+    def __init__(self, rows: DataFrame, document: str, child: ChildArray | None = None):
+        self._plain, self._child = [name for name in rows.columns if name != document], child
+        leaves = _leaves(document, self._plain, PARSED)
+        parts = {"_malformed": f"IF({is_malformed(quote(document), PARSED)}, {quote(document)}, NULL)"}
+        if child:
+            inside = f"startswith(concat(leaf.path, '.'), {text(child.field + '.')})"
+            leaves = f"filter({leaves}, leaf -> NOT {inside})"
+            field = quote(child.field)
+            items = f"try_cast({PARSED} AS STRUCT<{field}: ARRAY<VARIANT>>).{field}"
+            of_item = _leaves(document, [child.key, child.index, *child.inherited], "_item")
+            parts["_items"] = f"transform({items}, _item -> {_as_text(of_item)})"
+            parts["_inherited"] = f"struct({', '.join(named(child.inherited))})"
+        parsed = rows.selectExpr("*", evaluated_once({PARSED: f"try_parse_json({quote(document)})"}))
+        stored = named({**parts, "_leaves": _as_text(leaves)})
+        self._rows = materialize(parsed.selectExpr(*map(quote, self._plain), *stored))
+
+    def table(self) -> DataFrame:
+        """The rows with one text column per leaf path found in any of them, but for the child array.
+
+        Text keeps every value of a path with mixed types; arrays stay JSON. Paths are
+        case-sensitive, so two columns may differ in case only.
+        """
+        return _in_columns(self._rows, self._plain)
+
+    def child_table(self) -> DataFrame:
+        """The same for the items of the child array."""
+        _, key, index, inherited = self._child
+        items = f"posexplode(_items) AS ({quote(index)}, _leaves)"
+        rows = self._rows.selectExpr(quote(key), items, "_inherited.*")
+        return _in_columns(rows, [key, index, *inherited])
+
+    def malformed(self, key: str) -> DataFrame:
+        """The :func:`malformed_documents`."""
+        return _with_copies(self._rows.where("_malformed IS NOT NULL"), key, "_malformed")
+
+
+def _as_text(leaves: str) -> str:
+    return f"transform({leaves}, leaf -> struct(leaf.path AS path, string(leaf.value) AS value))"
+
+
+def _in_columns(rows: DataFrame, plain: Sequence[str]) -> DataFrame:
+    """Each leaf looks up its column once; the gaps between a row's leaves are filled with nulls."""
+    paths = sorted(path for (path,) in rows.selectExpr("explode(_leaves.path)").distinct().collect())
+    placed = f"""sort_array(transform(filter(_leaves, leaf -> leaf.value IS NOT NULL),
+        (leaf, turn) -> struct({place_among("leaf.path", paths)} AS place, turn, leaf.value AS value)))"""
+    step = "leaf.place - nvl(get(_placed, turn - 1).place, 0)"
+    cells = f"""flatten(transform(_placed, (leaf, turn) ->
+        IF({step} = 0, array(), array_append(array_repeat(string(NULL), {step} - 1), leaf.value))))"""
+    kept = list(map(quote, plain))
     return (
-        rows.selectExpr(*map(quote, plain), evaluated_once({"_leaves": filled}))
-        .selectExpr("*", evaluated_once({"_paths": "_leaves.path"}))
-        .selectExpr(*map(quote, plain), evaluated_once({"_cells": cells}))
-        .selectExpr(*map(quote, plain), *(f"get(_cells, {place})" for place in range(len(paths))))
+        rows.selectExpr(*kept, evaluated_once({"_placed": placed}))
+        .selectExpr(*kept, evaluated_once({"_cells": cells}))
+        .selectExpr(*kept, *(f"get(_cells, {place})" for place in range(len(paths))))
         .toDF(*plain, *paths)
     )
-
-
-def array_items(rows: DataFrame, document: str, field: str, index: str) -> DataFrame:
-    """One row per item of the top-level array ``field``. The item's JSON replaces ``document``."""
-    items = f"try_cast(try_parse_json({quote(document)}) AS STRUCT<{quote(field)}: ARRAY<VARIANT>>)"
-    plain = [quote(name) for name in rows.columns if name != document]
-    return rows.selectExpr(
-        *plain, f"posexplode({items}.{quote(field)}) AS ({quote(index)}, _item)"
-    ).selectExpr(*plain, quote(index), f"to_json(_item) AS {quote(document)}")

@@ -1,4 +1,4 @@
-"""Reshaping tables by column type, and the guarded way in and out of small results."""
+"""Reshaping tables by column type, and making tables of small results."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructType
 
@@ -82,9 +82,6 @@ def small_table(spark: SparkSession, records: Iterable[Sequence], ddl: str) -> D
     )
 
 
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Collect a table that has to be small, failing rather than truncating if it is not."""
-    collected = rows.limit(limit + 1).collect()
-    if len(collected) > limit:
-        raise ValueError(f"More than {limit} {what}")
-    return collected
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimizer removes from any plan."""
+    return spark.createDataFrame([], schema).limit(0)

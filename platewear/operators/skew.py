@@ -8,6 +8,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewear.operators.frames import small_table
 from platewear.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.platewear.hotKeyRows"
@@ -16,20 +17,22 @@ DEFAULT_HOT_KEY_ROWS = 25_000
 # Each hot key, null included, with its estimated share of the rows.
 HotKeys = Mapping[object, float]
 
-# Any key beyond this many of the largest holds under a thousandth of the table.
-MOST_HOT_KEYS = 1000
-
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+_FINEST_SHARE = 100_000
 _FEWEST_SALTS = 32
 _SALTS_PER_PARTITION = 4
 
 
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """The largest keys with more rows than ``spark.platewear.hotKeyRows``.
+    """The keys with more rows than ``spark.platewear.hotKeyRows``.
+
+    A key that holds under a quarter of one task's share, and under a 100,000th of the table, cannot
+    unbalance a shuffle and is never hot. This bounds the answer without leaving out any that can.
 
     Sizes are estimated from a sample of the key column. The answer only decides how a key's rows
     are spread over tasks: results are the same whichever keys it names.
     """
+    parts = max(_FINEST_SHARE, _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     sizes = (
@@ -39,8 +42,9 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
         .agg(F.expr("count(*) AS size"), F.expr("grouping_id() = 1 AS is_total"))
         .where(f"size > {limit * share}")
     )
-    largest = sizes.orderBy(F.desc("size"), F.desc("is_total")).limit(1 + MOST_HOT_KEYS).collect()
-    return {found[0]: found.size / largest[0].size for found in largest[1:]}
+    largest = sizes.orderBy(F.desc("size"), F.desc("is_total")).limit(1 + parts).collect()
+    shares = {found[0]: found.size / largest[0].size for found in largest[1:]}
+    return {value: own for value, own in shares.items() if own * parts >= 1}
 
 
 def is_one_of(key: str, keys: Collection) -> Column:
@@ -59,6 +63,30 @@ def dealt_out(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     return rows.where(~is_hot).unionByName(dealt)
 
 
+def mass_copies(rows: DataFrame, key: str) -> dict[int, int]:
+    """The hot, non-null keys whose rows are all copies of one row, with the number of copies."""
+    hot = [value for value in hot_keys(rows, key) if value is not None]
+    if not hot:
+        return {}
+    variants = rows.where(is_one_of(key, hot)).groupBy(*rows.columns).count()
+    sizes = variants.groupBy(key).agg(F.max("count"), F.count("*"))
+    return {value: copies for value, copies, kinds in sizes.collect() if kinds == 1}
+
+
+def multiplied(rows: DataFrame, key: str, factors: Mapping[int, int]) -> DataFrame:
+    """Repeat each row by the factor of its key, if it has one. All partitions share the work."""
+    tasks, is_repeated = shuffle_partitions(rows.sparkSession), is_one_of(key, factors)
+    listed = small_table(rows.sparkSession, factors.items(), f"{key} BIGINT, _factor BIGINT")
+    repeated = (
+        rows.where(is_repeated)
+        .join(F.broadcast(listed), key)
+        .selectExpr("*", f"explode(sequence(1, least(_factor, {tasks}))) AS _first")
+        .repartition(tasks)
+        .selectExpr(*rows.columns, f"explode(sequence(_first, _factor, {tasks})) AS _copy")
+    )
+    return rows.where(~is_repeated).unionByName(repeated.drop("_copy"))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, hot: HotKeys, spread_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platewear.features.parsing import parse_soil_layers
-from platewear.functions.documents import parse_document
 from platewear.functions.sql import array, text
 from platewear.functions.values import number
 from platewear.operators import flattening
 from platewear.operators.frames import column_name, union_all
 from platewear.operators.links import audit_link
 from platewear.session import session_settings, side_by_side
+from platewear.sources import files
 from platewear.sources.csv_files import read_csv, write_csv
-from platewear.sources.schemas import ACTIVITIES, JOINS, RAW_TABLES, TANKS
+from platewear.sources.schemas import ACTIVITIES, JOINS, RAW_TABLES, TANKS, DocumentTable
 from platewear.sources.tables import RawTables
 from platewear.workspace import output_path
 
@@ -27,7 +28,11 @@ LINKS = (
     *((table, column, target) for target, (table, column) in JOINS.items()),
     (ACTIVITIES, "tank_id", TANKS),
 )
-SOIL_LAYERS = "soilLayers"
+
+_TANK = f"try_cast({flattening.PARSED} AS STRUCT<name: STRING, d: STRING>)"
+SOIL_LAYERS = flattening.ChildArray(
+    "soilLayers", "tank_id", "layer_index", {"name": f"{_TANK}.name", "d": number(f"{_TANK}.d")}
+)
 
 
 def source_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +48,7 @@ def source_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_error_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed JSON document of the raw tables, with its table and row."""
-    return _malformed(RawTables.read(spark, data_dir))
-
-
-def _malformed(raw: RawTables) -> DataFrame:
+    raw = RawTables.read(spark, data_dir)
     return union_all(
         flattening.malformed_documents(raw[table], table.key, table.document).selectExpr(
             f"'{table.name}' AS table_name", "*"
@@ -81,39 +83,39 @@ def normalize_tables(spark: SparkSession, data_dir: str, output: str | None = No
     """Write each raw table with its documents flattened to columns, and soil layers apart.
 
     ``output`` receives one CSV folder per table, and ``malformed_documents``. Returns the rows and
-    filled cells of every column, as read back from those files.
+    filled cells of every column, as read back from those files. Without any soil layer their table
+    is not written, or is left empty if an earlier run wrote one.
     """
     output = output_path(spark, output, "normalized")
     raw = RawTables.read(spark, data_dir)
-    sources = {
-        f"{table.export_name}_flat": (raw[table], table.document, None) for table in RAW_TABLES
-    }
-    sources["tank_flat"] = (raw.tanks, TANKS.document, SOIL_LAYERS)
-    layers = _soil_layer_documents(raw.tanks)
-    if not layers.isEmpty():
-        sources[f"tank_{SOIL_LAYERS}"] = (layers, TANKS.document, None)
-
-    def write_flat(name: str) -> DataFrame:
-        flat = flattening.flattened(*sources[name])
-        write_csv(flat, f"{output}/{name}")
-        return _filled_cells(spark, f"{output}/{name}", flat.columns).selectExpr(
-            f"{text(name)} AS table_name", "*"
-        )
 
-    steps = {name: partial(write_flat, name) for name in sources}
-    steps["malformed"] = lambda: write_csv(_malformed(raw), f"{output}/malformed_documents")
-    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        written = side_by_side(spark, steps)
-    log.info("Malformed documents are listed in %s/malformed_documents", output)
-    return union_all(written[name] for name in sources)
+    def parse(table: DocumentTable) -> flattening.Flattened:
+        child = SOIL_LAYERS if table is TANKS else None
+        return flattening.Flattened(raw[table], table.document, child)
 
+    def write_flat(name: str, build: Callable[[], DataFrame], optional: bool = False) -> DataFrame | None:
+        flat, folder = build(), f"{output}/{name}"
+        is_wanted = not (optional and flat.isEmpty())
+        if is_wanted or files.exists(spark, folder):
+            write_csv(flat, folder)
+        if not is_wanted:
+            return None
+        return _filled_cells(spark, folder, flat.columns).selectExpr(f"{text(name)} AS table_name", "*")
 
-def _soil_layer_documents(tanks: DataFrame) -> DataFrame:
-    parents = tanks.selectExpr(
-        "*", f"{parse_document('obj', 'name: STRING, d: STRING')} AS doc"
-    ).selectExpr("tank_id", "doc.name", f"{number('doc.d')} AS d", "obj")
-    layers = flattening.array_items(parents, "obj", SOIL_LAYERS, "layer_index")
-    return layers.select("tank_id", "layer_index", "name", "d", "obj")
+    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
+        parsed = side_by_side(spark, {table: partial(parse, table) for table in RAW_TABLES})
+        malformed = union_all(
+            own.malformed(table.key).selectExpr(f"'{table.name}' AS table_name", "*")
+            for table, own in parsed.items()
+        )
+        steps = [
+            *(partial(write_flat, f"{t.export_name}_flat", own.table) for t, own in parsed.items()),
+            partial(write_flat, f"tank_{SOIL_LAYERS.field}", parsed[TANKS].child_table, optional=True),
+            partial(write_csv, malformed, f"{output}/malformed_documents"),
+        ]
+        written = side_by_side(spark, dict(enumerate(steps)))
+    log.info("Malformed documents are listed in %s/malformed_documents", output)
+    return union_all(cells for cells in written.values() if cells is not None)
 
 
 def _filled_cells(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platewear.features.parsing import parse_activities
-from platewear.plans.feature_tables import write_processed_table
+from platewear.plans.feature_tables import write_compact_table, write_processed_table
 from platewear.sources import exports
 from platewear.sources.csv_files import read_csv, write_csv
 from platewear.sources.schemas import ACTIVITIES
 from platewear.sources.tables import RawTables
-from platewear.workspace import materialize, output_path
+from platewear.workspace import output_path
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +43,23 @@ def csv_exports_to_features(
 ) -> DataFrame:
     """Build and write the processed table from a folder of CSV exports, all taken together.
 
-    Malformed lines are skipped and junk keys become null.
+    Junk keys become null. Malformed lines are skipped, and written to ``skipped_lines``.
     """
-    checked = exports.check_lines(exports.read_export_lines(spark, data_dir))
-    raw = RawTables(lambda table: materialize(exports.typed_records(checked, table)))
+    raw = exports.exported_tables(spark, data_dir, output_path(spark, output, "skipped_lines"))
     return write_processed_table(raw, output_path(spark, output, "processed_csv"))
 
 
+def csv_exports_to_compact(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Build and write the compact table from the four CSV files, or from a folder of such exports.
+
+    Junk keys become null. Malformed lines are skipped, and written to ``skipped_lines``.
+    """
+    raw = exports.exported_tables(spark, data_dir, output_path(spark, output, "skipped_lines"))
+    return write_compact_table(raw, output_path(spark, output, "compact_csv"))
+
+
 def csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the inspections, with their JSON and free text, as CSV and read them back."""
     output = output_path(spark, output, "activities_csv")

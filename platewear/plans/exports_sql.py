@@ -1,7 +1,7 @@
 """The results of :mod:`platewear.plans.exports`, stated in DuckDB's SQL."""
 
 from platewear.plans.attributes_sql import documents, is_decimal, text_at
-from platewear.plans.feature_tables_sql import FEATURE_TABLE_FULL, over_tables
+from platewear.plans.feature_tables_sql import FEATURE_TABLE_COMPACT, FEATURE_TABLE_FULL, over_tables
 
 _FIELD = '("(?:[^"]|"")*"|[^,"]*)'
 
@@ -80,13 +80,16 @@ def _records(file_name: str, ids: list[str], texts: list[str]) -> str:
     return f"SELECT {cells} FROM ({_RECORDS}) WHERE file_name = '{file_name}'"
 
 
-CSV_EXPORTS_TO_FEATURES = over_tables(
-    FEATURE_TABLE_FULL,
-    tanks=_records("tank.csv", ["tank_id", "org_id"], ["obj"]),
-    tank_elements=_records("element.csv", ["element_id", "tank_id"], ["tag", "obj"]),
-    element_data=_records("ElementData.csv", ["id", "element_id", "activity_id"], ["obj"]),
-    activities=_records("Activity.csv", ["id", "tank_id"], ["obj_new"]),
-)
+_EXPORTED_TABLES = {
+    "tanks": _records("tank.csv", ["tank_id", "org_id"], ["obj"]),
+    "tank_elements": _records("element.csv", ["element_id", "tank_id"], ["tag", "obj"]),
+    "element_data": _records("ElementData.csv", ["id", "element_id", "activity_id"], ["obj"]),
+    "activities": _records("Activity.csv", ["id", "tank_id"], ["obj_new"]),
+}
+
+CSV_EXPORTS_TO_FEATURES = over_tables(FEATURE_TABLE_FULL, **_EXPORTED_TABLES)
+
+CSV_EXPORTS_TO_COMPACT = over_tables(FEATURE_TABLE_COMPACT, **_EXPORTED_TABLES)
 
 CSV_ROUND_TRIP = f"""
 SELECT id, tank_id, nullif(obj_new, '') AS obj_new,

@@ -13,7 +13,7 @@ from platewear.operators.frames import empty_text_as_null, union_all
 from platewear.sources.csv_files import write_csv
 from platewear.sources.schemas import RAW_TABLES
 from platewear.sources.stages import Stages
-from platewear.sources.tables import RawTables
+from platewear.sources.tables import RawTables, raw_origin
 from platewear.workspace import materialize, output_path
 
 log = logging.getLogger(__name__)
@@ -88,14 +88,19 @@ def feature_table_compact(
     """
     raw = RawTables.read(spark, data_dir)
     tables.register_parsed_views(raw)
+    return write_compact_table(raw, output_path(spark, output, "compact_csv"))
+
+
+def write_compact_table(raw: RawTables, output: str) -> DataFrame:
+    """Write the compact table as CSV, and return it."""
     rows = materialize(tables.compact_table(raw))
-    write_csv(rows, output_path(spark, output, "compact_csv"))
+    write_csv(rows, output)
     return rows
 
 
 def stage_reload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the processed stage from ``output``, building it first unless it is finished."""
-    stages = Stages(spark, output_path(spark, output, "stages"))
+    """Load the processed stage from ``output``, first building it unless it is current."""
+    stages = Stages(spark, output_path(spark, output, "stages"), raw_origin(spark, data_dir))
     processed = stages.load_or_build(
         "processed", lambda: tables.full_table(RawTables.read(spark, data_dir))
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from platewear.features.columns import LABEL
@@ -12,6 +13,7 @@ from platewear.functions.sql import double, named
 from platewear.learning import evaluation, models
 from platewear.learning.models import Experiment
 from platewear.learning.preprocessing import MISSING_TEXT, filled
+from platewear.learning.settings import RunSettings
 from platewear.operators.frames import union_all
 from platewear.operators.sampling import with_fold, with_split
 from platewear.plans.selection import DEFAULT_FEATURES, KEYS, columns_behind, final_table
@@ -25,21 +27,43 @@ DEFAULT_FAMILY = "ridge"
 LINEAR_FAMILIES = ("linear", "ridge", "lasso")
 
 
-def with_holdout(rows: DataFrame) -> DataFrame:
+def with_holdout(rows: DataFrame, settings: RunSettings = RunSettings()) -> DataFrame:
     """Add the ``split`` and ``fold`` that all model jobs share to stored rows with unique ids."""
-    return with_fold(with_split(rows, "id", LABEL), "id", LABEL)
+    split = with_split(rows, "id", LABEL, settings.exact_validation_share, settings.seed)
+    return with_fold(split, "id", LABEL, settings.folds, settings.seed)
 
 
-def default_experiment(spark: SparkSession, data_dir: str, *extra: str) -> Experiment:
+def default_experiment(
+    spark: SparkSession, data_dir: str, *extra: str, settings: RunSettings = RunSettings()
+) -> Experiment:
     """Thickness against the default features, with nulls filled from all labelled rows."""
     rows = materialize(final_table(RawTables.read(spark, data_dir), DEFAULT_FEATURES, *extra))
-    features = columns_behind(DEFAULT_FEATURES)
-    return Experiment(with_holdout(rows), "id", LABEL, features, fill_from=["train", "validation"])
+    return Experiment(
+        with_holdout(rows, settings),
+        "id",
+        LABEL,
+        columns_behind(DEFAULT_FEATURES),
+        fill_from=["train", "validation"],
+        seed=settings.seed,
+        learners=settings.learners,
+    )
+
 
+def saved_or_default_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None, default_dir: str
+) -> PipelineModel:
+    """Load the model in ``model_dir``, or else a ridge model that is kept in ``default_dir``."""
+    if model_dir is None and not models.is_saved(spark, default_dir):
+        models.save_model(default_experiment(spark, data_dir).fit(DEFAULT_FAMILY), default_dir)
+    return models.load_model(model_dir or default_dir)
 
-def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def holdout_split(
+    spark: SparkSession, data_dir: str, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Assign every clean measurement to training, validation or prediction, and to a fold."""
-    return with_holdout(materialize(prior_table(RawTables.read(spark, data_dir), ["id", LABEL])))
+    rows = materialize(prior_table(RawTables.read(spark, data_dir), ["id", LABEL]))
+    return with_holdout(rows, settings)
 
 
 def impute_from_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,10 +148,13 @@ def validation_error_by_year(
 
 
 def model_leaderboard(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Rank the seven untuned models by validation error, and save the winner in ``model_dir``."""
-    leaderboard, winner = default_experiment(spark, data_dir).compare()
+    leaderboard, winner = default_experiment(spark, data_dir, settings=settings).compare()
     models.save_model(winner, model_dir or output_path(spark, None, "model"))
     return leaderboard
 

@@ -17,7 +17,7 @@ from platewear.plans.selection import DEFAULT_FEATURES, KEYS, columns_behind, fi
 from platewear.session import side_by_side
 from platewear.sources.csv_files import write_csv
 from platewear.sources.stages import Stages
-from platewear.sources.tables import RawTables
+from platewear.sources.tables import RawTables, raw_origin
 from platewear.workspace import materialize, output_path
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,7 @@ def stage_report(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def _saved_stages(spark: SparkSession, data_dir: str, output: str | None, augment: bool) -> Stages:
     """Make sure of the processed stage, and of a final one with the default features."""
-    stages = Stages(spark, output_path(spark, output, "stages"))
+    stages = Stages(spark, output_path(spark, output, "stages"), raw_origin(spark, data_dir))
     raw = RawTables.read(spark, data_dir)
 
     def final() -> DataFrame:
@@ -138,7 +138,7 @@ def report_saved_stages(
     are written to ``output`` (by default ``report`` in the stages' folder).
     """
     stages = Stages(spark, stages_dir)
-    names = ["processed", *filter(stages.is_finished, ["augmented"]), "final"]
+    names = ["processed", *filter(stages.saved_with("final").is_finished, ["augmented"]), "final"]
     charted = names[-2]
 
     def describe(name: str) -> tuple:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import repeat
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from platewear.features.tables import prior_table
 from platewear.functions.sql import named
 from platewear.learning import selection
 from platewear.learning.candidates import Candidates, feature_columns, source_columns, standardized
+from platewear.learning.settings import RunSettings
 from platewear.operators.indicators import encode_indicators, indicator_dictionary
 from platewear.operators.sampling import with_fold
 from platewear.sources.csv_files import write_csv
@@ -52,10 +54,15 @@ def final_table(
     return prior_table(raw, list(dict.fromkeys(wanted)))
 
 
-def candidates_of(rows: DataFrame, features: Sequence[str] = CANDIDATE_COLUMNS) -> Candidates:
+def candidates_of(
+    rows: DataFrame,
+    features: Sequence[str] = CANDIDATE_COLUMNS,
+    settings: RunSettings = RunSettings(),
+) -> Candidates:
     """The candidates over the labelled ones of stored prior table ``rows``."""
     labelled = rows.where(f"{LABEL} IS NOT NULL").select("id", LABEL, *features)
-    return Candidates(with_fold(labelled, "id", LABEL), "id", LABEL, features)
+    folded = with_fold(labelled, "id", LABEL, settings.folds, settings.seed)
+    return Candidates(folded, "id", LABEL, features, settings)
 
 
 def _stored(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
@@ -63,9 +70,12 @@ def _stored(spark: SparkSession, data_dir: str, features: Sequence[str]) -> Data
 
 
 def _candidates(
-    spark: SparkSession, data_dir: str, features: Sequence[str] = CANDIDATE_COLUMNS
+    spark: SparkSession,
+    data_dir: str,
+    features: Sequence[str] = CANDIDATE_COLUMNS,
+    settings: RunSettings = RunSettings(),
 ) -> Candidates:
-    return candidates_of(_stored(spark, data_dir, features), features)
+    return candidates_of(_stored(spark, data_dir, features), features, settings)
 
 
 def dummy_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -91,14 +101,18 @@ def impute_and_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.rows.selectExpr("id", LABEL, *named(scaled))
 
 
-def variance_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def variance_filter(
+    spark: SparkSession, data_dir: str, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Flag the candidates that vary too little to be useful."""
-    return _candidates(spark, data_dir).variance_verdicts()
+    return _candidates(spark, data_dir, settings=settings).variance_verdicts()
 
 
-def correlation_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_filter(
+    spark: SparkSession, data_dir: str, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Flag the varying candidates that are strongly correlated with an earlier one."""
-    candidates = _candidates(spark, data_dir)
+    candidates = _candidates(spark, data_dir, settings=settings)
     places, kept = range(len(candidates.varying)), set(candidates.uncorrelated())
     return candidates.report(
         places,
@@ -107,9 +121,11 @@ def correlation_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def select_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_lasso(
+    spark: SparkSession, data_dir: str, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Select the candidates that a cross-validated lasso gives a weight."""
-    candidates = _candidates(spark, data_dir)
+    candidates = _candidates(spark, data_dir, settings=settings)
     inputs = candidates.uncorrelated()
     choice = selection.choose_by_lasso(candidates.training, inputs)
     return candidates.report(
@@ -122,24 +138,30 @@ def select_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def select_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the ten candidates that matter most to a random forest."""
-    candidates = _candidates(spark, data_dir)
+def select_forest(
+    spark: SparkSession, data_dir: str, settings: RunSettings = RunSettings()
+) -> DataFrame:
+    """Select the candidates that matter most to a random forest."""
+    candidates = _candidates(spark, data_dir, settings=settings)
     inputs = candidates.uncorrelated()
-    importances, places = selection.rank_by_forest(candidates.training, inputs)
+    forest = replace(selection.RANKING_FOREST, seed=settings.seed)
+    importances, places = selection.rank_by_forest(candidates.training, inputs, forest)
     return candidates.report(
         inputs,
         importance=("DOUBLE", importances),
         place=("INT", places),
-        selected=("BOOLEAN", [place <= selection.FEATURE_COUNT for place in places]),
+        selected=("BOOLEAN", [place <= settings.feature_count for place in places]),
     )
 
 
-def select_rfe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select ten numeric candidates by refitting a forest and dropping the weakest, one by one."""
-    candidates = _candidates(spark, data_dir, NUMERIC_CANDIDATE_COLUMNS)
+def select_rfe(
+    spark: SparkSession, data_dir: str, settings: RunSettings = RunSettings()
+) -> DataFrame:
+    """Select numeric candidates by refitting a forest and dropping the weakest, one by one."""
+    candidates = _candidates(spark, data_dir, NUMERIC_CANDIDATE_COLUMNS, settings)
     inputs = candidates.uncorrelated()
-    outcomes = selection.eliminate(candidates.training, inputs)
+    forest = replace(selection.ELIMINATION_FOREST, seed=settings.seed)
+    outcomes = selection.eliminate(candidates.training, inputs, settings.feature_count, forest)
     return candidates.report(
         inputs,
         dropped_in_round=("INT", [outcome.step for outcome in outcomes]),
@@ -148,13 +170,18 @@ def select_rfe(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def select_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def select_features(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: RunSettings = RunSettings(),
+) -> DataFrame:
     """Filter the candidates and let three methods vote. Returns the ballot.
 
     The thickness and the raw columns behind the selected features are written to ``output``.
     """
     rows = _stored(spark, data_dir, CANDIDATE_COLUMNS)
-    ballot = selection.select_by_vote(candidates_of(rows))
+    ballot = selection.select_by_vote(candidates_of(rows, settings=settings))
     final = rows.select(LABEL, *selected_columns(ballot))
     write_csv(final, output_path(spark, output, "final_csv"))
     return ballot

@@ -8,11 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewear.learning.models import is_saved, load_model, save_model
-from platewear.plans.modelling import DEFAULT_FAMILY, default_experiment
-from platewear.sources.schemas import ELEMENTS, EXPORT_LINES, MEASUREMENTS
+from platewear.features.columns import LABEL
+from platewear.functions.sql import double
+from platewear.learning.evaluation import split_metrics
+from platewear.learning.models import features_of
+from platewear.plans.modelling import default_experiment, saved_or_default_model
+from platewear.sources.schemas import ELEMENTS, EXPORT_LINES, MEASUREMENT_UPDATES, MEASUREMENTS
 from platewear.sources.tables import RawTables, read_table
-from platewear.streaming import enrichment, ingestion, summaries
+from platewear.streaming import enrichment, ingestion, monitoring, summaries
 from platewear.streaming.arrivals import backfill
 from platewear.workspace import output_path
 
@@ -88,11 +91,24 @@ def stream_predict_missing(
     Without one, a ridge model is fitted before the first batch and kept for as long as the stream.
     """
     output = output_path(spark, output, "streamed_predictions")
-    if model_dir is None:
-        model_dir = f"{output}/model"
-        if not is_saved(spark, model_dir):
-            save_model(default_experiment(spark, data_dir).fit(DEFAULT_FAMILY), model_dir)
-    model = load_model(model_dir)
+    model = saved_or_default_model(spark, data_dir, model_dir, f"{output}/model")
     measurements = backfill(spark, data_dir, MEASUREMENTS, output)
     raw = RawTables.read(spark, data_dir)
     return enrichment.predict_arrivals(measurements, raw, model, output).catch_up()
+
+
+def stream_prediction_monitor(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """The errors of the model saved in ``model_dir`` on each later export of measurements.
+
+    ``rmse_val``, its error on the validation rows of the data folder, is what to hold them against.
+    Without a model, a ridge model is fitted before the first batch and kept with the stream.
+    """
+    output = output_path(spark, output, "prediction_monitor")
+    model = saved_or_default_model(spark, data_dir, model_dir, f"{output}/model")
+    validated = default_experiment(spark, data_dir, *features_of(model)).score_labelled(model)
+    rmse_val = split_metrics(validated, LABEL).first().rmse_val
+    updates = backfill(spark, data_dir, MEASUREMENT_UPDATES, output)
+    job = monitoring.monitor_predictions(updates, RawTables.read(spark, data_dir), model, output)
+    return job.catch_up().selectExpr("*", f"{double(rmse_val)} AS rmse_val")

@@ -16,20 +16,27 @@ def merge_measurement_updates(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Upsert new and corrected measurements into the measurement table stored at ``output``."""
-    table = KeyedTable(spark, output_path(spark, output, "measurements"), ["id"])
-    if not table.exists():
-        table.create(updates.initial_measurements(read_table(spark, data_dir, MEASUREMENTS)))
-    updates.merge_updates(table, read_table(spark, data_dir, MEASUREMENT_UPDATES))
-    return table.read()
+    return _merged_measurements(spark, data_dir, output).read()
 
 
 def refresh_feature_table(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Revise the prior feature table stored at ``output`` for the elements that updates touch."""
+    """Revise the prior feature table stored at ``output`` for the elements that updates touch.
+
+    The merged measurements are kept beside it, so exports can come one at a time and in any order.
+    """
     raw = RawTables.read(spark, data_dir)
     table = KeyedTable(spark, output_path(spark, output, "features"), ["id"])
     if not table.exists():
         table.create(prior_table(raw))
-    updates.refresh_features(table, raw, read_table(spark, data_dir, MEASUREMENT_UPDATES))
+    updates.refresh_features(table, _merged_measurements(spark, data_dir, output), raw)
     return table.read().selectExpr("id", *columns.MAIN)
+
+
+def _merged_measurements(spark: SparkSession, data_dir: str, output: str | None) -> KeyedTable:
+    table = KeyedTable(spark, output_path(spark, output, "measurements"), ["id"])
+    if not table.exists():
+        table.create(updates.initial_measurements(read_table(spark, data_dir, MEASUREMENTS)))
+    updates.merge_updates(table, read_table(spark, data_dir, MEASUREMENT_UPDATES))
+    return table

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewear.features import columns, condition, history
 from platewear.features.parsing import IS_CLEAN, parse_clean_measurements
-from platewear.features.tables import full_table, register_parsed_views
+from platewear.features.tables import full_table, parsed_views
 from platewear.operators.ordering import numbered
 from platewear.sources.csv_files import write_csv
 from platewear.sources.tables import RawTables
@@ -15,14 +15,14 @@ from platewear.workspace import materialize, output_path
 _INSPECTION_FINDINGS = f"""
 WITH per_element AS (
     SELECT activity_id, element_id, count(*) AS readings, min(delta) AS delta_min,
-        count(defect_H) AS defects, count_if(repair) AS repairs
-    FROM measurements_parsed
+        count(defect_H) AS defects, count_if(repair = 'true') AS repairs
+    FROM {{measurements_parsed}}
     WHERE {IS_CLEAN}
     GROUP BY activity_id, element_id
 ), per_tank AS (
     SELECT activity_id, tank_id, sum(readings) AS readings, count(element_id) AS elements,
         min(delta_min) AS delta_min, sum(defects) AS defects, sum(repairs) AS repairs
-    FROM per_element LEFT JOIN elements_parsed USING (element_id)
+    FROM per_element LEFT JOIN {{elements_parsed}} USING (element_id)
     GROUP BY activity_id, tank_id
 )
 SELECT a.id AS activity_id, a.tank_id, a.activityType,
@@ -32,7 +32,7 @@ SELECT a.id AS activity_id, a.tank_id, a.activityType,
     coalesce(sum(defects), 0) AS defect_count,
     coalesce(sum(repairs), 0) AS repair_count,
     coalesce(sum(readings) FILTER (WHERE t.tank_id != a.tank_id), 0) AS other_tank_count
-FROM activities_parsed a LEFT JOIN per_tank t ON t.activity_id = a.id
+FROM {{activities_parsed}} a LEFT JOIN per_tank t ON t.activity_id = a.id
 GROUP BY a.id, a.tank_id, a.activityType
 """
 
@@ -87,26 +87,26 @@ def tank_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return condition.yearly_condition(full_table(RawTables.read(spark, data_dir), wanted))
 
 
-def similar_tank_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each missing thickness, from the element's last one and the wear of like elements."""
-    return condition.peer_forecast(RawTables.read(spark, data_dir))
-
-
 def thickness_outliers_by_tank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings outside the box plot fences of their own tank."""
     wanted = ["id", "tank_id", "element_id", "delta"]
     return condition.outliers_by_tank(full_table(RawTables.read(spark, data_dir), wanted))
 
 
-def remaining_life(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The years until each wall and bottom plate reaches its tank's least allowed thickness."""
-    return condition.years_to_limit(RawTables.read(spark, data_dir))
+def remaining_life(
+    spark: SparkSession, data_dir: str, replacement_rise: float = condition.REPLACEMENT_RISE
+) -> DataFrame:
+    """The years until each wall and bottom plate reaches its tank's least allowed thickness.
+
+    A plate that reads more than ``replacement_rise`` mm thicker than before counts as replaced.
+    """
+    return condition.years_to_limit(RawTables.read(spark, data_dir), replacement_rise)
 
 
 def inspection_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each inspection measured and found, and how many readings were of another tank."""
-    register_parsed_views(RawTables.read(spark, data_dir).distinct())
-    return spark.sql(_INSPECTION_FINDINGS)
+    views = parsed_views(RawTables.read(spark, data_dir).distinct())
+    return spark.sql(_INSPECTION_FINDINGS, **views)
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

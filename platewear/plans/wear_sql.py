@@ -12,10 +12,8 @@ from platewear.plans.attributes_sql import (
 from platewear.plans.feature_tables_sql import (
     COMPACT_WEAR,
     MEASUREMENT_CONTEXT,
-    PRIOR_TABLE,
     PROCESSED_TABLE,
     element_statistics,
-    whole_days,
     with_wear,
     without_copies,
 )
@@ -75,28 +73,6 @@ SELECT tank_id, measurement_year, any_value(tank_age) AS tank_age, count(*) AS r
     sum(has_defect)::BIGINT AS defect_count, count(*) FILTER (repair) AS repair_count
 FROM ({PROCESSED_TABLE}) WHERE tank_id IS NOT NULL GROUP BY tank_id, measurement_year"""
 
-SIMILAR_TANK_FORECAST = f"""
-WITH readings AS MATERIALIZED (SELECT * FROM ({PRIOR_TABLE}) WHERE element_id IS NOT NULL),
-lifetimes AS (
-    SELECT element_id, tankType, tankFluid, r_part,
-        last(delta ORDER BY created_at, id) - first(delta ORDER BY created_at, id) AS change,
-        {whole_days("min(created_at)", "max(created_at)")} AS span
-    FROM readings WHERE delta IS NOT NULL GROUP BY ALL
-), rates AS (
-    SELECT tankType, tankFluid, r_part, sum(change) / sum(span) AS peer_rate
-    FROM lifetimes WHERE span > 0 GROUP BY ALL
-), known AS (
-    SELECT *, last_value(delta IGNORE NULLS) OVER w AS last_delta,
-        max(CASE WHEN delta IS NOT NULL THEN created_at END) OVER w AS last_time
-    FROM readings WINDOW w AS (PARTITION BY element_id ORDER BY created_at, id)
-)
-SELECT id, element_id, last_delta, {whole_days("last_time", "created_at")} AS days_ahead,
-    peer_rate, last_delta + peer_rate * days_ahead AS forecast
-FROM known k LEFT JOIN rates r
-    ON k.tankType IS NOT DISTINCT FROM r.tankType AND k.tankFluid IS NOT DISTINCT FROM r.tankFluid
-    AND k.r_part IS NOT DISTINCT FROM r.r_part
-WHERE delta IS NULL"""
-
 THICKNESS_OUTLIERS_BY_TANK = f"""
 WITH readings AS MATERIALIZED (
     SELECT * FROM ({MEASUREMENT_CONTEXT}) WHERE tank_id IS NOT NULL AND delta IS NOT NULL
@@ -116,13 +92,21 @@ _LIMIT_OF_RING = " ".join(
 
 REMAINING_LIFE = without_copies(
     f"""
-    WITH trends AS (
+    WITH rises AS (
+        SELECT *, delta - lag(delta) OVER (PARTITION BY element_id ORDER BY created_at, id) AS rise
+        FROM ({CLEAN_MEASUREMENTS}) WHERE delta < 100
+    ), current_plates AS (
+        SELECT * FROM rises
+        QUALIFY count(*) FILTER (round(rise, 9) > 1) OVER (
+            PARTITION BY element_id ORDER BY created_at, id
+            ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) = 0
+    ), trends AS (
         SELECT element_id, count(*) AS reading_count, max(created_at) AS last_time,
             last(delta ORDER BY created_at, id) AS last_delta,
-            CASE WHEN count(DISTINCT created_at::DATE) = 1 THEN 0
-                ELSE round(365.25 * regr_slope(delta, created_at::DATE - DATE '2000-01-01'), 12)
+            CASE WHEN count(DISTINCT created_at::DATE) > 1
+                THEN round(365.25 * regr_slope(delta, created_at::DATE - DATE '2000-01-01'), 12)
             END AS yearly_change
-        FROM ({CLEAN_MEASUREMENTS}) WHERE delta < 100 GROUP BY element_id
+        FROM current_plates GROUP BY element_id
     )
     SELECT element_id, tank_id, r_part,
         CASE r_part WHEN 'bottom' THEN {number_at("diagnosticData.minDeltaBottom")}

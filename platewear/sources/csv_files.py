@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from platewear.functions.sql import evaluated_once
+from platewear.workspace import output_path
+
+log = logging.getLogger(__name__)
+
 # By default Spark escapes with backslashes, trims cells and drops microseconds.
 _DIALECT = {
     "header": "true",
@@ -15,6 +23,9 @@ _DIALECT = {
 }
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# A field and its comma: wholly quoted with inner quotes doubled, or free of commas and quotes.
+_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^,"]*+),'
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` with one CSV file per partition. Null and empty text are empty cells."""
@@ -36,3 +47,39 @@ def read_csv(
     return spark.read.options(**_DIALECT).csv(
         path, schema=schema, multiLine=True, inferSchema=infer_types
     )
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Add ``fields``, the unquoted cells of ``line_text``: null if the line does not split."""
+    unquoted = """IF(startswith(cell, '"'),
+        replace(substring(cell, 2, length(cell) - 2), '""', '"'), cell)"""
+    fields = f"""CASE WHEN array_join(cells, ',') = line_text
+        THEN transform(cells, cell -> IF(cell IN ('', '""'), NULL, {unquoted})) END"""
+    cells = f"regexp_extract_all(concat(line_text, ','), r'{_NEXT_FIELD}', 1)"
+    return lines.selectExpr("*", f"{cells} AS cells").selectExpr(
+        *lines.columns, evaluated_once({"fields": fields})
+    )
+
+
+def read_csv_lines(spark: SparkSession, path: str, names: Sequence[str], rejects: str) -> DataFrame:
+    """The text columns ``names`` of a CSV file with a header and one record per line.
+
+    The file is read once, by as many tasks as its size calls for. A malformed line affects no other
+    and is written to the Parquet table ``rejects``. Lines that repeat the header are skipped.
+    """
+    texts = spark.read.text(path)
+    first = texts.where("_metadata.file_block_start = 0").limit(1).toDF("line_text")
+    header, fields = split_lines(first).first() or ("", None)
+    if missing := [name for name in names if name not in (fields or [])]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    checked = split_lines(texts.where(texts.value != header).toDF("line_text")).selectExpr(
+        *(f"get(fields, {fields.index(name)}) AS cell{place}" for place, name in enumerate(names)),
+        f"IF(size(fields) = {len(fields)}, NULL, line_text) AS line_text",
+    )
+    staged = output_path(spark, None, "csv_lines")
+    checked.write.parquet(staged)
+    checked = spark.read.schema(checked.schema).parquet(staged)
+    checked.select("line_text").dropna().write.parquet(rejects, mode="overwrite")
+    if count := spark.read.parquet(rejects).count():
+        log.warning("Skipped %d malformed lines of %s; they are in %s", count, path, rejects)
+    return checked.where("line_text IS NULL").drop("line_text").toDF(*names)

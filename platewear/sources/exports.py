@@ -14,24 +14,25 @@ from pyspark.sql import functions as F
 from platewear.functions.sql import aggregates, array, evaluated_once, named
 from platewear.functions.values import DECIMAL_NUMBER, PLAIN_INTEGER, matches, whole_number
 from platewear.sources import files
+from platewear.sources.csv_files import split_lines
 from platewear.sources.schemas import EXPORT_LINES, RAW_TABLES, DocumentTable
-from platewear.sources.tables import read_table, spread, table_path, typed_cells
+from platewear.sources.tables import RawTables, read_table, spread, table_path, typed_cells
+from platewear.workspace import materialize
 
 FILE = ["export_id", "file_name"]
 
-# A field and its comma: wholly quoted with inner quotes doubled, or free of commas and quotes.
-_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^,"]*+),'
 
-
-def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_export_lines(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
     """One row per line of every export: ``export_id``, ``file_name``, ``line_no``, ``line_text``.
 
     ``folder`` holds either the exports themselves, each in a folder whose path serves as its id,
-    or their lines archived in the table ``export_lines``.
+    or their lines archived in the table ``export_lines``. With a ``file_name``, no other file is read.
     """
     if files.exists(spark, table_path(folder, EXPORT_LINES)):
-        return spread(read_table(spark, folder, EXPORT_LINES))
-    lines = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv").selectExpr(
+        archived = read_table(spark, folder, EXPORT_LINES)
+        return spread(archived.where(F.col("file_name") == file_name) if file_name else archived)
+    texts = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=file_name or "*.csv")
+    lines = texts.selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS sequence",
@@ -53,18 +54,6 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, the unquoted cells of ``line_text``: null if the line does not split."""
-    unquoted = """IF(startswith(cell, '"'),
-        replace(substring(cell, 2, length(cell) - 2), '""', '"'), cell)"""
-    fields = f"""CASE WHEN array_join(cells, ',') = line_text
-        THEN transform(cells, cell -> IF(cell IN ('', '""'), NULL, {unquoted})) END"""
-    cells = f"regexp_extract_all(concat(line_text, ','), r'{_NEXT_FIELD}', 1)"
-    return lines.selectExpr("*", f"{cells} AS cells").selectExpr(
-        *lines.columns, evaluated_once({"fields": fields})
-    )
-
-
 def check_lines(lines: DataFrame) -> DataFrame:
     """The data lines of the four known files, with their ``fields`` and ``well_formed``."""
     widths = " ".join(f"WHEN '{t.file_name}' THEN {len(t.columns)}" for t in RAW_TABLES)
@@ -87,6 +76,21 @@ def typed_records(checked: DataFrame, table: DocumentTable, *carried: str) -> Da
     )
 
 
+def exported_tables(spark: SparkSession, folder: str, rejects: str) -> RawTables:
+    """The well-formed records of all exports together, each table from its own files only.
+
+    Malformed lines are written to a Parquet table per kind of file inside ``rejects``.
+    """
+
+    def load(table: DocumentTable) -> DataFrame:
+        checked = check_lines(read_export_lines(spark, folder, table.file_name))
+        checked = materialize(checked.withColumn("line_text", F.expr("IF(well_formed, '', line_text)")))
+        rejected_lines(checked).write.parquet(f"{rejects}/{table.export_name}", mode="overwrite")
+        return typed_records(checked, table)
+
+    return RawTables(load)
+
+
 def _key_cells() -> str:
     """The join keys of a well-formed line, as an array of ``(column_name, raw_text)``."""
     cases = []

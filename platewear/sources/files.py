@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 FINISHED_MARK = "_FINISHED"
+_ORIGIN_MARK = "_ORIGIN-"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -28,8 +31,7 @@ def size_in_bytes(spark: SparkSession, uri: str) -> int:
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that ``folder`` is complete. Spark's own mark can be switched off, so this is ours."""
-    file_system, location = _locate(spark, f"{folder}/{FINISHED_MARK}")
-    file_system.create(location, True).close()
+    _touch(spark, f"{folder}/{FINISHED_MARK}")
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
@@ -37,8 +39,39 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{FINISHED_MARK}")
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
+
+
 def finished_children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the complete folders directly inside ``folder``."""
-    file_system, pattern = _locate(spark, f"{folder}/*/{FINISHED_MARK}")
-    marks = file_system.globStatus(pattern) or []
-    return sorted(mark.getPath().getParent().getName() for mark in marks)
+    return sorted(mark.split("/")[-2] for mark in matching(spark, f"{folder}/*/{FINISHED_MARK}"))
+
+
+def origin(spark: SparkSession, inputs: Iterable[str], *settings: object) -> str:
+    """A digest of ``settings``, and of where the ``inputs`` lie, their sizes and last changes."""
+    facts = [repr(settings)]
+    for file_system, location in (_locate(spark, path) for path in inputs):
+        if file_system.exists(location):
+            status, content = file_system.getFileStatus(location), file_system.getContentSummary(location)
+            facts += [status.getPath().toString(), status.getModificationTime(), content.getLength()]
+    return hashlib.sha256(repr(facts).encode()).hexdigest()[:32]
+
+
+def mark_origin(spark: SparkSession, folder: str, digest: str | None) -> None:
+    """Record the :func:`origin`, if one is given, of what ``folder`` holds."""
+    if digest:
+        _touch(spark, f"{folder}/{_ORIGIN_MARK}{digest}")
+
+
+def marked_origin(spark: SparkSession, folder: str) -> str | None:
+    """The :func:`origin` that was recorded for ``folder``, if any."""
+    marks = matching(spark, f"{folder}/{_ORIGIN_MARK}*")
+    return marks[0].rpartition(_ORIGIN_MARK)[2] if marks else None
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.create(location, True).close()

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from platewear.functions.sql import aggregates, quote
+from platewear.operators.frames import empty_table
 from platewear.sources import files
+from platewear.sources.buckets import BUCKET, Buckets, bucket_folders
 
 # Reads slow down with every upsert, so this many are folded into a new snapshot.
 UPSERTS_PER_SNAPSHOT = 100
@@ -22,11 +24,18 @@ UPSERTS_PER_SNAPSHOT = 100
 class AppendTable:
     """A table that grows by whole batches, each stored once however often it is delivered."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | None = None,
+        buckets: Buckets | None = None,
+    ):
         """With a ``schema``, a table that was never written reads as empty."""
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self.buckets = buckets
 
     def versions(self) -> list[int]:
         """The numbers of the finished writes, in order."""
@@ -39,22 +48,29 @@ class AppendTable:
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` under ``version``, unless that write has been finished before."""
-        if not self.has(version):
+        if self.has(version):
+            return
+        if self.buckets:
+            self.buckets.write(rows, self._path(version))
+        else:
             rows.write.parquet(self._path(version), mode="overwrite")
-            files.mark_finished(self.spark, self._path(version))
+        files.mark_finished(self.spark, self._path(version))
 
     def read(self) -> DataFrame:
         """The rows of all finished writes."""
         return self.read_versions(self.versions()).drop("version")
 
-    def read_versions(self, versions: Sequence[int]) -> DataFrame:
-        """The rows of some writes, each with its ``version``."""
-        if versions:
-            reader = self.spark.read.option("basePath", self.folder)
-            return reader.parquet(*map(self._path, versions))
+    def read_versions(self, versions: Sequence[int], only: Sequence[int] | None = None) -> DataFrame:
+        """The rows of some writes, each with its ``version``, from all buckets or ``only`` some."""
+        paths = list(map(self._path, versions))
+        if self.buckets:
+            paths = [found for path in paths for found in bucket_folders(self.spark, path, only)]
+        if paths:
+            rows = self.spark.read.option("basePath", self.folder).parquet(*paths)
+            return rows.drop(BUCKET) if self.buckets else rows
         if self.schema is None:
             raise FileNotFoundError(f"There is no finished table at {self.folder}")
-        return self.spark.createDataFrame([], self.schema).limit(0).selectExpr("*", "0 AS version")
+        return empty_table(self.spark, self.schema).selectExpr("*", "0 AS version")
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/version={version}"
@@ -64,20 +80,35 @@ class KeyedTable:
     """A table with one row per non-null key: a snapshot plus the changes written since."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str], schema: StructType | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        schema: StructType | None = None,
+        bucket_by: str | None = None,
     ):
-        """With a ``schema``, a table that was never written reads as empty."""
+        """With a ``schema``, a table that was never written reads as empty.
+
+        Such a table can be stored in buckets of the column ``bucket_by``, which must not change for
+        a key. Their number is settled when the table is first opened.
+        """
         self.key = list(key)
-        self._snapshots = AppendTable(spark, f"{folder}/snapshots", schema)
-        self._changes = AppendTable(spark, f"{folder}/changes")
+        self._buckets = _settled_buckets(spark, folder, bucket_by) if bucket_by else None
+        of_changes = schema and StructType(list(schema)).add("_removed", "boolean")
+        self._snapshots = AppendTable(spark, f"{folder}/snapshots", schema, self._buckets)
+        self._changes = AppendTable(spark, f"{folder}/changes", of_changes, self._buckets)
 
     def exists(self) -> bool:
         """Whether anything has been written."""
         return bool(self._snapshots.versions() or self._changes.versions())
 
-    def has(self, version: int) -> bool:
-        """Whether the upsert with this number is finished."""
-        return self._changes.has(version)
+    def upserts(self) -> list[int]:
+        """The numbers of the finished upserts, in order."""
+        return self._changes.versions()
+
+    def keys_changed_by(self, upserts: Sequence[int]) -> DataFrame:
+        """The keys that some upserts wrote or removed."""
+        return self._changes.read_versions(upserts).select(*self.key).distinct()
 
     def create(self, rows: DataFrame) -> None:
         """Write the first content."""
@@ -100,12 +131,16 @@ class KeyedTable:
         if len(self._current_versions()[1]) >= UPSERTS_PER_SNAPSHOT:
             self.compact()
 
-    def read(self) -> DataFrame:
-        """The current rows. Only the changes are grouped; the snapshot is merely filtered."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those in the buckets that the rows ``near`` would fall in.
+
+        Only the changes are grouped; the snapshot is merely filtered.
+        """
+        only = None if near is None else self._buckets.touched_by(near)
         snapshot, pending = self._current_versions()
         if not pending:
-            return self._snapshots.read_versions(snapshot).drop("version")
-        changes = self._changes.read_versions(pending)
+            return self._snapshots.read_versions(snapshot, only).drop("version")
+        changes = self._changes.read_versions(pending, only)
         latest = changes
         if len(pending) > 1:
             row = f"struct({', '.join(map(quote, changes.columns))})"
@@ -117,7 +152,7 @@ class KeyedTable:
         current = latest.where("NOT _removed").drop("_removed", "version")
         if not snapshot:
             return current
-        stored = self._snapshots.read_versions(snapshot).drop("version")
+        stored = self._snapshots.read_versions(snapshot, only).drop("version")
         return current.unionByName(stored.join(changes.select(*self.key), self.key, "left_anti"))
 
     def compact(self) -> None:
@@ -132,3 +167,11 @@ class KeyedTable:
     def _next_version(self) -> int:
         following = [version + 1 for version in self._changes.versions()]
         return max([0, *following, *self._snapshots.versions()])
+
+
+def _settled_buckets(spark: SparkSession, folder: str, column: str) -> Buckets:
+    if recorded := files.finished_children(spark, f"{folder}/buckets"):
+        return Buckets(column, int(recorded[0]))
+    buckets = Buckets.configured(spark, column)
+    files.mark_finished(spark, f"{folder}/buckets/{buckets.count}")
+    return buckets

@@ -15,9 +15,11 @@ log = logging.getLogger(__name__)
 class Stages:
     """Named Parquet tables under one folder, each visible only once it is completely written."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, origin: str | None = None):
+        """With an :func:`files.origin`, only stages that were built from the same one count."""
         self.spark = spark
         self.folder = folder
+        self.origin = origin
 
     def path(self, name: str) -> str:
         """Where the stage lies."""
@@ -25,12 +27,23 @@ class Stages:
 
     def is_finished(self, name: str) -> bool:
         """Whether the stage was written to its end."""
+        if self.origin and self.origin != files.marked_origin(self.spark, self.path(name)):
+            return False
         return files.is_finished(self.spark, self.path(name))
 
+    def mark_finished(self, name: str) -> None:
+        """Record that the stage has just been written, from this origin."""
+        files.mark_origin(self.spark, self.path(name), self.origin)
+        files.mark_finished(self.spark, self.path(name))
+
+    def saved_with(self, name: str) -> Stages:
+        """The stages in this folder that have the same origin as the named one."""
+        return Stages(self.spark, self.folder, files.marked_origin(self.spark, self.path(name)))
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write the stage, replacing whatever an earlier attempt left, and return it as saved."""
         rows.write.parquet(self.path(name), mode="overwrite")
-        files.mark_finished(self.spark, self.path(name))
+        self.mark_finished(name)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def load(self, name: str) -> DataFrame:

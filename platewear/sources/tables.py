@@ -10,10 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewear.functions.sql import named, quote
 from platewear.functions.values import whole_number
-from platewear.operators.skew import HotKeys, dealt_out, hot_keys
+from platewear.operators.skew import (
+    HotKeys,
+    dealt_out,
+    hot_keys,
+    is_one_of,
+    mass_copies,
+    multiplied,
+)
 from platewear.session import side_by_side
 from platewear.sources import files
-from platewear.sources.csv_files import read_csv
+from platewear.sources.csv_files import read_csv, read_csv_lines
 from platewear.sources.schemas import (
     ACTIVITIES,
     ELEMENTS,
@@ -24,6 +31,10 @@ from platewear.sources.schemas import (
     DocumentTable,
     Table,
 )
+from platewear.workspace import materialize, output_path
+
+MULTI_LINE_SETTING = "spark.platewear.csvMultiLine"
+REJECTS_SETTING = "spark.platewear.rejectsDir"
 
 # Spark scans at least 4 MB per task. Parsing 128 KB of compressed JSON is already worth a task.
 _BYTES_PER_SCAN_TASK = 4 << 20
@@ -36,10 +47,19 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
+def raw_origin(spark: SparkSession, data_dir: str, *settings: object) -> str:
+    """The :func:`files.origin` of what is built from a folder's raw tables under ``settings``."""
+    paths = [table_path(data_dir, table) for table in RAW_TABLES]
+    paths += [f"{data_dir}/{table.file_name}" for table in RAW_TABLES]
+    return files.origin(spark, paths, *settings)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read ``table`` under its declared schema, failing if a column is missing.
 
-    The data folder holds it as Parquet or, for the four raw tables, as a CSV file.
+    The data folder holds it as Parquet or, for the four raw tables, as a CSV file with one record per
+    line. Its malformed lines go to ``skipped_lines`` in the folder ``spark.platewear.rejectsDir``.
+    With ``spark.platewear.csvMultiLine``, cells may span lines, but one task reads the whole file.
     """
     path = table_path(data_dir, table)
     if isinstance(table, DocumentTable) and not files.exists(spark, path):
@@ -61,9 +81,13 @@ def typed_cells(table: DocumentTable, cells: Iterable[str]) -> dict[str, str]:
 
 
 def _read_csv_table(spark: SparkSession, path: str, table: DocumentTable) -> DataFrame:
-    cells = read_csv(spark, path)
     header = [table.header_name(column) for column in table.columns]
-    _require_columns(cells, header, path)
+    if spark.conf.get(MULTI_LINE_SETTING, "false") == "true":
+        cells = read_csv(spark, path)
+        _require_columns(cells, header, path)
+    else:
+        rejects = output_path(spark, spark.conf.get(REJECTS_SETTING, None), "skipped_lines")
+        cells = read_csv_lines(spark, path, header, f"{rejects}/{table.export_name}")
     return cells.selectExpr(*named(typed_cells(table, map(quote, header))))
 
 
@@ -93,6 +117,7 @@ class RawTables:
         self._loading = {table: Lock() for table in RAW_TABLES}
         self._keep_copies = keep_copies
         self._hot: dict[DocumentTable, HotKeys] = {}
+        self._mass_copies = cache(lambda table: mass_copies(self.stored(table), table.key))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> RawTables:
@@ -105,9 +130,21 @@ class RawTables:
             return self._load(table)
 
     def __getitem__(self, table: DocumentTable) -> DataFrame:
-        """A table, ready to have its documents parsed."""
-        rows = self.stored(table)
-        return spread(rows) if self._keep_copies else spread(rows, table.key).distinct()
+        """A table with all its copies, ready to have its documents parsed."""
+        return spread(self.stored(table))
+
+    def parsed(self, table: DocumentTable, parse: Callable[..., DataFrame]) -> DataFrame:
+        """A table after ``parse(rows, *carried_columns)``.
+
+        Where copies count once, they are dropped afterwards and by their keys, so that only the
+        columns in use are shuffled. Rows without a key are told apart by a hash.
+        """
+        if self._keep_copies:
+            return parse(self.even_measurements() if table is MEASUREMENTS else self[table])
+        rows = spread(self.stored(table), table.key)
+        rows = rows.selectExpr("*", f"IF({table.key} IS NULL, xxhash64(*), 0) AS _content")
+        keys = list(dict.fromkeys([table.key, *table.join_keys, "_content"]))
+        return parse(rows, "_content").dropDuplicates(keys).drop("_content")
 
     @property
     def tanks(self) -> DataFrame:
@@ -135,7 +172,7 @@ class RawTables:
         Copies compress to nothing, so one file split can hold any number of them. Only a hot
         element can have such a group, so without one nothing more is read.
         """
-        if not (self._keep_copies and self.hot(ELEMENTS)):
+        if not self.hot(ELEMENTS):
             return self.measurements
         return dealt_out(self.measurements, "id", hot_keys(self.stored(MEASUREMENTS), "id"))
 
@@ -151,8 +188,27 @@ class RawTables:
         steps = [partial(step, table) for table in tables for step in (self.stored, self.hot)]
         side_by_side(SparkSession.active(), dict(enumerate(steps)))
 
+    def ready_to_multiply(self) -> RawTables:
+        """Tables with the same joins, in which no much-repeated row multiplies inside one task.
+
+        Such a tank, element or inspection is kept once, and the rows that point to it are repeated
+        instead. That makes it an ordinary hot key, which joins and windows spread out.
+        """
+        steps = [partial(step, table) for table in JOINS for step in (self.hot, self._mass_copies)]
+        side_by_side(SparkSession.active(), dict(enumerate(steps)))
+        if not (self._keep_copies and any(map(self._mass_copies, JOINS))):
+            return self
+        moved = {table: self.stored(table) for table in RAW_TABLES}
+        for table in (TANKS, ELEMENTS, ACTIVITIES):
+            if copies := mass_copies(moved[table], table.key):
+                (pointing, column), rows = JOINS[table], moved[table]
+                is_repeated = is_one_of(table.key, copies)
+                moved[table] = rows.where(~is_repeated).union(rows.where(is_repeated).distinct())
+                moved[pointing] = materialize(multiplied(moved[pointing], column, copies))
+        return type(self)(moved.get)
+
     def distinct(self) -> RawTables:
-        """The same tables with the copies left by overlapping exports counted once."""
+        """The same tables, with the copies left by overlapping exports :meth:`parsed` once."""
         return RawTables(self.stored, keep_copies=False)
 
     def with_measurements(self, measurements: DataFrame) -> RawTables:
@@ -162,3 +218,13 @@ class RawTables:
             return measurements if table is MEASUREMENTS else self.stored(table)
 
         return RawTables(load, self._keep_copies)
+
+
+class ParsedTables(RawTables):
+    """Tables whose documents are parsed already, and whose copies are as they are meant to be."""
+
+    def parsed(self, table: DocumentTable, parse: Callable[..., DataFrame]) -> DataFrame:
+        return self.stored(table)
+
+    def distinct(self) -> RawTables:
+        return self

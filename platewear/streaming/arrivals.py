@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,18 +41,36 @@ def backfill(
     """Stream a stored table, unchanged, in about ``batches`` batches.
 
     A batch is made of whole files. A table kept as a single file is therefore first divided into
-    several under ``folder``.
+    several under ``folder``; rows that it has gained since an earlier run become further files.
     """
     stored, path = read_table(spark, data_dir, table), table_path(data_dir, table)
     stored_files = stored.inputFiles()
     if not all(f"/{table.name}.parquet/" in name for name in stored_files):
         stages = Stages(spark, folder)
         parts = batches * math.ceil(spark.sparkContext.defaultParallelism / 2)
-        divided = stages.load_or_build("arrivals", lambda: stored.repartition(parts))
-        path, stored_files = stages.path("arrivals"), divided.inputFiles()
+        if not stages.is_finished("arrivals"):
+            stages.save("arrivals", stored.repartition(parts))
+        elif not (gained := materialize(stored.exceptAll(stages.load("arrivals")))).isEmpty():
+            gained.write.parquet(stages.path("arrivals"), mode="append")
+        path, stored_files = stages.path("arrivals"), stages.load("arrivals").inputFiles()
     return read_arrivals(spark, path, table, max(1, math.ceil(len(stored_files) / batches)))
 
 
+def without_copies(stream: DataFrame, *key: str) -> DataFrame:
+    """Let one row per ``key`` through, however far apart its copies arrive.
+
+    The state store sees all rows of a key in one task, so tasks first drop the copies they hold.
+    """
+
+    def first_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("_row", [np.arange(len(batch))])
+            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(first_of_each, stream.schema).dropDuplicates(list(key))
+
+
 class StreamingJob:
     """A stream, what to do with each of its batches, and how to read the table that results."""
 

@@ -1,7 +1,7 @@
 """Context, wear and predictions for each arriving measurement.
 
 The joins and windows run inside ``foreachBatch``, where they are ordinary batch queries and handle
-hot elements in the same way.
+hot elements in the same way. A batch reads only the buckets of the stored tables that it touches.
 """
 
 from __future__ import annotations
@@ -12,15 +12,16 @@ from pyspark.sql.types import StructType
 
 from platewear.features import history
 from platewear.features.columns import TIMED_THICKNESS, WEAR
-from platewear.features.parsing import IS_CLEAN, parse_clean_measurements, parse_measurements
-from platewear.features.tables import full_table, prior_table
+from platewear.features.parsing import parse_clean_measurements
+from platewear.features.tables import full_table, prior_table, tables_behind
 from platewear.functions.sql import aggregates
 from platewear.learning import models
-from platewear.operators.skew import hot_keys, rows_with_keys, salted_join
+from platewear.operators.skew import hot_keys, salted_join
 from platewear.sources.keyed_table import AppendTable, KeyedTable
-from platewear.sources.schemas import MEASUREMENTS
+from platewear.sources.schemas import JOINS, MEASUREMENTS
 from platewear.sources.tables import RawTables
-from platewear.streaming.arrivals import StreamingJob
+from platewear.streaming.arrivals import StreamingJob, without_copies
+from platewear.streaming.static import StaticTables
 from platewear.workspace import materialize
 
 _ENRICHED_TABLE = """id BIGINT, element_id BIGINT, created_at TIMESTAMP_NTZ, delta DOUBLE,
@@ -35,22 +36,22 @@ def enrich_measurements(measurements: DataFrame, raw: RawTables, folder: str) ->
     """Append each clean measurement with its element, tank, inspection and row features."""
     schema = StructType.fromDDL(_ENRICHED_TABLE)
     table = AppendTable(measurements.sparkSession, f"{folder}/table", schema)
+    static = StaticTables(measurements.sparkSession, raw, JOINS)
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        table.append(full_table(raw.with_measurements(batch), schema.names), number)
+        table.append(full_table(static.around(batch), schema.names), number)
 
-    return StreamingJob(measurements, folder, write_batch, table.read)
+    return StreamingJob(parse_clean_measurements(measurements), folder, write_batch, table.read)
 
 
 def track_wear(measurements: DataFrame, folder: str) -> StreamingJob:
     """Keep each reading's wear current. A late reading also revises the one after it."""
     readings = parse_clean_measurements(measurements).select(*TIMED_THICKNESS)
-    table = KeyedTable(
-        readings.sparkSession, f"{folder}/table", ["id"], StructType.fromDDL(_WEAR_TABLE)
-    )
+    spark, schema = readings.sparkSession, StructType.fromDDL(_WEAR_TABLE)
+    table = KeyedTable(spark, f"{folder}/table", ["id"], schema, bucket_by="element_id")
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        table.upsert(_revised_wear(table.read(), batch), version=number)
+        table.upsert(_revised_wear(materialize(table.read(near=batch)), batch), version=number)
 
     return StreamingJob(readings, folder, write_batch, table.read)
 
@@ -85,23 +86,18 @@ def predict_arrivals(
 ) -> StreamingJob:
     """Append a prediction, once per id, for each clean measurement that arrives without thickness.
 
-    The stored tables ``raw`` supply its attributes and earlier history. Only the history of the
-    batch's own elements is parsed.
+    The stored tables ``raw`` supply its attributes and earlier history.
     """
-    unlabelled = (
-        parse_measurements(measurements, MEASUREMENTS.document)
-        .where(f"{IS_CLEAN} AND delta IS NULL")
-        .select(*MEASUREMENTS.columns)
-        .dropDuplicates(["id"])
-    )
-    schema = StructType.fromDDL(_PREDICTION_TABLE)
-    table = AppendTable(measurements.sparkSession, f"{folder}/table", schema)
+    spark, schema = measurements.sparkSession, StructType.fromDDL(_PREDICTION_TABLE)
+    table = AppendTable(spark, f"{folder}/table", schema)
     wanted = [*TIMED_THICKNESS, *models.features_of(model)]
+    static = StaticTables(spark, raw.distinct(), [MEASUREMENTS, *tables_behind(wanted)])
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        known = rows_with_keys(raw.measurements, batch, "element_id", spread_by="id")
-        rows = prior_table(raw.with_measurements(materialize(known.unionByName(batch))), wanted)
+        known = static.history_of(batch).join(batch, "id", "left_anti")
+        rows = prior_table(static.around(materialize(known.unionByName(batch))), wanted)
         arrived = rows.where("delta IS NULL").join(batch, "id", "left_semi")
         table.append(models.score(model, arrived).select(*schema.names), number)
 
-    return StreamingJob(unlabelled, folder, write_batch, table.read)
+    unlabelled = parse_clean_measurements(measurements).where("delta IS NULL")
+    return StreamingJob(without_copies(unlabelled, "id"), folder, write_batch, table.read)

@@ -13,7 +13,7 @@ from platewear.session import side_by_side
 from platewear.sources import exports
 from platewear.sources.keyed_table import AppendTable
 from platewear.sources.schemas import MEASUREMENTS, RAW_TABLES
-from platewear.streaming.arrivals import StreamingJob
+from platewear.streaming.arrivals import StreamingJob, without_copies
 
 
 def load_exports(lines: DataFrame, folder: str) -> StreamingJob:
@@ -45,7 +45,7 @@ def load_exports(lines: DataFrame, folder: str) -> StreamingJob:
 
 def ingest_measurements(measurements: DataFrame, folder: str) -> StreamingJob:
     """Store each clean measurement once in ``accepted``, and each other once in ``quarantine``."""
-    parsed = parse_measurements(measurements.dropDuplicates(["id"]), MEASUREMENTS.document)
+    parsed = parse_measurements(without_copies(measurements, "id"), MEASUREMENTS.document)
     schema = parsed.select(*columns.MEASUREMENT).schema
     accepted = AppendTable(parsed.sparkSession, f"{folder}/accepted", schema)
     quarantine = AppendTable(parsed.sparkSession, f"{folder}/quarantine")

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from platewear.features import history
 from platewear.features.parsing import parse_clean_measurements
 from platewear.functions.sql import aggregates
+from platewear.sources.buckets import StoredLookup
 from platewear.sources.keyed_table import KeyedTable
-from platewear.streaming.arrivals import StreamingJob
+from platewear.streaming.arrivals import StreamingJob, without_copies
+from platewear.workspace import materialize
 
 
 def _upserted(summary: DataFrame, key: Sequence[str], folder: str) -> StreamingJob:
@@ -43,33 +45,28 @@ def track_monthly_thickness(
     to the join, and the result is then merged into the stored months.
     """
     key = ["tank_id", "month_start"]
-    readings = (
-        parse_clean_measurements(measurements)
-        .selectExpr(
-            "id",
-            "element_id",
-            "trunc(date(created_at), 'MONTH') AS month_start",
-            "1L AS row_count",
-            "bigint(delta IS NULL) AS null_count",
-            "bigint(defect_H IS NOT NULL) AS defect_count",
-            *(f"delta AS delta_{figure}" for figure in ("min", "mean", "max")),
-        )
-        .dropDuplicates(["id"])
+    readings = parse_clean_measurements(measurements).selectExpr(
+        "id",
+        "element_id",
+        "trunc(date(created_at), 'MONTH') AS month_start",
+        "1L AS row_count",
+        "bigint(delta IS NULL) AS null_count",
+        "bigint(defect_H IS NOT NULL) AS defect_count",
+        *(f"delta AS delta_{figure}" for figure in ("min", "mean", "max")),
     )
-    tanks = elements.where("tank_id IS NOT NULL").select("element_id", "tank_id").distinct()
-
-    def by_tank(rows: DataFrame) -> DataFrame:
-        return rows.join(tanks, "element_id").drop("element_id")
-
-    schema = _pooled(by_tank(readings), key).schema
-    table = KeyedTable(readings.sparkSession, f"{folder}/table", key, schema)
+    placed = elements.where("tank_id IS NOT NULL").select("element_id", "tank_id").distinct()
+    tanks = StoredLookup(placed, "element_id")
+    schema = _pooled(readings.join(placed, "element_id"), key).schema
+    table = KeyedTable(readings.sparkSession, f"{folder}/table", key, schema, bucket_by="tank_id")
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        added = _pooled(by_tank(_pooled(batch, ["element_id", "month_start"])), key)
-        stored = table.read().join(added, key, "left_semi")
+        per_element = _pooled(batch, ["element_id", "month_start"])
+        own_tanks = tanks.matching(batch.select("element_id"))
+        added = materialize(_pooled(per_element.join(own_tanks, "element_id"), key))
+        stored = table.read(near=added).join(added, key, "left_semi")
         table.upsert(_pooled(stored.unionByName(added), key), version=number)
 
-    return StreamingJob(readings, folder, write_batch, table.read)
+    return StreamingJob(without_copies(readings, "id"), folder, write_batch, table.read)
 
 
 def _pooled(profiles: DataFrame, key: Sequence[str]) -> DataFrame:

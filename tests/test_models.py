@@ -1,5 +1,7 @@
 """Whole models: preprocessing, comparison, saving, and the training run with its reports."""
 
+import hashlib
+import json
 import logging
 import math
 from functools import partial
@@ -105,6 +107,61 @@ def test_linear_models_halve_the_error_of_the_mean_on_generated_tables(spark, da
     assert by_year.mae @ by_year.row_count == pytest.approx(mae * len(validation))
 
 
+@pytest.fixture(scope="module")
+def prepared(spark, data_dir):
+    return modelling.default_experiment(spark, data_dir)
+
+
+@pytest.mark.parametrize("family", ["linear", "lasso", "tree", "forest", "boosting", "attention_mlp"])
+def test_each_fit_scores_every_labelled_row_and_keeps_its_laws(
+    spark, data_dir, prepared, monkeypatch, family
+):
+    monkeypatch.setattr(modelling, "default_experiment", lambda *_: prepared)
+    scored = getattr(modelling, f"fit_{family}")(spark, data_dir).toPandas()
+    train, validation = (scored[scored.split == name] for name in ("train", "validation"))
+    assert len(scored) == scored.id.nunique() == prepared.split("train", "validation").count()
+    error_of_the_mean = (validation.delta - train.delta.mean()).abs().mean()
+    assert (validation.prediction - validation.delta).abs().mean() < 0.5 * error_of_the_mean
+    if family in ("linear", "lasso", "tree"):
+        assert train.prediction.mean() == pytest.approx(train.delta.mean())
+    if family in ("tree", "forest"):
+        assert scored.prediction.between(train.delta.min(), train.delta.max()).all()
+    if family == "boosting":
+        line = modelling.fit_linear(spark, data_dir).where("split = 'train'").toPandas()
+        assert (train.prediction - train.delta).std() < (line.prediction - line.delta).std()
+
+
+def test_predictions_come_with_their_range_and_mean(spark, odd_dir):
+    rows = modelling.predict_missing(spark, odd_dir).toPandas()
+    for figure in ("min", "max", "mean"):
+        expected = [rows.prediction.agg(figure)] * len(rows)
+        assert rows[f"prediction_{figure}"].tolist() == pytest.approx(expected)
+    assert rows.prediction_min[0] < rows.prediction_mean[0] < rows.prediction_max[0]
+
+
+def test_settings_from_the_command_line_reach_every_stage(
+    spark, data_dir, tmp_path, short_training, monkeypatch
+):
+    monkeypatch.setattr(cli, "create_session", lambda master: spark)
+    fit_forest, seen = models.FAMILIES["forest"], []
+
+    def watched_forest(training, **settings):
+        seen.append((training.partitions, settings))
+        return fit_forest(training, trees=5, **settings)
+
+    monkeypatch.setitem(models.FAMILIES, "forest", watched_forest)
+    options = "--feature-count 4 --validation-share 0.3 --folds 2 --seed 9 --learners 3 --tuning off"
+    cli.main(["train_with_settings", data_dir, *options.split(), "--result", f"{tmp_path}/rows"])
+    rows = spark.read.parquet(f"{tmp_path}/rows").toPandas()
+    labelled = rows.dropna(subset="delta")
+    digests = labelled.id.map(lambda key: hashlib.md5(f"9:{key}".encode()).hexdigest())
+    validation = labelled[digests.rank() <= math.ceil(len(labelled) * 3 / 10)]
+    assert set(rows.id[rows.split == "validation"]) == set(validation.id)
+    assert labelled.fold.tolist() == [int(digest[:8], 16) % 2 for digest in digests]
+    assert (len(json.loads(rows.features[0])), rows.settings_tried[0], seen) == (4, 0, [(3, {"seed": 9})])
+    assert rows.rmse_val[0] == pytest.approx(((validation.prediction - validation.delta) ** 2).mean() ** 0.5)
+
+
 def test_every_model_beats_the_mean_and_the_winner_is_saved(spark, data_dir, tmp_path):
     leaderboard = modelling.model_leaderboard(spark, data_dir, str(tmp_path)).toPandas()
     assert leaderboard.model.tolist() == list(models.FAMILIES)
@@ -126,9 +183,10 @@ def test_a_stopped_run_resumes_and_its_stages_can_be_reported(
 
     monkeypatch.setattr(selection, "select_by_vote", lambda *_: pytest.fail("selected again"))
     monkeypatch.setattr(tuning, "search_families", lambda *_: pytest.fail("tuned again"))
-    result = run("no longer needed")
+    monkeypatch.setattr(training_run, "prior_table", lambda *_, **__: pytest.fail("built again"))
+    result = run(data_dir)
     monkeypatch.setattr(models.Experiment, "compare", lambda *_: pytest.fail("compared again"))
-    assert_same_rows(run("no longer needed"), result, tolerance=0)
+    assert_same_rows(run(data_dir), result, tolerance=0)
 
     stages = Stages(spark, output)
     assert tuning.best_settings(stages.load("tuning"))["forest"] == {"trees": 5, "max_depth": 8}

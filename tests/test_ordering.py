@@ -34,6 +34,14 @@ def test_hot_keys_are_found_with_their_shares(many_slices, events):
     assert skew.hot_keys(events.limit(0), "entity") == {}
 
 
+def test_thousands_of_hot_keys_are_all_split(spark, many_slices):
+    rows = spark.range(60_000).selectExpr("id", "id % 1500 AS key")
+    hot = skew.hot_keys(rows, "key")
+    joined = skew.salted_join(rows, spark.range(1500).toDF("key"), "key", hot, "id")
+    tasks = joined.selectExpr("key", "spark_partition_id()").distinct().groupBy("key").count()
+    assert len(hot) == tasks.where("count > 1").count() == 1500
+
+
 def test_numbering_is_gapless_and_puts_nulls_last(many_slices, events):
     numbered, count = ordering.numbered(events, ["time", "number"], "place")
     expected = records(events.select("time", "number"))

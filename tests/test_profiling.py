@@ -14,9 +14,9 @@ from platewear.operators.distribution import (
     normal_line,
     normal_quantiles,
 )
-from platewear.plans import profiles
+from platewear.plans import feature_tables_sql, profiles
 from tests.building import table
-from tests.comparing import records
+from tests.comparing import records, run_sql
 
 
 def column(spark, values):
@@ -125,7 +125,8 @@ def assert_near_in_rank(estimates, values: pd.Series, error: float) -> None:
     assert estimates.value_count == len(ordered)
     for name, share in {"q25": 0.25, "q50": 0.5, "q75": 0.75}.items():
         low, high = (int((share + side * error) * len(ordered)) + side for side in (-1, 1))
-        assert ordered[low] <= estimates[name] <= ordered[high]
+        near = ordered[max(low, 0) : high + 1]
+        assert near[0] <= estimates[name] <= near[-1] if len(near) else estimates[name] is None
 
 
 def test_sketched_quartiles_keep_their_rank_error(large):
@@ -150,17 +151,26 @@ def test_sketched_levels_keep_their_counting_error(large):
         assert estimate == pytest.approx(counts[level], abs=300)
 
 
-@pytest.mark.parametrize(
-    ("job", "least_rows"),
-    [
-        (profiles.approx_column_quartiles, 47),
-        (profiles.approx_thickness_quartiles_by_tank, 4),
-        (profiles.approx_level_counts, 19),
-        (profiles.approx_frequent_levels, 10),
-    ],
-)
-def test_sketch_jobs_cover_odd_tables(spark, odd_dir, job, least_rows):
-    assert len(job(spark, odd_dir).collect()) >= least_rows
+def test_sketched_quartiles_of_odd_tables_are_near_the_exact_ones(spark, odd_dir):
+    processed = run_sql(feature_tables_sql.PROCESSED_TABLE, odd_dir).to_pandas()
+    by_column = profiles.approx_column_quartiles(spark, odd_dir).collect()
+    by_tank = profiles.approx_thickness_quartiles_by_tank(spark, odd_dir).collect()
+    assert len(by_column) >= 47 and len(by_tank) >= 4
+    for estimates in by_column:
+        assert_near_in_rank(estimates, processed[estimates.column_name], 0.001)
+    for estimates in by_tank:
+        assert_near_in_rank(estimates, processed.delta[processed.tank_id == estimates.tank_id], 0.01)
+
+
+def test_sketched_levels_of_odd_tables_are_near_the_exact_ones(spark, odd_dir):
+    labelled = run_sql(feature_tables_sql.PRIOR_TABLE, odd_dir).to_pandas().dropna(subset="delta")
+    counted = profiles.approx_level_counts(spark, odd_dir).collect()
+    frequent = profiles.approx_frequent_levels(spark, odd_dir).drop("row_count").collect()
+    assert len(counted) >= 19 and len(frequent) >= 10
+    for found in counted:
+        assert found.level_estimate == pytest.approx(labelled[found.column_name].nunique(), rel=0.05)
+    for name, level, estimate in frequent:
+        assert estimate == pytest.approx(Counter(labelled[name])[level], abs=1)
 
 
 def test_every_level_gets_its_own_indicator_however_many_there_are(spark, many_slices):

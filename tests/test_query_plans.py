@@ -6,8 +6,13 @@ import pytest
 
 from platewear.features.parsing import parse_clean_measurements
 from platewear.features.tables import full_table, prior_table
+from platewear.operators import correlation, flattening
+from platewear.plans import feature_tables_sql
+from platewear.plans.documents import SOIL_LAYERS
 from platewear.session import session_settings
 from platewear.sources.tables import RawTables
+from platewear.workspace import materialize
+from tests.comparing import assert_same_rows, run_sql
 from tests.odd_tables import reading, write_tables
 
 
@@ -32,6 +37,26 @@ def test_each_document_is_parsed_once(spark, data_dir, plan_of):
     assert plan_of(readings.where("delta < 5")).count("parseJson") == 1
 
 
+def test_flattening_parses_each_document_once(spark, data_dir, plan_of, monkeypatch):
+    stored = []
+    monkeypatch.setattr(flattening, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    flat = flattening.Flattened(RawTables.read(spark, data_dir).tanks, "obj", SOIL_LAYERS)
+    plans = map(plan_of, [*stored, flat.table(), flat.child_table(), flat.malformed("tank_id")])
+    assert [plan.split("Initial Plan")[0].count("parseJson") for plan in plans] == [1, 0, 0, 0]
+
+
+def test_copies_are_dropped_without_shuffling_documents(spark, data_dir, plan_of):
+    plan = plan_of(prior_table(RawTables.read(spark, data_dir)))
+    steps = [line for line in plan.splitlines() if re.search("Exchange|Aggregate", line)]
+    assert steps
+    assert not re.search(r"\bobj(_new)?#", "".join(steps))
+
+
+def test_correlations_do_not_multiply_rows(spark, plan_of):
+    rows = spark.range(9).selectExpr("id AS a", "id % 2 AS b")
+    assert "Generate" not in plan_of(correlation.correlation_triangle(rows, ["a", "b"]))
+
+
 def test_the_full_table_stays_in_the_jvm_and_shuffles_only_for_its_joins(spark, data_dir, plan_of):
     plan = plan_of(full_table(RawTables.read(spark, data_dir)))
     shuffle_keys = sorted(re.findall(r"Exchange hashpartitioning\((\w+)#", plan))
@@ -59,3 +84,19 @@ def test_copies_that_lie_in_one_file_do_not_stay_in_one_task(spark, tmp_path, ma
     sizes = [size for _, size in tasks.agg({"prev_delta": "count"}).collect()]
     assert sum(sizes) == 3000
     assert max(sizes) <= 1600
+
+
+@pytest.mark.parametrize("repeated", ["tanks", "tank_elements", "activities"])
+def test_a_much_repeated_row_multiplies_in_many_tasks(spark, tmp_path, many_slices, repeated):
+    tables = {
+        "tanks": [(5, 1, '{"d": 3}'), (6, 1, "{}")],
+        "tank_elements": [(1, 5, "a", "{}"), (2, 6, "b", "{}")],
+        "activities": [(8, 5, "{}"), (9, 5, "{}")],
+        "element_data": [(n, n // 3 + 1, 8 + n // 3, reading(n, 1, f"202{n}-01-01", 9 - n)[3]) for n in range(5)],
+    }
+    tables[repeated] += tables[repeated][:1] * 402
+    folder = write_tables(tmp_path, **tables)
+    rows = materialize(full_table(RawTables.read(spark, folder)))
+    assert_same_rows(rows, run_sql(feature_tables_sql.PROCESSED_TABLE, folder))
+    sizes = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(size for _, size in sizes.collect()) < 0.45 * 3 * 403

@@ -1,21 +1,26 @@
 """Candidate features, their filters and the vote."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from platewear.learning import selection
 from platewear.learning.candidates import Candidates, is_identifier, source_columns
+from platewear.learning.models import Experiment
+from platewear.learning.settings import RunSettings
+from platewear.plans import feature_tables_sql, modelling
 from platewear.plans import selection as jobs
 from platewear.sources.csv_files import read_csv
 from tests.building import table
-from tests.comparing import records
+from tests.comparing import records, run_sql
+from tests.odd_tables import reading, write_tables
 
 
-def candidates_from(spark, label, **features) -> Candidates:
+def candidates_from(spark, label, settings=RunSettings(), **features) -> Candidates:
     ddl = "id BIGINT, fold INT, y DOUBLE, " + ", ".join(f"{name} DOUBLE" for name in features)
     cells = np.column_stack([label, *features.values()]).tolist()
     rows = table(spark, ddl, [(n, n % 5, *row) for n, row in enumerate(cells)])
-    return Candidates(rows, "id", "y", list(features))
+    return Candidates(rows, "id", "y", list(features), settings)
 
 
 def test_id_counts_only_as_a_whole_word():
@@ -61,15 +66,54 @@ def test_two_votes_elect_unless_too_few_have_them():
 def test_the_vote_finds_planted_features_even_if_a_method_fails(spark, monkeypatch):
     inputs = np.random.default_rng(1).normal(size=(5, 400))
     features = {f"f{n}": values for n, values in enumerate(inputs)}
-    candidates = candidates_from(spark, 3 * inputs[1] - 2 * inputs[3], **features)
-    ballot = selection.select_by_vote(candidates, count=2)
+    label = 3 * inputs[1] - 2 * inputs[3]
+    candidates = candidates_from(spark, label, RunSettings(feature_count=2), **features)
+    ballot = selection.select_by_vote(candidates)
     assert records(ballot.where("selected").select("feature", "votes")) == [("f1", 3), ("f3", 3)]
 
     monkeypatch.setattr(selection, "choose_by_lasso", lambda *_: 1 / 0)
-    ballot = selection.select_by_vote(candidates, count=2).where("selected")
+    ballot = selection.select_by_vote(candidates).where("selected")
     votes = ballot.select("feature", "by_lasso", "votes")
     assert records(votes) == [("f1", None, 2), ("f3", None, 2)]
 
+    monkeypatch.setattr(selection, "rank_by_forest", lambda *_: 1 / 0)
+    with pytest.raises(RuntimeError, match="forest"):
+        selection.select_by_vote(candidates)
+
+
+def test_the_correlation_filter_equals_pandas_at_a_chosen_threshold(spark, odd_dir):
+    found = jobs.correlation_filter(spark, odd_dir, RunSettings(correlation_threshold=0.9))
+    rows = run_sql(feature_tables_sql.PRIOR_TABLE, odd_dir).to_pandas().dropna(subset="delta")
+    encoded = pd.get_dummies(rows[jobs.CANDIDATE_COLUMNS], dummy_na=True).astype(float)
+    filled = encoded.where(encoded.notna(), np.tile(encoded.median(), (len(encoded), 1)))
+    varying = filled.loc[:, (filled.nunique() > 1).to_numpy()]
+    closeness = np.abs(np.tril(np.corrcoef(varying.T), -1)).max(axis=1)
+    found = found.toPandas().sort_values("position")
+    assert found.feature.tolist() == varying.columns.tolist()
+    assert found.max_abs_r.fillna(0).tolist() == pytest.approx(closeness, abs=1e-9)
+    assert found.kept.tolist() == (closeness <= 0.9).tolist()
+
+
+def test_thousands_of_levels_are_neither_refused_nor_merged(spark, tmp_path):
+    kinds = [f"kind {n % 5000}" if n < 5400 else "deep" for n in range(5700)]
+    readings = [
+        reading(n, None, "2020-01-01", 9 - 5 * (kind == "deep"), defectKind=kind)
+        for n, kind in enumerate(kinds)
+    ]
+    folder = write_tables(tmp_path, element_data=readings)
+    assert jobs.correlation_filter(spark, folder).where("kept").count() == 5001
+    ballot = jobs.select_features(spark, folder, settings=RunSettings(feature_count=1))
+    assert records(ballot.where("selected").select("feature", "votes")) == [("defectKind_deep", 2)]
+
+    rows = spark.createDataFrame(pd.DataFrame({"id": range(5700), "kind": kinds}))
+    rows = rows.selectExpr("*", "IF(kind = 'deep', 4D, 9D) AS delta")
+    experiment = Experiment(modelling.with_holdout(rows), "id", "delta", ["kind"])
+    known = sorted({row.kind for row in experiment.split("train").collect()})
+    codes = dict(rows.selectExpr("kind", experiment.preprocessor.encoded()["kind_index"]).collect())
+    assert codes == dict.fromkeys(kinds) | {kind: place for place, kind in enumerate(known)}
+    scored = experiment.score_labelled(experiment.fit("ridge"))
+    assert scored.selectExpr("max(abs(prediction - delta))").first()[0] < 0.05
+
 
 def test_the_final_table_holds_the_raw_columns_of_the_selected_features(spark, odd_dir, tmp_path):
     ballot = jobs.select_features(spark, odd_dir, str(tmp_path))

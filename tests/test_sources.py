@@ -14,9 +14,9 @@ from platewear.plans import documents, exports, feature_tables, wear
 from platewear.session import session_settings
 from platewear.sources.csv_files import read_csv, write_csv
 from platewear.sources.exports import read_export_lines
-from platewear.sources.schemas import RAW_TABLES, TANKS
+from platewear.sources.schemas import MEASUREMENTS, RAW_TABLES, TANKS
 from platewear.sources.stages import Stages
-from platewear.sources.tables import RawTables, read_table
+from platewear.sources.tables import MULTI_LINE_SETTING, REJECTS_SETTING, RawTables, raw_origin, read_table
 from tests import odd_tables
 from tests.building import table
 from tests.comparing import assert_same_rows, records
@@ -56,7 +56,23 @@ def test_a_folder_of_four_csv_files_serves_as_the_raw_tables(spark, odd_dir, tmp
             csv.writer(file).writerows([header, *odd_tables.all_tables()[source.name]])
     wanted = ["id", "delta", "diameter", "r_part", "activity_description"]
     from_csv, from_parquet = (RawTables.read(spark, folder) for folder in (str(tmp_path), odd_dir))
-    assert_same_rows(full_table(from_csv, wanted), full_table(from_parquet, wanted))
+    with session_settings(spark, {MULTI_LINE_SETTING: "true"}):
+        assert_same_rows(full_table(from_csv, wanted), full_table(from_parquet, wanted))
+
+
+def test_a_csv_file_is_read_by_many_tasks_and_a_cut_line_costs_only_itself(spark, tmp_path):
+    good = [f'"{{""delta"": {n}}}",{n},7,,extra' for n in range(2000)]
+    # These lines are broken on purpose.
+    broken = ['"{""delta"": 1', "", "a,1,2,3,4,5"]
+    lines = ["\ufeffobj,id,element_id,Activity_id,note", *good[:2], *broken, *good[2:]]
+    (tmp_path / "ElementData.csv").write_text("\r\n".join(lines), encoding="utf-8")
+    settings = {"spark.sql.files.maxPartitionBytes": "8192", REJECTS_SETTING: str(tmp_path)}
+    with session_settings(spark, settings):
+        rows = read_table(spark, str(tmp_path), MEASUREMENTS)
+    assert len(rows.inputFiles()) > 5
+    assert records(rows) == [(n, 7, None, f'{{"delta": {n}}}') for n in range(2000)]
+    skipped = spark.read.parquet(f"{tmp_path}/skipped_lines/ElementData")
+    assert records(skipped) == sorted(zip(broken))
 
 
 def test_a_missing_column_is_an_error(spark, tmp_path):
@@ -92,6 +108,15 @@ def test_export_folders_give_the_same_features_as_archived_lines(spark, odd_dir,
     )
 
 
+def test_each_kind_of_file_is_read_only_for_its_own_table(spark, export_folder, tmp_path):
+    read = read_export_lines(spark, export_folder, "tank.csv").inputFiles()
+    assert [Path(path).name for path in read] == ["tank.csv"] * 3
+    count = exports.csv_exports_to_compact(spark, f"{export_folder}/1", str(tmp_path)).count()
+    assert len(csv_records(tmp_path / "compact_csv")) == count > 0
+    skipped = spark.read.parquet(f"{tmp_path}/skipped_lines/*").groupBy("file_name").count()
+    assert records(skipped) == sorted((source.file_name, 8) for source in RAW_TABLES)
+
+
 def test_every_line_is_either_accepted_or_set_aside(spark, odd_dir, tmp_path):
     accepted = exports.csv_scan_tolerant(spark, odd_dir, str(tmp_path)).count()
     rejected = spark.read.parquet(f"{tmp_path}/rejected_lines")
@@ -139,6 +164,22 @@ def test_flat_tables_keep_each_value_with_its_row(spark, odd_dir, tmp_path):
     assert (layer["d"], layer["d_json"], layer["lab.ph"]) == ("12.5", "1", "6.5")
     assert len(csv_records(tmp_path / "normalized" / "malformed_documents")) == 12
 
+    no_layers = odd_tables.write_tables(tmp_path / "data", tanks=[(1, 1, '{"a.b": 1, "a": {"b": 2}}')])
+    assert "tank_soilLayers" not in str(documents.normalize_tables(spark, no_layers, str(tmp_path)).collect())
+    assert csv_records(tmp_path / "normalized" / "tank_soilLayers") == []
+    assert csv_records(tmp_path / "normalized" / "tank_flat")[0]["a.b"] == "1"
+
+
+def test_a_stage_from_other_input_or_settings_is_built_again(spark, tmp_path):
+    def saved(rows: int, folder: Path, *settings) -> int:
+        stages = Stages(spark, str(tmp_path), raw_origin(spark, str(folder), *settings))
+        return stages.load_or_build("stage", lambda: spark.range(rows)).count()
+
+    first, second = (Path(odd_tables.write_tables(tmp_path / name)) for name in ("first", "second"))
+    assert [saved(1, first), saved(2, first), saved(3, second), saved(4, second, True)] == [1, 1, 3, 4]
+    odd_tables.write_tables(second, tanks=[(1, 1, "{}")])
+    assert saved(5, second, True) == 5
+
 
 def test_only_a_finished_stage_is_reused(spark, tmp_path):
     stages = Stages(spark, str(tmp_path))

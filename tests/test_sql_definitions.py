@@ -13,6 +13,8 @@ from platewear.plans import (
     exports_sql,
     feature_tables,
     feature_tables_sql,
+    forecasts,
+    forecasts_sql,
     modelling,
     modelling_sql,
     profiles,
@@ -50,7 +52,9 @@ DEFINITIONS = {
     wear.sort_history: wear_sql.SORT_HISTORY,
     wear.fastest_thinning_elements: wear_sql.FASTEST_THINNING_ELEMENTS,
     wear.tank_year_summary: wear_sql.TANK_YEAR_SUMMARY,
-    wear.similar_tank_forecast: wear_sql.SIMILAR_TANK_FORECAST,
+    forecasts.similar_tank_forecast: forecasts_sql.SIMILAR_TANK_FORECAST,
+    forecasts.similar_tanks: forecasts_sql.SIMILAR_TANKS,
+    forecasts.forecast_backtest: forecasts_sql.FORECAST_BACKTEST,
     wear.thickness_outliers_by_tank: wear_sql.THICKNESS_OUTLIERS_BY_TANK,
     wear.remaining_life: wear_sql.REMAINING_LIFE,
     wear.inspection_findings: wear_sql.INSPECTION_FINDINGS,
@@ -65,6 +69,7 @@ DEFINITIONS = {
     exports.csv_scan_tolerant: exports_sql.CSV_SCAN_TOLERANT,
     exports.coerce_keys: exports_sql.COERCE_KEYS,
     exports.csv_exports_to_features: exports_sql.CSV_EXPORTS_TO_FEATURES,
+    exports.csv_exports_to_compact: exports_sql.CSV_EXPORTS_TO_COMPACT,
     exports.csv_round_trip: exports_sql.CSV_ROUND_TRIP,
     profiles.table_overview: profiles_sql.TABLE_OVERVIEW,
     profiles.target_summary: profiles_sql.TARGET_SUMMARY,
@@ -104,7 +109,8 @@ MAIN_JOBS = [
     documents.normalize_tables,
     profiles.numeric_column_profile,
     selection.dummy_encode,
-    wear.similar_tank_forecast,
+    forecasts.similar_tank_forecast,
+    forecasts.similar_tanks,
     wear.thickness_outliers_by_tank,
 ]
 

@@ -1,5 +1,7 @@
 """Upserts, and updates to stored tables, with stops in between."""
 
+from datetime import datetime
+
 import pytest
 
 from platewear.features import updates
@@ -11,6 +13,7 @@ from platewear.sources.schemas import MEASUREMENT_UPDATES, MEASUREMENTS
 from platewear.sources.tables import read_table
 from tests.building import table
 from tests.comparing import assert_same_rows, records, run_sql
+from tests.odd_tables import reading, write_tables
 
 
 def test_upserts_replace_remove_and_survive_compaction(spark, tmp_path, monkeypatch):
@@ -65,3 +68,32 @@ def test_a_stopped_refresh_leaves_the_old_table_and_a_rerun_completes_it(
         assert_same_rows(jobs.refresh_feature_table(spark, odd_dir, str(tmp_path)), expected)
     rewritten = spark.read.parquet(f"{tmp_path}/features/changes").select("element_id").distinct()
     assert records(rewritten) == [(1,), (2,), (3,), (5,), (6,), (None,)]
+
+
+@pytest.mark.parametrize(("order", "is_stopped"), [((1, 2), False), ((2, 1), True)])
+def test_exports_refresh_the_features_one_at_a_time_in_any_order(
+    spark, tmp_path, monkeypatch, order, is_stopped
+):
+    stored = [reading(1, 9, "2020-01-01", 10.0), reading(2, 9, "2020-01-11", 9.0)]
+    exports = {
+        1: [reading(2, 9, "2020-01-11", 8.5), reading(3, 9, "2020-01-21", 1.0)],
+        2: [reading(3, 9, "2020-01-21", 8.0), reading(4, 9, "2020-01-31", 7.0)],
+    }
+
+    def refresh(week: int):
+        versions = [(*row, datetime(2026, 1, 7 * week)) for row in exports[week]]
+        folder = write_tables(tmp_path / str(week), element_data=stored, element_data_updates=versions)
+        return jobs.refresh_feature_table(spark, folder, str(tmp_path))
+
+    if is_stopped:
+        with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+            patched.setattr(updates, "refresh_features", lambda *_: 1 / 0)
+            refresh(order[0])
+    else:
+        refresh(order[0])
+    assert records(refresh(order[1]).select("id", "delta", "prev_delta", "measurement_count")) == [
+        (1, 10, None, 0),
+        (2, 8.5, 10, 1),
+        (3, 8, 8.5, 2),
+        (4, 7, 8, 3),
+    ]

@@ -1,16 +1,26 @@
 """Streams resume after a stop without losing or doubling input."""
 
+from datetime import datetime
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from platewear.plans import modelling, streams, streams_sql, wear_sql
+from platewear.features.parsing import parse_clean_measurements
+from platewear.learning import models
+from platewear.plans import feature_tables_sql, modelling, streams, streams_sql, wear_sql
 from platewear.sources import files
 from platewear.sources.keyed_table import AppendTable
-from platewear.sources.schemas import RAW_TABLES
+from platewear.sources.schemas import ELEMENTS, JOINS, MEASUREMENTS, RAW_TABLES, TANKS
+from platewear.sources.tables import RawTables
+from platewear.streaming import enrichment
+from platewear.streaming.arrivals import backfill, without_copies
+from platewear.streaming.static import StaticTables
 from tests import odd_tables
+from tests.building import table
 from tests.comparing import assert_same_rows, records, run_sql
 from tests.odd_tables import reading
 
@@ -66,6 +76,46 @@ def test_a_late_reading_revises_only_its_successor(spark, tmp_path):
     assert records(revised.select("id")) == [(20,), (99,)]
 
 
+def test_a_batch_of_one_element_reads_only_the_bucket_of_that_element(spark, tmp_path):
+    data, output = tmp_path / "data", str(tmp_path / "output")
+    deliver(data, "element_data", [reading(n, n, "2020-01-01", 9.0) for n in range(40)])
+    streams.stream_corrosion_history(spark, str(data), output)
+    stored = list(Path(output, "wear", "table").rglob("*.parquet"))
+    others = [path for path in stored if 7 not in pq.read_table(path)["element_id"].to_pylist()]
+    for path in others:
+        path.write_text("spoiled on purpose, so that reading it fails")
+    deliver(data, "element_data", [reading(99, 7, "2020-01-11", 8.0)])
+    arrivals = backfill(spark, str(data), MEASUREMENTS, f"{output}/wear")
+    enrichment.track_wear(arrivals, f"{output}/wear").start(availableNow=True).awaitTermination()
+    revised = spark.read.parquet(f"{output}/wear/table/changes/version=1")
+    assert len(others) == len(stored) - 1 > 10
+    assert records(revised.select("id", "corrosion_rate")) == [(99, -0.1)]
+
+
+def test_static_tables_are_parsed_once_and_narrowed_to_a_batch(spark, tmp_path):
+    folder = odd_tables.write_tables(tmp_path, **odd_tables.all_tables())
+    static = StaticTables(spark, RawTables.read(spark, folder), JOINS)
+    odd_tables.write_tables(tmp_path)
+    batch = table(spark, MEASUREMENTS.ddl, [reading(1, 3, "2020-01-01", 5.0)])
+    around = static.around(parse_clean_measurements(batch))
+    assert records(around.stored(ELEMENTS).select("element_id", "r_part")) == [(3, "roof")]
+    assert records(around.stored(TANKS).select("tank_id", "tankType")) == [(2, "12")]
+
+
+def test_copies_are_combined_before_they_are_shuffled(spark, monkeypatch):
+    rows = spark.range(9000, numPartitions=3).selectExpr("IF(id % 3000 = 0, id, -1) AS id")
+    monkeypatch.setattr(type(rows), "dropDuplicates", lambda self, key: self)
+    assert records(without_copies(rows, "id")) == [(-1,)] * 3 + [(0,), (3000,), (6000,)]
+
+
+def test_rows_added_to_a_single_file_are_taken_in_by_the_next_run(spark, tmp_path):
+    readings = [reading(1, 9, "2020-01-01", 9.0)] * 2 + [reading(2, 9, "2021-01-01", 6.0)]
+    for count in (1, 3, 3):
+        folder = odd_tables.write_tables(tmp_path / "data", element_data=readings[:count])
+        statistics = streams.stream_element_stats(spark, folder, str(tmp_path))
+        assert statistics.first().measurement_count == count
+
+
 def test_each_id_ends_in_exactly_one_of_the_two_tables(spark, odd_dir, tmp_path):
     accepted = streams.stream_ingest_measurements(spark, odd_dir, str(tmp_path))
     quarantine = AppendTable(spark, f"{tmp_path}/ingested/quarantine").read()
@@ -90,3 +140,29 @@ def test_streamed_predictions_equal_those_of_the_batch_job(spark, odd_dir, tmp_p
     batch = modelling.predict_missing(spark, odd_dir, model_dir=model_dir)
     assert streamed.where("prediction IS NOT NULL").count() > 20
     assert_same_rows(streamed.drop("created_at"), batch.select("id", "element_id", "prediction"))
+
+
+def test_each_version_is_scored_as_if_it_alone_replaced_its_measurement(spark, tmp_path, many_slices):
+    tables, late = odd_tables.all_tables(), datetime(2026, 6, 1)
+    moved = [(320, "2000-03-05"), (321, "2007-01-01"), (325, "2005-03-04"), (329, "2001-01-01")]
+    tables["element_data_updates"] += [(*reading(n, 7, time, 5.5), late) for n, time in moved]
+    folder, model_dir = odd_tables.write_tables(tmp_path / "data", **tables), f"{tmp_path}/model"
+    model = modelling.saved_or_default_model(spark, folder, None, model_dir)
+    found = streams.stream_prediction_monitor(spark, folder, model_dir=model_dir).collect()
+
+    def replaced_by(number: int, exported_at: datetime) -> str:
+        rows = f"""SELECT * FROM element_data WHERE id <> {number} UNION ALL
+            SELECT * EXCLUDE (exported_at) FROM element_data_updates
+            WHERE id = {number} AND exported_at = '{exported_at}'"""
+        prior = feature_tables_sql.over_tables(feature_tables_sql.PRIOR_TABLE, element_data=rows)
+        return f"SELECT *, '{exported_at}' AS export FROM ({prior}) WHERE id = {number} AND delta > 0"
+
+    versions = {(row[0], row[-1]) for row in tables["element_data_updates"]}
+    features = pa.concat_tables(run_sql(replaced_by(*version), folder) for version in versions)
+    scored = models.score(model, spark.createDataFrame(features)).toPandas()
+    assert sum(row.version_count for row in found) == len(versions)
+    for row in found:
+        errors = (scored.prediction - scored.delta)[scored.export == str(row.exported_at)]
+        expected = [errors.mean(), errors.abs().mean(), np.sqrt((errors**2).mean())]
+        assert row.scored_count == len(errors)
+        assert row[3:6] == (pytest.approx(tuple(expected)) if len(errors) else (None,) * 3)
