@@ -7,10 +7,3 @@ Throughout, a *word* is a run of characters other than ASCII white space, and a
 empty one. An operator that adds columns to its input replaces columns of the same name. One that
 builds a new table ignores the columns it does not need.
 """
-
-from pyspark import cloudpickle
-
-import platewear
-
-# Task functions travel with the job, so executors need the dependencies but not this package.
-cloudpickle.register_pickle_by_value(platewear)
