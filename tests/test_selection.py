@@ -84,7 +84,8 @@ def test_the_vote_finds_planted_features_even_if_a_method_fails(spark, monkeypat
 def test_the_correlation_filter_equals_pandas_at_a_chosen_threshold(spark, odd_dir):
     found = jobs.correlation_filter(spark, odd_dir, RunSettings(correlation_threshold=0.9))
     rows = run_sql(feature_tables_sql.PRIOR_TABLE, odd_dir).to_pandas().dropna(subset="delta")
-    encoded = pd.get_dummies(rows[jobs.CANDIDATE_COLUMNS], dummy_na=True).astype(float)
+    present = rows[jobs.CANDIDATE_COLUMNS].dropna(axis=1, how="all")
+    encoded = pd.get_dummies(present, dummy_na=True).astype(float)
     filled = encoded.where(encoded.notna(), np.tile(encoded.median(), (len(encoded), 1)))
     varying = filled.loc[:, (filled.nunique() > 1).to_numpy()]
     closeness = np.abs(np.tril(np.corrcoef(varying.T), -1)).max(axis=1)
