@@ -14,7 +14,10 @@ from tests.building import table
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING"
 
-_SYLLABLES = {"aa": "ta ro mi len ka su por ve di nal".split(), "bb": "zü eck ör bau ïs gho wu".split()}
+_SYLLABLES = {
+    "aa": "ta ro mi len ka su por ve di nal".split(),
+    "bb": "zü eck ör bau ïs gho wu".split(),
+}
 _COMMON_WORDS = {"aa": "o la ne ti um sa".split(), "bb": "ez ök ab ihm wo".split()}
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -109,7 +109,9 @@ def test_any_text_and_role_comes_back_and_none_can_forge_a_turn(spark):
 def test_nulls_ties_and_repeated_turns(spark):
     turns = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a")]
     turns += [(1, 1, None, None), (1, 1, None, None), (None, 5, "assistant", None)]
-    assert read_back(chat.format_conversations(chat.message_events(table(spark, TURNS, turns)))) == {
+    assert read_back(
+        chat.format_conversations(chat.message_events(table(spark, TURNS, turns)))
+    ) == {
         1: [("user", "a"), ("user", "b"), ("", ""), ("", ""), ("user", "last")],
         None: [("assistant", "")],
     }

@@ -36,7 +36,9 @@ def unigram_scores(learned: list, scored: list) -> list[tuple]:
 
 def windows_of(text: str | None) -> np.ndarray:
     modelled = b"\n" * 5 + " ".join(words_of(text, lower=True)).encode() + b"\n"
-    return np.array([int.from_bytes(modelled[end - 6 : end]) for end in range(6, len(modelled) + 1)])
+    return np.array(
+        [int.from_bytes(modelled[end - 6 : end]) for end in range(6, len(modelled) + 1)]
+    )
 
 
 @pytest.fixture(scope="module")

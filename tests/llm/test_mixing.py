@@ -65,7 +65,9 @@ def test_the_excess_of_full_sources_is_shared_until_none_is_above(usage):
 
 
 def test_blocks_and_documents_hold_exactly_the_words_taken(mixture, usage, blocks, capsys):
-    in_blocks = Counter(w for block in blocks for piece in block.pieces for w in words_of(piece.text))
+    in_blocks = Counter(
+        w for block in blocks for piece in block.pieces for w in words_of(piece.text)
+    )
     mixed = mixture.documents()
     rows = mixed.collect()
     assert Counter(word for row in rows for word in words_of(row.text)) == in_blocks
@@ -97,8 +99,14 @@ def test_odd_rows_are_each_taken_and_unweighted_sources_are_not(spark):
     rows = odd_rows()
     weights = table(spark, WEIGHTS, [("web", 1.0), ("books", 5.0), (None, None), ("absent", 9.0)])
     mixture = Mixer(total_share=10, max_epochs=2).mix(documents(spark, rows), weights)
-    assert Counter(map(tuple, mixture.usage().select("doc_id", "size", "taken").collect())) == Counter(
-        (i, len(words_of(text)), 2 * len(words_of(text)) * bool(source)) for i, text, _, source in rows
+    assert Counter(
+        map(tuple, mixture.usage().select("doc_id", "size", "taken").collect())
+    ) == Counter(
+        (
+            i,
+            len(words_of(text)),
+            2 * len(words_of(text)) * bool(source),
+        ) for i, text, _, source in rows
     )
     taken = [row for row in rows if row[3] and words_of(row[1])]
     assert Counter(map(tuple, mixture.documents().collect())) == Counter(taken * 2)

@@ -62,7 +62,13 @@ def test_all_probes_are_exact_even_with_a_third_of_the_rows_equal(spark, many_sl
 def test_unusable_vectors_take_no_part(spark):
     usable = {1: [1.0, 2.0], 2: [-3.0, 1e30], 3: [1.0, 2.0], 4: [0.5], 5: [1e-30, 0.0]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0]]
-    rows = [*usable.items(), *enumerate(odd, start=10), (None, [9.0, 9.0]), (1, usable[1]), (4, [7.0])]
+    rows = [
+        *usable.items(),
+        *enumerate(odd, start=10),
+        (None, [9.0, 9.0]),
+        (1, usable[1]),
+        (4, [7.0]),
+    ]
     embeddings = with_clashes(table(spark, EMBEDDINGS, rows), "id", "vector", "part", "score")
     found = IndexBuilder().build(embeddings).search(embeddings)
     assert records(found) == brute_force(usable, usable, 20)

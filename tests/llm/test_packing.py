@@ -49,7 +49,9 @@ def test_other_kinds_of_tokenizer_get_whole_texts():
 
 
 def test_special_tokens_can_be_read_as_text(wordwise):
-    literal = tokenizing.WordwiseTokenizer(tokenizing.read_definition(), special_tokens_as_text=True)
+    literal = tokenizing.WordwiseTokenizer(
+        tokenizing.read_definition(), special_tokens_as_text=True
+    )
     assert encoded(wordwise, ["<|endoftext|>"]) == [[50256]]
     assert 50256 not in encoded(literal, ["a <|endoftext|> b"])[0]
 

@@ -13,7 +13,9 @@ GOOD = [(n, prose(n, 60 + 3 * n), "aa", ("web", "web", "news")[n % 3]) for n in
 JUNK = [(100 + n, junk(n)) for n in range(30)]
 SHORT = [(200 + n, prose(200 + n, 45)) for n in range(4)]
 COPIES = [(300 + n, GOOD[80][1] + " " * n) for n in range(20)]
-LABELS = [(n, 1) for n in (*range(0, 90, 2), 200, 201, 9052, 9053)] + [(100 + n, 0) for n in range(15)]
+LABELS = [
+    (n, 1) for n in (*range(0, 90, 2), 200, 201, 9052, 9053)
+] + [(100 + n, 0) for n in range(15)]
 
 
 def data_folder(spark, folder, rows, labels) -> str:
@@ -28,7 +30,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     folder = data_folder(spark, tmp_path, GOOD + JUNK + SHORT + COPIES + odd_rows(), LABELS)
     sequences = corpus_pipeline.run(spark, folder, folder).collect()
     stages = [spark.read.parquet(f"{folder}/corpus/{name}") for name, _ in corpus_pipeline.STAGES]
-    assert all(s.dtypes == spark.read.parquet(f"{folder}/documents.parquet").dtypes for s in stages[:4])
+    assert all(
+        s.dtypes == spark.read.parquet(f"{folder}/documents.parquet").dtypes for s in stages[:4]
+    )
     classified, ruled, unique, mixed = (stage.collect() for stage in stages[:4])
 
     def planted(rows) -> list[int]:

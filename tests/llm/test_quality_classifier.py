@@ -56,7 +56,9 @@ def test_the_model_does_not_depend_on_the_partitioning(spark, model, corpus):
 def test_without_labels_or_documents_everything_is_kept(spark):
     blank = CoTraining(exchanges=1).fit(documents(spark, []), table(spark, LABELS, []))
     assert blank.score(documents(spark, [])).collect() == []
-    assert records(blank.score(documents(spark, ROWS[:2])).select("score", "kept")) == [(0.5, True)] * 2
+    assert records(
+        blank.score(documents(spark, ROWS[:2])).select("score", "kept")
+    ) == [(0.5, True)] * 2
 
 
 def test_logistic_regression_recovers_planted_weights():

@@ -42,7 +42,9 @@ def clustered_keys(seed: int, count: int, bits=range(64)) -> list[int]:
     draw = random.Random(seed)
     keys = [0, 2**64 - 1, draw.getrandbits(64)]
     while len(keys) < count:
-        keys.append(draw.choice(keys) ^ sum(1 << bit for bit in draw.sample(bits, draw.randint(1, 6))))
+        keys.append(
+            draw.choice(keys) ^ sum(1 << bit for bit in draw.sample(bits, draw.randint(1, 6)))
+        )
     return sorted(set(keys))
 
 
@@ -96,7 +98,9 @@ def test_groups_of_odd_rows_equal_brute_force(spark):
         if own in group and any(i is not None and other in group for i, other in prints)
     ] + [(None, fingerprint(prose(9054)), None)]
     found = SimHash().groups(with_clashes(documents(spark, ROWS), "fingerprint", "first")).collect()
-    assert sorted(((i, own % 2**64, c) for i, own, c in found), key=str) == sorted(expected, key=str)
+    assert sorted(
+        ((i, own % 2**64, c) for i, own, c in found), key=str
+    ) == sorted(expected, key=str)
     assert {row.component_id for row in found if row.doc_id in (3, 5, 8)} == {3}
 
 
@@ -113,7 +117,9 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 def test_the_job_spells_fingerprints_in_hex(spark, data_dir):
-    texts = dict(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect())
+    texts = dict(
+        spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect()
+    )
     found = queries.simhash_groups(spark, data_dir).collect()
     assert {row.doc_id: row.fingerprint for row in found} == {
         doc_id: f"{fingerprint(text):016x}" for doc_id, text in texts.items()

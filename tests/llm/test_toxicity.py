@@ -46,7 +46,9 @@ def test_gradients_equal_finite_differences(monkeypatch):
     embeddings = np.vstack([np.zeros(2), random.normal(size=(9, 2))])
     parameters = [random.normal(size=(6, 6)) * mask, random.normal(size=6), random.normal(size=7)]
     network = ConvNet(shape, np.arange(9), embeddings, *parameters)
-    rows, counts, labels = random.integers(10, size=(25, 3)), np.array([20, 0, 1, 4]), np.arange(4) % 2
+    rows, counts, labels = random.integers(10, size=(25, 3)), np.array(
+        [20, 0, 1, 4]
+    ), np.arange(4) % 2
 
     def slope(parameter: np.ndarray, place: tuple) -> float:
         losses = []
@@ -66,7 +68,9 @@ def test_gradients_equal_finite_differences(monkeypatch):
 
 def test_wider_filters_learn_a_phrase_whose_words_are_harmless_apart():
     texts = [
-        text_with(n, "blue goat", words=8) if n % 2 else "goat " + text_with(n, "", words=8) + " blue"
+        text_with(n, "blue goat", words=8) if n % 2 else "goat " + text_with(
+            n, "", words=8
+        ) + " blue"
         for n in range(600)
     ]
     labels = np.arange(600) % 2
@@ -128,12 +132,16 @@ def test_the_training_sample_keeps_its_bounds(spark, monkeypatch):
 def test_without_labelled_documents_every_score_is_a_half(spark):
     blank = ToxicityClassifier().fit(documents(spark, []), table(spark, LABELS, []))
     assert blank.score(documents(spark, [])).collect() == []
-    assert records(blank.score(documents(spark, ROWS[:1])).select("score", "flagged")) == [(0.5, False)]
+    assert records(
+        blank.score(documents(spark, ROWS[:1])).select("score", "flagged")
+    ) == [(0.5, False)]
 
 
 def test_the_job_is_accurate_on_held_out_labels(spark, data_dir):
     larger = data_dir.replace("sf0.001", "sf0.01")
     labels = spark.read.parquet(f"{larger}/labels.parquet")
-    held = queries.toxicity_scores(spark, larger).where("held_out").join(labels, "doc_id").toPandas()
+    held = queries.toxicity_scores(spark, larger).where("held_out").join(
+        labels, "doc_id"
+    ).toPandas()
     assert held.predicted[held.toxic == 1].mean() > 0.75
     assert held.predicted[held.toxic == 0].mean() < 0.03

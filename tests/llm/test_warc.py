@@ -78,7 +78,9 @@ def test_odd_pages_come_back_exactly(spark, tmp_path, as_if_large):
 
     stored = read_plainly(tmp_path)
     payloads = {fields["WARC-Record-ID"]: payload for fields, payload in stored}
-    resolved = [payloads[fields["WARC-Refers-To"] or fields["WARC-Record-ID"]] for fields, _ in stored]
+    resolved = [
+        payloads[fields["WARC-Refers-To"] or fields["WARC-Record-ID"]] for fields, _ in stored
+    ]
     assert sorted(resolved) == sorted((html or "").encode() for _, _, html, _ in ODD_PAGES)
     assert sum(payload == SHARED.encode() for _, payload in stored) == 1
 
