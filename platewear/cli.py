@@ -9,6 +9,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,8 @@ from platewear.learning.settings import RunSettings
 from platewear.session import create_session, session_settings
 from platewear.sources.tables import REJECTS_SETTING
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 # How a job's parameter is read from the command line, by its annotation.
 _OPTIONS = {
     "str": {},
@@ -29,25 +32,31 @@ _OPTIONS = {
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of :mod:`platewear.plans` that take a session and return a table."""
+def find_jobs() -> Jobs:
+    """The jobs of all modules of :mod:`platewear.plans`."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            signature = inspect.signature(function)
-            is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and "spark" in signature.parameters:
-                if signature.return_annotation == "DataFrame":
-                    jobs[name] = function
+        jobs |= jobs_of(importlib.import_module(found.name))
+    return jobs
+
+
+def jobs_of(module: ModuleType) -> Jobs:
+    """The public functions of a module that take a session and return a table."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        is_job = "spark" in signature.parameters and signature.return_annotation == "DataFrame"
+        if is_own and is_job:
+            jobs[name] = function
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
     """A sub-command per job, with an option for each of its simple parameters."""
-    parser = argparse.ArgumentParser("platewear", description="Run a tank inspection job.")
+    parser = argparse.ArgumentParser("platewear", description="Run a job on a data folder.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -59,7 +68,8 @@ def build_parser() -> argparse.ArgumentParser:
             elif isinstance(parameter.default, RunSettings):
                 group = command.add_argument_group("run settings", inspect.getdoc(RunSettings))
                 for field in fields(RunSettings):
-                    _add_option(group, field.name, field.type, getattr(parameter.default, field.name))
+                    default = getattr(parameter.default, field.name)
+                    _add_option(group, field.name, field.type, default)
         command.add_argument("--master", help="Spark master URL, unless spark-submit gives it")
         command.add_argument("--result", help="save the returned table to this new Parquet folder")
     return parser
@@ -70,9 +80,9 @@ def _add_option(command, name: str, annotation: str, default: object) -> None:
     command.add_argument(flag, default=default, help="default: %(default)s", **_OPTIONS[annotation])
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job, then save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs or find_jobs()).parse_args(arguments))
     job, master, result_path = options.pop("job"), options.pop("master"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("platewear").setLevel(logging.INFO)

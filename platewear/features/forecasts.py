@@ -67,7 +67,8 @@ def backtest(raw: RawTables) -> DataFrame:
     readings = _placed_readings(once)
     last = history.latest_per_element(readings.where("delta IS NOT NULL"), "delta")
     hidden = materialize(last.selectExpr("id", "delta AS hidden"))
-    shown = with_expressions(readings.join(hidden, "id", "left"), {"delta": "nvl2(hidden, NULL, delta)"})
+    marked = readings.join(hidden, "id", "left")
+    shown = with_expressions(marked, {"delta": "IF(hidden IS NULL, delta, NULL)"})
     rows = materialize(
         _peer_forecast(once, materialize(shown.drop("hidden")))
         .where("last_delta IS NOT NULL")
@@ -88,7 +89,8 @@ def backtest(raw: RawTables) -> DataFrame:
         **{f"{way}_mae": f"avg(abs({way}_error))" for way in ("forecast", "carry")},
         **{f"{way}_rmse": f"sqrt(avg(pow({way}_error, 2)))" for way in ("forecast", "carry")},
     }
-    count, *totals = rows.where("forecast IS NOT NULL").selectExpr("count(*)", *named(errors)).first()
+    compared = rows.where("forecast IS NOT NULL")
+    count, *totals = compared.selectExpr("count(*)", *named(errors)).first()
     summary = named(dict(zip(errors, map(double, totals))))
     return rows.selectExpr("*", f"{count}L AS compared_count", *summary)
 

@@ -43,7 +43,8 @@ class Bins:
     @classmethod
     def fit(cls, rows: DataFrame, column: str, layout: Layout) -> Bins:
         """Cut each number in the array ``column`` at its exact quantiles, and indicators at 0."""
-        values = rows.selectExpr(f"posexplode(slice({column}, 1, {layout.numbers})) AS (input, value)")
+        numbers = f"slice({column}, 1, {layout.numbers})"
+        values = rows.selectExpr(f"posexplode({numbers}) AS (input, value)")
         cuts = cut_points(value_counts(values, "input", "value"), "input", MOST_BINS)
         thresholds = [[] if place < layout.numbers else [0] for place in range(layout.width)]
         for position, value in sorted(cuts.collect()):
@@ -81,7 +82,8 @@ class Bins:
                 binned[:, position] = cell_of_code[stored[:, column].astype(int)]
             else:
                 below = np.searchsorted(self.thresholds[own[0]], stored[:, column])
-                binned[:, position] = np.where(below, self._first_cell[own] + below - 1, PADDING_CELL)
+                cells = self._first_cell[own] + below - 1
+                binned[:, position] = np.where(below, cells, PADDING_CELL)
         return binned
 
     def cells(self, binned: np.ndarray) -> np.ndarray:

@@ -2,7 +2,8 @@
 
 Each tree is grown on the exact error that all trees before it leave. A pass over the rows sums the
 residuals per node and bin and adds one level to the current tree of every model. If the rows are so
-few that a root fits a task, the models are dealt out to tasks instead. Both ways give the same trees.
+few that a root fits a task, the models are dealt out to tasks instead. Both ways give the same
+trees.
 """
 
 from __future__ import annotations
@@ -81,7 +82,9 @@ class _Fit(NamedTuple):
 
 def _boosted(training: TrainingSet, models: Sequence[Boosting]) -> list[_Fit]:
     scale = trees.label_scale(training)
-    fits = [_Fit(model, scale.to_units(training.mean_label(model.held_out)), []) for model in models]
+    fits = [
+        _Fit(model, scale.to_units(training.mean_label(model.held_out)), []) for model in models
+    ]
     grow = _grow_in_tasks if trees.has_small_root(training) else _grow_in_passes
     grow(training, fits, training.bins(), scale)
     return fits
@@ -92,8 +95,8 @@ def _grow_in_tasks(training: TrainingSet, fits: list[_Fit], bins: Bins, scale: L
 
     def trees_of(fit: _Fit, block: Block) -> Iterator[_Tree]:
         model, seen = fit.settings, block.folds != fit.settings.held_out
-        keys, binned, residual = block.keys[seen], block.binned[seen], block.labels[seen] - fit.start
-        cells = np.asfortranarray(bins.cells(binned))
+        keys, binned = block.keys[seen], block.binned[seen]
+        residual, cells = block.labels[seen] - fit.start, np.asfortranarray(bins.cells(binned))
         for number in range(model.trees):
             tree, at = _Tree.empty(model.max_depth), np.ones(len(keys), int)
             amounts = scale.amounts(residual, model.draws(keys, number))

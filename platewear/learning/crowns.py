@@ -44,6 +44,7 @@ GROWING_NODE = np.dtype(
 
 _SIDES = np.array([1, 2], dtype=np.uint64)
 _TREES_PER_CROWN = 16
+_CROWNS_PER_LANE = 4
 _MOST_NODES_PER_BATCH = 4_000_000
 _MOST_CELLS_PER_TASK = 4_000_000
 _POISSON_SHARES = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(10)])
@@ -81,7 +82,8 @@ class Forest:
         nodes["left"][parents] = len(nodes) + 2 * np.arange(len(found))
 
         children = _open_leaves(np.repeat(nodes["tree"][parents], 2), first=len(nodes))
-        children["size"], children["value"] = found["sizes"].ravel(), np.rint(found["means"].ravel())
+        children["size"] = found["sizes"].ravel()
+        children["value"] = np.rint(found["means"].ravel())
         children["seed"] = splits.scrambled(nodes["seed"][parents, None] ^ _SIDES).ravel()
         children["depth"] = np.repeat(nodes["depth"][parents], 2) + 1
         divisible = children["size"] >= max(self.min_split, 2 * self.min_leaf)
@@ -185,7 +187,8 @@ def _batches_of_roots(
     cores = training.spark.sparkContext.defaultParallelism
     most_together = _TREES_PER_CROWN
     if trees.has_small_root(training):
-        most_together = min(most_together, math.ceil(sum(each.trees for each in forests) / cores / 4))
+        per_lane = sum(forest.trees for forest in forests) / cores
+        most_together = min(most_together, math.ceil(per_lane / _CROWNS_PER_LANE))
     for number, forest in enumerate(forests):
         mean = trees.label_scale(training).to_units(training.mean_label(forest.held_out))
         tree_nodes = min(2 << forest.depth_limit, 1 + 4 * training.size // small)

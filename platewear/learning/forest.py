@@ -60,7 +60,7 @@ def _for_scoring(nodes: np.ndarray, first: int = 0) -> np.ndarray:
 
 
 def _subtree_table(batch: CrownBatch, firsts: list[int]) -> DataFrame:
-    """A few subtrees per row, with their anchors counted through crowns that begin at ``firsts``."""
+    """A few subtrees per row. Anchors are counted through the crowns, which begin at ``firsts``."""
     source, _, grow = growth_below(batch)
 
     def finish(batches: Batches) -> Batches:
@@ -148,7 +148,8 @@ def _error_parts(batch: CrownBatch) -> DataFrame:
                 binned, labels = block.binned[held_out], block.labels[held_out]
                 errors = -crown.roots * labels
                 for root in range(crown.roots):
-                    errors += crown.nodes["value"][trees.leaves_of_tree(crown.nodes, root, bins, binned)]
+                    leaves = trees.leaves_of_tree(crown.nodes, root, bins, binned)
+                    errors += crown.nodes["value"][leaves]
                 yield as_batch(crown, block.keys[held_out], errors)
 
     def of_subtrees(batches: Batches) -> Batches:

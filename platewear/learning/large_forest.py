@@ -1,4 +1,4 @@
-"""A forest that is too large to broadcast: its subtrees stay in a table, and rows travel to them."""
+"""A forest too large to broadcast: its subtrees stay in a table, and rows travel to them."""
 
 from __future__ import annotations
 
@@ -60,7 +60,7 @@ def _visits(batches: Batches, model: Mapping[str, np.ndarray]) -> Batches:
 
 
 def _leaf_values(batches: Batches, bins: Bins) -> Batches:
-    """Each part's nodes come first and its visits after them, so only one part is held at a time."""
+    """Each part's nodes come before its visits, so only one part is held at a time."""
     nodes = None
     for batch in batches:
         holds_nodes = np.flatnonzero(batch["nodes"].is_valid())

@@ -67,7 +67,8 @@ def fit_lasso(training: TrainingSet, alpha: float = LASSO_ALPHA) -> LinearModel:
 def _model(family: str, training: TrainingSet, weights: np.ndarray) -> LinearModel:
     mean = training.moments().mean
     intercept = np.array(mean[-1] - mean[:-1] @ weights)
-    return LinearModel(family, layout=training.layout.to_array(), weights=weights, intercept=intercept)
+    layout = training.layout.to_array()
+    return LinearModel(family, layout=layout, weights=weights, intercept=intercept)
 
 
 def least_squares_weights(moments: Moments) -> np.ndarray:

@@ -15,7 +15,7 @@ import numpy as np
 
 from platewear.learning.layout import Layout
 
-# A text column with more levels is sparse. This changes how results are computed, not what they are.
+# A text column with more levels is sparse. This changes only how results are computed.
 DENSE_LEVELS = 256
 
 _CELLS_AT_ONCE = 1 << 22
@@ -73,13 +73,14 @@ class Moments(NamedTuple):
         rows = self.rows + other.rows
         gap = other.mean - self.mean
         between = np.outer(gap, gap[~self.is_sparse]) * (self.rows * other.rows / rows)
+        pairs = np.hstack([self.pairs, other.pairs])
         return Moments(
             rows,
             self.mean + gap * (other.rows / rows),
             self.is_sparse,
             self.scatter + other.scatter + between[~self.is_sparse],
             self.crossed + other.crossed + between[self.is_sparse],
-            *_summed(np.hstack([self.pairs, other.pairs]), np.append(self.products, other.products)),
+            *_summed(pairs, np.append(self.products, other.products)),
         )
 
     def only(self, inputs: Sequence[int]) -> Moments:
@@ -144,7 +145,7 @@ class Moments(NamedTuple):
         unit, count = self.divided_by(self.spreads()), len(self.mean) - 1
         step = max(1, _CELLS_AT_ONCE // len(self.mean))
         greatest = [
-            np.abs(np.tril(unit._scatter_of(start, min(start + step, count)), start - 1)).max(axis=1)
+            np.abs(np.tril(unit._scatter_of(start, min(start + step, count)), start - 1)).max(1)
             for start in range(0, count, step)
         ]
         return np.minimum(np.concatenate(greatest) / self.rows, 1.0)

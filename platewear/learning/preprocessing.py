@@ -86,7 +86,8 @@ class Preprocessor(Model, DefaultParamsReadable, DefaultParamsWritable):
     @property
     def layout(self) -> Layout:
         """What the values of :meth:`inputs` stand for."""
-        return Layout(len(self._numbers()), tuple(map(len, self.getOrDefault(self.levels).values())))
+        levels = self.getOrDefault(self.levels)
+        return Layout(len(self._numbers()), tuple(map(len, levels.values())))
 
     def _numbers(self) -> dict[str, str]:
         fills = self.getOrDefault(self.fills)

@@ -1,8 +1,8 @@
 """Histograms of labels per tree node and input bin, and the best split that they reveal.
 
 Labels are whole numbers of a fine unit here, and are added up as integers of as many 64-bit *limbs*
-as their range needs. All sums are therefore exact at any number of rows, and trees depend neither on
-the partitioning nor on the order in which tasks finish.
+as their range needs. All sums are therefore exact at any number of rows, and trees depend neither
+on the partitioning nor on the order in which tasks finish.
 """
 
 from __future__ import annotations
@@ -173,7 +173,8 @@ def best_splits(
     # Splitting at a cell sends that cell and the later ones of the same node and input right.
     inputs = bins.input_of_cell[cells]
     running, ends = np.cumsum(sums, axis=1), _run_ends(inputs)
-    right = np.repeat(running.take(ends, axis=1), np.diff(ends, prepend=-1), axis=1) - running + sums
+    at_end = np.repeat(running.take(ends, axis=1), np.diff(ends, prepend=-1), axis=1)
+    right = at_end - running + sums
     slots = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
     size = np.where(wholes[0] >= rule.min_split, wholes[0], 0)[slots]
     smaller_side = np.minimum(right[0], size - right[0])
@@ -192,7 +193,8 @@ def best_splits(
     won = slots[winners]
     splits["cell"][won], splits["gain"][won] = cells[allowed[winners]], gains[winners]
     for side, side_sums in enumerate([left[:, winners], right[:, winners]]):
-        splits["sizes"][won, side], splits["means"][won, side] = side_sums[0], scale.means(side_sums)
+        splits["sizes"][won, side] = side_sums[0]
+        splits["means"][won, side] = scale.means(side_sums)
     return splits
 
 

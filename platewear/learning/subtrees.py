@@ -72,7 +72,9 @@ def growth_below(batch: CrownBatch) -> Growth:
 
     tasks = max(1, min(count, 4 * cores), count // _PACKS_PER_TASK)
     parcels = (rows if count else rows.limit(0)).mapInArrow(deal, _PARCELS)
-    return Growth(partials.regrouped(parcels, tasks), tasks, partial(_from_packs, grown, bins, scale))
+    return Growth(
+        partials.regrouped(parcels, tasks), tasks, partial(_from_packs, grown, bins, scale)
+    )
 
 
 def _from_roots(

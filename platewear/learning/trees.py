@@ -102,7 +102,7 @@ class TreeEnsembleModel(StoredModel):
 
     @classmethod
     def of(cls, family: str, bins: Bins, **parts: np.ndarray | float) -> TreeEnsembleModel:
-        """The model of trees, given by their ``nodes`` and ``roots``, that were grown on ``bins``."""
+        """The model of trees, given as ``nodes`` and ``roots``, that were grown on ``bins``."""
         arrays = {name: np.asarray(part) for name, part in parts.items()}
         return cls(family, **bins.to_arrays(), **arrays)
 

@@ -28,7 +28,9 @@ NOISE_OF_ZERO = 0.1
 
 
 def gate(
-    rows: DataFrame, label: str, groups: Sequence[str] = (), small_table_rows: int = SMALL_TABLE_ROWS
+    rows: DataFrame, label: str, groups: Sequence[
+        str
+    ] = (), small_table_rows: int = SMALL_TABLE_ROWS
 ) -> DataFrame:
     """Decide for the table, or for each group, whether to augment it and by how many rows.
 

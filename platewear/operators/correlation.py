@@ -61,7 +61,8 @@ def correlation_triangle(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     pooled = {
         "r": """CASE WHEN min(low_x) < max(high_x) AND min(low_y) < max(high_y) THEN try_divide(
-            sum(xy + n * dx * dy), sqrt(sum(xx + n * dx * dx)) * sqrt(sum(yy + n * dy * dy))) END""",
+            sum(xy + n * dx * dy), sqrt(sum(xx + n * dx * dx)) * sqrt(sum(yy + n * dy * dy))
+        ) END""",
         "pair_count": "sum(bigint(n))",
     }
     return (
@@ -108,8 +109,8 @@ def _moments(pair: np.ndarray) -> np.ndarray:
 
 def _merged(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The moments of both sets of rows (Chan, Golub and LeVeque, 1979), for all pairs."""
-    (rows, means, products, lows, highs), more = (np.split(m, [1, 3, 6, 8]) for m in (first, second))
-    gaps, share = more[1] - means, more[0] / np.maximum(rows + more[0], 1)
-    between = gaps[[0, 1, 0]] * gaps[[0, 1, 1]] * rows * share
-    extremes = [np.minimum(lows, more[3]), np.maximum(highs, more[4])]
-    return np.vstack([rows + more[0], means + gaps * share, products + more[2] + between, *extremes])
+    rows, means, products, lows, highs = np.split(np.stack([first, second]), [1, 3, 6, 8], axis=1)
+    (x, y), share = means[1] - means[0], rows[1] / np.maximum(sum(rows), 1)
+    between = np.array([x * x, y * y, x * y]) * rows[0] * share
+    pooled = [sum(rows), means[0] + share * [x, y], sum(products) + between]
+    return np.vstack([*pooled, lows.min(axis=0), highs.max(axis=0)])

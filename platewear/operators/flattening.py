@@ -97,7 +97,8 @@ class Flattened:
     def __init__(self, rows: DataFrame, document: str, child: ChildArray | None = None):
         self._plain, self._child = [name for name in rows.columns if name != document], child
         leaves = _leaves(document, self._plain, PARSED)
-        parts = {"_malformed": f"IF({is_malformed(quote(document), PARSED)}, {quote(document)}, NULL)"}
+        raw = quote(document)
+        parts = {"_malformed": f"IF({is_malformed(raw, PARSED)}, {raw}, NULL)"}
         if child:
             inside = f"startswith(concat(leaf.path, '.'), {text(child.field + '.')})"
             leaves = f"filter({leaves}, leaf -> NOT {inside})"
@@ -106,12 +107,12 @@ class Flattened:
             of_item = _leaves(document, [child.key, child.index, *child.inherited], "_item")
             parts["_items"] = f"transform({items}, _item -> {_as_text(of_item)})"
             parts["_inherited"] = f"struct({', '.join(named(child.inherited))})"
-        parsed = rows.selectExpr("*", evaluated_once({PARSED: f"try_parse_json({quote(document)})"}))
+        parsed = rows.selectExpr("*", evaluated_once({PARSED: f"try_parse_json({raw})"}))
         stored = named({**parts, "_leaves": _as_text(leaves)})
         self._rows = materialize(parsed.selectExpr(*map(quote, self._plain), *stored))
 
     def table(self) -> DataFrame:
-        """The rows with one text column per leaf path found in any of them, but for the child array.
+        """The rows, with a text column per leaf path outside the child array found in any of them.
 
         Text keeps every value of a path with mixed types; arrays stay JSON. Paths are
         case-sensitive, so two columns may differ in case only.
@@ -136,12 +137,14 @@ def _as_text(leaves: str) -> str:
 
 def _in_columns(rows: DataFrame, plain: Sequence[str]) -> DataFrame:
     """Each leaf looks up its column once; the gaps between a row's leaves are filled with nulls."""
-    paths = sorted(path for (path,) in rows.selectExpr("explode(_leaves.path)").distinct().collect())
+    found = rows.selectExpr("explode(_leaves.path)").distinct()
+    paths = sorted(path for (path,) in found.collect())
+    column_no = place_among("leaf.path", paths)
     placed = f"""sort_array(transform(filter(_leaves, leaf -> leaf.value IS NOT NULL),
-        (leaf, turn) -> struct({place_among("leaf.path", paths)} AS place, turn, leaf.value AS value)))"""
+        (leaf, turn) -> struct({column_no} AS place, turn, leaf.value AS value)))"""
     step = "leaf.place - nvl(get(_placed, turn - 1).place, 0)"
-    cells = f"""flatten(transform(_placed, (leaf, turn) ->
-        IF({step} = 0, array(), array_append(array_repeat(string(NULL), {step} - 1), leaf.value))))"""
+    padded = f"array_append(array_repeat(string(NULL), {step} - 1), leaf.value)"
+    cells = f"flatten(transform(_placed, (leaf, turn) -> IF({step} = 0, array(), {padded})))"
     kept = list(map(quote, plain))
     return (
         rows.selectExpr(*kept, evaluated_once({"_placed": placed}))

@@ -46,7 +46,9 @@ def nearest_within_groups(rows: DataFrame, dimensions: int, count: int) -> DataF
     found = "sort_array(collect_list(struct(turn, other_key, distance)))"
     nearest = (
         pairs.mapInArrow(partial(_compare, count + 1), ddl)
-        .selectExpr("*", "row_number() OVER (PARTITION BY spot ORDER BY rounded, other_key) AS turn")
+        .selectExpr(
+            "*", "row_number() OVER (PARTITION BY spot ORDER BY rounded, other_key) AS turn"
+        )
         .where(f"turn <= {count + 1}")
         .groupBy("spot")
         .agg(*aggregates({"found": found}))
@@ -73,9 +75,10 @@ def _tiles(rows: DataFrame, dimensions: int, wanted: int) -> DataFrame:
         "low": array(f"min(point[{axis}])" for axis in range(dimensions)),
         "high": array(f"max(point[{axis}])" for axis in range(dimensions)),
     }
+    tile_count = f"ceil(size / {max(_TILE_POINTS, 2 * wanted)})"
     tiles = (
         numbered_within(spots, ["group"], ["curve", "point"], "place", "size")
-        .selectExpr("*", f"(place - 1) * ceil(size / {max(_TILE_POINTS, 2 * wanted)}) DIV size AS tile")
+        .selectExpr("*", f"(place - 1) * {tile_count} DIV size AS tile")
         .groupBy("group", "tile")
         .agg(*aggregates(content))
         .selectExpr("*", "members.spot AS spots", "members.point AS points", "members.keys")
@@ -93,7 +96,7 @@ def _curve(dimensions: int) -> str:
 
 
 def _close_tiles(tiles: DataFrame, dimensions: int) -> DataFrame:
-    """The pairs ``(a, b)`` of tiles in which ``b`` may hold one of the nearest of a point of ``a``."""
+    """The pairs of tiles in which ``b`` may hold one of the nearest of a point of ``a``."""
     axes, last_tile = range(dimensions), tiles.selectExpr("nvl(max(tile), 0)").first()[0]
     box = f"""struct({array(f"min(low[{axis}])" for axis in axes)} AS low,
         {array(f"max(high[{axis}])" for axis in axes)} AS high, max(array_max(reaches)) AS reach)"""

@@ -93,14 +93,17 @@ def normalize_tables(spark: SparkSession, data_dir: str, output: str | None = No
         child = SOIL_LAYERS if table is TANKS else None
         return flattening.Flattened(raw[table], table.document, child)
 
-    def write_flat(name: str, build: Callable[[], DataFrame], optional: bool = False) -> DataFrame | None:
+    def write_flat(
+        name: str, build: Callable[[], DataFrame], optional: bool = False
+    ) -> DataFrame | None:
         flat, folder = build(), f"{output}/{name}"
         is_wanted = not (optional and flat.isEmpty())
         if is_wanted or files.exists(spark, folder):
             write_csv(flat, folder)
         if not is_wanted:
             return None
-        return _filled_cells(spark, folder, flat.columns).selectExpr(f"{text(name)} AS table_name", "*")
+        counts = _filled_cells(spark, folder, flat.columns)
+        return counts.selectExpr(f"{text(name)} AS table_name", "*")
 
     with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
         parsed = side_by_side(spark, {table: partial(parse, table) for table in RAW_TABLES})
@@ -110,7 +113,9 @@ def normalize_tables(spark: SparkSession, data_dir: str, output: str | None = No
         )
         steps = [
             *(partial(write_flat, f"{t.export_name}_flat", own.table) for t, own in parsed.items()),
-            partial(write_flat, f"tank_{SOIL_LAYERS.field}", parsed[TANKS].child_table, optional=True),
+            partial(
+                write_flat, f"tank_{SOIL_LAYERS.field}", parsed[TANKS].child_table, optional=True
+            ),
             partial(write_csv, malformed, f"{output}/malformed_documents"),
         ]
         written = side_by_side(spark, dict(enumerate(steps)))

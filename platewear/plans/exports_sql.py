@@ -1,7 +1,11 @@
 """The results of :mod:`platewear.plans.exports`, stated in DuckDB's SQL."""
 
 from platewear.plans.attributes_sql import documents, is_decimal, text_at
-from platewear.plans.feature_tables_sql import FEATURE_TABLE_COMPACT, FEATURE_TABLE_FULL, over_tables
+from platewear.plans.feature_tables_sql import (
+    FEATURE_TABLE_COMPACT,
+    FEATURE_TABLE_FULL,
+    over_tables,
+)
 
 _FIELD = '("(?:[^"]|"")*"|[^,"]*)'
 

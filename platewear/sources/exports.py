@@ -25,8 +25,8 @@ FILE = ["export_id", "file_name"]
 def read_export_lines(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
     """One row per line of every export: ``export_id``, ``file_name``, ``line_no``, ``line_text``.
 
-    ``folder`` holds either the exports themselves, each in a folder whose path serves as its id,
-    or their lines archived in the table ``export_lines``. With a ``file_name``, no other file is read.
+    ``folder`` holds either the exports themselves, each in a folder whose path serves as its id, or
+    their lines archived in the table ``export_lines``. With a ``file_name``, no other file is read.
     """
     if files.exists(spark, table_path(folder, EXPORT_LINES)):
         archived = read_table(spark, folder, EXPORT_LINES)
@@ -84,7 +84,8 @@ def exported_tables(spark: SparkSession, folder: str, rejects: str) -> RawTables
 
     def load(table: DocumentTable) -> DataFrame:
         checked = check_lines(read_export_lines(spark, folder, table.file_name))
-        checked = materialize(checked.withColumn("line_text", F.expr("IF(well_formed, '', line_text)")))
+        only_if_malformed = F.expr("IF(well_formed, NULL, line_text)")
+        checked = materialize(checked.withColumn("line_text", only_if_malformed))
         rejected_lines(checked).write.parquet(f"{rejects}/{table.export_name}", mode="overwrite")
         return typed_records(checked, table)
 

@@ -55,8 +55,9 @@ def origin(spark: SparkSession, inputs: Iterable[str], *settings: object) -> str
     facts = [repr(settings)]
     for file_system, location in (_locate(spark, path) for path in inputs):
         if file_system.exists(location):
-            status, content = file_system.getFileStatus(location), file_system.getContentSummary(location)
-            facts += [status.getPath().toString(), status.getModificationTime(), content.getLength()]
+            status = file_system.getFileStatus(location)
+            size = file_system.getContentSummary(location).getLength()
+            facts += [status.getPath().toString(), status.getModificationTime(), size]
     return hashlib.sha256(repr(facts).encode()).hexdigest()[:32]
 
 

@@ -60,7 +60,9 @@ class AppendTable:
         """The rows of all finished writes."""
         return self.read_versions(self.versions()).drop("version")
 
-    def read_versions(self, versions: Sequence[int], only: Sequence[int] | None = None) -> DataFrame:
+    def read_versions(
+        self, versions: Sequence[int], only: Sequence[int] | None = None
+    ) -> DataFrame:
         """The rows of some writes, each with its ``version``, from all buckets or ``only`` some."""
         paths = list(map(self._path, versions))
         if self.buckets:

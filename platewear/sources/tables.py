@@ -57,9 +57,10 @@ def raw_origin(spark: SparkSession, data_dir: str, *settings: object) -> str:
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read ``table`` under its declared schema, failing if a column is missing.
 
-    The data folder holds it as Parquet or, for the four raw tables, as a CSV file with one record per
-    line. Its malformed lines go to ``skipped_lines`` in the folder ``spark.platewear.rejectsDir``.
-    With ``spark.platewear.csvMultiLine``, cells may span lines, but one task reads the whole file.
+    The data folder holds it as Parquet or, for the four raw tables, as a CSV file with one record
+    per line. Its malformed lines go to ``skipped_lines`` in the folder
+    ``spark.platewear.rejectsDir``. With ``spark.platewear.csvMultiLine``, cells may span lines, but
+    one task reads the whole file.
     """
     path = table_path(data_dir, table)
     if isinstance(table, DocumentTable) and not files.exists(spark, path):

@@ -83,7 +83,7 @@ def monitor_predictions(
 
 
 def _with_history(versions: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add the struct ``history``. Versions lie among the stored readings but are not seen by any."""
+    """Add the struct ``history``. Versions lie among the stored readings, unseen by any row."""
     old = stored.selectExpr("id", "element_id", "created_at AS old_time", "delta AS old_delta")
     probes = versions.join(old, ["id", "element_id"], "left").selectExpr(
         *columns.TIMED_THICKNESS[:-1],

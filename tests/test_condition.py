@@ -18,7 +18,12 @@ from tests.odd_tables import document, reading, write_tables
 # Three elements, read every 1,461 days, which is four years.
 SERIES = {1: [7, 6, 5, 10, 9, 8], 2: [9], 3: [12, 11.5, None, 9]}
 READINGS = [
-    (10 * element + n, element, 50, document(createdAt=f"{2000 + 4 * n}-06-01", delta=delta, repair=n == 3))
+    (
+        10 * element + n,
+        element,
+        50,
+        document(createdAt=f"{2000 + 4 * n}-06-01", delta=delta, repair=n == 3),
+    )
     for element, deltas in SERIES.items()
     for n, delta in enumerate(deltas)
 ]
@@ -27,7 +32,12 @@ TABLES = {
     "tanks": [(5, 1, document(yearStart=1990, diagnosticData={"minDeltaWall1": 4}))],
     "tank_elements": [(element, 5, None, WALL) for element in (1, 2, 3, 4)],
     "activities": [(50, 6, document(activityType="full")), (51, 5, "{}")],
-    "element_data": [*READINGS, READINGS[0], reading(90, 1, "never", 3), reading(91, 1, "2001-01-01", 0)],
+    "element_data": [
+        *READINGS,
+        READINGS[0],
+        reading(90, 1, "never", 3),
+        reading(91, 1, "2001-01-01", 0),
+    ],
 }
 
 
@@ -43,7 +53,9 @@ def assert_rows(rows, expected: list[tuple]) -> None:
 def test_a_replaced_plate_wears_from_its_replacement_on(spark, folder, many_slices):
     life = wear.remaining_life(spark, folder)
     assert_rows(
-        life.where("element_id < 3").select("element_id", "reading_count", "yearly_change", "years_left"),
+        life.where("element_id < 3").select(
+            "element_id", "reading_count", "yearly_change", "years_left"
+        ),
         [(1, 3, -0.25, 16), (2, 1, None, None)],
     )
 
@@ -80,10 +92,21 @@ def test_the_backtest_hides_every_last_thickness_from_the_peers(spark, folder):
 
 
 def test_fleet_features_look_back_from_the_chosen_time(spark, folder):
-    wanted = ["element_id", "tank_age", "prev_delta", "days_since_prev_measurement", "delta_mean_elem"]
+    wanted = [
+        "element_id",
+        "tank_age",
+        "prev_delta",
+        "days_since_prev_measurement",
+        "delta_mean_elem",
+    ]
     assert_rows(
         fleet_features(RawTables.read(spark, folder), datetime(2012, 6, 1), wanted),
-        [(1, 22, 5, 1461, 6), (2, 22, 9, 4383, 9), (3, 22, 11.5, 2922, 11.75), (4, 22, None, None, None)],
+        [
+            (1, 22, 5, 1461, 6),
+            (2, 22, 9, 4383, 9),
+            (3, 22, 11.5, 2922, 11.75),
+            (4, 22, None, None, None),
+        ],
     )
 
 
@@ -100,13 +123,17 @@ def test_a_fleet_forecast_equals_the_prediction_of_a_blank_reading(spark, folder
     assert read_csv(spark, f"{tmp_path}/forecasts_csv").count() == 4
 
 
-def test_no_nearer_point_is_missed_and_most_tiles_are_never_compared(spark, many_slices, monkeypatch):
+def test_no_nearer_point_is_missed_and_most_tiles_are_never_compared(
+    spark, many_slices, monkeypatch
+):
     monkeypatch.setattr(nearest, "_TILE_POINTS", 8)
     monkeypatch.setattr(nearest, "_RUN_BITS", 3)
     points = np.random.default_rng(5).normal(size=(600, 2)).round(1)
     points[::3] = points[0]
     groups = np.minimum(np.arange(600) // 2, 1) + (np.arange(600) == 599)
-    rows = table(spark, "key BIGINT, group INT, point ARRAY<DOUBLE>", zip(range(600), groups, points))
+    rows = table(
+        spark, "key BIGINT, group INT, point ARRAY<DOUBLE>", zip(range(600), groups, points)
+    )
 
     expected = []
     for key, distances in enumerate(np.linalg.norm(points[:, None] - points, axis=2)):

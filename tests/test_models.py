@@ -112,7 +112,9 @@ def prepared(spark, data_dir):
     return modelling.default_experiment(spark, data_dir)
 
 
-@pytest.mark.parametrize("family", ["linear", "lasso", "tree", "forest", "boosting", "attention_mlp"])
+@pytest.mark.parametrize(
+    "family", ["linear", "lasso", "tree", "forest", "boosting", "attention_mlp"]
+)
 def test_each_fit_scores_every_labelled_row_and_keeps_its_laws(
     spark, data_dir, prepared, monkeypatch, family
 ):
@@ -150,7 +152,8 @@ def test_settings_from_the_command_line_reach_every_stage(
         return fit_forest(training, trees=5, **settings)
 
     monkeypatch.setitem(models.FAMILIES, "forest", watched_forest)
-    options = "--feature-count 4 --validation-share 0.3 --folds 2 --seed 9 --learners 3 --tuning off"
+    options = "--feature-count 4 --validation-share 0.3 --folds 2 --seed 9"
+    options += " --learners 3 --tuning off"
     cli.main(["train_with_settings", data_dir, *options.split(), "--result", f"{tmp_path}/rows"])
     rows = spark.read.parquet(f"{tmp_path}/rows").toPandas()
     labelled = rows.dropna(subset="delta")
@@ -158,8 +161,14 @@ def test_settings_from_the_command_line_reach_every_stage(
     validation = labelled[digests.rank() <= math.ceil(len(labelled) * 3 / 10)]
     assert set(rows.id[rows.split == "validation"]) == set(validation.id)
     assert labelled.fold.tolist() == [int(digest[:8], 16) % 2 for digest in digests]
-    assert (len(json.loads(rows.features[0])), rows.settings_tried[0], seen) == (4, 0, [(3, {"seed": 9})])
-    assert rows.rmse_val[0] == pytest.approx(((validation.prediction - validation.delta) ** 2).mean() ** 0.5)
+    assert (
+        len(json.loads(rows.features[0])),
+        rows.settings_tried[0],
+        seen,
+    ) == (4, 0, [(3, {"seed": 9})])
+    assert rows.rmse_val[0] == pytest.approx(
+        ((validation.prediction - validation.delta) ** 2).mean() ** 0.5
+    )
 
 
 def test_every_model_beats_the_mean_and_the_winner_is_saved(spark, data_dir, tmp_path):

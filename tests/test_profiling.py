@@ -159,7 +159,9 @@ def test_sketched_quartiles_of_odd_tables_are_near_the_exact_ones(spark, odd_dir
     for estimates in by_column:
         assert_near_in_rank(estimates, processed[estimates.column_name], 0.001)
     for estimates in by_tank:
-        assert_near_in_rank(estimates, processed.delta[processed.tank_id == estimates.tank_id], 0.01)
+        assert_near_in_rank(
+            estimates, processed.delta[processed.tank_id == estimates.tank_id], 0.01
+        )
 
 
 def test_sketched_levels_of_odd_tables_are_near_the_exact_ones(spark, odd_dir):
@@ -168,7 +170,9 @@ def test_sketched_levels_of_odd_tables_are_near_the_exact_ones(spark, odd_dir):
     frequent = profiles.approx_frequent_levels(spark, odd_dir).drop("row_count").collect()
     assert len(counted) >= 19 and len(frequent) >= 10
     for found in counted:
-        assert found.level_estimate == pytest.approx(labelled[found.column_name].nunique(), rel=0.05)
+        assert found.level_estimate == pytest.approx(
+            labelled[found.column_name].nunique(), rel=0.05
+        )
     for name, level, estimate in frequent:
         assert estimate == pytest.approx(Counter(labelled[name])[level], abs=1)
 

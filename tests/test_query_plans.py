@@ -39,7 +39,9 @@ def test_each_document_is_parsed_once(spark, data_dir, plan_of):
 
 def test_flattening_parses_each_document_once(spark, data_dir, plan_of, monkeypatch):
     stored = []
-    monkeypatch.setattr(flattening, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    monkeypatch.setattr(
+        flattening, "materialize", lambda rows: stored.append(rows) or materialize(rows)
+    )
     flat = flattening.Flattened(RawTables.read(spark, data_dir).tanks, "obj", SOIL_LAYERS)
     plans = map(plan_of, [*stored, flat.table(), flat.child_table(), flat.malformed("tank_id")])
     assert [plan.split("Initial Plan")[0].count("parseJson") for plan in plans] == [1, 0, 0, 0]
@@ -92,7 +94,9 @@ def test_a_much_repeated_row_multiplies_in_many_tasks(spark, tmp_path, many_slic
         "tanks": [(5, 1, '{"d": 3}'), (6, 1, "{}")],
         "tank_elements": [(1, 5, "a", "{}"), (2, 6, "b", "{}")],
         "activities": [(8, 5, "{}"), (9, 5, "{}")],
-        "element_data": [(n, n // 3 + 1, 8 + n // 3, reading(n, 1, f"202{n}-01-01", 9 - n)[3]) for n in range(5)],
+        "element_data": [
+            (n, n // 3 + 1, 8 + n // 3, reading(n, 1, f"202{n}-01-01", 9 - n)[3]) for n in range(5)
+        ],
     }
     tables[repeated] += tables[repeated][:1] * 402
     folder = write_tables(tmp_path, **tables)

@@ -16,7 +16,13 @@ from platewear.sources.csv_files import read_csv, write_csv
 from platewear.sources.exports import read_export_lines
 from platewear.sources.schemas import MEASUREMENTS, RAW_TABLES, TANKS
 from platewear.sources.stages import Stages
-from platewear.sources.tables import MULTI_LINE_SETTING, REJECTS_SETTING, RawTables, raw_origin, read_table
+from platewear.sources.tables import (
+    MULTI_LINE_SETTING,
+    REJECTS_SETTING,
+    RawTables,
+    raw_origin,
+    read_table,
+)
 from tests import odd_tables
 from tests.building import table
 from tests.comparing import assert_same_rows, records
@@ -164,8 +170,12 @@ def test_flat_tables_keep_each_value_with_its_row(spark, odd_dir, tmp_path):
     assert (layer["d"], layer["d_json"], layer["lab.ph"]) == ("12.5", "1", "6.5")
     assert len(csv_records(tmp_path / "normalized" / "malformed_documents")) == 12
 
-    no_layers = odd_tables.write_tables(tmp_path / "data", tanks=[(1, 1, '{"a.b": 1, "a": {"b": 2}}')])
-    assert "tank_soilLayers" not in str(documents.normalize_tables(spark, no_layers, str(tmp_path)).collect())
+    no_layers = odd_tables.write_tables(
+        tmp_path / "data", tanks=[(1, 1, '{"a.b": 1, "a": {"b": 2}}')]
+    )
+    assert "tank_soilLayers" not in str(
+        documents.normalize_tables(spark, no_layers, str(tmp_path)).collect()
+    )
     assert csv_records(tmp_path / "normalized" / "tank_soilLayers") == []
     assert csv_records(tmp_path / "normalized" / "tank_flat")[0]["a.b"] == "1"
 
@@ -176,7 +186,12 @@ def test_a_stage_from_other_input_or_settings_is_built_again(spark, tmp_path):
         return stages.load_or_build("stage", lambda: spark.range(rows)).count()
 
     first, second = (Path(odd_tables.write_tables(tmp_path / name)) for name in ("first", "second"))
-    assert [saved(1, first), saved(2, first), saved(3, second), saved(4, second, True)] == [1, 1, 3, 4]
+    assert [
+        saved(1, first),
+        saved(2, first),
+        saved(3, second),
+        saved(4, second, True),
+    ] == [1, 1, 3, 4]
     odd_tables.write_tables(second, tanks=[(1, 1, "{}")])
     assert saved(5, second, True) == 5
 

@@ -82,7 +82,9 @@ def test_exports_refresh_the_features_one_at_a_time_in_any_order(
 
     def refresh(week: int):
         versions = [(*row, datetime(2026, 1, 7 * week)) for row in exports[week]]
-        folder = write_tables(tmp_path / str(week), element_data=stored, element_data_updates=versions)
+        folder = write_tables(
+            tmp_path / str(week), element_data=stored, element_data_updates=versions
+        )
         return jobs.refresh_feature_table(spark, folder, str(tmp_path))
 
     if is_stopped:

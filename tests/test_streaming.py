@@ -142,7 +142,9 @@ def test_streamed_predictions_equal_those_of_the_batch_job(spark, odd_dir, tmp_p
     assert_same_rows(streamed.drop("created_at"), batch.select("id", "element_id", "prediction"))
 
 
-def test_each_version_is_scored_as_if_it_alone_replaced_its_measurement(spark, tmp_path, many_slices):
+def test_each_version_is_scored_as_if_it_alone_replaced_its_measurement(
+    spark, tmp_path, many_slices
+):
     tables, late = odd_tables.all_tables(), datetime(2026, 6, 1)
     moved = [(320, "2000-03-05"), (321, "2007-01-01"), (325, "2005-03-04"), (329, "2001-01-01")]
     tables["element_data_updates"] += [(*reading(n, 7, time, 5.5), late) for n, time in moved]
@@ -155,7 +157,8 @@ def test_each_version_is_scored_as_if_it_alone_replaced_its_measurement(spark, t
             SELECT * EXCLUDE (exported_at) FROM element_data_updates
             WHERE id = {number} AND exported_at = '{exported_at}'"""
         prior = feature_tables_sql.over_tables(feature_tables_sql.PRIOR_TABLE, element_data=rows)
-        return f"SELECT *, '{exported_at}' AS export FROM ({prior}) WHERE id = {number} AND delta > 0"
+        return f"""SELECT *, '{exported_at}' AS export FROM ({prior})
+            WHERE id = {number} AND delta > 0"""
 
     versions = {(row[0], row[-1]) for row in tables["element_data_updates"]}
     features = pa.concat_tables(run_sql(replaced_by(*version), folder) for version in versions)

@@ -199,7 +199,9 @@ def test_coded_text_gives_the_trees_of_its_expanded_indicators(spark):
     coded = training_set(spark, stored, LABELS, layout)
     expanded = training_set(spark, layout.expanded(stored), LABELS)
     for fit in (partial(forest.fit_forest, trees=3), partial(boosting.fit_boosting, trees=3)):
-        assert predictions(fit(coded), coded).tolist() == predictions(fit(expanded), expanded).tolist()
+        assert predictions(fit(coded), coded).tolist() == predictions(
+            fit(expanded), expanded
+        ).tolist()
 
 
 @pytest.mark.parametrize("subtree_rows", [1, 5000])
