@@ -148,7 +148,7 @@ class QualityRules:
     ) -> tuple[DataFrame, dict[str, Column]]:
         profiles = profiles or self.profiles(documents)
         rows = documents.select(F.struct("*"), text_of(self.language_column))
-        rows = look_up(rows.toDF("record", "language"), profiles.languages, "language", "record")
+        rows = look_up(rows.toDF("record", "language"), profiles.languages, "language")
         judge = partial(self._judge, profiles.all_classes)
         text = text_of(F.col("record")[self.text_column])
         return rows, measured(judge, ASSESSMENT, text, F.col("profile"))

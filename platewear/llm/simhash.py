@@ -71,7 +71,7 @@ class SimHash:
             .select("identity", "is_keeper")
         )
         rows = documents.select(F.struct("*").alias("record"), self._identity().alias("identity"))
-        rows = look_up(rows, dropped, "identity", "record")
+        rows = look_up(rows, dropped, "identity")
         kept = rows.where("is_keeper IS NULL").select("record.*")
         if dropped.where("is_keeper").isEmpty():
             return kept

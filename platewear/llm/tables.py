@@ -55,18 +55,18 @@ def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
 
 
 def look_up(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left"
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str | None = None, how: str = "left"
 ) -> DataFrame:
     """Join ``rows`` to a checkpointed ``lookup`` without sending any key's rows to one task.
 
     The lookup is measured, and broadcast if it is small. Otherwise both sides are shuffled, and the
-    rows of hot keys are salted by their ``spread_by`` column.
+    rows of hot keys are salted by their partition and their ``spread_by`` column, if there is one.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
     if size <= limit:
         return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, hot_keys(rows, key), spread_by, how)
+    return salted_join(rows, lookup, key, hot_keys(rows, key), spread_by or key, how)
 
 
 def total_before(
