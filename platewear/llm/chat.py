@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewear.functions.sql import aggregates
 from platewear.llm.tables import look_up
 from platewear.operators.ordering import numbered_within
 from platewear.workspace import materialize
@@ -119,7 +120,7 @@ def message_events(turns: DataFrame) -> DataFrame:
 def format_conversations(
     events: DataFrame, template: ChatTemplate = ChatTemplate(), segment_turns: int = 512
 ) -> DataFrame:
-    """``conv_id``, ``segment``, ``n_turns``, the ``formatted`` text and its ``loss_spans``.
+    """``conv_id``, ``segment``, ``n_segments``, ``n_turns``, ``formatted`` and its ``loss_spans``.
 
     A conversation is one row, unless it has more than ``segment_turns`` messages. Then it is spread
     over tasks and returned as segments, numbered from 0, whose texts join up to the whole.
@@ -150,6 +151,7 @@ def format_conversations(
     return segments.select(
         "conv_id",
         "segment",
+        "n_segments",
         F.size("turns").alias("n_turns"),
         template.render(F.col("turns")).alias("formatted"),
         template.loss_spans(F.col("turns")).alias("loss_spans"),
@@ -163,34 +165,33 @@ def conversation_digests(segments: DataFrame, template: ChatTemplate = ChatTempl
     text under the loss mask. A digest cannot be computed in parts, so this audit, unlike the
     formatting, needs each conversation to fit one row.
     """
-    parsed = segments.withColumn("turns", template.parse(F.col("formatted")))
-    part = F.struct(
-        "segment",
-        F.expr(r"array_join(transform(turns, t -> t.role || '\n' || t.text || '\n'), '') AS said"),
-        template.loss_text(F.col("formatted"), F.col("loss_spans")).alias("learned"),
-    )
-    return (
-        parsed.groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length("formatted")).alias("formatted_chars"),
-            F.sort_array(F.collect_list(part)).alias("parts"),
-        )
-        .selectExpr(
-            "conv_id",
-            "n_turns",
-            "sha2(array_join(parts.said, ''), 256) AS turns_sha256",
-            "bigint(length(array_join(parts.learned, ''))) AS loss_chars",
-            "sha2(array_join(parts.learned, ''), 256) AS loss_sha256",
-            "formatted_chars",
-        )
-    )
+    texts = segments.withColumns(
+        {
+            "turns": template.parse(F.col("formatted")),
+            "learned": template.loss_text(F.col("formatted"), F.col("loss_spans")),
+        }
+    ).selectExpr("*", r"array_join(transform(turns, t -> t.role || '\n' || t.text || '\n'), '') AS said")
+
+    def digest(text: str) -> str:
+        """A conversation of one segment is hashed where it lies, so its text is not shuffled."""
+        part = f"struct(segment, IF(n_segments = 1, sha2({text}, 256), {text}) AS part)"
+        joined = f"array_join(sort_array(collect_list({part})).part, '')"
+        return f"IF(max(n_segments) = 1, {joined}, sha2({joined}, 256))"
+
+    figures = {
+        "n_turns": "sum(size(turns))",
+        "turns_sha256": digest("said"),
+        "loss_chars": "sum(length(learned))",
+        "loss_sha256": digest("learned"),
+        "formatted_chars": "sum(length(formatted))",
+    }
+    return texts.groupBy("conv_id").agg(*aggregates(figures))
 
 
 def _whole_conversations(effects: DataFrame) -> DataFrame:
     """One shuffle, by conversation, serves both the fold and the assembly."""
     messages = _messages(effects.repartition("conv_id"))
-    return _assembled(messages.withColumn("segment", F.lit(0).cast("bigint")))
+    return _assembled(messages.selectExpr("*", "0L AS segment", "1L AS n_segments"))
 
 
 def _segmented_conversations(effects: DataFrame, segment_turns: int) -> DataFrame:
@@ -198,7 +199,8 @@ def _segmented_conversations(effects: DataFrame, segment_turns: int) -> DataFram
     runs = effects.withColumn("run", F.expr(f"effect.sequence DIV {_EVENTS_PER_PARTIAL_FOLD}"))
     messages = _messages(_folded(runs, "run")).withColumn("conversation", F.struct("conv_id"))
     placed = numbered_within(messages, ["conversation"], ["turn"], "place", "places")
-    return _assembled(placed.withColumn("segment", F.expr(f"(place - 1) DIV {segment_turns}")))
+    segment, last = (f"({name} - 1) DIV {segment_turns}" for name in ("place", "places"))
+    return _assembled(placed.selectExpr("*", f"{segment} AS segment", f"{last} + 1 AS n_segments"))
 
 
 def _folded(effects: DataFrame, *more_keys: str) -> DataFrame:
@@ -215,7 +217,7 @@ def _messages(effects: DataFrame) -> DataFrame:
 
 def _assembled(messages: DataFrame) -> DataFrame:
     turns = F.sort_array(F.collect_list("turn")).alias("turns")
-    return messages.groupBy("conv_id", "segment").agg(turns)
+    return messages.groupBy("conv_id", "segment", "n_segments").agg(turns)
 
 
 def _escape(text: Column) -> Column:
