@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewear.llm.tables import column
-from platewear.llm.texts import arrow_schema, in_chunks, text_of
+from platewear.llm.texts import arrow_schema, in_chunks, limit_batches, text_of
 from platewear.llm.tokenizing import WordwiseTokenizer, read_definition
 from platewear.operators.frames import small_table
 from platewear.workspace import materialize
@@ -64,6 +64,7 @@ class Packer:
         """
         if self.length < 1:
             raise ValueError("length must be at least 1")
+        limit_batches(documents.sparkSession)
         definition = read_definition(self.tokenizer_path)
         stored_type = np.min_scalar_type(max(WordwiseTokenizer(definition).id_limit, self.end_id))
         shared = documents.sparkSession.sparkContext.broadcast(definition)

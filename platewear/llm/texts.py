@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,8 @@ from platewear.functions.sql import quote
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8_000_000
 
 _PUNCTUATION = string.punctuation + "¡¿«»‹›„“”‚‘’…–—·•、。，！？：；「」（）"
 _ROWS_PER_TALLY = 1_500_000
@@ -108,7 +110,16 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def _chunks(texts: pa.Array, chunk_bytes: int) -> list[slice]:
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send texts in small batches, unless the session names a size of its own.
+
+    By default a batch is 10,000 documents, and both the JVM and the worker keep buffers of that size.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
+def chunks(texts: pa.Array, chunk_bytes: int) -> list[slice]:
     """Runs of texts that add up to about ``chunk_bytes``. No text is cut."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     firsts = np.flatnonzero(np.diff(ends // chunk_bytes, prepend=-1)).tolist()
@@ -120,8 +131,9 @@ def in_chunks(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their ``text`` column, so that working memory is bounded."""
     for batch in batches:
-        for chunk in _chunks(batch["text"], chunk_bytes):
+        for chunk in chunks(batch["text"], chunk_bytes):
             yield batch[chunk]
+        pa.default_memory_pool().release_unused()
 
 
 def measured(
@@ -134,14 +146,16 @@ def measured(
 
     The first of ``columns`` is the text. All results come from one call per chunk.
     """
+    limit_batches(SparkSession.active())
     schema = arrow_schema(ddl)
 
     def measure_texts(texts: pa.Array, *others: pa.Array) -> pa.Array:
         parts = (
             measure(texts[chunk], *(other[chunk] for other in others))
-            for chunk in _chunks(texts, chunk_bytes)
+            for chunk in chunks(texts, chunk_bytes)
         )
         batches = [pa.RecordBatch.from_pydict(part, schema) for part in parts]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([batch.to_struct_array() for batch in batches])
 
     result = F.arrow_udf(measure_texts, StructType.fromDDL(ddl))(*columns)
@@ -159,6 +173,7 @@ def tally(
 
     Tasks add up their own tables first, so a frequent key is shuffled no more than a rare one.
     """
+    limit_batches(rows.sparkSession)
     schema = arrow_schema(ddl)
     totals = [name for name in schema.names if name not in keys]
 
