@@ -81,10 +81,19 @@ def test_literals_survive_sql(spark):
     assert list(spark.range(1).selectExpr(*spelled).first()) == [*ODD_TEXTS, *numbers]
 
 
+def test_long_lists_of_levels_are_searched_like_short_ones(spark):
+    levels = [*sorted({"", "é", "🛢", "￮", '"\\', *map(str, range(300))}), None]
+    asked = [*levels, "absent", "🛢🛢"]
+    assert evaluate(spark, arrays.place_among("x", levels), asked) == [*range(1, 307), 0, 0]
+
+
 def test_one_hot_marks_the_level_or_nothing(spark):
-    encoded = evaluate(spark, arrays.one_hot("x", ["a", "b", None]), ["a", "b", None, "c"])
+    def one_hot(levels: list) -> str:
+        return arrays.one_hot(arrays.place_among("x", levels), len(levels))
+
+    encoded = evaluate(spark, one_hot(["a", "b", None]), ["a", "b", None, "c"])
     assert encoded == [[1, 0, 0], [0, 1, 0], [0, 0, 1], [0, 0, 0]]
-    assert evaluate(spark, arrays.one_hot("x", []), ["a", None]) == [[], []]
+    assert evaluate(spark, one_hot([]), ["a", None]) == [[], []]
 
 
 def test_normal_quantile_matches_the_standard_library(spark):
