@@ -13,12 +13,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewear import cli
 from platewear.llm.mixing import Mixer, cyclic_weights
 from platewear.llm.packing import Packer
 from platewear.llm.quality_classifier import CoTraining
 from platewear.llm.quality_rules import QualityRules
 from platewear.llm.simhash import SimHash
 from platewear.llm.tables import read
+from platewear.sources import files
 from platewear.sources.stages import Stages
 from platewear.workspace import output_path
 
@@ -66,10 +68,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the folder's documents and return the packed sequences.
 
     Every stage is saved as Parquet under ``output``/corpus and read again by the next. A run with
-    the same ``output`` resumes after the last stage that was finished.
+    the same ``output`` and unchanged input resumes after the last stage that was finished.
     """
-    saved = Stages(spark, output_path(spark, output, "corpus"))
+    origin = files.origin(spark, [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels")])
+    saved = Stages(spark, output_path(spark, output, "corpus"), origin)
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = saved.load_or_build(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"run": run})
