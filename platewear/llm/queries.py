@@ -44,7 +44,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = read(spark, data_dir, "documents"), _held_out(3, 1)
     classifier = ToxicityClassifier()
     model = classifier.fit(documents, read(spark, data_dir, "labels").where(~held_out))
-    return model.score(documents).select(
+    return model.corpus_verdicts().select(
         "doc_id",
         held_out.alias("held_out"),
         "score",

@@ -28,10 +28,14 @@ _THRESHOLD_STEPS = 100
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A network, and a table of the ``threshold`` of each ``language`` that has its own."""
+    """A network, and a table of the ``threshold`` of each ``language`` that has its own.
+
+    Calibration has to score the corpus, so those scores are kept as ``corpus_scores``.
+    """
 
     network: Broadcast
     thresholds: DataFrame
+    corpus_scores: DataFrame
     settings: ToxicityClassifier
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -43,11 +47,16 @@ class ToxicityModel:
         rows = documents.select(F.struct("*"), text_of(self.settings.language_column))
         rows = rows.toDF("record", "language")
         score = _score(self.network, F.col("record")[self.settings.text_column])
+        return unpacked(look_up(rows, self.thresholds, "language"), self._verdict(score))
+
+    def corpus_verdicts(self) -> DataFrame:
+        """``doc_id`` and the columns of :meth:`score` for the fitted corpus, without reading it."""
+        rows = look_up(self.corpus_scores, self.thresholds, "language")
+        return rows.withColumns(self._verdict(F.col("score"))).drop("language")
+
+    def _verdict(self, score: Column) -> dict[str, Column]:
         threshold = F.coalesce("threshold", F.lit(self.settings.default_threshold))
-        return unpacked(
-            look_up(rows, self.thresholds, "language", "record"),
-            {"score": score, "threshold": threshold, "flagged": score >= threshold},
-        )
+        return {"score": score, "threshold": threshold, "flagged": score >= threshold}
 
 
 @dataclass(frozen=True)
@@ -88,8 +97,10 @@ class ToxicityClassifier:
         chosen = union_all(sample_labels(own, self.max_per_class, self.seed) for own in by_class)
         chosen = F.broadcast(materialize(chosen))
         network = broadcast_model(documents.sparkSession, self._train(rows.join(chosen, "doc_id")))
-        thresholds = self._calibrate(network, rows, materialize(known.join(chosen, "doc_id", "anti")))
-        return ToxicityModel(network, materialize(thresholds), self)
+        score = _score(network, F.col("text")).alias("score")
+        scores = materialize(rows.select("doc_id", "language", score))
+        thresholds = self._calibrate(scores, materialize(known.join(chosen, "doc_id", "anti")))
+        return ToxicityModel(network, materialize(thresholds), scores, self)
 
     def _train(self, sample: DataFrame) -> ConvNet:
         texts = sample.select("text", "label").distinct()
@@ -101,19 +112,14 @@ class ToxicityClassifier:
                 keys.append((key,))
                 room -= size
         fitting = F.broadcast(small_table(sample.sparkSession, keys, "key BIGINT"))
-        examples = texts.join(fitting, "key").toArrow().sort_by("key")
+        examples = texts.join(fitting, "key").orderBy("key").toArrow()
         labels = examples["label"].to_numpy()
-        return ConvNet.fit(
-            examples["text"].combine_chunks(), labels, self.architecture, self.epochs, self.seed
-        )
+        return ConvNet.fit(examples["text"], labels, self.architecture, self.epochs, self.seed)
 
-    def _calibrate(self, network: Broadcast, rows: DataFrame, labels: DataFrame) -> DataFrame:
-        """Scores are computed before the join, so that no text is shuffled."""
-        step = F.floor(_score(network, F.col("text")) * _THRESHOLD_STEPS).alias("step")
-        scored = materialize(rows.select("doc_id", "language", step))
+    def _calibrate(self, scores: DataFrame, labels: DataFrame) -> DataFrame:
         counts = (
-            look_up(scored, labels, "doc_id", "step", "inner")
-            .groupBy("language", "step")
+            look_up(scores, labels, "doc_id", how="inner")
+            .groupBy("language", F.floor(F.col("score") * _THRESHOLD_STEPS).alias("step"))
             .agg(F.sum("label").alias("toxic"), F.count("*").alias("documents"))
         )
         language = Window.partitionBy("language")
