@@ -15,9 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from platewear.llm.logistic import sigmoid
-from platewear.llm.texts import Words, bare, encode, hashed, ranges
+from platewear.llm.texts import Words, bare, chunks, encode, hashed, ranges
 
 _STEM_LENGTHS = (5, 7)
+_BYTES_AT_ONCE = 4 << 20
 _WORDS_AT_ONCE = 1 << 14
 _PADDING = 0
 
@@ -49,8 +50,21 @@ class Spellings:
     buckets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, buckets: int) -> Spellings:
-        """Case and surrounding punctuation are ignored."""
+    def of(cls, texts: pa.Array | pa.ChunkedArray, buckets: int) -> Spellings:
+        """Case and surrounding punctuation are ignored. Texts are read a few at a time."""
+        texts = pa.chunked_array([texts]) if isinstance(texts, pa.Array) else texts
+        runs = chunks(texts, _BYTES_AT_ONCE) or [slice(0)]
+        parts = [cls._of_few(texts[run].combine_chunks(), buckets) for run in runs]
+        pa.default_memory_pool().release_unused()
+        firsts = np.cumsum([0, *(len(part.buckets) for part in parts)], dtype=np.int32)
+        return cls(
+            np.concatenate([part.codes + first for part, first in zip(parts, firsts)]),
+            np.concatenate([part.counts for part in parts]),
+            np.concatenate([part.buckets for part in parts]),
+        )
+
+    @classmethod
+    def _of_few(cls, texts: pa.Array, buckets: int) -> Spellings:
         words = Words.of(texts)
         written, distinct = words.encoded()
         codes, forms = encode(bare(distinct))
@@ -58,7 +72,7 @@ class Spellings:
         for length in _STEM_LENGTHS:
             stem_codes, stems = encode(pc.utf8_slice_codeunits(forms, 0, length))
             columns.append(hashed(stems, buckets, seed=length)[stem_codes])
-        return cls(codes[written], words.counts, np.column_stack(columns))
+        return cls(codes[written], words.counts, np.column_stack(columns).astype(np.uint32))
 
     def select(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ``codes`` and ``counts`` of some of the texts."""
@@ -67,12 +81,12 @@ class Spellings:
 
     def texts_per_bucket(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sorted buckets that several texts use, and how many of each label (row) do."""
-        buckets, positions = np.unique(self.buckets, return_inverse=True)
-        positions, counts = positions.reshape(self.buckets.shape), np.zeros((2, len(buckets)))
+        buckets = np.unique(self.buckets)
+        positions, counts = buckets.searchsorted(self.buckets), np.zeros((2, len(buckets)), np.int32)
         for codes, label in zip(np.split(self.codes, np.cumsum(self.counts)), labels):
             counts[label, positions[codes].ravel()] += 1
         is_shared = counts.sum(axis=0) >= _FEWEST_TEXTS_PER_BUCKET
-        return buckets[is_shared], counts[:, is_shared]
+        return buckets[is_shared], counts[:, is_shared].astype(float)
 
 
 @dataclass(frozen=True)
@@ -93,7 +107,12 @@ class ConvNet:
 
     @classmethod
     def fit(
-        cls, texts: pa.Array, labels: np.ndarray, architecture: Architecture, epochs: int, seed: int
+        cls,
+        texts: pa.Array | pa.ChunkedArray,
+        labels: np.ndarray,
+        architecture: Architecture,
+        epochs: int,
+        seed: int,
     ) -> ConvNet:
         """Minimise the log loss by AdaGrad on batches that hold both classes equally often.
 
@@ -169,9 +188,13 @@ class ConvNet:
         return by_kernel, by_peak.sum(axis=0), np.append(errors @ hidden, errors.sum()), used, by_row
 
     def _rows(self, buckets: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(self.known, buckets)
-        is_known = np.append(self.known, -1)[places] == buckets
-        return np.where(is_known, places + 1, _PADDING).astype(np.int32)
+        """The embedding rows of a matrix of buckets, worked out in slices to save memory."""
+        rows, known = np.full(buckets.shape, _PADDING, np.int32), np.append(self.known, -1)
+        for start in range(0, len(buckets), _WORDS_AT_ONCE):
+            some = slice(start, start + _WORDS_AT_ONCE)
+            places = self.known.searchsorted(buckets[some])
+            rows[some] = np.where(known[places] == buckets[some], places + 1, _PADDING)
+        return rows
 
     def _padded(self, rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The texts with a widest filter's padding behind each, and the offsets around them."""
