@@ -25,6 +25,7 @@ from platewear.functions.sql import quote
 from platewear.llm.tables import column, look_up, total_before
 from platewear.llm.texts import WORD_PATTERN
 from platewear.operators.ordering import numbered
+from platewear.session import shuffle_partitions
 from platewear.workspace import materialize
 
 _PERMUTATION_STEPS = 24
@@ -118,6 +119,7 @@ class Mixer:
         return (
             look_up(counts, drawn, "source_key", "shard", "inner")
             .where("first < draws")
+            .repartition(shuffle_partitions(sources.sparkSession), "source_key", "shard")
             .withColumn("draw", F.expr("explode(sequence(first, least(first + count, draws) - 1))"))
             .withColumns({"epoch": F.expr("draw DIV blocks"), "place": F.expr("draw % blocks")})
             .selectExpr(
