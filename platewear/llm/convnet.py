@@ -23,6 +23,7 @@ _WORDS_AT_ONCE = 1 << 14
 _PADDING = 0
 
 _FEWEST_TEXTS_PER_BUCKET = 2
+_FEWEST_TEXTS_PER_VECTOR = 30
 _EVIDENCE_SIGMAS = 3.0
 _TEXTS_PER_STEP = 32
 _FEWEST_STEPS = 150
@@ -82,7 +83,9 @@ class Spellings:
     def texts_per_bucket(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sorted buckets that several texts use, and how many of each label (row) do."""
         buckets = np.unique(self.buckets)
-        positions, counts = buckets.searchsorted(self.buckets), np.zeros((2, len(buckets)), np.int32)
+        positions, counts = buckets.searchsorted(self.buckets), np.zeros(
+            (2, len(buckets)), np.int32
+        )
         for codes, label in zip(np.split(self.codes, np.cumsum(self.counts)), labels):
             counts[label, positions[codes].ravel()] += 1
         is_shared = counts.sum(axis=0) >= _FEWEST_TEXTS_PER_BUCKET
@@ -119,7 +122,8 @@ class ConvNet:
         Max pooling passes the gradient to one window in hundreds. From a purely random start it
         would memorise rare words long before it met the telling ones. So the first dimension of a
         bucket's vector starts from how surely the bucket goes with label 1 (Li et al., 2017). Each
-        training text is shown that evidence without its own part in it, as a new text will be.
+        training text is shown that evidence without its own part in it, as a new text will be. A
+        rare bucket has nothing but its evidence, so that it cannot identify a mislabelled text.
 
         Unless both classes are present, every text gets the smoothed share of label 1.
         """
@@ -132,8 +136,9 @@ class ConvNet:
             network.output[-1] = np.log((len(classes[1]) + 1) / (len(classes[0]) + 1))
             return network
 
+        is_learned = np.append(False, texts_with.sum(axis=0) >= _FEWEST_TEXTS_PER_VECTOR)
         # The embeddings as seen by texts of label 0, of label 1, and by new texts.
-        tables = np.stack([network.embeddings] * 3)
+        tables = np.stack([network.embeddings * is_learned[:, None]] * 3)
         for table, own in zip(tables, ([[1], [0]], [[0], [1]], 0)):
             table[1:, 0] = _evidence(np.maximum(texts_with - own, 0), texts_with.sum(axis=1))
         *views, network = (replace(network, embeddings=table) for table in tables)
@@ -141,7 +146,7 @@ class ConvNet:
         rows = network._rows(spellings.buckets)
         dense = [network.kernels, network.biases, network.output]
         seen = [np.full_like(parameter, 1e-6) for parameter in dense]
-        seen_by_row = np.full(len(network.embeddings), _EMBEDDING_INERTIA)
+        seen_by_row = np.where(is_learned, _EMBEDDING_INERTIA, np.inf)
         for _ in range(max(_FEWEST_STEPS, epochs * len(labels) // _TEXTS_PER_STEP)):
             by_class = []
             for view, members in zip(views, classes):
@@ -159,7 +164,8 @@ class ConvNet:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text. A wordless one is all padding."""
         spellings = Spellings.of(texts, self.architecture.buckets)
-        return sigmoid(self.log_odds(self._rows(spellings.buckets)[spellings.codes], spellings.counts))
+        rows = self._rows(spellings.buckets)[spellings.codes]
+        return sigmoid(self.log_odds(rows, spellings.counts))
 
     def log_odds(self, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The output for texts of ``counts[i]`` words, given by their embedding ``rows``."""
@@ -185,7 +191,8 @@ class ConvNet:
         by_row = np.zeros((len(used), self.architecture.dimensions))
         np.add.at(by_row, positions.reshape(windows.shape), by_word)
         by_row[used == _PADDING] = 0
-        return by_kernel, by_peak.sum(axis=0), np.append(errors @ hidden, errors.sum()), used, by_row
+        by_output = np.append(errors @ hidden, errors.sum())
+        return by_kernel, by_peak.sum(axis=0), by_output, used, by_row
 
     def _rows(self, buckets: np.ndarray) -> np.ndarray:
         """The embedding rows of a matrix of buckets, worked out in slices to save memory."""
