@@ -55,12 +55,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the pages as WARC files to ``output``/archives, and index what can be read back."""
+    """Write the pages as WARC files to ``output``/archives, and index what can be read back.
+
+    ``output``/manifest lists the files of this run.
+    """
     pages = read(spark, data_dir, "pages")
     manifest = ArchiveWriter().write(pages, output_path(spark, output, "archives"))
+    manifest.write.parquet(output_path(spark, output, "manifest"), mode="overwrite")
     histories = capture_histories(manifest)
-    first = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    return histories.select(*first, "position", "url_key", "timestamp", "capture_no", "changed")
+    record = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return histories.select(*record, "position", "url_key", "timestamp", "capture_no", "changed")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
