@@ -113,7 +113,12 @@ class ChatTemplate:
 def message_events(turns: DataFrame) -> DataFrame:
     """Finished turns (``conv_id``, ``turn``, ``role``, ``text``) as events, one message per row."""
     return turns.selectExpr(
-        "conv_id", "turn AS sequence", "bigint(NULL) AS message_id", "'message' AS kind", "role", "text"
+        "conv_id",
+        "turn AS sequence",
+        "bigint(NULL) AS message_id",
+        "'message' AS kind",
+        "role",
+        "text",
     )
 
 
@@ -125,11 +130,11 @@ def format_conversations(
     A conversation is one row, unless it has more than ``segment_turns`` messages. Then it is spread
     over tasks and returned as segments, numbered from 0, whose texts join up to the whole.
 
-    A null role or text is empty. An event without ``message_id`` is a message of its own, even if it
-    is repeated; other events that are delivered twice count once. Events of unknown kinds are
+    A null role or text is empty. An event without ``message_id`` is a message of its own, even if
+    it is repeated; other events that are delivered twice count once. Events of unknown kinds are
     ignored. Null sequence numbers come last. Among ties, setting a text precedes appending to it,
-    and then role and text decide. All events with a null ``conv_id`` form one conversation. An empty
-    table, or a conversation without a message left, gives no row.
+    and then role and text decide. All events with a null ``conv_id`` form one conversation. An
+    empty table, or a conversation without a message left, gives no row.
     """
     effects = (
         events.selectExpr(
@@ -165,12 +170,12 @@ def conversation_digests(segments: DataFrame, template: ChatTemplate = ChatTempl
     text under the loss mask. A digest cannot be computed in parts, so this audit, unlike the
     formatting, needs each conversation to fit one row.
     """
-    texts = segments.withColumns(
-        {
-            "turns": template.parse(F.col("formatted")),
-            "learned": template.loss_text(F.col("formatted"), F.col("loss_spans")),
-        }
-    ).selectExpr("*", r"array_join(transform(turns, t -> t.role || '\n' || t.text || '\n'), '') AS said")
+    said = r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '')"
+    texts = (
+        segments.withColumn("turns", template.parse(F.col("formatted")))
+        .withColumn("said", F.expr(said))
+        .withColumn("learned", template.loss_text(F.col("formatted"), F.col("loss_spans")))
+    )
 
     def digest(text: str) -> str:
         """A conversation of one segment is hashed where it lies, so its text is not shuffled."""

@@ -87,7 +87,9 @@ class Predictors:
         """The state that each order holds for each bit position of each window."""
         table_bits = len(self.table).bit_length() - 1
         nodes = _SLOT_NODE.take(windows & 255, axis=1).reshape(2, 4, -1)
-        found = [self.table.take(slots(windows, k, table_bits)[:, None] ^ nodes) for k in self.orders]
+        found = [
+            self.table.take(slots(windows, k, table_bits)[:, None] ^ nodes) for k in self.orders
+        ]
         return np.stack(found).reshape(len(self.orders), 8, -1)
 
     def states_before(self, windows: np.ndarray) -> np.ndarray:

@@ -84,13 +84,15 @@ class Mixer:
             .join(weighted.agg(F.expr("double(sum(weight)) AS weight")), "source_key", "left")
             .fillna(0.0, "weight")
         )
+        total = F.sum("source_size") * self.total_share
         ceiling = F.col("source_size") * self.max_epochs
+        # Each step shares out what the full sources leave, until no further source fills up.
         words_per_weight, full_before = 0.0, None
         while True:
             is_full = F.col("weight") * words_per_weight >= ceiling
             full, left, open_weight = sources.agg(
                 F.count_if(is_full),
-                F.sum("source_size") * self.total_share - F.sum(F.when(is_full, ceiling).otherwise(0)),
+                total - F.sum(F.when(is_full, ceiling).otherwise(0)),
                 F.sum(F.when(~is_full, F.col("weight"))),
             ).first()
             if full == full_before or not open_weight:
@@ -112,7 +114,8 @@ class Mixer:
         """
         draws = f"quota DIV source_size * blocks + {self._blocks_for('quota % source_size')}"
         drawn = sources.where("quota > 0").withColumn("draws", F.expr(draws))
-        counts = total_before(self._shard_counts(drawn), ["source_key"], ["shard"], "count", "first")
+        counts = self._shard_counts(drawn)
+        counts = total_before(counts, ["source_key"], ["shard"], "count", "first")
         full_blocks = f"(source_size DIV {self.block_words})"
         shuffled = permuted("place", full_blocks, f"xxhash64({self.seed}L, source_key, epoch)")
         words_before = f"epoch * source_size + place * {self.block_words}"
@@ -143,7 +146,8 @@ class Mixer:
         rest = sources.selectExpr("source_key", f"{last_shard}L AS shard", "draws AS count")
         if last_shard == 0:
             return rest
-        owned = total_before(sources.select("source_key", "draws"), [], ["source_key"], "draws", "low")
+        draws = sources.select("source_key", "draws")
+        owned = total_before(draws, [], ["source_key"], "draws", "low")
         owners = owned.selectExpr(
             "*", f"explode(sequence(low DIV {width}, (low + draws - 1) DIV {width})) AS cell"
         )
@@ -162,9 +166,8 @@ class Mixer:
 
     def _pieces(self, placed: DataFrame, slots: DataFrame) -> DataFrame:
         length = self.block_words
-        blocks = placed.where("size > 0").selectExpr(
-            "*", f"explode(sequence(offset DIV {length}, (offset + size - 1) DIV {length})) AS block"
-        )
+        spanned = f"sequence(offset DIV {length}, (offset + size - 1) DIV {length})"
+        blocks = placed.where("size > 0").selectExpr("*", f"explode({spanned}) AS block")
         begin = f"greatest(offset, block * {length})"
         return (
             blocks.join(slots, ["source_key", "block"])
@@ -197,7 +200,7 @@ class Mixture:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per input row: ``size``, its source's size and target, and the words ``taken`` from it."""
+        """Per input row: ``size``, its source's size and target, and the words ``taken``."""
         taken = self.pieces.groupBy("row").agg(F.sum("length").alias("taken"))
         return (
             look_up(self.placed, self.sources, "source_key", "row")
@@ -220,7 +223,9 @@ class Mixture:
             .select("shard", "slot", "length", piece.alias("piece"))
             .repartition("shard")
             .groupBy("shard", "slot")
-            .agg(F.expr("sum(length) AS words"), F.expr("sort_array(collect_list(piece)) AS pieces"))
+            .agg(
+                F.expr("sum(length) AS words"), F.expr("sort_array(collect_list(piece)) AS pieces")
+            )
             .sortWithinPartitions("shard", "slot")
         )
 
@@ -230,6 +235,7 @@ class Mixture:
         Adjacent pieces are put together again, in the shard of the first. A document that is taken
         whole thus keeps its exact text, and appears once for each epoch that takes it.
         """
+        order = ["shard", "slot", "block_offset"]
         taken_so_far = F.sum("length").over(Window.partitionBy("row", "epoch").orderBy("start"))
         stretches = (
             self.pieces.withColumn("skipped", F.col("start") + F.col("length") - taken_so_far)
@@ -237,17 +243,17 @@ class Mixture:
             .agg(
                 F.min("start").alias("start"),
                 F.sum("length").alias("length"),
-                *(F.min_by(name, "start").alias(name) for name in ("shard", "slot", "block_offset")),
+                *(F.min_by(name, "start").alias(name) for name in order),
             )
         )
-        order = ["shard", "slot", "block_offset"]
         record = F.col("record").withField(quote(self.settings.text_column), self._text())
         rows = self._with_records(stretches).select(*order, record.alias("record"))
         return rows.repartition("shard").sortWithinPartitions(*order).select("record.*")
 
     def _with_records(self, pieces: DataFrame) -> DataFrame:
         """Repeated rows share an identity, so one of them, chosen map-side, stands for all."""
-        rows = self.corpus.select(self.settings.identity(), F.struct("*")).toDF("identity", "record")
+        identity = self.settings.identity().alias("identity")
+        rows = self.corpus.select(identity, F.struct("*").alias("record"))
         copy_no = F.row_number().over(Window.partitionBy("identity").orderBy("variant"))
         rows = rows.withColumn("variant", F.xxhash64(F.col("record").cast("string")))
         return pieces.join(rows.withColumn("copy_no", copy_no).where("copy_no = 1"), "identity")

@@ -39,10 +39,10 @@ _VECTORS_AT_ONCE = 128
 class IndexBuilder:
     """The settings of an index.
 
-    The router is fitted in memory on at most ``sample_rows`` rows, and has ``parts`` parts, or fewer
-    if the sample does not give each ``sample_rows_per_part``. At most ``calibration_queries`` other
-    rows are searched by brute force to find how many parts reach ``target_recall`` of the nearest
-    ``neighbours``. A task compares about ``tile_values`` vector components from each side.
+    The router is fitted in memory on at most ``sample_rows`` rows, and has ``parts`` parts, or
+    fewer if the sample does not give each ``sample_rows_per_part``. At most ``calibration_queries``
+    rows are searched by brute force to find how many parts reach ``target_recall`` of the
+    nearest ``neighbours``. A task compares about ``tile_values`` vector components from each side.
     """
 
     neighbours: int = 20
@@ -154,7 +154,8 @@ class Index:
             return pa.Table.from_batches(_best_in_tile(rows, asked, width, neighbours), schema)
 
         pairs = by_tile(self.rows, "row", "query").cogroup(by_tile(routed, "query", "row"))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         hits = pairs.applyInArrow(compare, _HITS).withColumn("rank", rank)
         return hits.where(F.col("rank") <= neighbours)
 

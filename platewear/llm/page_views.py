@@ -48,7 +48,8 @@ def metadata_view(texts: pa.Array, words: Words, origins: pa.Array) -> np.ndarra
     """
     codes, distinct = encode(origins.flatten())
     pages = np.repeat(np.arange(len(texts)), origins.value_lengths().to_numpy())
-    origin = histograms(pages, hashed(distinct, _ORIGIN_BUCKETS)[codes], (len(texts), _ORIGIN_BUCKETS))
+    buckets = hashed(distinct, _ORIGIN_BUCKETS)[codes]
+    origin = histograms(pages, buckets, (len(texts), _ORIGIN_BUCKETS))
 
     size = pc.binary_length(texts).to_numpy() + 1.0
     lines = pc.count_substring(texts, "\n").to_numpy() + 1.0

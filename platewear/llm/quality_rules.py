@@ -204,9 +204,11 @@ class QualityRules:
             word_distance[own] = jensen_shannon(observed[own], expected)
             char_distance[own] = jensen_shannon(classes[own], np.array(profile["classes"]))
 
-        char_limit = self._widened(self.max_char_distance, classes.shape[1] - 1, classes.sum(axis=1))
+        characters = classes.sum(axis=1)
+        char_limit = self._widened(self.max_char_distance, len(CHARACTER_CLASSES) - 1, characters)
         word_limit = self._widened(self.max_word_distance, self.common_words, words.counts)
-        base_failed, is_short = self._fails_base(words.counts, repeated), words.counts < self.min_words
+        base_failed = self._fails_base(words.counts, repeated)
+        is_short = words.counts < self.min_words
         word_chars = np.bincount(owners, pc.utf8_length(words.values).to_numpy(), len(texts))
         return {
             "n_words": words.counts,

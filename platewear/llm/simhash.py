@@ -95,10 +95,8 @@ class SimHash:
         first = F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, identity)) AS first")
         distinct = materialize(rows.groupBy("fingerprint").agg(first))
         links = spanning_links(distinct, self.max_distance, self.task_leaves)
-        components = connected_components(links, self.task_links)
-        members = materialize(
-            distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        )
+        components = connected_components(links, self.task_links).toDF("fingerprint", "component")
+        members = materialize(distinct.join(components, "fingerprint", "left"))
         linked = members.where("component IS NOT NULL")
         leaders = materialize(linked.groupBy("component").agg(F.min("first").alias("leader")))
         groups = look_up(members, leaders, "component", "fingerprint").selectExpr(

@@ -113,7 +113,8 @@ def arrow_schema(ddl: str) -> pa.Schema:
 def limit_batches(spark: SparkSession) -> None:
     """Have Spark send texts in small batches, unless the session names a size of its own.
 
-    By default a batch is 10,000 documents, and both the JVM and the worker keep buffers of that size.
+    By default a batch is 10,000 documents, and both the JVM and the worker keep buffers of that
+    size.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))

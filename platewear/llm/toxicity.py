@@ -65,9 +65,10 @@ class ToxicityClassifier:
 
     The network is trained in memory on a bounded sample of whole labelled texts: at most
     ``max_per_class`` of each label, and at most ``max_sample_bytes`` in all. ``calibration_share``
-    of the labels are kept from it. Thresholds come from *all* labelled documents outside the sample:
-    each language gets the one with the best F1, the nearest to ``default_threshold`` among equals.
-    A language with fewer than ``min_calibration`` documents of either label keeps the default.
+    of the labels are kept from it. Thresholds come from *all* labelled documents outside the
+    sample: each language gets the one with the best F1, the nearest to ``default_threshold`` among
+    equals. A language with fewer than ``min_calibration`` documents of either label keeps the
+    default.
     """
 
     architecture: Architecture = Architecture()

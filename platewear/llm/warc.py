@@ -1,8 +1,8 @@
 """Writing web pages as WARC archives, and reading the captures in archives.
 
-Executors stream the files to and from any folder that ``pyarrow.fs`` can open (file, HDFS, S3, GCS).
-Each task attempt writes files under names of its own, and only those in the returned manifest count.
-A lost or repeated task therefore neither loses nor doubles a record.
+Executors stream the files to and from any folder that ``pyarrow.fs`` can open (file, HDFS, S3,
+GCS). Each task attempt writes files under names of its own, and only those in the returned manifest
+count. A lost or repeated task therefore neither loses nor doubles a record.
 """
 
 from __future__ import annotations
@@ -92,8 +92,8 @@ class ArchiveWriter:
 
         Null html is an empty payload, and a long one is stored whole. A null or empty URL becomes
         ``about:blank``; spaces and control characters in URLs are percent-encoded. Null ids come
-        last, and equal ids are ordered by time and URL. Repeated rows are repeated records. An empty
-        table gives no file.
+        last, and equal ids are ordered by time and URL. Repeated rows are repeated records. An
+        empty table gives no file.
         """
         if ":" not in folder.split("/")[0]:
             folder = Path(folder).absolute().as_uri()
@@ -129,7 +129,8 @@ class ArchiveWriter:
             epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
             time = epoch + F.make_dt_interval(secs=F.unix_seconds(time))
         written = F.substring(time.cast("timestamp_ntz").cast("string"), 1, 19)
-        return F.coalesce(F.concat(F.translate(written, " ", "T"), F.lit("Z")), F.lit(self.crawl_time))
+        in_utc = F.concat(F.translate(written, " ", "T"), F.lit("Z"))
+        return F.coalesce(in_utc, F.lit(self.crawl_time))
 
     def _write_partition(
         self, folder: str, batches: Iterable[pa.RecordBatch]
@@ -146,7 +147,9 @@ class ArchiveWriter:
                     if size >= self.archive_bytes:
                         break
             file_system.move(unfinished, f"{path}/{name}")
-            yield pa.record_batch({"archive": [f"{folder}/{name}"], "records": [count], "bytes": [size]})
+            yield pa.record_batch(
+                {"archive": [f"{folder}/{name}"], "records": [count], "bytes": [size]}
+            )
 
     def _record(self, digest: str, page: dict, payload: bytes, original: dict | None) -> bytes:
         fields = {
@@ -214,7 +217,8 @@ def _capture(archive: str, record: Record) -> Capture:
     fields, (http_fields, payload) = record.fields, parse_message(record.block)
     declared = fields.get("warc-payload-digest", "")
     if fields["warc-type"] == "revisit":
-        size, digest = int(http_fields.get("content-length", 0)), declared.removeprefix(_DIGEST_PREFIX)
+        size = int(http_fields.get("content-length", 0))
+        digest = declared.removeprefix(_DIGEST_PREFIX)
     else:
         size, digest = len(payload), hashlib.sha256(payload).hexdigest()
         if declared.startswith(_DIGEST_PREFIX) and declared != _DIGEST_PREFIX + digest:
