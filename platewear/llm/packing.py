@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewear.llm.tables import column
+from platewear.llm.tables import broadcast_model, column
 from platewear.llm.texts import arrow_schema, in_chunks, limit_batches, text_of
 from platewear.llm.tokenizing import WordwiseTokenizer, read_definition
 from platewear.operators.frames import small_table
@@ -32,6 +32,7 @@ SEQUENCES = """
 """
 
 _TOKENIZED = "doc_id BIGINT, place BIGINT, doc_tokens BIGINT, ids BINARY"
+_CHUNK_BYTES = 4 << 20
 _TOKENS_PER_BATCH = 1 << 19
 
 
@@ -66,8 +67,9 @@ class Packer:
             raise ValueError("length must be at least 1")
         limit_batches(documents.sparkSession)
         definition = read_definition(self.tokenizer_path)
-        stored_type = np.min_scalar_type(max(WordwiseTokenizer(definition).id_limit, self.end_id))
-        shared = documents.sparkSession.sparkContext.broadcast(definition)
+        tokenizer = WordwiseTokenizer(definition, self.special_tokens_as_text)
+        stored_type = np.min_scalar_type(max(tokenizer.id_limit, self.end_id))
+        shared = broadcast_model(documents.sparkSession, tokenizer)
         texts = documents.select(
             column(self.id_column).cast("bigint").alias("doc_id"),
             text_of(self.text_column).alias("text"),
@@ -79,12 +81,11 @@ class Packer:
         return own.mapInArrow(cut, SEQUENCES).unionByName(joint.mapInArrow(cut, SEQUENCES))
 
     def _tokenize(
-        self, definition: Broadcast, stored_type: np.dtype, batches: Iterable[pa.RecordBatch]
+        self, tokenizer: Broadcast, stored_type: np.dtype, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        tokenizer, tokens_before = None, 0
-        for chunk in in_chunks(batches):
-            tokenizer = tokenizer or WordwiseTokenizer(definition.value, self.special_tokens_as_text)
-            ids, offsets = tokenizer.encode(chunk["text"])
+        tokens_before = 0
+        for chunk in in_chunks(batches, _CHUNK_BYTES):
+            ids, offsets = tokenizer.value.encode(chunk["text"])
             ids = np.insert(ids.astype(stored_type), offsets[1:], self.end_id)
             offsets = offsets + np.arange(len(offsets))
             buffers = [None, pa.py_buffer(offsets * ids.itemsize), pa.py_buffer(ids)]

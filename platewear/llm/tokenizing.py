@@ -1,8 +1,9 @@
 """Token ids of many texts, asking the tokenizer about each distinct word only once.
 
-A byte-level BPE tokenizer never joins a token across the white space in front of a word. Texts are
-therefore cut there, the distinct pieces are tokenized, and the ids are put back together. The
-result is the same as tokenizing whole texts, at a fraction of the cost.
+A byte-level BPE tokenizer never joins a token across the white space in front of a word, nor from a
+letter to the punctuation after it. Texts are therefore cut there, the distinct pieces are
+tokenized, and the ids are put back together. The result is the same as tokenizing whole texts, at a
+fraction of the cost.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from platewear.llm.texts import encode, ranges, to_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_BYTES = 16 << 20
+_REMEMBERED_BYTES = 8 << 20
 _PIECES_PER_CALL = 256
+_PUNCTUATION = b".,:;!?"
 # The first bytes of the characters beyond ASCII that Unicode counts as white space.
 _WHITE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -40,6 +42,7 @@ class WordwiseTokenizer:
     """
 
     def __init__(self, definition: str, special_tokens_as_text: bool = False):
+        self._arguments = (definition, special_tokens_as_text)
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -57,7 +60,14 @@ class WordwiseTokenizer:
         self._starts_word = np.arange(256) > ord(" ")
         self._starts_word[_WHITE_SPACE_LEADS] = False
         self._starts_word[[token.content.encode()[0] for token in added.values()]] = False
-        self._forget()
+        within_added = b"".join(token.content.encode() for token in added.values())
+        self._marks = [mark for mark in _PUNCTUATION if mark not in within_added]
+        self._pieces = pa.array([], pa.large_string())
+        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def __reduce__(self):
+        """A copy starts with an empty memory. Once broadcast, it keeps that from task to task."""
+        return type(self), self._arguments
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, end to end, and the ``len(texts) + 1`` offsets around them."""
@@ -67,6 +77,7 @@ class WordwiseTokenizer:
         data, text_offsets = to_bytes(texts)
         is_cut = self._word_starts(data)
         is_cut[text_offsets - 1] = False
+        is_cut[self._marks_after_letters(data)] = True
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
@@ -85,14 +96,24 @@ class WordwiseTokenizer:
         found[blanks] = self._starts_word[data[blanks + 1]]
         return found
 
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.large_string())
-        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+    def _marks_after_letters(self, data: np.ndarray) -> np.ndarray:
+        is_mark = np.zeros(len(data), bool)
+        for mark in self._marks:
+            is_mark |= data == mark
+        marks = np.flatnonzero(is_mark)
+        in_lower_case = data[marks - 1] | ord(" ")
+        return marks[(in_lower_case >= ord("a")) & (in_lower_case <= ord("z"))]
+
+    def _forget_overflow(self) -> None:
+        """Common pieces are met early, so the latest ones go."""
+        _, sizes = to_bytes(self._pieces)
+        kept = sizes.searchsorted(_REMEMBERED_BYTES) - 1
+        self._pieces, self._offsets = self._pieces[:kept], self._offsets[: kept + 1]
+        self._ids = self._ids[: self._offsets[-1]]
 
     def _recall(self, pieces: pa.Array) -> np.ndarray:
         """Where the memory holds each of the distinct ``pieces``, after adding the new ones."""
-        if self._pieces.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+        self._forget_overflow()
         matches = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
         places = np.full(len(pieces), -1)
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)

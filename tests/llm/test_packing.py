@@ -14,7 +14,7 @@ from platewear.llm import queries, tokenizing
 from platewear.llm.packing import ID_TYPE, Packer
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 
-FRAGMENTS = [*" \n\t\r\xa0\x85\x1c 　aé1'.—🛢", "  ", "\n\n", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\xa0\x85\x1c 　aé1'.—🛢", "  ", "\n\n", "'s", "the", "Z,", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
