@@ -157,7 +157,7 @@ class Mixer:
         )
         counts = (
             tickets.withColumn("cell", F.expr(f"ticket DIV {width}"))
-            .join(owners, "cell")
+            .join(_never_broadcast(owners), "cell")
             .where("ticket >= low AND ticket < low + draws")
             .groupBy("source_key", "shard")
             .count()
@@ -170,7 +170,7 @@ class Mixer:
         blocks = placed.where("size > 0").selectExpr("*", f"explode({spanned}) AS block")
         begin = f"greatest(offset, block * {length})"
         return (
-            blocks.join(slots, ["source_key", "block"])
+            blocks.join(_never_broadcast(slots), ["source_key", "block"])
             .selectExpr(
                 "shard",
                 "slot",
@@ -285,6 +285,11 @@ def permuted(index: str, count: str, key: str) -> str:
     return f"aggregate(sequence(1, {_PERMUTATION_STEPS}), bigint({index}), (x, step) -> {swap})"
 
 
+def _never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Spark takes an exploded table to be as small as what it came from."""
+    return exploded.hint("merge")
+
+
 def _source_key(source: Column) -> Column:
     """A source as a key that joins even if the source is null."""
     return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
