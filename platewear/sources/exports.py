@@ -83,11 +83,18 @@ def exported_tables(spark: SparkSession, folder: str, rejects: str) -> RawTables
     """
 
     def load(table: DocumentTable) -> DataFrame:
-        checked = check_lines(read_export_lines(spark, folder, table.file_name))
-        only_if_malformed = F.expr("IF(well_formed, NULL, line_text)")
-        checked = materialize(checked.withColumn("line_text", only_if_malformed))
+        cells = [f"get(fields, {position})" for position in range(len(table.columns))]
+        checked = materialize(
+            check_lines(read_export_lines(spark, folder, table.file_name)).selectExpr(
+                *FILE,
+                "line_no",
+                "well_formed",
+                "IF(well_formed, NULL, line_text) AS line_text",
+                *named(typed_cells(table, cells)),
+            )
+        )
         rejected_lines(checked).write.parquet(f"{rejects}/{table.export_name}", mode="overwrite")
-        return typed_records(checked, table)
+        return checked.where("well_formed").select(*table.columns)
 
     return RawTables(load)
 
