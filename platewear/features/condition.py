@@ -9,6 +9,7 @@ from platewear.features.context import ROW_FEATURES, elements_with_tanks, with_r
 from platewear.features.parsing import parse_thickness_limits
 from platewear.functions.sql import aggregates, double, evaluated_once
 from platewear.operators.distribution import describe, outlier_side, value_counts
+from platewear.operators.look_backs import Latest
 from platewear.operators.skew import hot_keys, salted_join
 from platewear.operators.timelines import Timeline
 from platewear.sources.schemas import ELEMENTS, TANKS
@@ -137,8 +138,8 @@ def years_to_limit(raw: RawTables, replacement_rise: float = REPLACEMENT_RISE) -
 
     def add_plate(rows: DataFrame, timeline: Timeline) -> DataFrame:
         replaced = f"IF(round(delta - previous, 9) > {double(replacement_rise)}, struct(id), NULL)"
-        rows = timeline.with_previous(rows, "previous", "delta")
-        rows = timeline.with_previous(rows, "last_replaced", replaced)
+        rows = timeline.look_back(rows, previous=Latest("delta"))
+        rows = timeline.look_back(rows, last_replaced=Latest(replaced))
         return rows.selectExpr("*", f"coalesce({replaced}, last_replaced) AS plate")
 
     plausible = f"element_id IS NOT NULL AND delta < {history.PLAUSIBLE_THICKNESS[1]}"

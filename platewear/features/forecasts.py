@@ -15,6 +15,7 @@ from platewear.functions.sql import aggregates, double, named
 from platewear.functions.values import elapsed_days
 from platewear.operators.distribution import describe_columns
 from platewear.operators.frames import empty_text_as_null, with_expressions
+from platewear.operators.look_backs import Latest
 from platewear.operators.nearest import nearest_within_groups
 from platewear.operators.skew import hot_keys, salted_join
 from platewear.operators.timelines import Timeline
@@ -140,7 +141,7 @@ def _peer_forecast(once: RawTables, readings: DataFrame) -> DataFrame:
 
     def add_last_labelled(rows: DataFrame, timeline: Timeline) -> DataFrame:
         labelled = "IF(delta IS NULL, NULL, struct(created_at, delta))"
-        return timeline.with_previous(rows, "known", labelled)
+        return timeline.look_back(rows, known=Latest(labelled))
 
     ends = {"oldest": f"min({_READING})", "newest": f"max({_READING})"}
     wear = {

@@ -17,8 +17,9 @@ from platewear.features.parsing import (
 )
 from platewear.functions.sql import aggregates, array, named
 from platewear.functions.values import calendar_days, elapsed_days, zoned_time
+from platewear.operators.look_backs import EarlierSummary, Lag, Summary, summary
 from platewear.operators.skew import HotKeys
-from platewear.operators.timelines import Timeline, along_timelines, summary
+from platewear.operators.timelines import Timeline, along_timelines
 from platewear.sources.schemas import ELEMENTS, MEASUREMENTS
 from platewear.sources.tables import RawTables
 
@@ -27,6 +28,7 @@ ORDER = ("created_at", "id")
 # The compact table trusts thicknesses strictly between these, in mm.
 PLAUSIBLE_THICKNESS = (0, 100)
 
+_READING = "struct(created_at, delta)"
 _STATISTICS = {
     "delta_mean_elem": "IF(stats.least = stats.greatest, stats.least, stats.mean)",
     "delta_std_elem": """CASE WHEN stats.count < 2 THEN NULL
@@ -57,13 +59,15 @@ def add_wear(readings: DataFrame, timeline: Timeline) -> DataFrame:
     An unlabelled reading holds its place, so the one after it has no rate. Readings without an
     element have no history.
     """
-    return _with_figures(_with_previous(readings, timeline), _wear(elapsed_days))
+    return _with_figures(timeline.look_back(readings, previous=Lag(_READING)), _wear(elapsed_days))
 
 
 def add_full_history(readings: DataFrame, timeline: Timeline) -> DataFrame:
     """Add wear, and the statistics of all the element's readings, later ones included."""
-    rows = timeline.with_summary(readings, "stats", "delta", "created_at")
-    return _with_figures(_with_previous(rows, timeline), {**_wear(elapsed_days), **_STATISTICS})
+    rows = timeline.look_back(
+        readings, previous=Lag(_READING), stats=Summary("delta", "created_at")
+    )
+    return _with_figures(rows, {**_wear(elapsed_days), **_STATISTICS})
 
 
 def add_prior_history(readings: DataFrame, timeline: Timeline) -> DataFrame:
@@ -71,11 +75,14 @@ def add_prior_history(readings: DataFrame, timeline: Timeline) -> DataFrame:
 
     The rate is that of the previous reading, and the statistics cover earlier readings only.
     """
-    wear = _wear(elapsed_days)
-    rows = _with_previous(readings, timeline)
-    rows = timeline.with_earlier_summary(rows, "stats", "delta", "created_at")
-    rows = timeline.with_previous(rows, "known", f"struct({wear['corrosion_rate']} AS rate)")
-    return _with_figures(rows, {**wear, "corrosion_rate": "known.rate", **_STATISTICS})
+    rows = timeline.look_back(
+        readings,
+        previous=Lag(_READING),
+        second_previous=Lag(_READING, 2),
+        stats=EarlierSummary("delta", "created_at"),
+    )
+    rate = _rate(elapsed_days, "second_previous", "previous")
+    return _with_figures(rows, {**_wear(elapsed_days), "corrosion_rate": rate, **_STATISTICS})
 
 
 def add_compact_wear(labelled: DataFrame, timeline: Timeline) -> DataFrame:
@@ -85,26 +92,27 @@ def add_compact_wear(labelled: DataFrame, timeline: Timeline) -> DataFrame:
     ones are dropped after the look back, so they still feed their successors.
     """
     low, high = PLAUSIBLE_THICKNESS
-    rows = _with_previous(labelled, timeline).selectExpr("*", *named(_wear(calendar_days)))
+    rows = timeline.look_back(labelled, previous=Lag(_READING))
+    rows = rows.selectExpr("*", *named(_wear(calendar_days)))
     return rows.drop("previous").where(f"delta > {low} AND delta < {high}")
 
 
-def _with_previous(readings: DataFrame, timeline: Timeline) -> DataFrame:
-    return timeline.with_previous(readings, "previous", "struct(created_at, delta)")
-
-
 def _wear(count_days: Callable[[str, str], str]) -> dict[str, str]:
-    days = count_days("previous.created_at", "created_at")
     return {
         "prev_delta": "previous.delta",
-        "days_since_prev_measurement": days,
-        "corrosion_rate": f"CASE WHEN {days} > 0 THEN (delta - previous.delta) / {days} END",
+        "days_since_prev_measurement": count_days("previous.created_at", "created_at"),
+        "corrosion_rate": _rate(count_days, "previous", _READING),
     }
 
 
+def _rate(count_days: Callable[[str, str], str], earlier: str, later: str) -> str:
+    days = count_days(f"{earlier}.created_at", f"{later}.created_at")
+    return f"CASE WHEN {days} > 0 THEN ({later}.delta - {earlier}.delta) / {days} END"
+
+
 def _with_figures(rows: DataFrame, figures: dict[str, str]) -> DataFrame:
     masked = {name: f"IF(element_id IS NULL, NULL, {value})" for name, value in figures.items()}
-    return rows.selectExpr("*", *named(masked)).drop("previous", "stats", "known")
+    return rows.selectExpr("*", *named(masked)).drop("previous", "second_previous", "stats")
 
 
 def clean_readings(raw: RawTables) -> DataFrame:

@@ -7,48 +7,23 @@ a slice needs from the earlier ones arrives as one summary row.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewear.functions.sql import aggregates, named, quote
 from platewear.operators.frames import with_expressions
+from platewear.operators.look_backs import LookBack
 from platewear.operators.ordering import SEQUENCE, SLICE, sliced
 from platewear.operators.skew import HotKeys, is_one_of, salted_join
 from platewear.session import shuffle_partitions
 from platewear.workspace import materialize
 
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
 _SEATED = "_seated"
 _MOST_BROADCAST_BYTES = 8 << 20
 
 
-def summary(value: str, time: str, window: str | None = None) -> str:
-    """Summarise ``value`` over a group or, if given, a window.
-
-    The struct has ``count``, ``mean``, ``variance`` (population), ``least`` and ``greatest`` of the
-    non-null values, and the ``first`` and ``last`` of ``time`` over all rows.
-    """
-    over = f" OVER ({window})" if window else ""
-    figures = {
-        "count": f"count({value})",
-        "mean": f"avg({value})",
-        "variance": f"var_pop({value})",
-        "least": f"min({value})",
-        "greatest": f"max({value})",
-        "first": f"min({time})",
-        "last": f"max({time})",
-    }
-    return _struct({name: figure + over for name, figure in figures.items()})
-
-
-def _struct(fields: dict[str, str]) -> str:
-    return f"struct({', '.join(named(fields))})"
-
-
 class Timeline:
     """Look-back operators for entities whose rows fit one task."""
 
@@ -63,20 +38,10 @@ class Timeline:
         """Left-join a table about the entities. The join shares its shuffle with the windows."""
         return rows.join(details, self._entity, "left")
 
-    def with_previous(self, rows: DataFrame, name: str, value: str) -> DataFrame:
-        """Add the latest non-null ``value`` of earlier rows. Wrap it in a struct to keep nulls."""
-        return rows.selectExpr(
-            "*", f"last({value}, true) OVER ({self._window} {_EARLIER}) AS {name}"
-        )
-
-    def with_summary(self, rows: DataFrame, name: str, value: str, time: str) -> DataFrame:
-        """Add the :func:`summary` of all the entity's rows."""
-        return rows.selectExpr("*", f"{summary(value, time, f'{self._window} {_ALL}')} AS {name}")
-
-    def with_earlier_summary(self, rows: DataFrame, name: str, value: str, time: str) -> DataFrame:
-        """Add the :func:`summary` of the entity's earlier rows, without the row itself."""
-        window = f"{self._window} {_EARLIER}"
-        return rows.selectExpr("*", f"{summary(value, time, window)} AS {name}")
+    def look_back(self, rows: DataFrame, **questions: LookBack) -> DataFrame:
+        """Add a column for each question. Those that are asked together share all their passes."""
+        answers = {name: asked.within(self._window) for name, asked in questions.items()}
+        return rows.selectExpr("*", *named(answers))
 
 
 class SlicedTimeline(Timeline):
@@ -94,22 +59,17 @@ class SlicedTimeline(Timeline):
             return rows.join(F.broadcast(relevant), self._entity, "left")
         return salted_join(rows, relevant, self._entity, self._hot, SEQUENCE, "left")
 
-    def with_previous(self, rows: DataFrame, name: str, value: str) -> DataFrame:
-        latest = f"max_by({value}, {SEQUENCE}) FILTER (WHERE {value} IS NOT NULL)"
-        carries = self._per_slice(rows, latest).selectExpr(
-            "*", f"last(own, true) OVER ({self._slices} {_EARLIER}) AS carry"
-        )
-        local = super().with_previous(self._seated(rows), name, value)
-        return self._complete(local, carries, name, f"coalesce({name}, _carry)")
-
-    def with_summary(self, rows: DataFrame, name: str, value: str, time: str) -> DataFrame:
-        carries = self._pooled(self._per_slice(rows, summary(value, time)), _ALL)
-        return self._complete(rows, carries, name, "_carry")
-
-    def with_earlier_summary(self, rows: DataFrame, name: str, value: str, time: str) -> DataFrame:
-        carries = self._pooled(self._per_slice(rows, summary(value, time)), _EARLIER)
-        local = super().with_earlier_summary(self._seated(rows), name, value, time)
-        return self._complete(local, carries, name, _merged("_carry", name))
+    def look_back(self, rows: DataFrame, **questions: LookBack) -> DataFrame:
+        piece = f"struct({quote(self._entity)}, {SLICE})"
+        carries = self._carries(rows, questions).selectExpr(f"{piece} AS _piece", "_carry")
+        placed = self._seated(rows).selectExpr("*", f"row_number() OVER ({self._window}) AS _place")
+        local = super().look_back(placed, **questions)
+        joined = local.join(F.broadcast(carries), F.expr(f"{piece} = _piece"), "left")
+        answers = {
+            name: asked.completed(name, f"_carry.{name}", "_place")
+            for name, asked in questions.items()
+        }
+        return with_expressions(joined, answers).drop("_piece", "_carry", "_place")
 
     def _seated(self, rows: DataFrame) -> DataFrame:
         """Give each slice a task of its own, once. Hashing would leave some tasks with several."""
@@ -118,59 +78,17 @@ class SlicedTimeline(Timeline):
         seated = rows.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
         return seated.selectExpr("*", f"true AS {_SEATED}")
 
-    def _per_slice(self, rows: DataFrame, aggregate: str) -> DataFrame:
-        return rows.groupBy(self._entity, SLICE).agg(*aggregates({"own": aggregate}))
-
-    def _pooled(self, slices: DataFrame, frame: str) -> DataFrame:
-        """Pool the summaries of the slices in ``frame``, measuring means from the first one."""
-        over = f"OVER ({self._slices} {frame})"
-
-        def weighted_mean(figure: str) -> str:
-            return f"try_divide(sum(own.count * ({figure})) {over}, sum(own.count) {over})"
-
-        drift = weighted_mean("own.mean - origin")
-        square = weighted_mean("own.variance + pow(own.mean - origin, 2)")
-        pooled = {
-            "count": f"coalesce(sum(own.count) {over}, 0)",
-            "mean": f"origin + {drift}",
-            "variance": f"abs({square} - pow({drift}, 2))",
-            "least": f"min(own.least) {over}",
-            "greatest": f"max(own.greatest) {over}",
-            "first": f"min(own.first) {over}",
-            "last": f"max(own.last) {over}",
-        }
-        origin = f"first(own.mean, true) OVER ({self._slices} {_ALL}) AS origin"
-        return slices.selectExpr("*", origin).selectExpr("*", f"{_struct(pooled)} AS carry")
-
-    def _complete(self, rows: DataFrame, carries: DataFrame, name: str, value: str) -> DataFrame:
-        """Set ``name`` from each slice's carry: at most one per hot entity plus one per slice."""
-        piece = f"struct({quote(self._entity)}, {SLICE})"
-        small = F.broadcast(carries.selectExpr(f"{piece} AS _piece", "carry AS _carry"))
-        joined = rows.join(small, F.expr(f"{piece} = _piece"), "left")
-        return with_expressions(joined, {name: value}).drop("_piece", "_carry")
-
-
-def _merged(a: str, b: str) -> str:
-    """The summary of the rows of two summaries (Chan, Golub and LeVeque, 1979)."""
-    share = f"({b}.count / ({a}.count + {b}.count))"
-    gap = f"({b}.mean - {a}.mean)"
-
-    def of_both(field: str, combined: str) -> str:
-        return f"""CASE WHEN {a}.count = 0 THEN {b}.{field} WHEN {b}.count = 0 THEN {a}.{field}
-            ELSE {combined} END"""
-
-    variance = f"(1 - {share}) * ({a}.variance + {share} * {gap} * {gap}) + {share} * {b}.variance"
-    return _struct(
-        {
-            "count": f"{a}.count + {b}.count",
-            "mean": of_both("mean", f"{a}.mean + {share} * {gap}"),
-            "variance": of_both("variance", variance),
-            "least": f"least({a}.least, {b}.least)",
-            "greatest": f"greatest({a}.greatest, {b}.greatest)",
-            "first": f"least({a}.first, {b}.first)",
-            "last": f"greatest({a}.last, {b}.last)",
-        }
-    )
+    def _carries(self, rows: DataFrame, questions: Mapping[str, LookBack]) -> DataFrame:
+        """All carries from one aggregate: at most one row per hot entity plus one per slice."""
+        own = {name: asked.own() for name, asked in questions.items()}
+        aligned = {name: asked.aligned(name, self._slices) for name, asked in questions.items()}
+        carry = {name: asked.carry(name, self._slices) for name, asked in questions.items()}
+        return (
+            rows.groupBy(self._entity, SLICE)
+            .agg(*aggregates(own))
+            .selectExpr(quote(self._entity), SLICE, *named(aligned))
+            .selectExpr("*", f"struct({', '.join(named(carry))}) AS _carry")
+        )
 
 
 def along_timelines(

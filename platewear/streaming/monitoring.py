@@ -12,6 +12,7 @@ from platewear.features.tables import prior_table, tables_behind
 from platewear.functions.sql import aggregates, named
 from platewear.functions.values import elapsed_days
 from platewear.learning import models
+from platewear.operators.look_backs import EarlierSummary, Latest
 from platewear.operators.skew import hot_keys
 from platewear.operators.timelines import Timeline, along_timelines
 from platewear.sources.keyed_table import KeyedTable
@@ -94,10 +95,10 @@ def _with_history(versions: DataFrame, stored: DataFrame) -> DataFrame:
 
     def look_back(rows: DataFrame, timeline: Timeline) -> DataFrame:
         reading = "IF(version IS NULL, struct(id, created_at, delta), NULL)"
-        rows = timeline.with_previous(rows, "previous", reading)
-        rows = timeline.with_earlier_summary(rows, "stats", "delta", "created_at")
+        stats = EarlierSummary("delta", "created_at")
+        rows = timeline.look_back(rows, previous=Latest(reading), stats=stats)
         its_previous = "IF(version IS NULL, struct(previous AS reading), NULL)"
-        return timeline.with_previous(rows, "second_previous", its_previous)
+        return timeline.look_back(rows, second_previous=Latest(its_previous))
 
     # A version that keeps its time comes just before the reading that it replaces.
     order, hot = [*history.ORDER, "is_stored"], hot_keys(series, "element_id")

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from platewear.operators import ordering, skew, timelines
+from platewear.operators.look_backs import EarlierSummary, Lag, Latest, Summary
 from tests.building import table
 from tests.comparing import assert_same_rows, records
 
@@ -74,20 +75,34 @@ def test_sliced_timelines_equal_whole_ones(spark, many_slices, events, monkeypat
     details = table(spark, "entity INT, name STRING", [(1, "gauge"), (None, "nobody")])
 
     def derive(rows, timeline):
-        rows = timeline.with_previous(rows, "previous", "struct(value)")
-        rows = timeline.with_previous(rows, "known", "value")
-        rows = timeline.with_summary(rows, "whole", "value", "time")
-        rows = timeline.with_earlier_summary(rows, "earlier", "value", "time")
+        rows = timeline.look_back(
+            rows,
+            previous=Lag("struct(value)"),
+            third=Lag("value", 3),
+            whole=Summary("value", "time"),
+            earlier=EarlierSummary("value", "time"),
+        )
+        rows = timeline.look_back(rows, known=Latest("value"))
         return timeline.with_details(rows, details)
 
     def derived(hot):
         rows = timelines.along_timelines(events, "entity", ["time", "number"], hot, derive)
         earlier = [f"earlier.{name} AS earlier_{name}" for name in rows.select("earlier.*").columns]
-        return rows.selectExpr("number", "name", "previous.value", "known", "whole.*", *earlier)
+        single = ["number", "name", "previous.value", "third", "known"]
+        return rows.selectExpr(*single, "whole.*", *earlier)
 
     assert_same_rows(derived({1: 0.6, None: 0.3, 12345: 0.1}), derived({}))
 
 
+def test_a_lag_reaches_across_slices_of_a_single_row(spark, many_slices):
+    slices = ordering.sliced(spark.range(4).selectExpr("id", "id DIV 4 AS entity"), ["id"])
+    timeline = timelines.SlicedTimeline("entity", {0: 1.0})
+    found = timeline.look_back(slices, second=Lag("id", 2), third=Lag("id", 3))
+    assert slices.select(ordering.SLICE).distinct().count() == 4
+    expected = [(0, None, None), (1, None, None), (2, 0, None), (3, 1, 0)]
+    assert records(found.select("id", "second", "third")) == expected
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one_and_is_balanced(spark, many_slices, events, how):
     lookup = table(spark, "entity INT, name STRING", [(1, "a"), (1, "b"), (None, "c"), (7, "d")])

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from platewear.features import history
 from platewear.features.parsing import parse_clean_measurements
 from platewear.features.tables import full_table, prior_table
 from platewear.operators import correlation, flattening
@@ -78,6 +79,14 @@ def test_hot_elements_are_filtered_out_at_the_scan(spark, odd_dir, many_slices,
     assert all(re.search(r"PushedFilters: \[.*Not\(In\(element_id", scan) for scan in scans)
 
 
+def test_all_look_backs_of_a_hot_element_share_one_carry(spark, many_slices, plan_of):
+    readings = spark.range(40).selectExpr(
+        "id", "id DIV 30 AS element_id", "timestamp_seconds(id) AS created_at", "id / 2 AS delta"
+    )
+    plan = plan_of(history.along_elements(readings, {0: 0.75}, history.add_prior_history))
+    assert (plan.count("BroadcastExchange"), plan.count("Scan ExistingRDD")) == (1, 2)
+
+
 def test_copies_that_lie_in_one_file_do_not_stay_in_one_task(spark, tmp_path, many_slices):
     others = [reading(n, n, "2020-01-01", 5.0) for n in range(1, 1000)]
     folder = write_tables(tmp_path, element_data=others + [reading(0, 1, "2021-01-01", 4.0)] * 3000)
