@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path, with the scheme of the file system on which Spark looks for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def size_in_bytes(spark: SparkSession, uri: str) -> int:
     """The size of a file, given as one of ``DataFrame.inputFiles``."""
     file_system, location = _locate(spark, unquote(uri))

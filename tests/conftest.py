@@ -20,7 +20,8 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
-    session = create_session("local[*]", settings)
+    # As on a cluster, a task that fails gets a second attempt.
+    session = create_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
