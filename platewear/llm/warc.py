@@ -14,9 +14,8 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
-from pathlib import Path
 from typing import NamedTuple
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -32,6 +31,7 @@ from platewear.llm.warc_records import (
     parse_message,
     read_records,
 )
+from platewear.sources import files
 from platewear.workspace import materialize
 
 # The profile that the WARC standard defines for a revisit with an unchanged payload.
@@ -41,6 +41,7 @@ MANIFEST = "archive STRING, records BIGINT, bytes BIGINT"
 _DIGEST_PREFIX = "sha256:"
 _UNKNOWN_URL = "about:blank"
 _DEFAULT_PORTS = {"http": 80, "https": 443}
+_HADOOP_S3 = re.compile(r"\As3[an](?=:)")
 _UNSAFE_IN_FIELD = re.compile(r"[\x00-\x20\x7F]")
 _WRITE_BUFFER_BYTES = 1 << 20
 
@@ -95,10 +96,9 @@ class ArchiveWriter:
         last, and equal ids are ordered by time and URL. Repeated rows are repeated records. An
         empty table gives no file.
         """
-        if ":" not in folder.split("/")[0]:
-            folder = Path(folder).absolute().as_uri()
+        uri = arrow_uri(files.qualified(pages.sparkSession, folder))
         rows = self._with_originals(pages)
-        return materialize(rows.mapInArrow(partial(self._write_partition, folder), MANIFEST))
+        return materialize(rows.mapInArrow(partial(self._write_partition, uri), MANIFEST))
 
     def _with_originals(self, pages: DataFrame) -> DataFrame:
         """Originals are found from digests alone, and only payloads that repeat are looked up."""
@@ -176,6 +176,14 @@ class ArchiveWriter:
         return compressed_record(fields, response, self.compression_level)
 
 
+def arrow_uri(path: str) -> str:
+    """The URI under which ``pyarrow.fs`` finds a path that Spark has qualified.
+
+    Spark takes every character of a path literally, and has schemes of its own for S3.
+    """
+    return quote(_HADOOP_S3.sub("s3", path), safe="/:@")
+
+
 def read_captures(archive: str) -> Iterator[Capture]:
     """The responses and revisits in an archive. A payload that fails its digest is an error."""
     file_system, path = FileSystem.from_uri(archive)

@@ -60,6 +60,17 @@ def test_spellings_of_an_address_share_their_key():
     assert [warc.url_key(odd) for odd in ("No URL", "http://x:y")] == ["no url", "http://x:y"]
 
 
+def test_executors_write_to_the_folder_that_spark_means():
+    assert warc.arrow_uri("s3a://bucket/crawl") == "s3://bucket/crawl"
+    assert warc.arrow_uri("hdfs://names:8020/a b") == "hdfs://names:8020/a%20b"
+
+
+def test_a_folder_with_a_scheme_may_hold_any_character(spark, tmp_path):
+    pages = table(spark, PAGES, ODD_PAGES[:1])
+    manifest = warc.ArchiveWriter().write(pages, f"file:{tmp_path}/ü 100% #1?")
+    assert len(read_plainly(tmp_path / "ü 100% #1?")) == capture_histories(manifest).count() == 1
+
+
 def test_odd_pages_come_back_exactly(spark, tmp_path, as_if_large):
     pages = with_clashes(table(spark, PAGES, ODD_PAGES), "digest", "page", "original")
     index = capture_histories(warc.ArchiveWriter().write(pages, str(tmp_path))).collect()
