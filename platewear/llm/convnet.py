@@ -83,9 +83,8 @@ class Spellings:
     def texts_per_bucket(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sorted buckets that several texts use, and how many of each label (row) do."""
         buckets = np.unique(self.buckets)
-        positions, counts = buckets.searchsorted(self.buckets), np.zeros(
-            (2, len(buckets)), np.int32
-        )
+        positions = buckets.searchsorted(self.buckets)
+        counts = np.zeros((2, len(buckets)), np.int32)
         for codes, label in zip(np.split(self.codes, np.cumsum(self.counts)), labels):
             counts[label, positions[codes].ravel()] += 1
         is_shared = counts.sum(axis=0) >= _FEWEST_TEXTS_PER_BUCKET
