@@ -2,7 +2,9 @@
 
 A word's vector is the sum of the vectors of its hashed *spellings*: the word itself and its first
 few letters, so that unseen forms of a known stem are recognised. Filters of several widths slide
-over the text, each keeps its highest response, and a logistic layer weighs these.
+over the text, each keeps its few highest responses (k-max pooling; Kalchbrenner, Grefenstette and
+Blunsom, 2014), and a logistic layer weighs these. It can thus learn to tell a lone word that looks
+like an insult, which any long text may hold, from a text that has several.
 """
 
 from __future__ import annotations
@@ -34,12 +36,17 @@ _EMBEDDING_INERTIA = 1600.0
 
 @dataclass(frozen=True)
 class Architecture:
-    """The shape of the network. It has ``filters`` filters of each of the ``widths``, in words."""
+    """The shape of the network.
+
+    It has ``filters`` filters of each of the ``widths``, in words. Pooling keeps the ``peaks``
+    highest responses of each.
+    """
 
     buckets: int = 1 << 26
     dimensions: int = 8
     widths: Sequence[int] = (1, 2, 3)
     filters: int = 8
+    peaks: int = 3
 
 
 @dataclass(frozen=True)
@@ -169,7 +176,7 @@ class ConvNet:
     def log_odds(self, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The output for texts of ``counts[i]`` words, given by their embedding ``rows``."""
         peaks, _ = self._pool(*self._padded(rows, counts))
-        return np.maximum(peaks + self.biases, 0) @ self.output[:-1] + self.output[-1]
+        return self._hidden(peaks) @ self.output[:-1] + self.output[-1]
 
     def gradients(
         self, rows: np.ndarray, counts: np.ndarray, labels: np.ndarray
@@ -177,21 +184,24 @@ class ConvNet:
         """The summed log loss by kernels, biases and output; then embedding rows, and by those."""
         padded, starts = self._padded(rows, counts)
         peaks, places = self._pool(padded, starts)
-        hidden = np.maximum(peaks + self.biases, 0)
+        hidden = self._hidden(peaks)
         errors = sigmoid(hidden @ self.output[:-1] + self.output[-1]) - labels
-        by_peak = errors[:, None] * self.output[:-1] * (hidden > 0)
+        by_peak = (errors[:, None] * self.output[:-1] * (hidden > 0)).reshape(peaks.shape)
 
-        # Only the window at which a filter peaked has any effect on the loss.
-        windows = padded[places[:, :, None] + np.arange(max(self.architecture.widths))]
-        inputs = self.embeddings[windows].sum(axis=3).reshape(*peaks.shape, -1)
-        by_kernel = np.einsum("tf,tfi->fi", by_peak, inputs) * _kernel_mask(self.architecture)
-        by_word = (by_peak[:, :, None] * self.kernels).reshape(*windows.shape[:3], 1, -1)
+        # Only the windows at which a filter peaked have any effect on the loss.
+        windows = padded[places[..., None] + np.arange(max(self.architecture.widths))]
+        inputs = self.embeddings[windows].sum(axis=-2).reshape(*peaks.shape, -1)
+        by_kernel = np.einsum("tpf,tpfi->fi", by_peak, inputs) * _kernel_mask(self.architecture)
+        by_word = (by_peak[..., None] * self.kernels).reshape(*windows.shape[:-1], 1, -1)
         used, positions = np.unique(windows, return_inverse=True)
         by_row = np.zeros((len(used), self.architecture.dimensions))
         np.add.at(by_row, positions.reshape(windows.shape), by_word)
         by_row[used == _PADDING] = 0
         by_output = np.append(errors @ hidden, errors.sum())
-        return by_kernel, by_peak.sum(axis=0), by_output, used, by_row
+        return by_kernel, by_peak.sum(axis=(0, 1)), by_output, used, by_row
+
+    def _hidden(self, peaks: np.ndarray) -> np.ndarray:
+        return np.maximum(peaks + self.biases, 0).reshape(len(peaks), len(self.output) - 1)
 
     def _rows(self, buckets: np.ndarray) -> np.ndarray:
         """The embedding rows of a matrix of buckets, worked out in slices to save memory."""
@@ -211,22 +221,22 @@ class ConvNet:
         return padded, starts
 
     def _pool(self, padded: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's highest response in each text, and where its window begins."""
-        widest, filters = max(self.architecture.widths), np.arange(len(self.kernels))
-        peaks = np.full((len(starts) - 1, len(filters)), -np.inf)
+        """The highest responses by text, rank and filter, and where their windows begin."""
+        widest, kept = max(self.architecture.widths), self.architecture.peaks
+        peaks = np.full((len(starts) - 1, kept, len(self.kernels)), -np.inf)
         places = np.zeros(peaks.shape, np.int64)
         for low in range(0, starts[-1], _WORDS_AT_ONCE):
             high = min(low + _WORDS_AT_ONCE, starts[-1])
             spelled = padded[low : high + widest - 1].T
             vectors = sum(self.embeddings.take(rows, axis=0) for rows in spelled)
             windows = np.hstack([vectors[shift : shift + high - low] for shift in range(widest)])
-            responses = self.kernels @ windows.T
-            for text in range(starts.searchsorted(low, "right") - 1, starts.searchsorted(high)):
-                begin, end = max(starts[text], low) - low, min(starts[text + 1], high) - low
-                best = begin + responses[:, begin:end].argmax(axis=1)
-                higher = responses[filters, best] > peaks[text]
-                peaks[text, higher] = responses[filters, best][higher]
-                places[text, higher] = low + best[higher]
+            texts = slice(starts.searchsorted(low, "right") - 1, starts.searchsorted(high))
+            begins = np.maximum(starts[texts] - low, 0)
+            found, found_at = _highest(self.kernels @ windows.T, begins, kept)
+            rivals = np.hstack([peaks[texts], found])
+            best = np.argsort(-rivals, axis=1, stable=True)[:, :kept]
+            peaks[texts] = np.take_along_axis(rivals, best, 1)
+            places[texts] = np.take_along_axis(np.hstack([places[texts], low + found_at]), best, 1)
         return peaks, places
 
     @classmethod
@@ -239,16 +249,35 @@ class ConvNet:
         mask = _kernel_mask(architecture)
         kernels = random.normal(0, 0.1, mask.shape)
         kernels[:, :: architecture.dimensions] += random.uniform(0, 1, (len(mask), 1))
+        output = random.uniform(0, 0.5, architecture.peaks * len(mask))
         return cls(
             architecture,
             known,
             embeddings.astype(np.float32),
             (kernels * mask).astype(np.float32),
             np.zeros(len(mask)),
-            np.append(random.uniform(0, 0.5, len(mask)), -1.0),
+            np.append(output / architecture.peaks, -1.0),
         )
 
 
+def _highest(responses: np.ndarray, begins: np.ndarray, kept: int) -> tuple[np.ndarray, np.ndarray]:
+    """Take the ``kept`` highest of each row of ``responses`` out of each run of its columns.
+
+    Returns them by run, rank and row, with their columns. Too short a run is filled up with -inf.
+    """
+    rows, width = responses.shape
+    lengths, firsts = np.diff(begins, append=width), np.arange(rows) * width + begins[:, None]
+    values, columns = [], []
+    for _ in range(kept):
+        best = np.maximum.reduceat(responses, begins, axis=1)
+        ties = np.flatnonzero(responses == np.repeat(best, lengths, axis=1))
+        taken = ties[ties.searchsorted(firsts)]
+        responses.put(taken, -np.inf)
+        values.append(best.T)
+        columns.append(taken % width)
+    return np.stack(values, axis=1), np.stack(columns, axis=1)
+
+
 def _kernel_mask(architecture: Architecture) -> np.ndarray:
     reach = np.repeat(architecture.widths, architecture.filters) * architecture.dimensions
     return np.arange(reach.max()) < reach[:, None]

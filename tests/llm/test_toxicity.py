@@ -44,11 +44,10 @@ def test_gradients_equal_finite_differences(monkeypatch):
     random, shape = np.random.default_rng(3), Architecture(dimensions=2, filters=2)
     mask = np.arange(6) < np.repeat([2, 4, 6], 2)[:, None]
     embeddings = np.vstack([np.zeros(2), random.normal(size=(9, 2))])
-    parameters = [random.normal(size=(6, 6)) * mask, random.normal(size=6), random.normal(size=7)]
+    parameters = [random.normal(size=(6, 6)) * mask, random.normal(size=6), random.normal(size=19)]
     network = ConvNet(shape, np.arange(9), embeddings, *parameters)
-    rows, counts, labels = random.integers(10, size=(25, 3)), np.array(
-        [20, 0, 1, 4]
-    ), np.arange(4) % 2
+    rows, counts = random.integers(10, size=(25, 3)), np.array([20, 0, 1, 4])
+    labels = np.arange(4) % 2
 
     def slope(parameter: np.ndarray, place: tuple) -> float:
         losses = []
@@ -68,9 +67,7 @@ def test_gradients_equal_finite_differences(monkeypatch):
 
 def test_wider_filters_learn_a_phrase_whose_words_are_harmless_apart():
     texts = [
-        text_with(n, "blue goat", words=8) if n % 2 else "goat " + text_with(
-            n, "", words=8
-        ) + " blue"
+        text_with(n, "blue goat", words=8) if n % 2 else f"goat {text_with(n, '', words=8)} blue"
         for n in range(600)
     ]
     labels = np.arange(600) % 2
@@ -78,6 +75,26 @@ def test_wider_filters_learn_a_phrase_whose_words_are_harmless_apart():
     assert ((network.probabilities(pa.array(texts[500:])) > 0.5) == labels[500:]).mean() > 0.95
 
 
+def test_pooling_keeps_the_highest_responses_of_each_run():
+    responses = np.array([[1.0, 5, 5, 2, 7, 0, 3], [4, 3, 2, 9, 1, 8, 8]])
+    values, columns = convnet._highest(responses, np.array([0, 4, 5]), 2)
+    assert values.tolist() == [[[5, 9], [5, 4]], [[7, 1], [-np.inf] * 2], [[3, 8], [0, 8]]]
+    assert columns.tolist() == [[[1, 3], [2, 0]], [[4, 4], [4, 4]], [[6, 5], [5, 6]]]
+
+
+def test_a_word_can_be_harmless_once_and_toxic_several_times(monkeypatch):
+    texts = [
+        " ".join(text_with(3 * n + k, "wibble" if k <= 2 * (n % 3) - 2 else "") for k in range(3))
+        for n in range(600)
+    ]
+    labels, unseen = (np.arange(600) % 3 == 2).astype(int), pa.array(texts[500:])
+    network = ConvNet.fit(pa.array(texts[:500]), labels[:500], Architecture(), epochs=40, seed=1)
+    scores = network.probabilities(unseen)
+    assert ((scores > 0.7) == labels[500:]).mean() > 0.95
+    monkeypatch.setattr(convnet, "_WORDS_AT_ONCE", 2)
+    assert network.probabilities(unseen[:6]) == pytest.approx(scores[:6], abs=1e-5)
+
+
 def test_unseen_documents_are_told_apart(spark, model):
     scored = model.score(documents(spark, ROWS[450:])).collect()
     assert all(row.flagged == (row.score >= 0.7) == (row.doc_id % 5 == 0) for row in scored)
@@ -140,8 +157,7 @@ def test_without_labelled_documents_every_score_is_a_half(spark):
 def test_the_job_is_accurate_on_held_out_labels(spark, data_dir):
     larger = data_dir.replace("sf0.001", "sf0.01")
     labels = spark.read.parquet(f"{larger}/labels.parquet")
-    held = queries.toxicity_scores(spark, larger).where("held_out").join(
-        labels, "doc_id"
-    ).toPandas()
+    scored = queries.toxicity_scores(spark, larger)
+    held = scored.where("held_out").join(labels, "doc_id").toPandas()
     assert held.predicted[held.toxic == 1].mean() > 0.75
     assert held.predicted[held.toxic == 0].mean() < 0.03
