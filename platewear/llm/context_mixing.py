@@ -1,9 +1,9 @@
 """The arithmetic of logistic context mixing (Mahoney, 2005), for many bytes at once.
 
-A byte is predicted bit by bit. Each *order* hashes that many preceding bytes, with the bits of the
-byte so far, to a cell that holds how often a 0 and a 1 followed. A mixer adds up the cells'
-log-odds with one of several weight sets, chosen by a gate. An adaptive probability map then refines
-the result.
+A byte is predicted bit by bit. Each *order* maps that many preceding bytes, with the bits of the
+byte so far, to a cell of their own that holds how often a 0 and a 1 followed. A mixer adds up the
+cells' log-odds with one of several weight sets, chosen by a gate. An adaptive probability map then
+refines the result.
 
 A byte and its context travel as one *window*: an integer whose lowest byte is the one to predict,
 with the preceding bytes above it.
@@ -18,6 +18,9 @@ import numpy as np
 
 # The cells of half a byte lie side by side in a slot: the 15 inner nodes of its binary tree.
 SLOT_CELLS = 16
+SLOT = np.dtype([("key", "<i8"), ("states", "<u2", (SLOT_CELLS,))])
+# How often a half byte had some value in the context of a slot.
+EVENT = np.dtype([("key", "<i8"), ("value", "u1"), ("count", "<f8")])
 
 # Counts are kept in a byte each: exact up to here, then in steps of 15%.
 _EXACT_COUNTS = 32
@@ -45,8 +48,11 @@ _LEARNING_RATE = 0.05
 _WINDOWS_PER_STEP = 512
 
 
-def slots(windows: np.ndarray, order: int, table_bits: int) -> np.ndarray:
-    """The first cell of the slots for the high (row 0) and low (row 1) half of each byte."""
+def slot_keys(windows: np.ndarray, order: int) -> np.ndarray:
+    """The keys of the slots for the high (row 0) and low (row 1) half of each byte.
+
+    Every step of the hash can be undone, so different contexts never have the same key.
+    """
     context = windows.view(np.uint64) & np.uint64((1 << 8 * (order + 1)) - 1)
     keys = np.stack([context >> np.uint64(8), context >> np.uint64(4)]) << np.uint64(4)
     keys |= np.array([[2 * order], [2 * order + 1]], np.uint64)
@@ -54,20 +60,30 @@ def slots(windows: np.ndarray, order: int, table_bits: int) -> np.ndarray:
     keys *= np.uint64(0xBF58476D1CE4E5B9)
     keys ^= keys >> np.uint64(29)
     keys *= np.uint64(0x94D049BB133111EB)
-    return (keys >> np.uint64(64 - table_bits)).view(np.int64)
+    return keys.view(np.int64)
 
 
-def half_byte_events(windows: np.ndarray, order: int, table_bits: int) -> np.ndarray:
-    """What each half of each byte teaches an order: its slot times 16 plus its value."""
-    return slots(windows, order, table_bits) * 16 + np.stack([windows >> 4 & 15, windows & 15])
+def half_byte_events(windows: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
+    """What the halves of the windows' last bytes teach an order, as distinct ``EVENT`` records."""
+    keys, slots = np.unique(slot_keys(windows, order).ravel(), return_inverse=True)
+    values = np.concatenate([windows >> 4 & 15, windows & 15])
+    distinct, codes = np.unique(slots * 16 + values, return_inverse=True)
+    events = np.empty(len(distinct), EVENT)
+    events["key"], events["value"] = keys[distinct // 16], distinct % 16
+    events["count"] = np.bincount(codes, np.tile(counts, 2))
+    return events
 
 
-def count_bits(bit_counts: np.ndarray, events: np.ndarray, counts: np.ndarray) -> None:
-    """Add :func:`half_byte_events` to a table with a row of (zeros, ones) per cell."""
-    slot, value = np.divmod(events, 16)
+def count_slots(events: np.ndarray) -> np.ndarray:
+    """Add up :func:`half_byte_events` to one ``SLOT`` record per key."""
+    keys, places = np.unique(events["key"], return_inverse=True)
+    bit_counts, values = np.zeros((len(keys) * SLOT_CELLS, 2)), events["value"]
     for place in range(4, 8):
-        cells = slot ^ _SLOT_NODE[place][value]
-        np.add.at(bit_counts.ravel(), 2 * cells + _BIT[place][value], counts)
+        cells = places * SLOT_CELLS + _SLOT_NODE[place][values]
+        np.add.at(bit_counts.ravel(), 2 * cells + _BIT[place][values], events["count"])
+    slots = np.empty(len(keys), SLOT)
+    slots["key"], slots["states"] = keys, to_states(bit_counts).reshape(-1, SLOT_CELLS)
+    return slots
 
 
 def to_states(bit_counts: np.ndarray) -> np.ndarray:
@@ -76,20 +92,46 @@ def to_states(bit_counts: np.ndarray) -> np.ndarray:
     return levels.astype(np.uint8).view("<u2").ravel()
 
 
+def places_in(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each of ``wanted`` stands in a sorted array, or -1 if it is missing."""
+    if not len(ordered):
+        return np.full(wanted.shape, -1)
+    places = np.searchsorted(ordered, wanted)
+    return np.where(ordered.take(places, mode="clip") == wanted, places, -1)
+
+
 @dataclass(frozen=True)
 class Predictors:
-    """The hashed bit predictors of all ``orders``, lowest first, in one table of states."""
+    """Bit predictors of the ``orders``, lowest first: a row of states for each of sorted ``keys``.
+
+    A last, empty row stands for all other contexts.
+    """
 
     orders: Sequence[int]
+    keys: np.ndarray
     table: np.ndarray
 
+    @classmethod
+    def of(cls, orders: Sequence[int], slots: np.ndarray) -> Predictors:
+        """The predictors that hold some ``SLOT`` records."""
+        order = np.argsort(slots["key"])
+        table = np.zeros((len(slots) + 1, SLOT_CELLS), "<u2")
+        table[:-1] = slots["states"][order]
+        return cls(orders, slots["key"][order], table)
+
+    def slots(self, keys: np.ndarray) -> np.ndarray:
+        """The ``SLOT`` records of those ``keys`` that are held."""
+        rows = places_in(self.keys, keys)
+        rows = rows[rows >= 0]
+        slots = np.empty(len(rows), SLOT)
+        slots["key"], slots["states"] = self.keys[rows], self.table[rows]
+        return slots
+
     def states(self, windows: np.ndarray) -> np.ndarray:
         """The state that each order holds for each bit position of each window."""
-        table_bits = len(self.table).bit_length() - 1
         nodes = _SLOT_NODE.take(windows & 255, axis=1).reshape(2, 4, -1)
-        found = [
-            self.table.take(slots(windows, k, table_bits)[:, None] ^ nodes) for k in self.orders
-        ]
+        rows = (places_in(self.keys, slot_keys(windows, order)) for order in self.orders)
+        found = [self.table.take(row[:, None] * SLOT_CELLS + nodes) for row in rows]
         return np.stack(found).reshape(len(self.orders), 8, -1)
 
     def states_before(self, windows: np.ndarray) -> np.ndarray:

@@ -3,21 +3,21 @@
 Learning covers every byte of the training texts, in three distributed steps:
 
 1. Tasks count the distinct windows of their texts, and Spark adds these up into one table.
-2. The windows are hashed into the bit predictors, whose table is built in independent stripes.
+2. The windows are counted into the bit predictors, which stay in a table with a slot per context.
 3. Learners stream over their share of the windows and train the mixer and the probability map
    online, predicting each byte without its own count. Their parameters are averaged.
 
 The model is frozen for scoring, so a text's score depends neither on other scored texts nor on how
-the table is partitioned.
+the table is partitioned. Only the costs of a fixed number of frequent windows are broadcast. The
+other windows of the scored texts get their costs from the same predictors, and are joined.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,46 +26,38 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewear.llm import context_mixing
-from platewear.llm.context_mixing import Mixer, Predictors
-from platewear.llm.tables import broadcast_model
+from platewear.llm.context_mixing import Mixer, Predictors, places_in
+from platewear.llm.predictor_table import PredictorTable
+from platewear.llm.tables import column, look_up, unpacked
 from platewear.llm.texts import Words, encode, measured, ranges, tally, text_of, to_bytes
-from platewear.session import shuffle_partitions
 from platewear.workspace import materialize
 
 ORDERS = (1, 2, 3, 4, 5)
-LARGEST_TABLE_BITS = 24
+FREQUENT_WINDOWS = 1_000_000
 
 _END = "\n"
 _LEAD_IN = 7
 _SLAB_BYTES = 4 << 20
-_STRIPE_BITS = 18
-_CELLS_PER_WINDOW = 32
-_WINDOWS_PER_LEARNER = 400_000
 _WINDOWS_AT_ONCE = 1024
-_SCORES = "n_bytes BIGINT, bits DOUBLE, bits_per_byte DOUBLE, score DOUBLE"
+_FREQUENT_PART = "n_bytes BIGINT, bits DOUBLE, rare ARRAY<BIGINT>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """A model of texts as their lower-cased (A to Z) words, one space apart, and an end mark."""
 
-    predictors: Broadcast
+    windows: DataFrame
+    predictors: PredictorTable
     mixer: Mixer
 
     @classmethod
     def fit(
-        cls,
-        documents: DataFrame,
-        text_column: str = "text",
-        orders: Sequence[int] = ORDERS,
-        largest_table_bits: int = LARGEST_TABLE_BITS,
+        cls, documents: DataFrame, text_column: str = "text", orders: Sequence[int] = ORDERS
     ) -> LanguageModel:
         """Learn from all rows, repeated ones included. Without rows, every byte costs 8 bits.
 
-        ``orders`` are two or more context lengths, from 0 to 7 bytes. The predictor table grows
-        with the corpus up to ``2 ** largest_table_bits`` cells of two bytes, which bounds the
-        broadcast. Beyond that, contexts share cells; none is left out.
+        ``orders`` are two or more context lengths, from 0 to 7 bytes. Every context keeps its own
+        counts, however many contexts there are.
         """
         orders = sorted(set(orders))
         if len(orders) < 2 or orders[0] < 0 or orders[-1] > _LEAD_IN:
@@ -74,38 +66,75 @@ class LanguageModel:
         count = partial(_count_windows, orders[-1])
         ddl = "window BIGINT, count BIGINT"
         windows = materialize(tally(texts, count, ddl, ["window"], _SLAB_BYTES))
-        distinct = windows.count()
-        table_bits = min((distinct * _CELLS_PER_WINDOW).bit_length(), largest_table_bits)
-        learners = max(1, math.ceil(distinct / _WINDOWS_PER_LEARNER))
-        windows = windows.withColumn("learner", F.pmod(F.xxhash64("window"), F.lit(learners)))
-        predictors = _count_predictors(windows, orders, max(table_bits, _STRIPE_BITS))
-        shared = broadcast_model(documents.sparkSession, predictors)
-        return cls(shared, _train_mixer(windows, shared, len(orders)))
+        predictors = PredictorTable.count(windows, orders)
+        return cls(windows, predictors, _train_mixer(windows, predictors))
 
-    def columns(self, text_column: str = "text") -> dict[str, Column]:
-        """``n_bytes`` as modelled, their ``bits`` and ``bits_per_byte``, and ``score``.
+    def score(
+        self,
+        documents: DataFrame,
+        text_column: str = "text",
+        frequent_windows: int = FREQUENT_WINDOWS,
+    ) -> DataFrame:
+        """Add ``n_bytes`` as modelled, their ``bits`` and ``bits_per_byte``, and ``score``.
 
         The score is the log10 probability of the whole text, however long. A null or wordless text
-        is just the end mark.
+        is just the end mark. ``frequent_windows`` changes only the plan.
         """
-        return measured(self._score, _SCORES, text_of(text_column), chunk_bytes=_SLAB_BYTES)
-
-    def score(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
-        """Add :meth:`columns` to every row."""
-        return documents.withColumns(self.columns(text_column))
-
-    def _score(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        predictors = self.predictors.value
-        sizes, bits = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-        for windows, lengths in _windows(texts, predictors.orders[-1]):
-            codes, distinct = encode(windows)
-            parts = np.array_split(distinct.to_numpy(), len(distinct) // _WINDOWS_AT_ONCE + 1)
-            costs = np.concatenate([self.mixer.bits(predictors, part) for part in parts])
-            starts = (np.cumsum(lengths) - lengths)[lengths > 0]
-            bits[lengths > 0] += np.add.reduceat(costs[codes], starts)
-            sizes += lengths
-        score = -bits * math.log10(2)
-        return {"n_bytes": sizes, "bits": bits, "bits_per_byte": bits / sizes, "score": score}
+        part = self.frequent_part(text_column, frequent_windows)
+        return self._with_rare_part(documents.select(F.struct("*"), part))
+
+    def frequent_part(
+        self, text_column: str = "text", frequent_windows: int = FREQUENT_WINDOWS
+    ) -> Column:
+        """The first half of :meth:`score`, after which the text need not be carried along."""
+        costs = self._costs(materialize(self._frequent(frequent_windows))).toArrow()
+        arrays = [values.to_numpy() for values in costs.sort_by("window").columns]
+        frequent = self.windows.sparkSession.sparkContext.broadcast(arrays)
+        measure = partial(_score_frequent, frequent, self.predictors.orders[-1])
+        part = measured(measure, _FREQUENT_PART, text_of(text_column), chunk_bytes=_SLAB_BYTES)
+        return F.struct(*(value.alias(name) for name, value in part.items()))
+
+    def complete(self, rows: DataFrame, part_column: str) -> DataFrame:
+        """Replace a column that holds :meth:`frequent_part` by the columns of :meth:`score`."""
+        record = F.struct(*(column(name) for name in rows.columns if name != part_column))
+        return self._with_rare_part(rows.select(record, column(part_column)))
+
+    def _with_rare_part(self, records_and_parts: DataFrame) -> DataFrame:
+        rows = records_and_parts.toDF("record", "part")
+        rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+        rare = rows.select("row", F.explode("part.rare").alias("window"))
+        costs = materialize(self._costs(materialize(rare.select("window").distinct())))
+        rare_part = look_up(rare, costs, "window", "row").groupBy("row").agg(F.sum("bits"))
+        bits = F.expr("part.bits + nvl(rare_bits, 0)")
+        scores = {
+            "n_bytes": F.col("part.n_bytes"),
+            "bits": bits,
+            "bits_per_byte": bits / F.col("part.n_bytes"),
+            "score": -bits * math.log10(2),
+        }
+        return unpacked(rows.join(rare_part.toDF("row", "rare_bits"), "row", "left"), scores)
+
+    def _frequent(self, limit: int) -> DataFrame:
+        """At most ``limit`` windows: those above the lowest frequency class that does not fit."""
+        frequency_class = F.floor(4 * F.log2("count"))
+        lowest, windows = math.inf, 0
+        for level, count in sorted(self.windows.groupBy(frequency_class).count().collect())[::-1]:
+            windows += count
+            if windows <= limit:
+                lowest = level
+        return self.windows.where(frequency_class >= lowest).select("window")
+
+    def _costs(self, windows: DataFrame) -> DataFrame:
+        """The ``bits`` of each ``window`` of a checkpointed table of distinct ones."""
+        mixer = self.mixer
+
+        def cost(share: pa.Table, predictors: Predictors) -> pa.Table:
+            own = np.sort(share["window"].to_numpy())
+            parts = np.array_split(own, len(own) // _WINDOWS_AT_ONCE + 1)
+            bits = np.concatenate([mixer.bits(predictors, part) for part in parts])
+            return pa.table({"window": own, "bits": bits})
+
+        return self.predictors.apply(windows, cost, "window BIGINT, bits DOUBLE")
 
 
 def _windows(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -129,67 +158,35 @@ def _count_windows(order: int, chunk: pa.RecordBatch) -> Iterator[dict]:
         yield {"window": distinct, "count": counts}
 
 
-def _count_predictors(windows: DataFrame, orders: Sequence[int], table_bits: int) -> Predictors:
-    def parcels(share: pa.Table) -> pa.Table:
-        return _parcels(share["window"].to_numpy(), share["count"].to_numpy(), orders, table_bits)
-
-    stripes = (
-        _by_learner(windows)
-        .applyInArrow(parcels, "stripe BIGINT, events BINARY, counts BINARY")
-        .repartition(shuffle_partitions(windows.sparkSession), "stripe")
-        .sortWithinPartitions("stripe")
-        .mapInArrow(_build_stripes, "stripe BIGINT, states BINARY")
-    )
-    table = np.zeros((1 << (table_bits - _STRIPE_BITS), 1 << _STRIPE_BITS), "<u2")
-    for stripe, states in stripes.collect():
-        table[stripe] = np.frombuffer(states, "<u2")
-    return Predictors(orders, table.ravel())
-
-
-def _by_learner(windows: DataFrame):
-    spread = windows.repartition(shuffle_partitions(windows.sparkSession), "learner")
-    return spread.groupBy("learner")
-
-
-def _parcels(
-    windows: np.ndarray, counts: np.ndarray, orders: Sequence[int], table_bits: int
-) -> pa.Table:
-    """What the windows add to the predictors, summed up and packed by stripe of the table."""
-    rows = []
-    for order in orders:
-        events = context_mixing.half_byte_events(windows, order, table_bits)
-        events, codes = np.unique(events.ravel(), return_inverse=True)
-        totals = np.bincount(codes, np.tile(counts, 2))
-        stripes, within = np.divmod(events, context_mixing.SLOT_CELLS << _STRIPE_BITS)
-        present, starts = np.unique(stripes, return_index=True)
-        parts = (np.split(values, starts[1:]) for values in (within.astype(np.int32), totals))
-        rows += [
-            {"stripe": int(stripe), "events": some.tobytes(), "counts": sums.tobytes()}
-            for stripe, some, sums in zip(present, *parts)
-        ]
-    return pa.Table.from_pylist(rows)
-
-
-def _build_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parcels = (parcel for batch in batches for parcel in batch.to_pylist())
-    for stripe, own in groupby(parcels, key=lambda parcel: parcel["stripe"]):
-        bit_counts = np.zeros((1 << _STRIPE_BITS, 2))
-        for parcel in own:
-            events = np.frombuffer(parcel["events"], np.int32)
-            context_mixing.count_bits(bit_counts, events, np.frombuffer(parcel["counts"]))
-        states = context_mixing.to_states(bit_counts).tobytes()
-        yield pa.record_batch({"stripe": [stripe], "states": [states]})
-
-
-def _train_mixer(windows: DataFrame, predictors: Broadcast, inputs: int) -> Mixer:
-    def learn(share: pa.Table) -> pa.Table:
+def _score_frequent(frequent: Broadcast, order: int, texts: pa.Array) -> dict:
+    known, known_bits = frequent.value
+    sizes, rare_counts = np.zeros((2, len(texts)), np.int64)
+    bits, rare = np.zeros(len(texts)), []
+    for windows, lengths in _windows(texts, order):
+        codes, distinct = encode(windows)
+        places, costs = places_in(known, distinct.to_numpy()), np.zeros(len(distinct))
+        costs[places >= 0] = known_bits[places[places >= 0]]
+        ends, missing = np.cumsum(lengths), np.flatnonzero((places < 0)[codes])
+        bits[lengths > 0] += np.add.reduceat(costs[codes], (ends - lengths)[lengths > 0])
+        sizes += lengths
+        rare_counts += np.diff(np.searchsorted(missing, ends), prepend=0)
+        rare.append(windows[missing])
+    offsets = np.concatenate([[0], np.cumsum(rare_counts)])
+    lists = pa.ListArray.from_arrays(offsets, np.concatenate(rare))
+    return {"n_bytes": sizes, "bits": bits, "rare": lists}
+
+
+def _train_mixer(windows: DataFrame, table: PredictorTable) -> Mixer:
+    inputs = len(table.orders)
+
+    def learn(share: pa.Table, predictors: Predictors) -> pa.Table:
         share = share.sort_by("window").take(np.random.default_rng(0).permutation(len(share)))
         mixer = Mixer.untrained(inputs)
-        seen = mixer.learn(predictors.value, share["window"].to_numpy(), share["count"].to_numpy())
+        seen = mixer.learn(predictors, share["window"].to_numpy(), share["count"].to_numpy())
         used = np.flatnonzero(seen)
         return pa.table({"place": used, "value": mixer.parameters[used]})
 
-    learned = _by_learner(windows).applyInArrow(learn, "place BIGINT, value FLOAT")
+    learned = table.apply(windows, learn, "place BIGINT, value FLOAT")
     mixer = Mixer.untrained(inputs)
     for place, value in learned.groupBy("place").avg("value").collect():
         mixer.parameters[place] = value

@@ -127,8 +127,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = read(spark, data_dir, "documents"), _held_out(7, 2)
     baseline = UnigramModel.fit(documents, ~held_out)
     model = LanguageModel.fit(documents.where(~held_out))
-    carried = {"doc_id": F.col("doc_id"), "held_out": held_out, **model.columns()}
-    return baseline.score(documents, carried).selectExpr(
+    carried = {"doc_id": F.col("doc_id"), "held_out": held_out, "part": model.frequent_part()}
+    return model.complete(baseline.score(documents, carried), "part").selectExpr(
         "doc_id",
         "held_out",
         "n_tokens",

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from platewear.llm import context_mixing, language_model, queries
+from platewear.llm import context_mixing, language_model, predictor_table, queries
 from platewear.llm.language_model import LanguageModel
 from platewear.llm.unigrams import UnigramModel
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes, words_of
@@ -41,9 +41,22 @@ def windows_of(text: str | None) -> np.ndarray:
     )
 
 
+def all_predictors(model: LanguageModel) -> context_mixing.Predictors:
+    packed = b"".join(row.slots for row in model.predictors.stripes.collect())
+    slots = np.frombuffer(packed, context_mixing.SLOT)
+    return context_mixing.Predictors.of(model.predictors.orders, slots)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    return LanguageModel.fit(documents(spark, TRAINING))
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(predictor_table, "_WINDOWS_PER_STRIPE", 1000)
+        return LanguageModel.fit(documents(spark, TRAINING))
+
+
+@pytest.fixture(scope="module")
+def predictors(model):
+    return all_predictors(model)
 
 
 @pytest.mark.parametrize("frequent_words", [20, 100_000])
@@ -57,32 +70,48 @@ def test_unigram_scores_are_exact_however_few_words_are_broadcast(spark, frequen
     assert np.array(sorted(found.drop("id").collect())) == pytest.approx(np.array(sorted(expected)))
 
 
-def test_the_predictors_hold_the_bit_counts_of_their_contexts(model):
+def test_the_predictors_hold_the_bit_counts_of_their_contexts(predictors):
     windows = np.concatenate([windows_of(text) for _, text in TRAINING])
     asked = np.unique(windows)[::40]
-    states = model.predictors.value.states(asked)[-1]
+    states = predictors.states(asked)[-1]
     agreeing = []
     for window, state in zip(asked, states[-1]):
         zeros, ones = (np.count_nonzero(windows == window & ~1 | bit) for bit in (0, 1))
         agreeing.append(state == context_mixing.to_states(np.array([[zeros, ones]]))[0])
-    # The others share their cell with another context.
-    assert np.mean(agreeing) > 0.7
+    assert all(agreeing)
+
+
+def test_unseen_contexts_have_no_counts(predictors):
+    assert not predictors.states(windows_of(prose(1, 500, "bb"))[5:])[-1].any()
+
+
+def test_there_is_a_slot_for_every_context(model, predictors):
+    windows = np.concatenate([windows_of(text) for _, text in TRAINING])
+    by_order = [windows % 256 ** (order + 1) for order in predictors.orders]
+    contexts = sum(len(np.unique(own >> shift)) for own in by_order for shift in (8, 4))
+    assert len(predictors.keys) == contexts
+    assert model.predictors.stripes.count() == math.ceil(len(np.unique(windows)) / 1000) > 1
 
 
-def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
+def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, predictors):
     for context in (b"\n\n\n\n\n", b" taro", b"\xff\x00q~7"):
         windows = (int.from_bytes(context) << 8) + np.arange(256)
-        bits = model.mixer.bits(model.predictors.value, windows)
+        bits = model.mixer.bits(predictors, windows)
         assert (2.0**-bits).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_a_score_is_the_sum_over_all_bytes_of_the_text(spark, model, monkeypatch):
+@pytest.mark.parametrize("frequent_windows", [0, 500, 1_000_000])
+def test_a_score_is_the_sum_over_all_bytes_of_the_text(
+    spark, model, predictors, monkeypatch, as_if_large, frequent_windows
+):
+    monkeypatch.setattr(predictor_table, "_WINDOWS_PER_SHARE", 2000)
     monkeypatch.setattr(language_model, "_SLAB_BYTES", 20_000)
     rows = odd_rows()
-    scored = model.score(with_clashes(documents(spark, rows), "score", "bits")).collect()
+    corpus = with_clashes(documents(spark, rows), "score", "bits", "part", "row", "window")
+    scored = model.score(corpus, frequent_windows=frequent_windows).collect()
     assert len(scored) == len(rows)
     for row in scored:
-        bits = model.mixer.bits(model.predictors.value, windows_of(row.text))
+        bits = model.mixer.bits(predictors, windows_of(row.text))
         assert (row.n_bytes, row.bits_per_byte) == (len(bits), pytest.approx(bits.mean()))
         assert row.score == pytest.approx(-bits.sum() * math.log10(2))
 
@@ -102,9 +131,9 @@ def test_unseen_prose_is_cheaper_than_other_text_and_training_the_mixer_pays(spa
     assert own < cost(replace(model, mixer=context_mixing.Mixer.untrained(5)))[0]
 
 
-def test_the_model_does_not_depend_on_the_partitioning(spark, model, many_slices):
+def test_the_model_does_not_depend_on_the_partitioning(spark, model, predictors, many_slices):
     again = LanguageModel.fit(documents(spark, TRAINING[::-1]).repartition(3))
-    assert np.array_equal(again.predictors.value.table, model.predictors.value.table)
+    assert np.array_equal(all_predictors(again).table, predictors.table)
     assert np.array_equal(again.mixer.parameters, model.mixer.parameters)
 
 
@@ -112,7 +141,8 @@ def test_without_training_rows_every_byte_costs_eight_bits(spark):
     empty = documents(spark, [])
     blank = LanguageModel.fit(empty)
     assert blank.score(documents(spark, [(1, "abc")])).first().bits_per_byte == pytest.approx(8)
-    assert UnigramModel.fit(empty, F.lit(True)).score(empty, blank.columns()).collect() == []
+    begun = UnigramModel.fit(empty, F.lit(True)).score(empty, {"part": blank.frequent_part()})
+    assert blank.complete(begun, "part").collect() == []
 
 
 def test_the_job_learns_from_the_documents_that_are_not_held_out(spark, data_dir):
