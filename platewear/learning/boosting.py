@@ -1,9 +1,7 @@
 """Gradient-boosted trees under squared loss, many models at a time.
 
 Each tree is grown on the exact error that all trees before it leave. A pass over the rows sums the
-residuals per node and bin and adds one level to the current tree of every model. If the rows are so
-few that a root fits a task, the models are dealt out to tasks instead. Both ways give the same
-trees.
+residuals per node and bin and adds one level to the current tree of every model.
 """
 
 from __future__ import annotations
@@ -22,7 +20,7 @@ from platewear.learning.bins import NO_SPLIT, Bins
 from platewear.learning.partials import Batches, Partial
 from platewear.learning.splits import LabelScale
 from platewear.learning.training import TrainingSet
-from platewear.learning.trees import Block, TreeEnsembleModel
+from platewear.learning.trees import TreeEnsembleModel
 from platewear.workspace import cached, materialize
 
 # Residuals are checkpointed this often. In between, tasks apply the newer trees on the fly.
@@ -85,37 +83,10 @@ def _boosted(training: TrainingSet, models: Sequence[Boosting]) -> list[_Fit]:
     fits = [
         _Fit(model, scale.to_units(training.mean_label(model.held_out)), []) for model in models
     ]
-    grow = _grow_in_tasks if trees.has_small_root(training) else _grow_in_passes
-    grow(training, fits, training.bins(), scale)
+    _grow_in_passes(training, fits, training.bins(), scale)
     return fits
 
 
-def _grow_in_tasks(training: TrainingSet, fits: list[_Fit], bins: Bins, scale: LabelScale) -> None:
-    rows, lanes = training.in_single_task_lanes(len(fits))
-
-    def trees_of(fit: _Fit, block: Block) -> Iterator[_Tree]:
-        model, seen = fit.settings, block.folds != fit.settings.held_out
-        keys, binned = block.keys[seen], block.binned[seen]
-        residual, cells = block.labels[seen] - fit.start, np.asfortranarray(bins.cells(binned))
-        for number in range(model.trees):
-            tree, at = _Tree.empty(model.max_depth), np.ones(len(keys), int)
-            amounts = scale.amounts(residual, model.draws(keys, number))
-            for _ in range(model.max_depth):
-                found = splits.best_splits(splits.histogram(at, cells, amounts, bins), bins, scale)
-                tree.add_level(found, model.learning_rate)
-                at = tree.descend(at, 1, bins, binned)
-            residual -= tree.value[at]
-            yield tree
-
-    def grow(batches: Batches) -> Iterator[Partial]:
-        block = trees.read_lane(batches, bins, scale)
-        for key in range(block.lane, len(fits), lanes):
-            yield key, [tuple(tree) for tree in trees_of(fits[key], block)]
-
-    for key, grown in partials.collect_partials(partials.to_partials(rows, grow)):
-        fits[key].trees.extend(map(_Tree._make, grown))
-
-
 def _grow_in_passes(training: TrainingSet, fits: list[_Fit], bins: Bins, scale: LabelScale) -> None:
     rows, lanes = training.in_lanes(len(fits))
 

@@ -2,8 +2,7 @@
 
 The open nodes of the crowns are small. They are gathered into *packs* of a bounded number of rows,
 Spark brings each pack's rows together, and the task that receives them grows those subtrees to
-their full depth. Where the roots themselves are small, each task receives the rows once and grows
-all its trees from them.
+their full depth.
 """
 
 from __future__ import annotations
@@ -58,9 +57,7 @@ class Growth(NamedTuple):
 
 def growth_below(batch: CrownBatch) -> Growth:
     """How to grow everything below the open nodes of the crowns."""
-    grown, bins, scale, rows, lanes, bare = batch
-    if bare:
-        return Growth(rows, lanes, partial(_from_roots, grown, bins, scale, lanes))
+    grown, bins, scale, rows, lanes = batch
     cores = rows.sparkSession.sparkContext.defaultParallelism
     pack_of_node, count = _assign_packs(grown, cores)
 
@@ -77,18 +74,6 @@ def growth_below(batch: CrownBatch) -> Growth:
     )
 
 
-def _from_roots(
-    grown: list[Crown], bins: Bins, scale: LabelScale, lanes: int, batches: Batches
-) -> Iterator[Subtrees]:
-    block = trees.read_lane(batches, bins, scale)
-    pack = _Pack(block.keys, block.labels, block.binned, bins.cells(block.binned), bins, scale)
-    for place in range(block.lane, len(grown), lanes):
-        crown = grown[place]
-        draws = np.stack([own for _, own in crown.samples(block, bins, crown.nodes["open"])])
-        roots, rows = np.nonzero((draws > 0) | (block.folds == crown.forest.held_out))
-        yield from _in_parts(place, crown, pack, roots, rows, draws[roots, rows])
-
-
 def _from_packs(
     grown: list[Crown], bins: Bins, scale: LabelScale, batches: Batches
 ) -> Iterator[Subtrees]:

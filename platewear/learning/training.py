@@ -128,12 +128,6 @@ class TrainingSet:
         lanes = max(1, min(models, cores // self.partitions, _MOST_LANES))
         return union_all(self.rows.selectExpr("*", f"{n} AS lane") for n in range(lanes)), lanes
 
-    def in_single_task_lanes(self, models: int) -> tuple[DataFrame, int]:
-        """Like :meth:`in_lanes`, but each lane is one partition. For rows known to fit a task."""
-        lanes = min(models, self.spark.sparkContext.defaultParallelism)
-        rows = self.rows.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
-        return rows.repartitionById(lanes, "lane"), lanes
-
 
 def with_inputs(rows: DataFrame, inputs: str, layout: Layout) -> DataFrame:
     """Add the stored array ``inputs`` in both forms. Spark computes only the one that is read."""

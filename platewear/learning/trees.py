@@ -56,17 +56,6 @@ def read_blocks(batches: Batches, bins: Bins, scale: LabelScale) -> Iterator[Blo
             )
 
 
-def has_small_root(training: TrainingSet) -> bool:
-    """Whether a root is already small enough for a task, so that no shared pass is needed."""
-    return training.size <= SUBTREE_ROWS[1]
-
-
-def read_lane(batches: Batches, bins: Bins, scale: LabelScale) -> Block:
-    """One partition of :meth:`TrainingSet.in_single_task_lanes`, as a single block."""
-    lanes, *columns = zip(*read_blocks(batches, bins, scale))
-    return Block(lanes[0], *map(np.concatenate, columns))
-
-
 def label_scale(training: TrainingSet) -> LabelScale:
     """The scale on which trees count the labels of ``training``."""
     training.require_rows()

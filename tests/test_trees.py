@@ -11,6 +11,7 @@ from platewear.learning import (
     boosting,
     crowns,
     forest,
+    partials,
     selection,
     splits,
     subtrees,
@@ -155,12 +156,17 @@ def test_shallow_trees_over_many_rows_are_grown_without_moving_a_row(rows, monke
     assert subtrees.growth_below(batch).source.count() == 0
 
 
-def test_small_roots_get_their_rows_once_per_task_however_many_trees_there_are(rows):
-    def rows_moved(tree_count: int) -> int:
-        (batch,) = crowns.grow_crowns(rows, rows.bins(), [crowns.Forest(trees=tree_count)])
-        return subtrees.growth_below(batch).source.count()
+@pytest.mark.parametrize("fit", [forest.fit_forest, boosting.fit_boosting])
+def test_roots_are_split_from_all_partitions_however_few_the_rows(rows, monkeypatch, fit):
+    reduce_by_key, senders = partials.reduce_by_key, []
 
-    assert rows_moved(500) == rows_moved(5000)
+    def watched(histograms, **how):
+        senders.append(histograms.selectExpr("spark_partition_id()").distinct().count())
+        return reduce_by_key(histograms, **how)
+
+    monkeypatch.setattr(partials, "reduce_by_key", watched)
+    fit(rows, trees=1, max_depth=1)
+    assert senders == [rows.partitions] == [3]
 
 
 def test_one_extreme_label_leaves_the_other_predictions_accurate(spark):
@@ -215,13 +221,14 @@ def test_boosting_is_textbook_boosting(rows, monkeypatch, subtree_rows):
     assert predictions(model, rows) == pytest.approx(expected, abs=1e-5)
 
 
-def test_shared_passes_give_the_models_that_single_tasks_give(rows, monkeypatch):
+def test_shared_passes_give_the_models_that_single_tasks_give(spark, rows, monkeypatch):
     models = [
         boosting.Boosting(trees=4, max_depth=3, subsample=0.8, held_out=1),
         boosting.Boosting(trees=3, max_depth=1, learning_rate=0.7, held_out=2),
     ]
-    in_tasks = boosting.held_out_errors(rows, models)
-    monkeypatch.setattr(trees, "SUBTREE_ROWS", (1, 1))
+    undivided = training_set(spark, INPUTS, LABELS)
+    assert undivided.partitions == 1
+    in_tasks = [boosting.held_out_errors(undivided, [model])[0] for model in models]
     monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 5)
     for in_passes, expected in zip(boosting.held_out_errors(rows, models), in_tasks):
         assert in_passes == pytest.approx(expected, rel=1e-12)
