@@ -8,22 +8,17 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
-from itertools import groupby
-from operator import itemgetter
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
 Partial = tuple[int, Any]
 
-# A task merges at most this many partials of one key, and at most this many are collected unmerged.
-FAN_IN = 128
-_MOST_COLLECTED = 16
+# Spark's aggregation tree is made deep enough for about this many partials to meet in one place.
+FAN_IN = 16
 
 
 def matrix_of(column: pa.Array) -> np.ndarray:
@@ -52,22 +47,6 @@ def read_partials(batches: Batches) -> Iterator[Partial]:
             yield key, pickle.loads(payload.as_buffer())
 
 
-def read_groups(batches: Batches) -> Iterator[tuple[int, Iterator]]:
-    """Each key of a :func:`regrouped` partition, with its values one at a time."""
-    for key, partials in groupby(read_partials(batches), itemgetter(0)):
-        yield key, map(itemgetter(1), partials)
-
-
-def regrouped(partials: DataFrame, tasks: int, tasks_per_key: int = 1) -> DataFrame:
-    """Deal the keys out to ``tasks`` in turn, and put each task's partials in key order."""
-    seat = f"key * {tasks_per_key} + spark_partition_id() % {tasks_per_key}"
-    return (
-        partials.selectExpr("*", f"int(({seat}) % {tasks}) AS task")
-        .repartitionById(tasks, F.expr("task"))
-        .sortWithinPartitions("key")
-    )
-
-
 def reduce_by_key(
     partials: DataFrame,
     keys: int,
@@ -77,29 +56,19 @@ def reduce_by_key(
 ) -> dict[int, Any]:
     """Merge each key's partials from ``sources`` partitions, ``finish`` them and collect that.
 
-    Merging runs as a tree, so no task receives a partial from every partition of a large table.
+    Several keys are merged side by side. A single key would leave all merging to one task, so its
+    partials are aggregated as a tree.
     """
-    if keys * sources <= _MOST_COLLECTED:
-        collected = sorted(collect_partials(partials), key=itemgetter(0))
-        return {
-            key: finish(key, reduce(merge, map(itemgetter(1), group)))
-            for key, group in groupby(collected, itemgetter(0))
-        }
-
-    def merged(batches: Batches) -> Iterator[Partial]:
-        return ((key, reduce(merge, values)) for key, values in read_groups(batches))
-
-    def finished(batches: Batches) -> Iterator[Partial]:
-        return ((key, finish(key, value)) for key, value in merged(batches))
-
-    most_tasks = max(sources, partials.sparkSession.sparkContext.defaultParallelism)
-    while sources > FAN_IN:
-        sources = math.ceil(sources / FAN_IN)
-        tasks = sources * min(keys, math.ceil(most_tasks / sources))
-        partials = to_partials(regrouped(partials, tasks, sources), merged)
-    return dict(collect_partials(to_partials(regrouped(partials, min(keys, most_tasks)), finished)))
-
-
-def collect_partials(partials: DataFrame) -> list[Partial]:
-    """Collect partials whose number and size the caller has bounded."""
-    return [(key, pickle.loads(payload)) for key, payload in partials.collect()]
+    values = partials.rdd.mapValues(pickle.loads)
+    if keys > 1:
+        tasks = min(keys, max(sources, values.context.defaultParallelism))
+        merged = values.reduceByKey(merge, tasks)
+        return merged.map(lambda pair: (pair[0], finish(*pair))).collectAsMap()
+
+    def united(first: dict, second: dict) -> dict:
+        shared = {key: merge(first[key], second[key]) for key in first.keys() & second.keys()}
+        return first | second | shared
+
+    depth = max(1, math.ceil(math.log(sources, FAN_IN)))
+    totals = values.map(lambda pair: dict([pair])).treeAggregate({}, united, united, depth)
+    return {key: finish(key, value) for key, value in totals.items()}

@@ -16,8 +16,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from platewear.learning import partials, splits, trees
+from platewear.learning import splits, trees
 from platewear.learning.bins import Bins
 from platewear.learning.crowns import Crown, CrownBatch
 from platewear.learning.partials import Batches
@@ -69,9 +70,8 @@ def growth_below(batch: CrownBatch) -> Growth:
 
     tasks = max(1, min(count, 4 * cores), count // _PACKS_PER_TASK)
     parcels = (rows if count else rows.limit(0)).mapInArrow(deal, _PARCELS)
-    return Growth(
-        partials.regrouped(parcels, tasks), tasks, partial(_from_packs, grown, bins, scale)
-    )
+    packs = parcels.repartitionById(tasks, F.expr("int(key)")).sortWithinPartitions("key")
+    return Growth(packs, tasks, partial(_from_packs, grown, bins, scale))
 
 
 def _from_packs(

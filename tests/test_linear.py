@@ -4,6 +4,7 @@ from operator import add
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.regression import LinearRegression
 
 from platewear.learning import linear, moments, partials, selection, training, tuning
@@ -129,3 +130,18 @@ def test_partials_are_merged_through_a_tree_of_tasks(spark, monkeypatch):
 
     parts = partials.to_partials(spark.range(100, numPartitions=11), sums)
     assert partials.reduce_by_key(parts, keys=2, sources=11, merge=add) == {0: 2450, 1: 2500}
+
+
+@pytest.mark.parametrize(("keys", "method"), [(1, "treeAggregate"), (3, "reduceByKey")])
+def test_spark_merges_the_partials(spark, monkeypatch, keys, method):
+    original, calls = getattr(RDD, method), []
+    monkeypatch.setattr(RDD, method, lambda *given: calls.append(method) or original(*given))
+    monkeypatch.setattr(partials, "FAN_IN", 3)
+
+    def numbers(batches):
+        return ((5 + n % keys, n) for batch in batches for n in batch["id"].to_pylist())
+
+    parts = partials.to_partials(spark.range(9, numPartitions=11), numbers)
+    found = partials.reduce_by_key(parts, keys, 11, add, lambda key, total: (key, total))
+    assert found == {5 + n: (5 + n, sum(range(n, 9, keys))) for n in range(keys)}
+    assert calls == [method]
