@@ -62,7 +62,6 @@ _A_WORD = -1
 _SHARE_LEVELS = 255
 _COUNTS = "language STRING, character_class INT, level INT, word STRING, count BIGINT"
 _REPEAT_WINDOW = 3
-_MASS_COPIES = 1000
 
 
 @dataclass(frozen=True)
@@ -98,13 +97,13 @@ class QualityRules:
     language_column: str = "lang"
 
     def profiles(self, documents: DataFrame) -> Profiles:
-        """Count the profiles over all documents that pass the base rules.
+        """Count the profiles over all distinct texts that pass the base rules.
 
-        A text that makes up more than a thousandth of the rows counts once, so that a flood of
-        copies cannot define its language. Equally common words are taken in code point order.
+        A text counts once for its language however many rows hold it, so that copies cannot define
+        a language. Equally common words are taken in code point order.
         """
         rows = documents.select(text_of(self.text_column), text_of(self.language_column))
-        rows = _without_mass_copies(rows.toDF("text", "language"))
+        rows = _without_copies(rows.toDF("text", "language"))
         keys = ["language", "character_class", "level", "word"]
         counts = materialize(tally(rows, self._count, _COUNTS, keys))
         words = counts.where(f"character_class = {_A_WORD} AND language != ''")
@@ -273,9 +272,10 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _without_mass_copies(rows: DataFrame) -> DataFrame:
-    """Only ``_MASS_COPIES`` texts can each exceed that part of the rows, so the list is short."""
-    digest = F.xxhash64("text")
-    sizes = rows.groupBy(digest).count().where(F.col("count") > max(1, rows.count() / _MASS_COPIES))
-    flooding = digest.isin([found for found, _ in sizes.collect()])
-    return rows.where(~flooding).union(rows.where(flooding).distinct())
+def _without_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows. Only those whose digest is repeated have to be compared in full."""
+    digested = rows.withColumn("digest", F.xxhash64(*rows.columns))
+    repeated = materialize(digested.groupBy("digest").count().where("count > 1"))
+    marked = look_up(digested, repeated, "digest")
+    single = marked.where("count IS NULL").select(*rows.columns)
+    return single.union(marked.where("count IS NOT NULL").select(*rows.columns).distinct())

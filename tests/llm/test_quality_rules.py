@@ -9,6 +9,8 @@ import pytest
 
 from platewear.llm import queries
 from platewear.llm.quality_rules import QualityRules, jensen_shannon
+from platewear.llm.tables import BROADCAST_BYTES_SETTING
+from platewear.session import session_settings
 from tests.comparing import records
 from tests.llm.corpus import documents, junk, odd_rows, prose, with_clashes, words_of
 
@@ -107,6 +109,15 @@ def test_a_flood_of_copies_does_not_define_its_language(spark, as_if_large):
     assert records(kept.select("doc_id", "kept")) == [(n, "clash") for n in range(60)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "1000000"])
+def test_a_text_counts_once_however_large_the_table_is(spark, profiles, broadcast_bytes):
+    too_short = [(1000 + n, f"note {n}") for n in range(4000)]
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        padded = QualityRules().profiles(documents(spark, ROWS + CLEAN[:20] + too_short))
+    assert dict(padded.languages.collect()) == dict(profiles.languages.collect())
+    assert padded.all_classes.tolist() == profiles.all_classes.tolist()
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert QualityRules().assess(documents(spark, [])).collect() == []
 
