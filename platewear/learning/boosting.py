@@ -1,13 +1,15 @@
 """Gradient-boosted trees under squared loss, many models at a time.
 
 Each tree is grown on the exact error that all trees before it leave. A pass over the rows sums the
-residuals per node and bin and adds one level to the current tree of every model.
+residuals per node and bin and adds one level to the current tree of every model. Only the smaller
+side of each split is summed; the other is what that leaves of their parent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache, partial
 from itertools import batched
 from typing import NamedTuple
 
@@ -16,16 +18,22 @@ from pyspark.sql import DataFrame
 
 from platewear.functions.randomness import DEFAULT_SEED
 from platewear.learning import partials, splits, trees
-from platewear.learning.bins import NO_SPLIT, Bins
+from platewear.learning.bins import NO_SPLIT, WHOLE_CELL, Bins
 from platewear.learning.partials import Batches, Partial
-from platewear.learning.splits import LabelScale
+from platewear.learning.splits import Histogram, LabelScale
 from platewear.learning.training import TrainingSet
-from platewear.learning.trees import TreeEnsembleModel
-from platewear.workspace import cached, materialize
+from platewear.learning.trees import Descent, TreeEnsembleModel
+from platewear.workspace import RollingCheckpoint, cached
 
 # Residuals are checkpointed this often. In between, tasks apply the newer trees on the fly.
 _PASSES_PER_CHECKPOINT = 35
 
+# Models share their passes as long as the histograms of their widest levels have no more cells.
+_MOST_CELLS_PER_PASS = 2_000_000
+
+# A stored record has the residuals of one block under this many models, which keeps it small.
+_MODELS_PER_RECORD = 24
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -38,11 +46,10 @@ class Boosting:
     seed: int = DEFAULT_SEED
     held_out: int = -1
 
-    def draws(self, keys: np.ndarray, tree: int) -> np.ndarray | int:
-        """Which rows the subsample of a tree holds."""
-        if self.subsample >= 1:
-            return 1
-        return splits.lottery(keys, np.array([tree]), self.seed)[0] < self.subsample * 2**16
+
+def _subsample(keys: np.ndarray, share: float, seed: int, tree: int) -> np.ndarray:
+    """Which rows the subsample of a tree holds."""
+    return splits.lottery(keys, np.array([tree]), seed)[0] < share * 2**16
 
 
 class _Tree(NamedTuple):
@@ -59,15 +66,12 @@ class _Tree(NamedTuple):
         self.cell[found["node"]] = found["cell"]
         self.value.reshape(-1, 2)[found["node"]] = np.rint(learning_rate * found["means"])
 
-    def descend(self, at: np.ndarray, levels: int, bins: Bins, binned: np.ndarray) -> np.ndarray:
-        rows = np.arange(len(binned))
-        for _ in range(levels):
-            at = 2 * at + bins.go_right(self.cell[at], binned, rows)
-        return at
+    def paths(self, depth: int, descent: Descent) -> np.ndarray:
+        return descent.paths([self.cell[1 << level : 2 << level] for level in range(depth)])
 
-    def predictions(self, bins: Bins, binned: np.ndarray) -> np.ndarray:
+    def predictions(self, descent: Descent) -> np.ndarray:
         depth = len(self.cell).bit_length() - 2
-        return self.value[self.descend(np.ones(len(binned), int), depth, bins, binned)]
+        return self.value[1 << depth :].take(self.paths(depth, descent))
 
 
 class _Fit(NamedTuple):
@@ -83,33 +87,57 @@ def _boosted(training: TrainingSet, models: Sequence[Boosting]) -> list[_Fit]:
     fits = [
         _Fit(model, scale.to_units(training.mean_label(model.held_out)), []) for model in models
     ]
-    _grow_in_passes(training, fits, training.bins(), scale)
+    bins, together, cells = training.bins(), [], 0
+    for fit in fits:
+        widest = (bins.cell_count << fit.settings.max_depth) // 2
+        if together and cells + widest > _MOST_CELLS_PER_PASS:
+            _grow_in_passes(training, together, bins, scale)
+            together, cells = [], 0
+        together.append(fit)
+        cells += widest
+    _grow_in_passes(training, together, bins, scale)
     return fits
 
 
 def _grow_in_passes(training: TrainingSet, fits: list[_Fit], bins: Bins, scale: LabelScale) -> None:
     rows, lanes = training.in_lanes(len(fits))
+    sources, subsampled = training.pass_tasks * lanes, any(f.settings.subsample < 1 for f in fits)
 
     def first_residuals(batches: Batches) -> Iterator[Partial]:
         for block in trees.read_blocks(batches, bins, scale):
-            residuals = {
-                key: block.labels[block.folds != fits[key].settings.held_out] - fits[key].start
-                for key in range(block.lane, len(fits), lanes)
-            }
-            yield 0, (block.keys, block.folds, block.binned, residuals)
+            keys, columns = block.keys if subsampled else None, np.ascontiguousarray(block.binned.T)
+            for own in batched(range(block.lane, len(fits), lanes), _MODELS_PER_RECORD):
+                residuals = {key: block.labels - fits[key].start for key in own}
+                yield own[0], (keys, block.folds, columns, residuals)
 
-    state, settled = materialize(partials.to_partials(rows, first_residuals)), [0] * len(fits)
     passes = range(max(fit.settings.trees * fit.settings.max_depth for fit in fits))
-    for stretch in batched(passes, _PASSES_PER_CHECKPOINT):
-        if stretch[0]:
-            steps = _steps(fits, settled, stretch[0])
-            state = _with_new_residuals(state, steps, bins)
-            settled = [steps[key].number if key in steps else 0 for key in range(len(fits))]
-        with cached(state):
-            for done in stretch:
-                steps = _steps(fits, settled, done)
-                for key, found in _next_splits(state, training, steps, bins, scale).items():
-                    steps[key].tree.add_level(found, fits[key].settings.learning_rate)
+    settled, above = [0] * len(fits), {}
+    with RollingCheckpoint() as stored:
+        state = stored.advance(partials.to_partials(rows, first_residuals))
+        for stretch in batched(passes, _PASSES_PER_CHECKPOINT):
+            if stretch[0]:
+                steps = _steps(fits, settled, stretch[0])
+                state = stored.advance(_with_new_residuals(state, steps, bins))
+                settled = [steps[key].number if key in steps else 0 for key in range(len(fits))]
+            with cached(state):
+                for done in stretch:
+                    steps = _steps(fits, settled, done)
+                    sides = {key: above[key].smaller for key in steps if steps[key].level}
+                    for key, part in _histograms(state, sources, steps, sides, bins, scale):
+                        step = steps[key]
+                        found = above[key].children(part, bins) if step.level else part
+                        above[key] = step.split(found, bins, scale)
+
+
+class _Level(NamedTuple):
+    """The histogram of a level that is split, and each node's ``smaller`` side: 1 is the right."""
+
+    histogram: Histogram
+    smaller: np.ndarray
+
+    def children(self, of_smaller: Histogram, bins: Bins) -> Histogram:
+        names = 2 * np.arange(len(self.smaller)) + np.array([self.smaller, 1 - self.smaller])
+        return splits.merge_histograms(*splits.divided(self.histogram, of_smaller, names, bins))
 
 
 class _Step(NamedTuple):
@@ -121,11 +149,19 @@ class _Step(NamedTuple):
     tree: _Tree
     recent: list[_Tree]
 
-    def residual(self, stored: np.ndarray, bins: Bins, binned: np.ndarray) -> np.ndarray:
+    def residual(self, stored: np.ndarray, descent: Descent) -> np.ndarray:
         for tree in self.recent:
-            stored = stored - tree.predictions(bins, binned)
+            stored = stored - tree.predictions(descent)
         return stored
 
+    def split(self, histogram: Histogram, bins: Bins, scale: LabelScale) -> _Level:
+        """Add the level to the tree, from the histogram of its nodes as counted from the left."""
+        found, smaller = splits.best_splits(histogram, bins, scale), np.zeros(1 << self.level, int)
+        smaller[found["node"]] = found["sizes"].argmin(axis=1)
+        found["node"] += 1 << self.level
+        self.tree.add_level(found, self.settings.learning_rate)
+        return _Level(histogram, smaller)
+
 
 def _steps(fits: list[_Fit], settled: list[int], passes_done: int) -> dict[int, _Step]:
     """What each unfinished model does in the next pass. Begins a tree where one is due."""
@@ -139,46 +175,71 @@ def _steps(fits: list[_Fit], settled: list[int], passes_done: int) -> dict[int,
     return steps
 
 
-def _next_splits(
-    state: DataFrame, training: TrainingSet, steps: dict[int, _Step], bins: Bins, scale: LabelScale
-) -> dict[int, np.ndarray]:
-    """One pass: the best split of every deepest node of each model's current tree."""
-
-    def histograms(batches: Batches) -> Iterator[Partial]:
-        held = {}
-        for _, (keys, folds, all_binned, residuals) in partials.read_partials(batches):
-            cells = bins.cells(all_binned)
-            for key in residuals.keys() & steps.keys():
-                step, seen = steps[key], folds != steps[key].settings.held_out
-                binned, draws = all_binned[seen], step.settings.draws(keys[seen], step.number)
-                at = step.tree.descend(np.ones(len(binned), int), step.level, bins, binned)
-                amounts = scale.amounts(step.residual(residuals[key], bins, binned), draws)
-                found = splits.histogram(at, cells[seen], amounts, bins)
-                held[key] = splits.merge_histograms(held[key], found) if key in held else found
-        yield from held.items()
-
-    return partials.reduce_by_key(
-        partials.to_partials(state, histograms),
-        keys=len(steps),
-        sources=training.partitions,
+def _histograms(
+    state: DataFrame,
+    sources: int,
+    steps: dict[int, _Step],
+    sides: dict[int, np.ndarray],
+    bins: Bins,
+    scale: LabelScale,
+) -> Iterator[tuple[int, Histogram]]:
+    """One pass: each model's histogram of its root, or of the given ``sides`` of its last splits.
+
+    They travel as one histogram, in which each model has a range of nodes.
+    """
+    widths = [len(sides[key]) if key in sides else 1 for key in steps]
+    firsts = np.cumsum([0, *widths]) * bins.cell_count
+
+    def of_block(
+        keys: np.ndarray | None, folds: np.ndarray, columns: np.ndarray, residuals: dict
+    ) -> Iterator[Histogram]:
+        descent, subsample = Descent(bins, columns.T), cache(partial(_subsample, keys))
+        cells = np.insert(columns, 0, WHOLE_CELL, axis=0)
+        for (key, step), first in zip(steps.items(), firsts):
+            if key not in residuals:
+                continue
+            model, at = step.settings, step.tree.paths(step.level, descent)
+            counted = folds != model.held_out
+            if model.subsample < 1:
+                counted &= subsample(model.subsample, model.seed, step.number)
+            if key in sides:
+                counted &= (sides[key][:, None] == (0, 1)).take(at)
+            rows = np.flatnonzero(counted)
+            amounts = scale.amounts(step.residual(residuals[key], descent).take(rows))
+            found = splits.histogram(at.take(rows) >> 1, cells.take(rows, axis=1).T, amounts, bins)
+            yield found[0] + first, found[1]
+
+    def of_partition(batches: Batches) -> Iterator[Partial]:
+        held: dict[int, Histogram] = {}
+        for group, block in partials.read_partials(batches):
+            if found := list(of_block(*block)):
+                earlier = [held[group]] if group in held else []
+                held[group] = splits.merge_histograms(*earlier, *found)
+        if held:
+            yield 0, splits.merge_histograms(*held.values())
+
+    keys, sums = partials.reduce_by_key(
+        partials.to_partials(state, of_partition),
+        keys=1,
+        sources=sources,
         merge=splits.merge_histograms,
-        finish=lambda key, found: splits.best_splits(found, bins, scale),
-    )
+    )[0]
+    cuts = np.searchsorted(keys, firsts)
+    for key, first, own in zip(steps, firsts, map(slice, cuts, cuts[1:])):
+        yield key, (keys[own] - first, sums[:, own])
 
 
 def _with_new_residuals(state: DataFrame, steps: dict[int, _Step], bins: Bins) -> DataFrame:
     """Take finished trees out of the stored residuals, and drop those of finished models."""
 
     def subtract(batches: Batches) -> Iterator[Partial]:
-        for _, (keys, folds, binned, residuals) in partials.read_partials(batches):
-            left = {
-                key: step.residual(residuals[key], bins, binned[folds != step.settings.held_out])
-                for key, step in steps.items()
-                if key in residuals
-            }
-            yield 0, (keys, folds, binned, left)
+        for group, (keys, folds, columns, residuals) in partials.read_partials(batches):
+            if own := residuals.keys() & steps.keys():
+                descent = Descent(bins, columns.T)
+                left = {key: steps[key].residual(residuals[key], descent) for key in own}
+                yield group, (keys, folds, columns, left)
 
-    return materialize(partials.to_partials(state, subtract))
+    return partials.to_partials(state, subtract)
 
 
 def fit_boosting(training: TrainingSet, **settings) -> TreeEnsembleModel:
@@ -211,13 +272,13 @@ def held_out_errors(training: TrainingSet, models: Sequence[Boosting]) -> list[n
         for block in trees.read_blocks(batches, bins, scale):
             for key in range(block.lane, len(models), lanes):
                 held_out = block.folds == models[key].held_out
-                binned, labels = block.binned[held_out], block.labels[held_out]
-                staged = np.cumsum([tree.predictions(bins, binned) for tree in fits[key].trees], 0)
+                descent, labels = Descent(bins, block.binned[held_out]), block.labels[held_out]
+                staged = np.cumsum([tree.predictions(descent) for tree in fits[key].trees], 0)
                 totals[key] = totals.get(key, 0) + ((fits[key].start + staged - labels) ** 2).sum(1)
         yield from totals.items()
 
     totals = partials.reduce_by_key(
-        partials.to_partials(rows, squared_errors), len(models), training.partitions, np.add
+        partials.to_partials(rows, squared_errors), len(models), training.pass_tasks, np.add
     )
     return [
         totals[key] * scale.unit**2 / training.folds[model.held_out].rows

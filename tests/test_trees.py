@@ -19,7 +19,7 @@ from platewear.learning import (
     trees,
     tuning,
 )
-from platewear.learning.bins import NO_SPLIT
+from platewear.learning.bins import NO_SPLIT, WHOLE_CELL
 from platewear.learning.large_forest import LargeForestModel
 from platewear.learning.layout import Layout
 from tests.building import predictions, training_set
@@ -247,6 +247,40 @@ def test_leaves_are_fitted_to_the_exact_remaining_error(rows):
     assert remaining.std() < 0.4
 
 
+def test_boosting_counts_only_the_smaller_side_of_each_split(rows, monkeypatch):
+    reduce_by_key, cell_count, counted = partials.reduce_by_key, rows.bins().cell_count, []
+
+    def watched(histograms, **how):
+        ((keys, sums),) = (merged := reduce_by_key(histograms, **how)).values()
+        counted.append(sums[0, keys % cell_count == WHOLE_CELL].sum())
+        return merged
+
+    monkeypatch.setattr(partials, "reduce_by_key", watched)
+    boosting.fit_boosting(rows, trees=1, max_depth=3)
+    assert counted[0] == 1500
+    assert [0 < count <= 750 for count in counted[1:]] == [True, True]
+
+
+def test_boosted_models_are_the_same_however_many_share_their_passes(rows, monkeypatch):
+    models = [boosting.Boosting(2, max_depth=1 + fold % 2, held_out=fold) for fold in range(3)]
+    together = boosting.held_out_errors(rows, models)
+    monkeypatch.setattr(boosting, "_MOST_CELLS_PER_PASS", 3 * rows.bins().cell_count)
+    monkeypatch.setattr(boosting, "_MODELS_PER_RECORD", 1)
+    monkeypatch.setattr(training, "_MOST_LANES", 1)
+    apart = np.array(boosting.held_out_errors(rows, models))
+    assert apart == pytest.approx(np.array(together), rel=1e-12)
+
+
+@pytest.mark.parametrize("size", [0, 1499])
+def test_rows_take_the_same_paths_as_bits_and_one_by_one(rows, size):
+    bins, random = rows.bins(), np.random.default_rng(0)
+    binned, levels, expected = bins.encode(INPUTS[:size]), [], np.zeros(size, int)
+    for level in range(10):
+        levels.append(random.choice([NO_SPLIT, *range(2, bins.cell_count)], 1 << level))
+        expected = 2 * expected + bins.go_right(levels[-1][expected], binned, np.arange(size))
+        assert trees.Descent(bins, binned).paths(levels).tolist() == expected.tolist()
+
+
 def test_subsampling_costs_little_accuracy(rows):
     whole = boosting.Boosting(trees=10, max_depth=3, held_out=1)
     on_all, subsampled = boosting.held_out_errors(rows, [whole, replace(whole, subsample=0.8)])
