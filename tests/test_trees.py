@@ -200,6 +200,21 @@ def test_histograms_of_billions_of_rows_give_the_same_splits_in_any_order(rows):
     assert forwards["mean"][1] == pytest.approx(exact_mean, rel=1e-15)
 
 
+@pytest.mark.parametrize("parents", [3, 400])
+def test_the_tally_of_the_next_level_is_the_histogram_of_its_rows(rows, parents):
+    bins, scale, random = rows.bins(), trees.label_scale(rows), np.random.default_rng(0)
+    cells, amounts = bins.cells(bins.encode(INPUTS)), scale.amounts(scale.to_units(LABELS))
+    at, is_larger = np.arange(1500) % parents, np.arange(1500) >= 500
+    is_open = random.random((2, parents)) < 0.7
+    children = at + parents * is_larger
+    kept = np.flatnonzero(is_open.take(children))
+    tally = splits.Tally.of(at, cells, amounts, bins).below(is_larger, amounts, is_open, kept)
+    keys, sums = splits.histogram(children[kept], cells[kept], amounts[:, kept], bins)
+    assert tally.cells.tolist() == (keys % bins.cell_count).tolist()
+    assert tally.sums.tolist() == sums.tolist()
+    assert tally.cells[tally.places.T].tolist() == cells[kept].tolist()
+
+
 def test_coded_text_gives_the_trees_of_its_expanded_indicators(spark):
     layout, stored = Layout(2, (11, 300)), INPUTS[:, [2, 3, 0, 1]]
     coded = training_set(spark, stored, LABELS, layout)
