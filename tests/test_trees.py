@@ -1,7 +1,8 @@
 """Forests and boosting against trees that are grown naively on the rows."""
 
 from dataclasses import replace
-from functools import partial, reduce
+from functools import cache, partial, reduce
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -169,6 +170,35 @@ def test_roots_are_split_from_all_partitions_however_few_the_rows(rows, monkeypa
     assert senders == [rows.partitions] == [3]
 
 
+@pytest.fixture
+def shuffles_on_disk(spark, monkeypatch):
+    """Let each tree be a wave, and count the shuffles that have been added when a wave begins."""
+    manager, counts = spark._jsc.sc().env().blockManager().diskBlockManager(), []
+    folders = [Path(name) for name in manager.localDirsString()]
+
+    def shuffles() -> set[str]:
+        return {path.name.split("_")[1] for top in folders for path in top.glob("*/shuffle_*")}
+
+    def watched(batch):
+        counts.append(len(shuffles() - at_first()))
+        return subtrees.growth_below(batch)
+
+    def begin() -> list[int]:
+        monkeypatch.setattr(trees, "WAVE_BYTES_PER_CORE", 1)
+        monkeypatch.setattr(forest, "growth_below", watched)
+        return counts
+
+    at_first = cache(shuffles)
+    return begin
+
+
+def test_importances_are_summed_in_waves_that_leave_no_rows_on_disk(rows, shuffles_on_disk):
+    importances = partial(forest.forest_importances, rows, range(6), crowns.Forest(trees=3))
+    expected, counts = importances(), shuffles_on_disk()
+    assert importances() == pytest.approx(expected, rel=1e-12)
+    assert counts == [0, 0, 0]
+
+
 def test_one_extreme_label_leaves_the_other_predictions_accurate(spark):
     inputs, labels = INPUTS.copy(), SIGNAL + 4
     inputs[0, 5], labels[0] = 2, 2e9
