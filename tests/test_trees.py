@@ -199,6 +199,13 @@ def test_importances_are_summed_in_waves_that_leave_no_rows_on_disk(rows, shuffl
     assert counts == [0, 0, 0]
 
 
+def test_held_out_errors_are_summed_in_waves_that_leave_no_rows_on_disk(rows, shuffles_on_disk):
+    fits = [crowns.Forest(trees=2, held_out=fold) for fold in (0, 3)]
+    expected, counts = forest.held_out_errors(rows, fits), shuffles_on_disk()
+    assert forest.held_out_errors(rows, fits) == pytest.approx(expected, rel=1e-12)
+    assert counts == [0, 0, 0, 0]
+
+
 def test_one_extreme_label_leaves_the_other_predictions_accurate(spark):
     inputs, labels = INPUTS.copy(), SIGNAL + 4
     inputs[0, 5], labels[0] = 2, 2e9
