@@ -206,6 +206,14 @@ def test_held_out_errors_are_summed_in_waves_that_leave_no_rows_on_disk(rows, sh
     assert counts == [0, 0, 0, 0]
 
 
+def test_a_forest_is_grown_and_scored_in_waves(rows, monkeypatch, shuffles_on_disk):
+    monkeypatch.setattr(trees, "SUBTREE_ROWS", (400, 400))
+    expected, counts = predictions(forest.fit_forest(rows, trees=3), rows), shuffles_on_disk()
+    monkeypatch.setattr(forest, "MOST_BROADCAST_BYTES", 100)
+    assert predictions(forest.fit_forest(rows, trees=3), rows) == pytest.approx(expected, abs=1e-12)
+    assert counts == [0, 0, 0]
+
+
 def test_one_extreme_label_leaves_the_other_predictions_accurate(spark):
     inputs, labels = INPUTS.copy(), SIGNAL + 4
     inputs[0, 5], labels[0] = 2, 2e9
