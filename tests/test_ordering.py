@@ -6,6 +6,7 @@ import pytest
 
 from platewear.operators import ordering, skew, timelines
 from platewear.operators.look_backs import EarlierSummary, Lag, Latest, Summary
+from platewear.session import session_settings
 from tests.building import table
 from tests.comparing import assert_same_rows, records
 
@@ -117,6 +118,23 @@ def test_rows_with_keys_ignores_repeated_and_null_keys(spark, many_slices, event
     assert_same_rows(found, events.where("entity = 1"))
 
 
+def test_rows_are_not_shuffled_to_meet_a_few_keys(spark, many_slices):
+    rows = spark.range(100).selectExpr("id", "id % 10 AS entity")
+    found = skew.rows_with_keys(rows, spark.range(2).toDF("entity"), "entity", spread_by="id")
+    assert len(found.collect()) == 20
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_meet_many_keys_in_a_shuffled_join(spark, many_slices, events, monkeypatch):
+    monkeypatch.setattr(skew, "_MOST_BROADCAST_KEY_BYTES", 0)
+    keys = table(spark, "entity INT", [(1,), (1,), (None,)])
+    with session_settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"}):
+        found = skew.rows_with_keys(events, keys, "entity", spread_by="number")
+        found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(found, events.where("entity = 1"))
+
+
 def test_the_comparison_used_here_notices_a_difference(events):
     with pytest.raises(AssertionError):
         assert_same_rows(events, events.withColumn("value", events.value + 1e-5))
