@@ -64,5 +64,5 @@ def refresh_features(features: KeyedTable, measurements: KeyedTable, raw: RawTab
     touched = versions.select("element_id").union(replaced.select("element_id"))
     related = rows_with_keys(current, touched, "element_id", spread_by="id")
     affected = materialize(related.unionByName(versions.where("element_id IS NULL")))
-    rows = materialize(prior_table(raw.with_measurements(affected)))
-    features.upsert(rows, replaced.join(rows, "id", "left_anti"), version=pending[-1])
+    removed = replaced.join(prior_table(raw.with_measurements(versions), ["id"]), "id", "left_anti")
+    features.upsert(prior_table(raw.with_measurements(affected)), removed, version=pending[-1])

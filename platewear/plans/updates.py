@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platewear.features import columns, updates
 from platewear.features.tables import prior_table
+from platewear.session import side_by_side
 from platewear.sources.keyed_table import KeyedTable
 from platewear.sources.schemas import MEASUREMENT_UPDATES, MEASUREMENTS
-from platewear.sources.tables import RawTables, read_table
+from platewear.sources.tables import ReusedTables, read_table
 from platewear.workspace import output_path
 
 
@@ -26,11 +29,12 @@ def refresh_feature_table(
 
     The merged measurements are kept beside it, so exports can come one at a time and in any order.
     """
-    raw = RawTables.read(spark, data_dir)
+    raw = ReusedTables.read(spark, data_dir)
     table = KeyedTable(spark, output_path(spark, output, "features"), ["id"])
+    steps = {"measurements": partial(_merged_measurements, spark, data_dir, output)}
     if not table.exists():
-        table.create(prior_table(raw))
-    updates.refresh_features(table, _merged_measurements(spark, data_dir, output), raw)
+        steps["features"] = partial(table.create, prior_table(raw))
+    updates.refresh_features(table, side_by_side(spark, steps)["measurements"], raw)
     return table.read().selectExpr("id", *columns.MAIN)
 
 

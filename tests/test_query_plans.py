@@ -11,7 +11,7 @@ from platewear.operators import correlation, flattening
 from platewear.plans import feature_tables_sql
 from platewear.plans.documents import SOIL_LAYERS
 from platewear.session import session_settings
-from platewear.sources.tables import RawTables
+from platewear.sources.tables import RawTables, ReusedTables
 from platewear.workspace import materialize
 from tests.comparing import assert_same_rows, run_sql
 from tests.odd_tables import reading, write_tables
@@ -55,6 +55,14 @@ def test_copies_are_dropped_without_shuffling_documents(spark, data_dir, plan_of
     assert not re.search(r"\bobj(_new)?#", "".join(steps))
 
 
+def test_reused_tables_parse_nothing_but_the_measurements_again(spark, odd_dir):
+    raw = ReusedTables.read(spark, odd_dir)
+    expected = prior_table(RawTables.read(spark, odd_dir))
+    again = prior_table(raw.with_measurements(raw.measurements))
+    assert again.inputFiles() == raw.measurements.inputFiles()
+    assert_same_rows(again, expected)
+
+
 def test_correlations_do_not_multiply_rows(spark, plan_of):
     rows = spark.range(9).selectExpr("id AS a", "id % 2 AS b")
     assert "Generate" not in plan_of(correlation.correlation_triangle(rows, ["a", "b"]))
