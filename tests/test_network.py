@@ -1,5 +1,7 @@
 """The gated neural network."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -28,6 +30,20 @@ def test_the_gradient_matches_finite_differences():
         assert (above - below) / 2 == pytest.approx((slope * nudge).sum(), rel=1e-4, abs=0)
 
 
+def test_steps_are_those_of_adam_and_allocate_no_arrays():
+    gradients = np.random.default_rng(0).normal(size=(3, 50_000))
+    state, spare, expected, mean, square = np.zeros((3, 50_000)), np.zeros(50_000), 0, 0, 0
+    for step, gradient in enumerate(gradients, start=1):
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
+        expected -= 0.01 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        tracemalloc.start()
+        network._adam_step(state, gradient, spare, 0.01, step)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert peak < gradient.nbytes
+    np.testing.assert_allclose(state[0], expected, atol=1e-12)
+
+
 def test_learners_on_several_partitions_predict_unseen_rows(spark, monkeypatch):
     monkeypatch.setattr(training, "_MOST_ROWS_PER_PARTITION", 1000)
     inputs = np.random.default_rng(1).normal(size=(3300, 3))
