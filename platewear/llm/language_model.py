@@ -9,7 +9,7 @@ Learning covers every byte of the training texts, in three distributed steps:
 
 The model is frozen for scoring, so a text's score depends neither on other scored texts nor on how
 the table is partitioned. Only the costs of a fixed number of frequent windows are broadcast. The
-other windows of the scored texts get their costs from the same predictors, and are joined.
+other windows of the scored texts get their costs from the same predictors, in packed parcels.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from platewear.llm.context_mixing import Mixer, Predictors, places_in
 from platewear.llm.predictor_table import PredictorTable
-from platewear.llm.tables import column, look_up, unpacked
+from platewear.llm.tables import column, unpacked
 from platewear.llm.texts import Words, encode, measured, ranges, tally, text_of, to_bytes
 from platewear.workspace import materialize
 
@@ -102,9 +102,8 @@ class LanguageModel:
     def _with_rare_part(self, records_and_parts: DataFrame) -> DataFrame:
         rows = records_and_parts.toDF("record", "part")
         rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-        rare = rows.select("row", F.explode("part.rare").alias("window"))
-        costs = materialize(self._costs(materialize(rare.select("window").distinct())))
-        rare_part = look_up(rare, costs, "window", "row").groupBy("row").agg(F.sum("bits"))
+        rare = rows.selectExpr("row", "part.rare AS windows")
+        rare_part = self.predictors.totals(rare, partial(_bits, self.mixer))
         bits = F.expr("part.bits + nvl(rare_bits, 0)")
         scores = {
             "n_bytes": F.col("part.n_bytes"),
@@ -130,13 +129,16 @@ class LanguageModel:
 
         def cost(share: pa.Table, predictors: Predictors) -> pa.Table:
             own = np.sort(share["window"].to_numpy())
-            parts = np.array_split(own, len(own) // _WINDOWS_AT_ONCE + 1)
-            bits = np.concatenate([mixer.bits(predictors, part) for part in parts])
-            return pa.table({"window": own, "bits": bits})
+            return pa.table({"window": own, "bits": _bits(mixer, predictors, own)})
 
         return self.predictors.apply(windows, cost, "window BIGINT, bits DOUBLE")
 
 
+def _bits(mixer: Mixer, predictors: Predictors, windows: np.ndarray) -> np.ndarray:
+    parts = np.array_split(windows, len(windows) // _WINDOWS_AT_ONCE + 1)
+    return np.concatenate([mixer.bits(predictors, part) for part in parts])
+
+
 def _windows(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The windows of all bytes, in slabs of bounded size, and how many belong to each text."""
     joined = Words.of(pc.ascii_lower(texts)).joined()

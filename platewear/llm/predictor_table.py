@@ -14,9 +14,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from platewear.learning.splits import scrambled
 from platewear.llm import context_mixing
 from platewear.llm.context_mixing import EVENT, SLOT, Predictors
 from platewear.session import shuffle_partitions
@@ -24,6 +26,7 @@ from platewear.workspace import materialize
 
 _WINDOWS_PER_STRIPE = 25_000
 _WINDOWS_PER_SHARE = 400_000
+_ROWS_PER_LOT = 4096
 
 
 @dataclass(frozen=True)
@@ -60,10 +63,56 @@ class PredictorTable:
         self, windows: DataFrame, work: Callable[[pa.Table, Predictors], pa.Table], ddl: str
     ) -> DataFrame:
         """Run ``work`` on each share of checkpointed, distinct ``windows`` and its predictors."""
+        shares = _in_shares(windows, windows.count())
+        return self._on_shares(shares, lambda share: share["window"].to_numpy(), work, ddl)
+
+    def totals(
+        self, lists: DataFrame, cost: Callable[[Predictors, np.ndarray], np.ndarray]
+    ) -> DataFrame:
+        """For each ``row`` with any ``windows``, the ``total`` of their ``cost``.
+
+        ``lists`` is checkpointed. Neighbouring rows form a *lot*, which asks for each of its
+        windows once, in one parcel per share. A share works out a cost once for all its lots.
+        """
+        lists = lists.where("size(windows) > 0").selectExpr("*", f"row div {_ROWS_PER_LOT} AS lot")
+        share_count = _share_count(lists.selectExpr("nvl(sum(size(windows)), 0)").first()[0])
+
+        def ask(lot: pa.Table) -> pa.Table:
+            number, own = lot["lot"][0].as_py(), _distinct(_listed(lot))
+            return pa.Table.from_pylist(
+                [
+                    {"share": share, "lot": number, "windows": packed}
+                    for share, packed in _by_stripe(own, scrambled(own), share_count)
+                ]
+            )
+
+        def asked_for(share: pa.Table) -> np.ndarray:
+            return _distinct(_unpacked(share["windows"], np.int64))
+
+        def answer(share: pa.Table, predictors: Predictors) -> pa.Table:
+            own = asked_for(share)
+            costs = cost(predictors, own).astype(float)
+            parcels = (np.frombuffer(packed, np.int64) for packed in share["windows"].to_pylist())
+            found = [costs[np.searchsorted(own, windows)].tobytes() for windows in parcels]
+            return share.drop_columns("share").append_column("costs", pa.array(found))
+
+        lots = _grouped(lists, "lot")
+        asked = materialize(lots.applyInArrow(ask, "share BIGINT, lot BIGINT, windows BINARY"))
+        ddl = "lot BIGINT, windows BINARY, costs BINARY"
+        answers = _grouped(self._on_shares(asked, asked_for, answer, ddl), "lot")
+        return lots.cogroup(answers).applyInArrow(_add_up, "row BIGINT, total DOUBLE")
+
+    def _on_shares(
+        self,
+        rows: DataFrame,
+        windows_of: Callable[[pa.Table], np.ndarray],
+        work: Callable[[pa.Table, Predictors], pa.Table],
+        ddl: str,
+    ) -> DataFrame:
         orders, stripe_count = self.orders, self.stripe_count
 
         def ask(share: pa.Table) -> pa.Table:
-            number, own = share["share"][0].as_py(), share["window"].to_numpy()
+            number, own = share["share"][0].as_py(), windows_of(share)
             keys = np.concatenate([_distinct(context_mixing.slot_keys(own, k)) for k in orders])
             return pa.Table.from_pylist(
                 [
@@ -75,16 +124,31 @@ class PredictorTable:
         def run(share: pa.Table, answers: pa.Table) -> pa.Table:
             return work(share, Predictors.of(orders, _unpacked(answers["slots"], SLOT)))
 
-        shares = _grouped(_in_shares(windows, windows.count()), "share")
+        shares = _grouped(rows, "share")
         asked = shares.applyInArrow(ask, "stripe BIGINT, share BIGINT, keys BINARY")
         met = _grouped(asked, "stripe").cogroup(_grouped(self.stripes, "stripe"))
         answered = met.applyInArrow(partial(_answer, orders), "share BIGINT, slots BINARY")
         return shares.cogroup(_grouped(answered, "share")).applyInArrow(run, ddl)
 
 
+def _share_count(windows: int) -> int:
+    return max(1, math.ceil(windows / _WINDOWS_PER_SHARE))
+
+
 def _in_shares(windows: DataFrame, distinct: int) -> DataFrame:
-    shares = max(1, math.ceil(distinct / _WINDOWS_PER_SHARE))
-    return windows.selectExpr("*", f"pmod(xxhash64(window), {shares}) AS share")
+    return windows.selectExpr("*", f"pmod(xxhash64(window), {_share_count(distinct)}) AS share")
+
+
+def _listed(lot: pa.Table) -> np.ndarray:
+    return pc.list_flatten(lot["windows"]).to_numpy()
+
+
+def _add_up(lot: pa.Table, answers: pa.Table) -> pa.Table:
+    places = pc.index_in(_listed(lot), pa.array(_unpacked(answers["windows"], np.int64)))
+    costs = _unpacked(answers["costs"], float)[places.to_numpy()]
+    lengths = pc.list_value_length(lot["windows"]).to_numpy()
+    totals = np.add.reduceat(costs, np.cumsum(lengths) - lengths)
+    return pa.table({"row": lot["row"], "total": totals})
 
 
 def _grouped(rows: DataFrame, key: str) -> GroupedData:

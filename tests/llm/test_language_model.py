@@ -116,6 +116,18 @@ def test_a_score_is_the_sum_over_all_bytes_of_the_text(
         assert row.score == pytest.approx(-bits.sum() * math.log10(2))
 
 
+def test_rare_windows_are_scored_without_a_row_for_each(spark, model, predictors, monkeypatch):
+    monkeypatch.setattr(predictor_table, "_ROWS_PER_LOT", 3)
+    monkeypatch.setattr(predictor_table, "_WINDOWS_PER_SHARE", 2000)
+    copies = documents(spark, [(n, prose(900 + n % 4, 30)) for n in range(40)])
+    scored = model.score(copies, frequent_windows=0)
+    assert "Generate" not in scored._jdf.queryExecution().executedPlan().toString()
+    found = sorted(scored.collect())
+    assert [row.doc_id for row in found] == list(range(40))
+    expected = [model.mixer.bits(predictors, windows_of(row.text)).sum() for row in found]
+    assert [row.bits for row in found] == pytest.approx(expected)
+
+
 def test_unseen_prose_is_cheaper_than_other_text_and_training_the_mixer_pays(spark, model):
     unseen = prose(777, 2000)
     jumbled = "".join(random.Random(0).sample(unseen, len(unseen)))
