@@ -1,9 +1,14 @@
 """Intermediate results give their disk space back."""
 
+import math
+import time
+from contextlib import suppress
 from pathlib import Path
 from urllib.parse import urlparse
 
-from platewear.workspace import RollingCheckpoint, materialize
+from platewear.learning import training
+from platewear.learning.layout import Layout
+from platewear.workspace import RollingCheckpoint, materialize, materialize_by_column, shared_folder
 
 
 def test_a_rolling_checkpoint_keeps_only_its_newest_version(spark):
@@ -17,3 +22,42 @@ def test_a_rolling_checkpoint_keeps_only_its_newest_version(spark):
         assert state.count() == 13
     assert not set(folder.iterdir()) - before
     assert start.count() == 100
+
+
+def test_a_table_stored_by_column_is_small_and_leaves_no_shuffle_files(spark):
+    manager = spark._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [urlparse(shared_folder(spark)).path, *manager.localDirsString()]
+
+    def files() -> set[Path]:
+        return {path for top in folders for path in Path(top).rglob("*") if path.is_file()}
+
+    def added_bytes() -> float:
+        with suppress(FileNotFoundError):
+            return sum(path.stat().st_size for path in files() - before)
+        return math.inf
+
+    columns = [f"double(pmod(hash(id, {n}), 4)) AS c{n}" for n in range(40)]
+    rows, before = spark.range(50_000).selectExpr(*columns).repartition(4), files()
+    stored, deadline = materialize_by_column(rows), time.monotonic() + 10
+    while added_bytes() > 1_000_000 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert added_bytes() <= 1_000_000
+    assert stored.groupBy().sum().first() == rows.groupBy().sum().first()
+
+
+def test_a_large_training_set_is_stored_compactly_in_the_same_partitions(spark, monkeypatch):
+    folder = Path(urlparse(shared_folder(spark)).path)
+    rows = spark.range(30_000).selectExpr("id", "int(id % 5) AS fold", "id % 7 AS y")
+    inputs = f"array({', '.join(f'pmod(hash(id, {n}), 9) / 7' for n in range(30))})"
+
+    def stored() -> tuple[list, int]:
+        before = set(folder.rglob("part-*"))
+        built = training.TrainingSet(rows, "id", "y", inputs, Layout(30), partitions=7)
+        size = sum(path.stat().st_size for path in set(folder.rglob("part-*")) - before)
+        return built.rows.selectExpr("spark_partition_id()", "*").collect(), size
+
+    plain, plain_size = stored()
+    monkeypatch.setattr(training, "_WAVE_BYTES_PER_CORE", 1)
+    in_waves, size = stored()
+    assert in_waves == plain
+    assert size < plain_size / 3
