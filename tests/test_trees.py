@@ -20,7 +20,8 @@ from platewear.learning import (
     trees,
     tuning,
 )
-from platewear.learning.bins import NO_SPLIT, WHOLE_CELL
+from platewear.learning.bins import NO_SPLIT, PADDING_CELL, WHOLE_CELL
+from platewear.learning.joint_bins import JointBins
 from platewear.learning.large_forest import LargeForestModel
 from platewear.learning.layout import Layout
 from tests.building import predictions, training_set
@@ -260,6 +261,43 @@ def test_the_tally_of_the_next_level_is_the_histogram_of_its_rows(rows, parents)
     assert tally.cells[tally.places.T].tolist() == cells[kept].tolist()
 
 
+def test_a_level_is_split_in_bounded_parts_that_give_the_same_tree(rows, monkeypatch):
+    bins, scale, keys = rows.bins(), trees.label_scale(rows), np.arange(1500)
+    binned, draws = bins.encode(INPUTS), (FOLDS > 0).astype(np.uint8)
+    pack = subtrees._Pack(keys, scale.to_units(LABELS), binned, bins.cells(binned), bins, scale)
+    crown = crowns.Crown(0, crowns.Forest(1, None, 2), 1, crowns._open_leaves(np.arange(1)))
+    splits_in_order, sizes = splits.splits_in_order, []
+
+    def watched(cells, *others):
+        sizes.append(len(cells))
+        return splits_in_order(cells, *others)
+
+    def grown():
+        sizes.clear()
+        nodes = subtrees._grow(crown, pack, 0 * keys, keys, draws)[1]
+        return sorted(nodes[["seed", "depth", "cell", "value"]].tolist()), max(sizes)
+
+    monkeypatch.setattr(splits, "splits_in_order", watched)
+    whole, widest_level = grown()
+    monkeypatch.setattr(subtrees, "_CELLS_SPLIT_TOGETHER", 300)
+    in_parts, widest_part = grown()
+    assert in_parts == whole
+    assert widest_part <= 300 < widest_level
+
+
+@pytest.mark.parametrize(("nodes", "high"), [(1, 20.0), (4, 2e6), (4, 2e12), (1500, 20.0)])
+def test_joint_columns_give_the_histogram_of_single_ones(rows, nodes, high):
+    bins, scale = rows.bins(), splits.LabelScale.of(-high, high, typical=4.0, rows=1500)
+    binned, some = bins.encode(INPUTS), np.flatnonzero(FOLDS != 2)
+    at, units = 3 + some % nodes, scale.to_units((LABELS[some] - 4) * high / 20)
+    amounts, joint = scale.amounts(units, 1 + some % 3), JointBins(bins, binned.T.copy())
+    keys, sums = splits.histogram(at, bins.cells(binned[some]), amounts, bins)
+    real = keys % bins.cell_count != PADDING_CELL
+    found = joint.histogram(some, at, amounts)
+    assert [part.tolist() for part in found] == [keys[real].tolist(), sums[:, real].tolist()]
+    assert len(joint.codes) < len(bins.columns)
+
+
 def test_coded_text_gives_the_trees_of_its_expanded_indicators(spark):
     layout, stored = Layout(2, (11, 300)), INPUTS[:, [2, 3, 0, 1]]
     coded = training_set(spark, stored, LABELS, layout)
