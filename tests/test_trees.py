@@ -359,6 +359,27 @@ def test_boosting_counts_only_the_smaller_side_of_each_split(rows, monkeypatch):
     assert [0 < count <= 750 for count in counted[1:]] == [True, True]
 
 
+def test_boosting_stores_four_bytes_per_model_and_row_that_it_may_see(spark, monkeypatch):
+    # Residuals fit four bytes where they are no larger than the typical label.
+    rows = training_set(spark, INPUTS, LABELS + 20)
+    histograms, sizes = boosting._histograms, []
+
+    def watched(state, *others):
+        sizes.append(state.selectExpr("sum(length(payload))").first()[0])
+        return histograms(state, *others)
+
+    monkeypatch.setattr(boosting, "_histograms", watched)
+    monkeypatch.setattr(training, "_MOST_LANES", 1)
+    boosting.held_out_errors(rows, [boosting.Boosting(1, max_depth=1, held_out=2)] * 20)
+    assert sizes[0] < 5 * 20 * np.count_nonzero(FOLDS != 2)
+
+
+def test_residuals_of_any_size_are_stored_exactly():
+    values = np.array([0, -7, 2**31 - 2, 2**31 - 1, -(2**31), 2.0**80, 5])
+    some = np.array([1, 2, 3, 5, 6])
+    assert boosting._widened(boosting._narrowed(values), some).tolist() == values[some].tolist()
+
+
 def test_boosted_models_are_the_same_however_many_share_their_passes(rows, monkeypatch):
     models = [boosting.Boosting(2, max_depth=1 + fold % 2, held_out=fold) for fold in range(3)]
     together = boosting.held_out_errors(rows, models)
