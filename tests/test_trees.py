@@ -96,6 +96,29 @@ def test_held_out_rows_are_scored_by_trees_that_never_saw_them(rows, monkeypatch
     assert forest.held_out_errors(rows, fits) == pytest.approx(expected, abs=1e-5)
 
 
+def test_forests_that_stop_earlier_are_scored_on_the_trees_of_deeper_ones(rows, monkeypatch):
+    monkeypatch.setattr(trees, "SUBTREE_ROWS", (300, 300))
+    fits = [
+        crowns.Forest(4, 1, 2, max_features="sqrt", held_out=1),
+        crowns.Forest(2, None, 20, max_features="log2", held_out=1),
+        crowns.Forest(3, 7, 2, max_features="sqrt", held_out=1),
+        crowns.Forest(2, 7, 5000, max_features="sqrt", held_out=1),
+        crowns.Forest(2, 7, 2, min_leaf=4, max_features="sqrt", held_out=1),
+    ]
+    alone = [predictions(forest.fit_forest(rows, **vars(fit)), rows) for fit in fits]
+    expected, grown = [np.mean((own - LABELS)[FOLDS == 1] ** 2) for own in alone], []
+
+    def watched(batch):
+        grown.extend(crown.roots for crown in batch.crowns)
+        return subtrees.growth_below(batch)
+
+    monkeypatch.setattr(forest, "growth_below", watched)
+    assert forest.held_out_errors(rows, fits) == pytest.approx(expected, rel=1e-7)
+    assert sum(grown) == 4 + 2
+    monkeypatch.setattr(trees, "WAVE_BYTES_PER_CORE", 1)
+    assert forest.held_out_errors(rows, fits) == pytest.approx(expected, rel=1e-7)
+
+
 def test_deep_random_trees_do_not_depend_on_the_partitioning(spark, rows, monkeypatch):
     settings = {"trees": 5, "max_depth": None, "min_split": 2, "max_features": "sqrt"}
     at_once = predictions(forest.fit_forest(training_set(spark, INPUTS, LABELS), **settings), rows)
