@@ -44,6 +44,32 @@ def test_steps_are_those_of_adam_and_allocate_no_arrays():
     np.testing.assert_allclose(state[0], expected, atol=1e-12)
 
 
+def test_a_learner_works_on_an_aligned_copy_of_the_state():
+    state = np.stack([network.initial_parameters(20, seed) for seed in range(3)])
+    copy = network._aligned(state)
+    assert [row.ctypes.data % 64 for row in copy] == [0, 0, 0]
+    assert (copy == state).all()
+    assert not np.shares_memory(copy, state)
+
+
+def test_learners_that_share_a_task_send_one_state_and_learn_the_same(spark, monkeypatch):
+    monkeypatch.setattr(training, "_MOST_ROWS_PER_PARTITION", 100)
+    inputs = np.random.default_rng(1).normal(size=(600, 3))
+    rows, reduce_by_key, sent = training_set(spark, inputs, inputs[:, 0]), network.reduce_by_key, []
+
+    def watched(states, **how):
+        sent.append(states.count())
+        return reduce_by_key(states, **how)
+
+    def fitted(tasks: int) -> np.ndarray:
+        monkeypatch.setattr(training.TrainingSet, "pass_tasks", tasks)
+        return network.fit_network(rows, epochs=2).arrays["parameters"]
+
+    monkeypatch.setattr(network, "reduce_by_key", watched)
+    assert fitted(tasks=2).tolist() == fitted(tasks=6).tolist()
+    assert sent == [2, 2, 6, 6]
+
+
 def test_learners_on_several_partitions_predict_unseen_rows(spark, monkeypatch):
     monkeypatch.setattr(training, "_MOST_ROWS_PER_PARTITION", 1000)
     inputs = np.random.default_rng(1).normal(size=(3300, 3))
