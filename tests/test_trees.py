@@ -1,5 +1,6 @@
 """Forests and boosting against trees that are grown naively on the rows."""
 
+import gc
 from dataclasses import replace
 from functools import cache, partial, reduce
 from pathlib import Path
@@ -423,6 +424,48 @@ def test_rows_take_the_same_paths_as_bits_and_one_by_one(rows, size):
         assert trees.Descent(bins, binned).paths(levels).tolist() == expected.tolist()
 
 
+def test_stacked_trees_and_swapped_splits_give_the_paths_of_single_rows(rows):
+    bins, random = rows.bins(), np.random.default_rng(0)
+    binned, levels, expected = bins.encode(INPUTS), [], np.zeros((3, 1500), int)
+    for level in range(10):
+        cells = random.choice([NO_SPLIT, *range(2, bins.cell_count)], (3, 1 << level))
+        is_swapped = random.random(cells.shape) < 0.5
+        levels.append(np.where(is_swapped, ~cells, cells))
+        for at, own, swapped in zip(expected, cells, is_swapped):
+            at[:] = 2 * at + (bins.go_right(own[at], binned, np.arange(1500)) != swapped[at])
+        assert trees.Descent(bins, binned).paths(levels).tolist() == expected.tolist()
+
+
+def test_boosted_models_of_one_shape_are_split_together_and_as_if_alone(rows, monkeypatch):
+    models = [
+        boosting.Boosting(2, rate, max_depth=2, subsample=share, seed=seed, held_out=fold)
+        for rate, share, seed, fold in [(0.1, 1, 1, 3), (0.5, 0.8, 2, 0), (0.9, 0.6, 3, 3)]
+    ]
+    alone = np.array([boosting.held_out_errors(rows, [model])[0] for model in models])
+    best_splits, calls = splits.best_splits, []
+
+    def watched(*arguments):
+        calls.append(len(found := best_splits(*arguments)))
+        return found
+
+    monkeypatch.setattr(splits, "best_splits", watched)
+    monkeypatch.setattr(training, "_MOST_LANES", 1)
+    assert np.array(boosting.held_out_errors(rows, models)) == pytest.approx(alone, rel=1e-12)
+    assert calls == [3, 6, 3, 6]
+    monkeypatch.setattr(boosting, "_BLOCK_ROWS", 200)
+    monkeypatch.setattr(boosting, "_CELLS_SPLIT_TOGETHER", 50)
+    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 3)
+    assert np.array(boosting.held_out_errors(rows, models)) == pytest.approx(alone, rel=1e-12)
+
+
+def test_a_short_task_leaves_few_objects_for_the_garbage_collector_to_visit(spark):
+    def tracked(batches):
+        yield sum(map(len, batches)), len(gc.get_objects())
+
+    counted = partials.to_partials(spark.range(1, numPartitions=1), tracked)
+    assert partials.reduce_by_key(counted, keys=1, sources=1, merge=max)[1] < 40_000
+
+
 def test_subsampling_costs_little_accuracy(rows):
     whole = boosting.Boosting(trees=10, max_depth=3, held_out=1)
     on_all, subsampled = boosting.held_out_errors(rows, [whole, replace(whole, subsample=0.8)])
